@@ -27,5 +27,6 @@ def bronze_landing(spark: SparkSession, input_dir: str, lake_root: str | None =
     """
     raw, stores = read_sales_and_stores(spark, input_dir)
     lake = Lake(spark, lake_root)
+    landed = lake.store(BRONZE_SALES, raw)
     lake.store(BRONZE_STORES, stores)
-    return lake.store(BRONZE_SALES, raw)
+    return landed

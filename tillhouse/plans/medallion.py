@@ -44,6 +44,7 @@ def _steps(lake: Lake, raw: DataFrame, stores: DataFrame) -> list[_Step]:
 
     return [
         _Step(bronze_sales, lambda: raw),
+        # Stores that are older than the sales are left over from an earlier run.
         _Step(bronze_stores, lambda: stores, (bronze_sales,)),
         _Step(SILVER_SALES, silver, (bronze_sales, bronze_stores), "net_amount"),
         _Step(gold.SALES_BY_STORE, store_mart, (SILVER_SALES,), "total_revenue"),
