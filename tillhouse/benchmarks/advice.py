@@ -63,7 +63,7 @@ def advise(
     for layout in dict.fromkeys(winners.values()):
         copy, written = write_copy(lake, folder, rows, layout)
         if (stored_rows := copy.count()) != source_rows:
-            raise VerificationFailed(f"{name} as {layout.name} has {stored_rows} of {source_rows} rows")
+            raise VerificationFailed(f"{name} as {layout} has {stored_rows} of {source_rows} rows")
         outcomes[layout] = trials[layout] | {
             "stored_rows": stored_rows,
             "stored_bytes": written["size_bytes"],
@@ -119,7 +119,7 @@ def estimate_sizes(rows: DataFrame, tried: Sequence[Layout], fraction: float) ->
     measured = report_frame(
         rows.sparkSession,
         (
-            large | counts | {"sample_bytes": large["size_bytes"], "half_bytes": small["size_bytes"]}
+            dict(large, **counts, sample_bytes=large["size_bytes"], half_bytes=small["size_bytes"])
             for large, small in zip(whole, half)
         ),
         "file_format string, codec string, codec_level int, total_rows bigint, sample_rows bigint,"

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.benchmarks.questions import PAID_PER_STORE
-from tillhouse.benchmarks.trials import Measurements, prepared, read_back, time_aggregation, write_copy
+from tillhouse.benchmarks.trials import (
+    Measurements,
+    prepared,
+    read_back,
+    time_aggregation,
+    write_copy,
+)
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.functions.units import GB, MB
 from tillhouse.sources.csv_files import write_csv, write_report_csv
@@ -29,7 +35,9 @@ BENCHMARK_COLUMNS = (
     "ss_net_profit",
 )
 
-AGGREGATION_LAYOUTS = layouts("parquet:snappy parquet:zstd parquet:gzip orc:snappy orc:zstd orc:zlib")
+AGGREGATION_LAYOUTS = layouts(
+    "parquet:snappy parquet:zstd parquet:gzip orc:snappy orc:zstd orc:zlib"
+)
 PARQUET_LAYOUTS = layouts("parquet:none parquet:snappy parquet:lz4 parquet:zstd:3 parquet:gzip:9")
 ORC_LAYOUTS = layouts("orc:none orc:snappy orc:lz4 orc:zstd orc:zlib")
 BROTLI_LAYOUT = Layout("parquet", "brotli", 9)
@@ -56,7 +64,8 @@ def compare_aggregation(lake: Lake, sales: DataFrame, tried: Sequence[Layout]) -
         spark,
         trials,
         "file_format string, codec string, row_count bigint, groups bigint, total double,"
-        " size_bytes bigint, file_count bigint, write_s double, agg_first_s double, agg_next_s double",
+        " size_bytes bigint, file_count bigint,"
+        " write_s double, agg_first_s double, agg_next_s double",
     )
     renamed = {"groups": "store_groups", "total": "net_paid", "size_bytes": "size_mb"}
     return report.withColumn("size_bytes", F.col("size_bytes") / MB).withColumnsRenamed(renamed)
@@ -84,7 +93,7 @@ def format_codec_benchmark(
     tried: Sequence[Layout] = AGGREGATION_LAYOUTS,
 ) -> DataFrame:
     """Compare layouts by size, files, write time, and first against repeated aggregation time."""
-    sales = read_input(spark, input_dir, "store_sales").select(*BENCHMARK_COLUMNS)
+    sales = read_input(spark, input_dir, "store_sales", *BENCHMARK_COLUMNS)
     report = compare_aggregation(Lake(spark, lake_root), sales, tried)
     report.show(len(tried), truncate=False)
     return report

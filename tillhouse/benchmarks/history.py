@@ -127,11 +127,9 @@ def codec_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
         "warm_speedup": F.when(all_timed, F.try_divide(first, (second + third) / 2)),
     }
     stacked = trials.withColumns(figures).unpivot(list(PAIR), list(figures), "figure", "value")
-    typical = (
-        medians(stacked, [*PAIR, "figure"], "value")
-        .groupBy(*PAIR)
-        .agg(*(F.max(F.when(F.col("figure") == name, F.col("median"))).alias(name) for name in figures))
-    )
+    columns = (F.max(F.when(F.col("figure") == name, F.col("median"))) for name in figures)
+    typical = medians(stacked, [*PAIR, "figure"], "value").groupBy(*PAIR).agg(*columns)
+    typical = typical.toDF(*PAIR, *figures)
     return trials.groupBy(*PAIR).agg(F.count("*").alias("trials")).join(typical, list(PAIR))
 
 

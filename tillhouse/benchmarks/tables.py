@@ -61,7 +61,8 @@ def lake_table_load(
     lake, table = Lake(spark, lake_root), f"{catalog.LAKE_SCHEMA}.store_sales"
     lines = read_input(spark, input_dir, "store_sales")
     trial = load_trial(lake, table, layout, lines, lines.count(), PAID_PER_STORE)
-    report = _report(spark, [trial]).withColumnsRenamed({"groups": "store_groups", "total": "net_paid"})
+    renamed = {"groups": "store_groups", "total": "net_paid"}
+    report = _report(spark, [trial]).withColumnsRenamed(renamed)
     files = data_files(spark, catalog.table_location(spark, table))
     write_csv(files, lake.path("reports", "table_load_files"))
     write_report_csv(report, lake.path("reports", "table_load"))

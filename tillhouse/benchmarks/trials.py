@@ -10,19 +10,34 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, from_cents
+from tillhouse.functions.money import cents, from_cents, whole_quotient
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import Layout
 
 AGGREGATION_RUNS = 3
+MIN_ROWS_PER_WRITER = 16_384
+NEIGHBOURING_ROWS = 4_096
 
 Measurements = dict[str, Any]
 
 
+def _on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, so that all of them are timed.
+
+    Rows are dealt in runs: neighbours resemble each other, and parting them would spoil the sizes.
+    """
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    writers = min(cores, scan.count() // MIN_ROWS_PER_WRITER) if splits < cores else splits
+    if writers <= splits:
+        return scan
+    run = whole_quotient(F.monotonically_increasing_id(), NEIGHBOURING_ROWS)
+    return scan.repartitionById(writers, (run % writers).cast("int"))
+
+
 @contextmanager
-def prepared(rows: DataFrame) -> Iterator[DataFrame]:
+def prepared(scan: DataFrame) -> Iterator[DataFrame]:
     """Hold the input in memory and on local disks, so that no timed write pays for reading it."""
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _on_all_cores(scan).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cached.count()
         yield cached
@@ -38,7 +53,7 @@ def describe_layout(layout: Layout) -> Measurements:
 def write_copy(
     lake: Lake, folder: str, rows: DataFrame, layout: Layout
 ) -> tuple[DataFrame, Measurements]:
-    """Write the rows to the layout's own subfolder; return the copy, its size and the time taken."""
+    """Write the rows to the layout's own subfolder; return the copy, its size and the seconds."""
     dataset = Dataset(f"{folder}/{layout.name}", layout, rows.schema)
     write_s = lake.write(dataset, rows)
     measured = {**describe_layout(layout), **lake.footprint(dataset)._asdict(), "write_s": write_s}
@@ -74,8 +89,6 @@ def time_aggregation(spark: SparkSession, question: str, source: str) -> Measure
         "row_count": F.zeroifnull(F.sum("n")),
         "total": from_cents(F.sum(cents("s"))),
     }
-    runs = [
-        timed_run(spark.sql(question, {"source": source}), **totals) for _ in range(AGGREGATION_RUNS)
-    ]
-    (first_s, answer), *later = runs
+    answers = (spark.sql(question, {"source": source}) for _ in range(AGGREGATION_RUNS))
+    (first_s, answer), *later = [timed_run(rows, **totals) for rows in answers]
     return {**answer, "agg_first_s": first_s, "agg_next_s": fmean(seconds for seconds, _ in later)}

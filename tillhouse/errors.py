@@ -22,4 +22,4 @@ class UnfinishedChange(TillhouseError):
 
 
 class MissingSetting(TillhouseError):
-    """The session lacks a setting for which no safe default exists."""
+    """A setting for which no safe default exists was not given."""

@@ -46,5 +46,5 @@ def cycle(number: Column, values: Sequence[str]) -> Column:
 
 
 def to_decimals(draw: Column, decimals: int) -> Column:
-    """Round a draw. Unlike ``round`` it allocates nothing per row; a draw has no ties to settle."""
+    """A draw with that many decimals. It has no ties to settle, so plain arithmetic is enough."""
     return F.rint(draw * 10**decimals) / 10**decimals

@@ -1,12 +1,10 @@
 """Rewriting many small files into few large ones."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import VerificationFailed
 from tillhouse.functions.money import whole_quotient
 from tillhouse.functions.text import parent_folder
 from tillhouse.functions.units import MIB
@@ -45,28 +43,18 @@ def compaction_plan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions that have more files than their size calls for.
+    """Repack the partitions that have more files than their size calls for.
 
-    Each task concatenates some old files, so nothing is shuffled and rows keep their neighbours.
-    The old files leave the table only once the new ones are seen to hold as many rows. Returns
-    each partition's files and bytes before and after.
+    Returns each partition's files and bytes before and after.
     """
     table.recover()
-    column = table.dataset.partition_column
     before = {name: table.footprint(name) for name in table.partitions()}
     wanted = {name: max(1, math.ceil(size / target_bytes)) for name, (_, size) in before.items()}
-    fragmented = [name for name in before if before[name].file_count > wanted[name]]
-
-    def check_row_counts(rewritten: DataFrame) -> None:
-        counts = table.scan(fragmented).groupBy(column).count()
-        if lost := counts.subtract(rewritten.groupBy(column).count()).collect():
-            raise VerificationFailed(f"compacting {table.path} would change the rows of {lost}")
-
+    fragmented = {name: files for name, files in wanted.items() if before[name].file_count > files}
     if fragmented:
-        merged = (table.read([name]).coalesce(wanted[name]) for name in fragmented)
-        rows = reduce(DataFrame.unionByName, merged)
-        table.replace(fragmented, rows, arranged=True, check=check_row_counts)
+        table.repack(fragmented)
 
+    column = table.dataset.partition_column
     names = [column, "files_before", "bytes_before", "files_after", "bytes_after"]
     report = (dict(zip(names, (name, *before[name], *table.footprint(name)))) for name in before)
     schema = f"{column} string, " + ", ".join(f"{name} bigint" for name in names[1:])

@@ -35,7 +35,8 @@ COMPACTION_BATCHES = f"""
                   // 134217728 AS batch
         FROM small)
     SELECT table_name, folder, batch::BIGINT AS batch, count(*) AS file_count,
-           sum(size)::BIGINT AS size_bytes, min(file_path) AS first_path, max(file_path) AS last_path
+           sum(size)::BIGINT AS size_bytes,
+           min(file_path) AS first_path, max(file_path) AS last_path
     FROM batched GROUP BY ALL HAVING count(*) >= 2
 """
 

@@ -17,7 +17,7 @@ from tillhouse.sources.listing import data_files
 def audit_codecs(spark: SparkSession, folder: str) -> DataFrame:
     """Find which codecs a Parquet dataset really holds, whatever its file names suggest.
 
-    A file's codec is that of its first column in its first row group. Files without rows are ignored.
+    A file's codec is that of its first column in its first row group. Empty files are ignored.
     """
     files = parquet_columns(data_files(spark, folder)).where(F.col("column_index") == 0)
     return files.where(F.col("file_rows") > 0).groupBy("codec").agg(

@@ -87,7 +87,8 @@ def orphan_file_audit(spark: SparkSession, input_dir: str, *, grace_hours: int =
         )
     )
     key, listed, catalog_bytes = F.col("object_key"), F.col("size_bytes"), F.col("catalog_bytes")
-    is_table_data = key.startswith(TABLES_PREFIX) & (key.endswith(".parquet") | key.endswith(".orc"))
+    is_data = key.endswith(".parquet") | key.endswith(".orc")
+    is_table_data = key.startswith(TABLES_PREFIX) & is_data
     age = micros_between("modified_ts", objects.select(F.max("modified_ts")).scalar())
     finding = (
         F.when(listed.isNull(), "missing")

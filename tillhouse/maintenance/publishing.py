@@ -37,13 +37,17 @@ def publish_to_lake(spark: SparkSession, input_dir: str, lake_root: str | None =
             content = publication.read(dataset).agg(
                 F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_ids")
             )
-            named = {"dataset": dataset.name, "codec": dataset.layout.codec}
-            return named | listed._asdict() | content.first().asDict()
+            return content.first().asDict() | {
+                "dataset": dataset.name,
+                "codec": dataset.layout.codec,
+                "file_count": listed.file_count,
+                "size_mb": listed.size_bytes / MB,
+            }
 
         published = side_by_side(spark, publish, PUBLISHED_ORDERS)
 
     report = (
-        row | {"size_mb": row["size_bytes"] / MB, "files_left": publication.footprint(dataset).file_count}
+        row | {"files_left": publication.footprint(dataset).file_count}
         for row, dataset in zip(published, PUBLISHED_ORDERS)
     )
     return report_frame(

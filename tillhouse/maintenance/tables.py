@@ -26,7 +26,8 @@ def describe_catalog(spark: SparkSession, *, prefix: str = "") -> DataFrame:
 
     A schema without tables has one row of nulls. All tables are counted by one query.
     """
-    tables = {name: catalog.table_names(spark, name) for name in catalog.schema_names(spark, prefix)}
+    schemas = catalog.schema_names(spark, prefix)
+    tables = {schema_name: catalog.table_names(spark, schema_name) for schema_name in schemas}
 
     def counted(schema_name: str, table_name: str) -> DataFrame:
         table = spark.table(f"{schema_name}.{table_name}")
@@ -49,7 +50,7 @@ def describe_catalog(spark: SparkSession, *, prefix: str = "") -> DataFrame:
 def catalog_inventory(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Register the input datasets as tables where they lie, and list what the catalog then holds."""
+    """Register the input datasets as tables where they lie, and list what the catalog holds."""
     lake = Lake(spark, lake_root)
     for schema_name, tables in INVENTORY_TABLES.items():
         catalog.ensure_schema(lake, schema_name)

@@ -6,7 +6,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import ordinary_pairs, partner_counts, shared_baskets, split_by_size
+from tillhouse.operators.baskets import (
+    ordinary_pairs,
+    partner_counts,
+    shared_baskets,
+    split_by_size,
+)
 from tillhouse.operators.pagerank import rank_items
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.reports import report_frame
@@ -15,7 +20,7 @@ from tillhouse.sources.workspace import materialize
 
 def basket_lines(store_sales: DataFrame) -> DataFrame:
     """The ``basket`` and ``item`` of each ticket line; no ticket lists an item twice."""
-    return store_sales.select(F.col("ss_ticket_number").alias("basket"), F.col("ss_item_sk").alias("item"))
+    return store_sales.select("ss_ticket_number", "ss_item_sk").toDF("basket", "item")
 
 
 def items_in_baskets(lines: DataFrame, at_least: int) -> DataFrame:
@@ -71,7 +76,7 @@ def frequent_itemsets(
     if mined_baskets < needed:
         itemsets = report_frame(spark, [], "items array<bigint>, freq bigint")
     else:
-        # The miner multiplies this share out and rounds up; half a basket of slack makes that exact.
+        # The miner takes the ceiling of this share of the baskets; half a basket keeps that exact.
         miner = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / mined_baskets)
         itemsets = miner.fit(baskets).freqItemsets
     return itemsets.where(F.size("items") >= 2).select(
@@ -91,5 +96,6 @@ def item_copurchase_rank(
     """
     baskets = split_by_size(basket_lines(read_input(spark, input_dir, "store_sales")))
     pairs = materialize(ordinary_pairs(baskets))
-    ranked = partner_counts(baskets, pairs).join(rank_items(baskets, pairs, iterations, damping), "item")
+    scores = rank_items(baskets, pairs, iterations, damping)
+    ranked = partner_counts(baskets, pairs).join(scores, "item")
     return ranked.toDF("ss_item_sk", "neighbours", "score")

@@ -44,7 +44,8 @@ def customer_rfm(spark: SparkSession, input_dir: str) -> DataFrame:
     }
     stacked = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     quintiles = {f"cut_{step}": nearest_rank(step, SCORES) for step in range(1, SCORES)}
-    cuts = {name: values for name, *values in values_at(stacked, ["score"], "merit", quintiles).collect()}
+    bounds = values_at(stacked, ["score"], "merit", quintiles).collect()
+    cuts = {name: values for name, *values in bounds}
 
     def score(name: str) -> Column:
         return sum(((merits[name] > cut).cast("int") for cut in cuts.get(name, [])), F.lit(1))

@@ -12,7 +12,8 @@ STORE_DAYS = f"""
 
 GEO_ROLLUP = f"""
     WITH levels AS (
-        SELECT ['city', 'region', '', 'total'][grouping(region, city) + 1] AS geo_level, region, city,
+        SELECT ['city', 'region', '', 'total'][grouping(region, city) + 1] AS geo_level,
+               region, city,
                count(*) AS sales_count, sum(net_amount)::DOUBLE AS revenue,
                count(DISTINCT customer_email) AS unique_customers
         FROM ({CLEAN_SALES}) GROUP BY ROLLUP (region, city))
@@ -106,11 +107,13 @@ CUSTOMER_ACTIVITY = f"""
 """
 
 RFM_SCORES = f"""
-    SELECT *,
-        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
-        (1 + 5 * (rank() OVER (ORDER BY sale_count) - 1) // count(*) OVER ())::INT AS f_score,
-        (1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ())::INT AS m_score
-    FROM ({CUSTOMER_ACTIVITY})
+    WITH ranked AS (
+        SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY recency_days DESC) - 1 AS r,
+               rank() OVER (ORDER BY sale_count) - 1 AS f, rank() OVER (ORDER BY revenue) - 1 AS m
+        FROM ({CUSTOMER_ACTIVITY}))
+    SELECT * EXCLUDE (n, r, f, m), (1 + 5 * r // n)::INT AS r_score,
+           (1 + 5 * f // n)::INT AS f_score, (1 + 5 * m // n)::INT AS m_score
+    FROM ranked
 """
 
 COHORT_RETENTION = f"""
@@ -143,8 +146,10 @@ _ITEM_LINKS = """
 
 BASKET_PAIRS = f"""
     WITH items AS (SELECT ss_item_sk AS item, count(*) AS n FROM store_sales GROUP BY ALL)
-    SELECT item_a, item_b, together, a.n AS baskets_a, b.n AS baskets_b, together / a.n AS confidence,
-           together * (SELECT count(DISTINCT ss_ticket_number) FROM store_sales) / (a.n * b.n) AS lift
+    SELECT item_a, item_b, together, a.n AS baskets_a, b.n AS baskets_b,
+           together / a.n AS confidence,
+           together * (SELECT count(DISTINCT ss_ticket_number) FROM store_sales) / (a.n * b.n)
+               AS lift
     FROM ({_ITEM_LINKS}) JOIN items a ON a.item = item_a JOIN items b ON b.item = item_b
     WHERE item_a < item_b AND together >= 3
 """

@@ -68,7 +68,7 @@ def roll_up_customers(sketches: DataFrame) -> DataFrame:
 def approx_customer_rollup(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Store daily customer sketches per store, and count customers per region and month from them."""
+    """Store daily customer sketches per store; count customers per region and month from them."""
     sketches = daily_customer_sketches(*read_sales_and_stores(spark, input_dir))
     return roll_up_customers(Lake(spark, lake_root).store(CUSTOMER_SKETCHES, sketches))
 

@@ -8,14 +8,16 @@ from tillhouse.sources.inputs import read_input
 from tillhouse.sources.workspace import materialize
 
 
-def customer_households(spark: SparkSession, input_dir: str, *, max_residents: int = 20) -> DataFrame:
+def customer_households(
+    spark: SparkSession, input_dir: str, *, max_residents: int = 20
+) -> DataFrame:
     """Group customers into households through chains of shared addresses, however long.
 
     An address with more than ``max_residents`` customers is a pickup point and links no one. A
     household is known by its smallest customer.
     """
     lines = read_input(spark, input_dir, "store_sales")
-    links = lines.select(F.col("ss_customer_sk").alias("node"), F.col("ss_addr_sk").alias("address"))
+    links = lines.select("ss_customer_sk", "ss_addr_sk").toDF("node", "address")
     links = materialize(links.dropna(subset="node").distinct())
     homes = materialize(
         links.dropna()
@@ -27,7 +29,8 @@ def customer_households(spark: SparkSession, input_dir: str, *, max_residents: i
     roots = connected_components(links.join(homes, "address").select("node", "first_resident"))
 
     def with_household(nodes: DataFrame) -> DataFrame:
-        return nodes.join(roots, "node", "left").withColumn("household_id", F.coalesce("root", "node"))
+        placed = nodes.join(roots, "node", "left")
+        return placed.withColumn("household_id", F.coalesce("root", "node"))
 
     members = with_household(links.select("node").distinct())
     addresses = with_household(homes.select(F.col("first_resident").alias("node")))

@@ -25,7 +25,8 @@ def top_items_per_store(spark: SparkSession, input_dir: str, *, count: int = 10)
     )
     is_item = F.col("item_id").isNotNull()
     leaders = first_rows_per_group(totals, count + 1, ["store_id"], [is_item, *_best_first()])
-    store_total = F.max(F.when(~is_item, F.col("revenue_cents"))).over(Window.partitionBy("store_id"))
+    store = Window.partitionBy("store_id")
+    store_total = F.max(F.when(~is_item, F.col("revenue_cents"))).over(store)
     return leaders.select(
         "store_id",
         (F.col("position") - 1).alias("position"),

@@ -26,4 +26,5 @@ def promo_category_mart(
         from_cents(F.sum(F.when(promoted, amount).otherwise(0))).alias("promo_revenue"),
         (F.avg(F.when(promoted, qty)) / F.avg(F.when(~promoted, qty))).alias("qty_lift"),
     )
-    return Lake(spark, lake_root).store(Dataset("gold/promo_category", PARQUET_ZSTD, mart.schema), mart)
+    dataset = Dataset("gold/promo_category", PARQUET_ZSTD, mart.schema)
+    return Lake(spark, lake_root).store(dataset, mart)

@@ -21,7 +21,7 @@ def revenue_by_store_and_day(raw: DataFrame, stores: DataFrame) -> DataFrame:
 
 def fill_quiet_days(daily: DataFrame, through: Column | None = None) -> DataFrame:
     """Add days of zero revenue after each store's first, up to its last or up to ``through``."""
-    day = F.col("sale_date")
+    day, revenue = F.col("sale_date"), F.col("revenue_cents")
     next_day = F.lead(day).over(Window.partitionBy("store_id").orderBy(day))
     last_quiet_day = F.coalesce(F.date_sub(next_day, 1), day if through is None else through)
     return (
@@ -30,7 +30,7 @@ def fill_quiet_days(daily: DataFrame, through: Column | None = None) -> DataFram
         .select(
             "store_id",
             F.date_add(day, F.col("offset")).alias("sale_date"),
-            F.when(F.col("offset") == 0, F.col("revenue_cents")).otherwise(0).alias("revenue_cents"),
+            F.zeroifnull(F.when(F.col("offset") == 0, revenue)).alias("revenue_cents"),
         )
     )
 
@@ -39,7 +39,9 @@ def revenue_geo_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give sales, revenue and exact distinct customers per city, per region and in total."""
     raw, stores = read_sales_and_stores(spark, input_dir)
     places = stores.select(
-        "store_id", label_id(["region"]).alias("region_id"), label_id(["region", "city"]).alias("city_id")
+        "store_id",
+        label_id(["region"]).alias("region_id"),
+        label_id(["region", "city"]).alias("city_id"),
     )
     # The rollup repeats each row for three levels, so it gets a row per customer, not per sale.
     customers = (
@@ -60,7 +62,8 @@ def revenue_geo_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     levels = with_empty_total(levels, "geo_level", "total", ["sales_count", "unique_customers"])
     level = F.col("geo_level")
     total = F.max(F.when(level == "total", F.col("revenue"))).over(Window.partitionBy())
-    return levels.join(stores, F.coalesce("city_id", "region_id") == F.col("store_id"), "left").select(
+    labelled = levels.join(stores, F.coalesce("city_id", "region_id") == F.col("store_id"), "left")
+    return labelled.select(
         level,
         "region",
         F.when(level == "city", F.col("city")).alias("city"),
@@ -105,12 +108,9 @@ def store_rolling_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
         "revenue_28d": days.rowsBetween(-27, 0),
         "revenue_ytd": Window.partitionBy("store_id", F.year("sale_date")).orderBy("sale_date"),
     }
-    return series.select(
-        "store_id",
-        "sale_date",
-        from_cents("revenue_cents").alias("revenue"),
-        *(from_cents(F.sum("revenue_cents").over(span)).alias(name) for name, span in spans.items()),
-    )
+    totals = {name: from_cents(F.sum("revenue_cents").over(span)) for name, span in spans.items()}
+    measures = {"revenue": from_cents("revenue_cents"), **totals}
+    return series.withColumns(measures).drop("revenue_cents")
 
 
 def store_revenue_anomalies(
@@ -159,11 +159,13 @@ def store_profit_mart(
         "margin": F.try_divide(profit_cents, paid_cents),
         "loss_lines": F.count_if(profit < 0),
     }
+    stores = read_input(spark, input_dir, "stores").withColumnRenamed("store_id", "ss_store_sk")
     mart = (
         read_input(spark, input_dir, "store_sales")
         .groupBy("ss_store_sk", month)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .join(read_input(spark, input_dir, "stores"), F.col("ss_store_sk") == F.col("store_id"), "left")
+        .join(stores, "ss_store_sk", "left")
         .select("ss_store_sk", "month_start", "store_name", "region", *measures)
     )
-    return Lake(spark, lake_root).store(Dataset("gold/store_profit", PARQUET_ZSTD, mart.schema), mart)
+    dataset = Dataset("gold/store_profit", PARQUET_ZSTD, mart.schema)
+    return Lake(spark, lake_root).store(dataset, mart)

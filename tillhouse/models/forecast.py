@@ -12,7 +12,7 @@ MIN_TRAINING_DAYS = 28
 
 
 def fit_weekday_model(series: DataFrame, half_life_days: float) -> DataFrame:
-    """Per store and ``weekday`` of unbroken daily series, a plain ``baseline`` and the ``forecast``.
+    """Per store and ``weekday`` of unbroken series, a plain ``baseline`` and the ``forecast``.
 
     The baseline is the store's mean on that weekday, which rests on a seventh of its days. The
     forecast takes the weekday pattern from all stores together, so that all of a store's days go

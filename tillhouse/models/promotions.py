@@ -21,19 +21,27 @@ _TRAITS = ["category", "weekday", "log_price", "log_qty", "qty"]
 
 
 def _with_traits(orders: DataFrame) -> DataFrame:
-    weekday = F.weekday(utc_day("order_ts")).cast("string")
-    return orders.withColumns({"weekday": weekday, "log_price": F.log("price"), "log_qty": F.log("qty")})
+    """Prices count in steps of about a tenth, so that many orders share all their traits."""
+    return orders.withColumns(
+        {
+            "weekday": F.weekday(utc_day("order_ts")).cast("string"),
+            "log_price": F.rint(F.log("price") * 10) / 10,
+            "log_qty": F.log("qty"),
+        }
+    )
 
 
 def fit_promo_model(orders: DataFrame) -> PipelineModel:
     """Logistic regression on clean orders that have a flag.
 
+    Orders with equal traits become one weighted example, so iterations don't scan the orders.
     Categories are hashed, so no list of them is gathered and null or unseen ones can be scored.
     """
+    label = F.col("is_promo").cast("double").alias("label")
+    examples = materialize(_with_traits(orders).groupBy(*_TRAITS, label).count())
     hasher = FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=2**13)
-    regression = LogisticRegression(regParam=1e-4, tol=1e-4)
-    labelled = _with_traits(orders).withColumn("label", F.col("is_promo").cast("double"))
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
@@ -42,7 +50,9 @@ def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
     return model.transform(_with_traits(orders)).select(*orders.columns, probability)
 
 
-def promo_classifier(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def promo_classifier(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Learn to recognise promoted orders, save the model, and score every clean order.
 
     ``split`` says whether an order was learned from, held out as a test, or had no flag.
@@ -52,8 +62,9 @@ def promo_classifier(spark: SparkSession, input_dir: str, lake_root: str | None
         .when(F.col("order_id") % HELD_OUT_ONE_IN == 0, "test")
         .otherwise("train")
     )
-    orders = materialize(clean_orders(read_input(spark, input_dir, "store_orders")))
-    orders = orders.withColumn("split", split)
+    orders = clean_orders(read_input(spark, input_dir, "store_orders"))
+    needed = orders.select("order_id", "category", "price", "qty", "order_ts", "is_promo")
+    orders = materialize(needed).withColumn("split", split)
     training = orders.where(F.col("split") == "train")
     if training.isEmpty():
         scored = orders.withColumn("promo_probability", F.lit(0.5))

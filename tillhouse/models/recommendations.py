@@ -1,7 +1,7 @@
-"""Item-to-item recommendations (Deshpande and Karypis, 2004), learned from baskets.
+"""Recommendations from association rules between items, learned from baskets.
 
-The model keeps for each item the few that most often accompany it. An item's score for a customer
-is its summed affinity to what they have bought, plus a little for its popularity.
+The model is every rule "who buys this also buys that" with enough support and confidence. An item's
+score for a customer is its summed affinity to what they have bought, plus a little for popularity.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +13,29 @@ from tillhouse.operators.ordering import first_rows_per_group, totals_before
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.workspace import materialize
 
-COMPANIONS_PER_ITEM = 20
 MIN_SHARED_BASKETS = 3
+MIN_AFFINITY = 0.03
 # Added to an item's baskets, so that a rare item's companions are not taken at face value.
 SHRINKAGE_BASKETS = 5
 POPULARITY_WEIGHT = 0.1
 
 
 def learn_companions(lines: DataFrame) -> DataFrame:
-    """For each ``bought`` item, the ``affinity`` of each companion ``item``: how often it comes along."""
+    """Rules: the ``affinity`` is the share of a ``bought`` item's baskets that hold ``item`` too.
+
+    An item's affinities add up to less than the mean size of its baskets. The number of its rules
+    therefore does not grow with the number of baskets, even for the best seller.
+    """
     items = items_in_baskets(lines, MIN_SHARED_BASKETS)
-    pairs = shared_baskets(split_by_size(lines.join(items, "item", "left_semi")), MIN_SHARED_BASKETS)
-    companions = (
-        both_ways(pairs)
+    baskets = split_by_size(lines.join(items, "item", "left_semi"))
+    return (
+        both_ways(shared_baskets(baskets, MIN_SHARED_BASKETS))
         .toDF("bought", "item", "together")
         .join(items.withColumnRenamed("item", "bought"), "bought")
         .withColumn("affinity", F.col("together") / (F.col("baskets") + SHRINKAGE_BASKETS))
+        .where(F.col("affinity") >= MIN_AFFINITY)
+        .select("bought", "item", "affinity")
     )
-    closest_first = [F.desc("affinity"), F.asc("item")]
-    closest = first_rows_per_group(companions, COMPANIONS_PER_ITEM, ["bought"], closest_first)
-    return closest.select("bought", "item", "affinity")
 
 
 def recommend_items(purchases: DataFrame, companions: DataFrame, count: int) -> DataFrame:
@@ -44,11 +47,12 @@ def recommend_items(purchases: DataFrame, companions: DataFrame, count: int) ->
     """
     customers = purchases.groupBy("customer").agg(F.count("*").alias("purchases"))
     buyers = purchases.groupBy("item").agg(F.count("*").alias("buyers"))
-    chart = materialize(totals_before(buyers, [], [F.desc("buyers"), F.asc("item")], place=F.lit(1)))
+    most_bought_first = [F.desc("buyers"), F.asc("item")]
+    chart = materialize(totals_before(buyers, [], most_bought_first, place=F.lit(1)))
 
     places = F.explode(F.sequence(F.lit(0), F.col("purchases") + (count - 1))).alias("place")
     popular = customers.select("customer", places).join(chart, "place").select("customer", "item")
-    related = purchases.withColumnRenamed("item", "bought").join(companions, "bought").drop("bought")
+    related = purchases.withColumnRenamed("item", "bought").join(companions, "bought")
     candidates = (
         related.unionByName(popular, allowMissingColumns=True)
         .groupBy("customer", "item")
@@ -66,7 +70,7 @@ def recommend_items(purchases: DataFrame, companions: DataFrame, count: int) ->
 def item_recommendations(
     spark: SparkSession, input_dir: str, *, count: int = 10, held_out_days: int = 60
 ) -> DataFrame:
-    """Recommend items that each customer has not yet bought, learning from all but the last days."""
+    """Recommend items that each customer has not bought, learning from all but the last days."""
     lines = read_input(spark, input_dir, "store_sales")
     lines = lines.dropna(subset=["ss_customer_sk", "ss_sold_date_sk"])
     last_day = lines.select(F.max("ss_sold_date_sk")).first()[0] or 0

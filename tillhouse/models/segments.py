@@ -1,30 +1,51 @@
 """Customer segments by k-means on how recently, how often and how much people buy."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Iterable
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.marts.customers import customer_activity
 from tillhouse.sources.inputs import read_sales_and_stores
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.workspace import materialize
 
 MODEL_FOLDER = "models/customer_segments"
 TRAITS = ("recency_days", "sale_count", "revenue")
+# In logarithms: the traits of the customers in one cell differ by at most a tenth.
+CELL_WIDTH = 0.1
+
+
+def _vector(values: Iterable[Column]) -> Column:
+    return array_to_vector(F.array(*values)).alias("logarithms")
 
 
 def _with_logarithms(customers: DataFrame) -> DataFrame:
     """All three traits have long tails, which would otherwise get segments of their own."""
-    return customers.withColumn("logarithms", array_to_vector(F.array(*map(F.log1p, TRAITS))))
+    return customers.select("*", _vector(map(F.log1p, TRAITS)))
 
 
 def fit_segments(customers: DataFrame, segments: int, seed: int) -> PipelineModel:
-    """Learn the scaling to unit variance and the segment centres."""
+    """Learn the scaling to unit variance and the segment centres.
+
+    Customers in one cell of a fine grid become one weighted point at their mean. The iterations
+    of k-means then take as long for a billion customers as for a million.
+    """
     scaler = StandardScaler(inputCol="logarithms", outputCol="features")
-    centres = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-    return Pipeline(stages=[scaler, centres]).fit(_with_logarithms(customers))
+    scaling = scaler.fit(_with_logarithms(customers))
+    logarithms = [F.log1p(trait) for trait in TRAITS]
+    cells = customers.groupBy(*(F.floor(value / CELL_WIDTH) for value in logarithms)).agg(
+        _vector(map(F.avg, logarithms)), F.count("*").alias("customers")
+    )
+    points = scaling.transform(materialize(cells.select("logarithms", "customers")))
+    search = KMeans(
+        k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="customers", predictionCol="segment"
+    )
+    return PipelineModel([scaling, search.fit(points)])
 
 
 def assign_segments(model: PipelineModel, customers: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ ORDINARY_SIZE = 256
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets by size: ``ordinary`` ones as sorted ``items``, ``large`` ones as lines with a ``size``.
+    """``ordinary`` baskets as sorted ``items``, and ``large`` ones as lines with a ``size``.
 
     ``large`` is ``None`` if there are none.
     """
@@ -68,9 +68,10 @@ def shared_baskets(baskets: Baskets, at_least: int) -> DataFrame:
         aside = _largest_baskets(baskets, at_least - 1)
         remaining = baskets.large.join(aside, ["basket", "item"], "left_anti")
         in_large = _pair_in_blocks(remaining, remaining, baskets.block_size)
-        in_large = in_large.where(F.col("item_a") < F.col("item_b")).withColumn("together", F.lit(1))
-        found = pairs.unionByName(in_large).groupBy("item_a", "item_b")
-        pairs = _add_set_aside(found.agg(F.sum("together").alias("together")), aside, baskets.large)
+        in_large = in_large.where(F.col("item_a") < F.col("item_b"))
+        found = pairs.unionByName(in_large.withColumn("together", F.lit(1)))
+        summed = found.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+        pairs = _add_set_aside(summed, aside, baskets.large)
     return pairs.where(F.col("together") >= at_least)
 
 
@@ -92,7 +93,8 @@ def partner_counts(baskets: Baskets, pairs: DataFrame) -> DataFrame:
         .select(F.col("item_a").alias("item"), F.lit(1).alias("partners"))
     )
     in_largest = largest.select("item", (F.col("size") - 1).alias("partners"))
-    return elsewhere.unionByName(in_largest).groupBy("item").agg(F.sum("partners").alias("partners"))
+    counts = elsewhere.unionByName(in_largest)
+    return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
 def _largest_baskets(baskets: Baskets, count: int) -> DataFrame:
@@ -107,7 +109,8 @@ def _pair_in_blocks(left: DataFrame, right: DataFrame, block_size: int) -> DataF
     own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
     # The input is small next to the pairs it yields; a fixed count keeps Spark from merging tasks.
     tasks = left.sparkSession.sparkContext.defaultParallelism
-    spread = left.repartition(tasks, "item").select("basket", every_block, F.col("item").alias("item_a"))
+    dealt = left.repartition(tasks, "item")
+    spread = dealt.select("basket", every_block, F.col("item").alias("item_a"))
     placed = right.select("basket", own_block, F.col("item").alias("item_b"))
     return spread.join(placed, ["basket", "block"]).select("item_a", "item_b")
 
@@ -121,7 +124,8 @@ def _add_set_aside(pairs: DataFrame, aside: DataFrame, large: DataFrame) -> Data
         item = F.col(other_item).alias("item")
         return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), item))
 
-    to_probe = F.concat(probes(aside_a, "item_b"), probes(F.array_except(aside_b, aside_a), "item_a"))
+    only_aside_b = F.array_except(aside_b, aside_a)
+    to_probe = F.concat(probes(aside_a, "item_b"), probes(only_aside_b, "item_a"))
     return (
         pairs.join(lists.toDF("item_a", "aside_a"), "item_a", "left")
         .join(lists.toDF("item_b", "aside_b"), "item_b", "left")

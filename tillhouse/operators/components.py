@@ -21,16 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
     step = LatestStep()
-    forest = step.advance(_contract_batches(downward.distinct()))
+    forest = step.advance(downward.distinct())
     while not _is_settled(forest):
         forest = step.advance(_small_star(_large_star(forest)))
     return forest
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
-    return edges
-
-
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
@@ -38,7 +34,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its smallest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    attached = edges.join(lowest, "root", "left")
+    return attached.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -50,6 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every node that hangs below another is in no second edge."""
-    ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "below"))
+    both_ends = F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False))
+    ends = edges.select(both_ends.alias("end", "below"))
     uses = ends.groupBy("end").agg(F.count("*").alias("edges"), F.max("below").alias("below"))
     return uses.where(F.col("below") & (F.col("edges") > 1)).isEmpty()

@@ -1,9 +1,12 @@
 """Removing exact copies.
 
-Both operators are aggregations, so each task collapses its own copies before the shuffle and a
-row that was delivered a billion times costs one shuffled row per task.
+Each task collapses its own copies before the shuffle, so a row that was delivered a billion times
+does not send a billion rows to one task.
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +15,32 @@ def _grouping(rows: DataFrame, key: str) -> list[str]:
     """The key and the text columns.
 
     Copies agree in every column, so grouping by more of them changes no result. Carrying text as
-    an aggregate's value instead would make Spark sort where it can hash, which takes twice as long.
+    an aggregate's value instead would make Spark sort where it can hash, at twice the cost.
     """
     return [key, *(name for name, kind in rows.dtypes if kind == "string" and name != key)]
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, given that rows with the same key are equal.
+    """One row per key of a table or a stream, given that rows with the same key are equal."""
+    if rows.isStreaming:
+        return first_arrivals(rows, [key])
+    return rows.dropDuplicates(_grouping(rows, key))
+
+
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a stream whose key is new, given that rows with the same key are equal.
 
-    A stream remembers each key for good, and nothing but the key, so a copy may come any time later.
+    Each key is remembered for good, and nothing but the key, so a copy may come any time later.
+    Spark has no step before this shuffle that would merge copies, so each Arrow batch is made
+    distinct first.
     """
-    return rows.dropDuplicates([key] if rows.isStreaming else _grouping(rows, key))
+
+    def distinct_batches(batches):
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_batches, stream.schema).dropDuplicates(list(key))
 
 
 def count_copies(rows: DataFrame, key: str) -> DataFrame:

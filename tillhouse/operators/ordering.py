@@ -9,7 +9,7 @@ from tillhouse.sources.workspace import materialize
 
 
 def first_rows(rows: DataFrame, count: int, order_by: Sequence[Column]) -> DataFrame:
-    """The first rows in an order, numbered from 1 in ``position``. Each task keeps only its best."""
+    """The first rows in an order, numbered from 1 in ``position``. Each task keeps its best."""
     position = F.row_number().over(Window.orderBy(*order_by))
     return rows.orderBy(*order_by).limit(count).select(position.alias("position"), "*")
 

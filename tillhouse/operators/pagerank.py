@@ -56,5 +56,6 @@ def _inflow(scores: DataFrame, links: DataFrame, large: DataFrame | None) -> Dat
     flows = links.join(scores, "item").groupBy("to_basket", "target").agg(sent)
     if large is None:
         return flows.select(F.col("target").alias("item"), "flow")
-    passed_on = flows.join(large, F.when(F.col("to_basket"), F.col("target")) == F.col("basket"), "left")
-    return passed_on.groupBy(F.coalesce("item", "target").alias("item")).agg(F.sum("flow").alias("flow"))
+    into_basket = F.when(F.col("to_basket"), F.col("target")) == F.col("basket")
+    receiver = F.coalesce("item", "target").alias("item")
+    return flows.join(large, into_basket, "left").groupBy(receiver).agg(F.sum("flow").alias("flow"))

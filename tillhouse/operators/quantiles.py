@@ -73,8 +73,9 @@ def _extent(values: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _narrow(searches: DataFrame, values: DataFrame, bucket: Column) -> DataFrame:
-    """Shrink each search to the bucket that holds its position, and count from that bucket's start."""
-    inside = values.join(searches, "group").where(F.col("value").between(F.col("low"), F.col("high")))
+    """Shrink each search to the bucket that holds its position, and count from its start."""
+    in_range = F.col("value").between(F.col("low"), F.col("high"))
+    inside = values.join(searches, "group").where(in_range)
     histogram = _extent(inside, "group", "name", "position", bucket.alias("bucket"))
     through_bucket = F.sum("size").over(Window.partitionBy("group", "name").orderBy("bucket"))
     return (

@@ -32,4 +32,5 @@ def sample_stored_blocks(parquet_rows: DataFrame, fraction: float, seed: int = 0
     """
     origin = parquet_rows.metadataColumn("_metadata")
     block = whole_quotient(origin["row_index"], BLOCK_ROWS)
-    return parquet_rows.where(uniform(seed, origin["file_name"], origin["file_size"], block) < fraction)
+    draw = uniform(seed, origin["file_name"], origin["file_size"], block)
+    return parquet_rows.where(draw < fraction)

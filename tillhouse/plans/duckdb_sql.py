@@ -28,7 +28,8 @@ SILVER_SALES = f"{_AMOUNTS_AS_DOUBLES} FROM ({CLEAN_SALES})"
 
 WINNING_CORRECTIONS = """
     SELECT * FROM sale_corrections WHERE change_type IN ('upsert', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY changed_ts DESC, correction_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY sale_id ORDER BY changed_ts DESC, correction_id DESC) = 1
 """
 
 _CORRECTED_SALES = f"""

@@ -4,15 +4,19 @@ Each job reads and writes only the partitions that its change touches, and can b
 a stop or by mistake without changing the result.
 """
 
-from pyspark.sql import DataFrame
+import re
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_month, month_label, utc_day
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.plans.bronze import BRONZE_SALES
-from tillhouse.plans.gold import daily_revenue
-from tillhouse.plans.silver import build_silver, stored_measures
+from tillhouse.plans.gold import DAILY_REVENUE_BY_YEAR, daily_revenue
+from tillhouse.plans.silver import SILVER_SALES_BY_MONTH, build_silver, stored_measures
 from tillhouse.sources import filesystem
+from tillhouse.sources.inputs import read_input, read_sales_and_stores
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.workspace import materialize
@@ -22,6 +26,8 @@ DELIVERIES = "bronze/deliveries"
 
 def delivery(name: str) -> Dataset:
     """The Bronze dataset that holds one delivery of raw sales."""
+    if not re.fullmatch(r"[0-9A-Za-z][0-9A-Za-z_.-]*", name):
+        raise ValueError(f"{name!r} cannot name a delivery's folder")
     return Dataset(f"{DELIVERIES}/{name}", BRONZE_SALES.layout, BRONZE_SALES.schema)
 
 
@@ -32,17 +38,17 @@ def append_new_sales(silver: PartitionedTable, raw: DataFrame, stores: DataFrame
     within them only the stripes whose ids overlap the delivery's.
     """
     silver.recover()
+    sales = build_silver(raw, stores)
     if silver.partitions():
-        month = month_label(utc_day("sale_ts"))
-        months, low, high = raw.agg(F.collect_set(month), F.min("sale_id"), F.max("sale_id")).first()
-        stored = silver.read(months).select("sale_id").where(F.col("sale_id").between(low, high))
-        silver.append(build_silver(raw, stores).join(stored, "sale_id", "left_anti"))
-    else:
-        silver.append(build_silver(raw, stores))
+        month, sale_id = month_label(utc_day("sale_ts")), F.col("sale_id")
+        months, low, high = raw.agg(F.collect_set(month), F.min(sale_id), F.max(sale_id)).first()
+        stored = silver.read(months).select(sale_id).where(sale_id.between(low, high))
+        sales = sales.join(stored, "sale_id", "left_anti")
+    silver.append(sales)
 
 
 def load_deliveries(lake: Lake, silver: PartitionedTable, stores: DataFrame) -> list[str]:
-    """Load the complete Bronze deliveries that the table has not recorded, and return their names."""
+    """Load the complete Bronze deliveries that the table has not recorded; return their names."""
     loaded = []
     for name in filesystem.child_names(lake.spark, lake.path(DELIVERIES)):
         change_id = f"delivery-{name}"
@@ -102,3 +108,39 @@ def refresh_daily_mart(
     return after.join(before, after.sale_date.eqNullSafe(before.day), "left").select(
         after["*"], orders_before.alias("orders_before"), status.alias("status")
     )
+
+
+def land_delivery(spark: SparkSession, input_dir: str, lake_root: str, *, name: str) -> DataFrame:
+    """Land the input's raw sales in Bronze as one named delivery, beside the earlier ones."""
+    return Lake(spark, lake_root).store(delivery(name), read_input(spark, input_dir, "raw_sales"))
+
+
+def load_silver_deliveries(spark: SparkSession, input_dir: str, lake_root: str) -> DataFrame:
+    """Load the newly landed Bronze deliveries into the monthly Silver table, and return it."""
+    lake = Lake(spark, lake_root)
+    silver = PartitionedTable(lake, SILVER_SALES_BY_MONTH)
+    load_deliveries(lake, silver, read_input(spark, input_dir, "stores"))
+    return silver.read()
+
+
+def backfill_silver_month(
+    spark: SparkSession, input_dir: str, lake_root: str, *, month: str
+) -> DataFrame:
+    """Rebuild one month of the monthly Silver table to take in its late sales; touch no other."""
+    silver = PartitionedTable(Lake(spark, lake_root), SILVER_SALES_BY_MONTH)
+    return backfill_month(silver, *read_sales_and_stores(spark, input_dir), month)
+
+
+def refresh_daily_revenue(
+    spark: SparkSession, input_dir: str, lake_root: str, *, received_after: datetime | None = None
+) -> DataFrame:
+    """Take newly received sales into monthly Silver and restate only their days of the daily mart.
+
+    Without ``received_after``, all the input's sales count as new, which builds the mart.
+    """
+    lake = Lake(spark, lake_root)
+    raw, stores = read_sales_and_stores(spark, input_dir)
+    arrived = raw.where(F.col("received_ts") > received_after) if received_after else raw
+    silver = PartitionedTable(lake, SILVER_SALES_BY_MONTH)
+    append_new_sales(silver, arrived, stores)
+    return refresh_daily_mart(PartitionedTable(lake, DAILY_REVENUE_BY_YEAR), silver, arrived)

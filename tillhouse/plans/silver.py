@@ -15,7 +15,16 @@ from tillhouse.sources.inputs import read_sales_and_stores
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import ORC_ZSTD, PARQUET_ZSTD
 from tillhouse.sources.partitioned import PartitionedDataset
-from tillhouse.sources.schemas import BIGINT, DATE, DOUBLE, INT, RAW_SALES, STRING, TIMESTAMP, columns
+from tillhouse.sources.schemas import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    INT,
+    RAW_SALES,
+    STRING,
+    TIMESTAMP,
+    columns,
+)
 
 SILVER_SCHEMA = columns(
     sale_id=BIGINT,
@@ -98,8 +107,9 @@ def enrich(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def build_silver(raw: DataFrame, stores: DataFrame) -> DataFrame:
-    """Silver rows from Bronze rows, batch or stream. Labels and amounts are added after the shuffle."""
-    return enrich(drop_copies(valid_sales(raw, stores), "sale_id"), stores)
+    """Silver rows from Bronze rows, batch or stream. Labels and amounts come after the shuffle."""
+    sales = valid_sales(raw, stores).drop("received_ts")
+    return enrich(drop_copies(sales, "sale_id"), stores)
 
 
 def clean_sales(
@@ -121,7 +131,7 @@ def stored_measures(silver: DataFrame) -> DataFrame:
 
 
 def rejected_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each sale that Silver drops, unchanged, with all its ``reasons`` and its number of ``copies``."""
+    """Each sale that Silver drops, unchanged, with all its ``reasons`` and its ``copies``."""
     reasons = F.concat_ws(",", *(F.when(F.col(fault), fault) for fault in FAULTS))
     rejected = flag_faults(raw, stores).select(*raw.columns, reasons.alias("reasons"))
     return count_copies(rejected.where(F.col("reasons") != ""), "sale_id")

@@ -1,9 +1,10 @@
-"""Load-test data as large as the real tables, or of any size given in ``rows``."""
+"""Load-test data of the size given in ``rows``, or else as large as the input folder's table."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import MissingSetting
 from tillhouse.operators.copies import count_copies
 from tillhouse.plans.medallion import build_layers, show_marts
 from tillhouse.sources import catalog, generators
@@ -13,8 +14,12 @@ from tillhouse.sources.layouts import PARQUET_SNAPPY
 from tillhouse.sources.schemas import STORE_ORDERS
 
 
-def _size(spark: SparkSession, input_dir: str, table: str, rows: int | None) -> int:
-    return read_input(spark, input_dir, table).count() if rows is None else rows
+def _size(spark: SparkSession, input_dir: str | None, table: str, rows: int | None) -> int:
+    if rows is not None:
+        return rows
+    if input_dir is None:
+        raise MissingSetting(f"give a number of rows, or an input folder whose {table} to match")
+    return read_input(spark, input_dir, table).count()
 
 
 def _fill_orders_table(lake: Lake, name: str, orders: DataFrame) -> DataFrame:
@@ -25,7 +30,11 @@ def _fill_orders_table(lake: Lake, name: str, orders: DataFrame) -> DataFrame:
 
 
 def bronze_synthetic_sales(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None, *, rows: int | None = None
+    spark: SparkSession,
+    input_dir: str | None = None,
+    lake_root: str | None = None,
+    *,
+    rows: int | None = None,
 ) -> DataFrame:
     """Write deliberately dirty sales to Bronze; return each with the ``copies`` written of it."""
     sales = generators.dirty_sales(spark, _size(spark, input_dir, "raw_sales", rows))
@@ -34,7 +43,11 @@ def bronze_synthetic_sales(
 
 
 def synthetic_medallion_elt(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None, *, rows: int | None = None
+    spark: SparkSession,
+    input_dir: str | None = None,
+    lake_root: str | None = None,
+    *,
+    rows: int | None = None,
 ) -> DataFrame:
     """Load-test all three layers on generated sales, in the folder ``load_test`` of the lake."""
     sales = generators.dirty_sales(spark, _size(spark, input_dir, "raw_sales", rows))
@@ -45,21 +58,31 @@ def synthetic_medallion_elt(
 
 
 def synthetic_store_sales(
-    spark: SparkSession, input_dir: str, *, rows: int | None = None
+    spark: SparkSession, input_dir: str | None = None, *, rows: int | None = None
 ) -> DataFrame:
     """Generate the ten-column sales dataset of the format benchmark."""
     return generators.benchmark_sales(spark, _size(spark, input_dir, "store_sales", rows))
 
 
 def synthetic_orders_random(
-    spark: SparkSession, input_dir: str, *, rows: int | None = None, seed: int = 42
+    spark: SparkSession,
+    input_dir: str | None = None,
+    *,
+    rows: int | None = None,
+    seed: int = 42,
+    seconds_apart: int = 45,
 ) -> DataFrame:
     """Generate random orders with repetitive labels and skewed prices, for compression trials."""
-    return generators.random_orders(spark, _size(spark, input_dir, "store_orders", rows), seed)
+    count = _size(spark, input_dir, "store_orders", rows)
+    return generators.random_orders(spark, count, seed, seconds_apart)
 
 
 def synthetic_orders_sequence(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None, *, rows: int | None = None
+    spark: SparkSession,
+    input_dir: str | None = None,
+    lake_root: str | None = None,
+    *,
+    rows: int | None = None,
 ) -> DataFrame:
     """Fill the table ``orders_sequence`` with predictable orders from one number sequence."""
     orders = generators.sequence_orders(spark, _size(spark, input_dir, "store_orders", rows))
@@ -67,7 +90,11 @@ def synthetic_orders_sequence(
 
 
 def synthetic_orders_grid(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None, *, rows: int | None = None
+    spark: SparkSession,
+    input_dir: str | None = None,
+    lake_root: str | None = None,
+    *,
+    rows: int | None = None,
 ) -> DataFrame:
     """Fill the table ``orders_grid`` with predictable orders, in whole thousands."""
     grid_rows = math.ceil(_size(spark, input_dir, "store_orders", rows) / generators.GRID_WIDTH)

@@ -13,7 +13,7 @@ from tillhouse.sources.workspace import materialize
 
 
 def arrival_lags(raw: DataFrame) -> DataFrame:
-    """Per store, its sales by how late they came, with the exact 95th percentile and the maximum."""
+    """Per store, its sales by how late they came, with the exact 95th percentile and maximum."""
     lag = F.col("lag")
     timed = raw.select("sale_id", "store_id", micros_between("sale_ts", "received_ts").alias("lag"))
     lags = materialize(drop_copies(timed, "sale_id").drop("sale_id"))
@@ -29,7 +29,8 @@ def arrival_lags(raw: DataFrame) -> DataFrame:
         *(F.count_if(inside).alias(name) for name, inside in bands.items()),
         F.max(lag).alias("max_lag"),
     )
-    tails = values_at(lags, ["store_id"], "lag", {"p95": nearest_rank(95, 100)}).toDF("store", "p95")
+    tails = values_at(lags, ["store_id"], "lag", {"p95": nearest_rank(95, 100)})
+    tails = tails.withColumnRenamed("store_id", "store")
     return counts.join(tails, F.col("store_id").eqNullSafe(F.col("store")), "left").select(
         "store_id",
         "sale_count",

@@ -35,7 +35,8 @@ RECONCILED_LAYERS = f"""
 """
 
 AMOUNT_AUDIT = """
-    WITH line AS (SELECT COLUMNS(* EXCLUDE (ss_quantity))::DECIMAL(24, 2), ss_quantity FROM store_sales),
+    WITH line AS (
+        SELECT COLUMNS(* EXCLUDE (ss_quantity))::DECIMAL(24, 2), ss_quantity FROM store_sales),
     gaps AS (
         SELECT ss_ext_sales_price - ss_quantity * ss_sales_price AS ss_ext_sales_price,
                ss_ext_list_price - ss_quantity * ss_list_price AS ss_ext_list_price,

@@ -5,7 +5,7 @@ Null is an empty field and empty text is ``""``, so no value has to be reserved
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -19,13 +19,18 @@ _DIALECT = {
 }
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of the rows in this dialect, one file per task."""
+    return rows.write.format("csv").options(**_DIALECT)
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace a folder with the rows, one file per task."""
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
+    """Replace an export with the rows."""
+    csv_writer(rows).mode("overwrite").save(folder)
 
 
 def write_report_csv(report: DataFrame, folder: str) -> None:
-    """Replace a folder with one file; for reports of a row per trial, not for data."""
+    """Replace an export with one file; for reports of a row per trial, not for data."""
     write_csv(report.coalesce(1), folder)
 
 

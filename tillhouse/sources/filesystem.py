@@ -72,8 +72,8 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
     if not store.exists(location):
         return Footprint(0, 0)
     total = store.getContentSummary(location)
-    _, hidden_pattern = _open(spark, join(path, "[_.]*"))
-    hidden = [store.getContentSummary(entry.getPath()) for entry in store.globStatus(hidden_pattern)]
+    _, hidden_names = _open(spark, join(path, "[_.]*"))
+    hidden = [store.getContentSummary(entry.getPath()) for entry in store.globStatus(hidden_names)]
     return Footprint(
         total.getFileCount() - sum(part.getFileCount() for part in hidden),
         total.getLength() - sum(part.getLength() for part in hidden),

@@ -15,16 +15,17 @@ def input_path(input_dir: str, table: str) -> str:
     return filesystem.join(input_dir, f"{table}.parquet")
 
 
-def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """An input table with its declared columns, in their declared order.
+def read_input(spark: SparkSession, input_dir: str, table: str, *only: str) -> DataFrame:
+    """An input table with its declared columns in their declared order, or ``only`` some of them.
 
     Spark reads a declared column that the files lack as nulls, which would silently turn every
     sale into junk. The stored schema is therefore checked first.
     """
     path = input_path(input_dir, table)
+    declared = StructType([INPUTS[table][name] for name in only]) if only else INPUTS[table]
     stored = spark.read.parquet(path)
-    check_schema(path, stored.schema, INPUTS[table])
-    return stored.to(INPUTS[table])
+    check_schema(path, stored.schema, declared)
+    return stored.to(declared)
 
 
 def read_sales_and_stores(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -46,10 +46,9 @@ class Lake:
 
     def write(self, dataset: Dataset, rows: DataFrame) -> float:
         """Replace a dataset, matching columns by name, and return the seconds that took."""
-        dataset.layout.require_available(self.spark)
-        writer = rows.to(dataset.schema).write.options(**dataset.layout.writer_options())
+        writer = dataset.layout.writer(rows.to(dataset.schema)).mode("overwrite")
         started = perf_counter()
-        writer.save(self.path(dataset.name), dataset.layout.file_format, mode="overwrite")
+        writer.save(self.path(dataset.name))
         return perf_counter() - started
 
     def store(self, dataset: Dataset, rows: DataFrame) -> DataFrame:

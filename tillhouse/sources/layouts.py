@@ -7,7 +7,7 @@ it has cleared the target. It also ignores a level given under the wrong option.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse.errors import UnsupportedLayout
 from tillhouse.sources.filesystem import hadoop_configuration
@@ -20,7 +20,7 @@ _SAME_IN_BOTH_FORMATS = {
     "zstd": "zstd",
 }
 
-# Per format, the codec names that callers use and what the writer calls them. Every Spark has these.
+# Per format, the codecs that every Spark has: what callers call them and what the writer does.
 WRITER_CODECS = {
     "parquet": {**_SAME_IN_BOTH_FORMATS, "gzip": "gzip", "zlib": "gzip"},
     "orc": {**_SAME_IN_BOTH_FORMATS, "gzip": "zlib", "zlib": "zlib"},
@@ -73,10 +73,13 @@ class Layout:
                 return cls(file_format, codec, int(level))
         raise UnsupportedLayout(f"{text!r} is not format:codec or format:codec:level")
 
+    def __str__(self) -> str:
+        return ":".join(str(part) for part in (self.file_format, self.codec, self.level) if part)
+
     @property
     def name(self) -> str:
         """A name fit for a folder or a table, such as ``orc_zstd_9``."""
-        return "_".join(str(part) for part in (self.file_format, self.codec, self.level) if part)
+        return str(self).replace(":", "_")
 
     @property
     def _writer_pair(self) -> tuple[str, str]:
@@ -90,6 +93,11 @@ class Layout:
             options[option] = levels[self.level - 1]
         return options
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of the rows in this layout."""
+        self.require_available(rows.sparkSession)
+        return rows.write.format(self.file_format).options(**self.writer_options())
+
     def require_available(self, spark: SparkSession) -> None:
         """Raise ``UnsupportedLayout`` if the codec's library is not on the cluster."""
         needed = _OPTIONAL_CODECS.get(self._writer_pair)

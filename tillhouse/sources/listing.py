@@ -16,8 +16,8 @@ def data_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """
     if not filesystem.exists(spark, folder):
         return report_frame(spark, [], "file_path string, size_bytes bigint, modified_ts timestamp")
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    return files.select(
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    return reader.load(folder, "binaryFile").select(
         F.col("path").alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_ts"),

@@ -8,7 +8,7 @@ until the store's retention rule expires them. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import UnfinishedChange, VerificationFailed
+from tillhouse.session import side_by_side
 from tillhouse.sources import filesystem
 from tillhouse.sources.filesystem import Footprint
 from tillhouse.sources.lake import Dataset, Lake
@@ -67,38 +68,53 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, its record of changes included."""
-        self._write(self._spread(rows), self.path, "overwrite")
+        self._write(rows, self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
-        self._write(self._spread(rows), self.path, "append")
+        self._write(rows, self.path, "append")
 
     def replace(
-        self,
-        partitions: Collection[str],
-        rows: DataFrame,
-        *,
-        change_id: str | None = None,
-        arranged: bool = False,
-        check: Callable[[DataFrame], None] | None = None,
+        self, partitions: Collection[str], rows: DataFrame, *, change_id: str | None = None
     ) -> None:
         """Replace the named partitions with ``rows``, which may also open new partitions.
 
         ``rows`` may be computed from the table itself. ``change_id`` is recorded together with
-        the swap, for ``has_applied``. With ``arranged``, each task's rows are written as they are.
-        ``check`` gets the new files as read back and can veto the change by raising.
+        the swap, for ``has_applied``.
         """
         stored = set(self.partitions())
         attempt = uuid4().hex
         staged = self._attempt_path(attempt, "new")
-        self._write(self._labelled(rows) if arranged else self._spread(rows), staged, "error")
+        self._write(rows, staged, "error")
         arriving = self._partitions_in(staged)
         if stray := sorted(stored.intersection(arriving).difference(partitions)):
             raise VerificationFailed(f"rows fall into {stray}, which were not to be replaced")
-        if check:
-            check(self._scan(staged, arriving))
         self._swap(attempt, sorted(stored.intersection(partitions)), arriving, change_id)
 
+    def repack(self, file_counts: Mapping[str, int]) -> None:
+        """Rewrite some partitions into at most that many files each.
+
+        Each task concatenates some old files, so nothing is shuffled and rows keep their
+        neighbours. The old files leave only once the new ones are seen to hold as many rows.
+        """
+        names, attempt = sorted(file_counts), uuid4().hex
+        staged, old = self._attempt_path(attempt, "new"), self.scan(names)
+
+        # A job per partition: in one job, Spark would merge all one-file partitions into one task.
+        def concatenate(name: str) -> None:
+            rows = self._scan(self.path, [name]).to(self.dataset.schema)
+            writer = self.dataset.layout.writer(rows.coalesce(file_counts[name]))
+            writer.save(self._folder(staged, name))
+
+        side_by_side(self.spark, concatenate, names)
+        before, after = (
+            dict(rows.groupBy(self.dataset.partition_column).count().collect())
+            for rows in (old, self._scan(staged, names))
+        )
+        if before != after:
+            raise VerificationFailed(f"repacking {self.path} turned {before} rows into {after}")
+        self._swap(attempt, names, names, None)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of those with the same key; the key must decide the partition.
 
@@ -153,7 +169,7 @@ class PartitionedTable:
             filesystem.move(self.spark, self._folder(source, name), self._folder(target, name))
 
     def _restore(self, retired: str, live: str) -> None:
-        """Move a folder back. Object stores rename file by file, so part of it may not have left."""
+        """Move a folder back. Object stores rename file by file, so some may not have left."""
         if not self._exists(live):
             filesystem.move(self.spark, retired, live)
             return
@@ -161,19 +177,12 @@ class PartitionedTable:
         for name in set(filesystem.child_names(self.spark, retired)).difference(present):
             filesystem.move(self.spark, filesystem.join(retired, name), filesystem.join(live, name))
 
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        dataset = self.dataset
-        return rows.to(dataset.schema).withColumn(dataset.partition_column, dataset.partition_of())
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows for writing; Spark splits a large one over many tasks."""
-        return self._labelled(rows).hint("rebalance", self.dataset.partition_column)
-
-    def _write(self, labelled: DataFrame, root: str, mode: str) -> None:
-        layout = self.dataset.layout
-        layout.require_available(self.spark)
-        writer = labelled.write.options(**layout.writer_options())
-        writer.save(root, layout.file_format, mode, self.dataset.partition_column)
+    def _write(self, rows: DataFrame, root: str, mode: str) -> None:
+        """Gather each partition's rows and write them; Spark splits a large one over many tasks."""
+        dataset, column = self.dataset, self.dataset.partition_column
+        labelled = rows.to(dataset.schema).withColumn(column, dataset.partition_of())
+        writer = dataset.layout.writer(labelled.hint("rebalance", column))
+        writer.partitionBy(column).mode(mode).save(root)
 
     def _scan(self, root: str, partitions: list[str]) -> DataFrame:
         schema = columns(self.dataset.schema, **{self.dataset.partition_column: STRING})

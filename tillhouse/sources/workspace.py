@@ -10,6 +10,8 @@ from tillhouse.sources.filesystem import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folders: list[OwnedFolder] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -31,6 +33,21 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
     return OwnedFolder(spark, shared_folder(spark), purpose)
 
 
+def _step_folder(spark: SparkSession) -> OwnedFolder:
+    folder = work_folder(spark, "step")
+    _step_folders.append(folder)
+    return folder
+
+
+def free_steps() -> None:
+    """Remove the intermediate tables that this process has stored.
+
+    A job's result may be read from them, so call this once the result has been saved or shown.
+    """
+    while _step_folders:
+        _step_folders.pop().remove()
+
+
 def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame:
     """Compute rows once into a table in shared storage and return that table.
 
@@ -38,7 +55,7 @@ def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame
     and its true size lets Spark decide whether broadcasting it is safe.
     """
     spark = rows.sparkSession
-    path = filesystem.join((folder or work_folder(spark, "step")).path, "rows")
+    path = filesystem.join((folder or _step_folder(spark)).path, "rows")
     rows.write.parquet(path, compression="snappy")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -51,7 +68,7 @@ class LatestStep:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state, then free the previous one."""
-        previous, self._folder = self._folder, work_folder(rows.sparkSession, "step")
+        previous, self._folder = self._folder, _step_folder(rows.sparkSession)
         stored = materialize(rows, self._folder)
         if previous:
             previous.remove()

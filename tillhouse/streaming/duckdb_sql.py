@@ -29,14 +29,16 @@ SLIDING_QUALITY = f"""
            count(*) FILTER (bad_quantity) AS bad_quantity, count(*) FILTER (bad_price) AS bad_price,
            count(*) FILTER (missing_email) AS missing_email,
            count(*) FILTER (unknown_store) AS unknown_store,
-           count(*) FILTER (bad_quantity OR bad_price OR missing_email OR unknown_store) AS bad_rows,
+           count(*) FILTER (bad_quantity OR bad_price OR missing_email OR unknown_store)
+               AS bad_rows,
            4 * bad_rows > row_count AS alert
     FROM placed GROUP BY window_start
 """
 
 LATEST_SALE_STATES = f"""
     WITH winner AS ({WINNING_CORRECTIONS})
-    SELECT sale_id, correction_id, changed_ts, true AS deleted FROM winner WHERE change_type = 'delete'
+    SELECT sale_id, correction_id, changed_ts, true AS deleted
+    FROM winner WHERE change_type = 'delete'
     UNION ALL BY NAME
     SELECT * EXCLUDE (change_type), false AS deleted FROM winner WHERE change_type = 'upsert'
 """

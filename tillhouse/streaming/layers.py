@@ -9,14 +9,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.copies import first_arrivals
 from tillhouse.plans import gold
 from tillhouse.plans.bronze import BRONZE_SALES, BRONZE_SALES_BY_MONTH
-from tillhouse.plans.silver import SILVER_SALES, build_silver, clean_sales, valid_sales, with_measures
-from tillhouse.sources.inputs import read_input
+from tillhouse.plans.silver import (
+    SILVER_SALES,
+    build_silver,
+    clean_sales,
+    valid_sales,
+    with_measures,
+)
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.schemas import STRING, columns
-from tillhouse.streaming.runner import append_to, apply_batches, read_arrivals
+from tillhouse.streaming.runner import append_to, apply_batches, read_arrivals, sales_and_stores
 
 LIVE_BRONZE = Dataset(
     "live/bronze_sales", BRONZE_SALES.layout, columns(BRONZE_SALES.schema, received_month=STRING)
@@ -39,7 +45,7 @@ def stream_silver_sales(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Clean, deduplicate and enrich sales as they arrive, appending them to Silver."""
-    raw, stores = read_arrivals(spark, input_dir, "raw_sales"), read_input(spark, input_dir, "stores")
+    raw, stores = sales_and_stores(spark, input_dir)
     return append_to(Lake(spark, lake_root), LIVE_SILVER, build_silver(raw, stores), every)
 
 
@@ -51,11 +57,15 @@ def stream_daily_revenue(
     A batch carries the full totals of the days it changed, so storing it twice does no harm.
     """
     lake = Lake(spark, lake_root)
-    raw, stores = read_arrivals(spark, input_dir, "raw_sales"), read_input(spark, input_dir, "stores")
+    raw, stores = sales_and_stores(spark, input_dir)
     days = gold.daily_revenue(clean_sales(raw, stores, *gold.DAILY_MART_MEASURES))
     mart = PartitionedTable(lake, LIVE_DAILY_REVENUE)
     mart.recover()
-    apply_batches(lake, mart.dataset, days, every, lambda batch, _: mart.upsert(batch, ["sale_date"]))
+
+    def restate(batch: DataFrame, _: int) -> None:
+        mart.upsert(batch, ["sale_date"])
+
+    apply_batches(lake, LIVE_DAILY_REVENUE, days, every, restate)
     return mart.read()
 
 
@@ -69,8 +79,9 @@ def _first_sightings(sales: DataFrame) -> DataFrame:
     as_sale = ("sale_id", "quantity", "net_cents", nothing)
     as_customer = (nothing, nothing, nothing, "customer_email")
     both = F.stack(F.lit(2), *as_sale, *as_customer)
-    rows = sales.select("outlet_id", both.alias("sale_id", "quantity", "net_cents", "customer_email"))
-    return rows.dropDuplicates(["outlet_id", "sale_id", "customer_email"])
+    named = both.alias("sale_id", "quantity", "net_cents", "customer_email")
+    key = ["outlet_id", "sale_id", "customer_email"]
+    return first_arrivals(sales.select("outlet_id", named), key)
 
 
 def stream_sales_by_store(
@@ -81,7 +92,7 @@ def stream_sales_by_store(
     The mart has a row per store, so each batch rewrites it whole from the running totals.
     """
     lake = Lake(spark, lake_root)
-    raw, stores = read_arrivals(spark, input_dir, "raw_sales"), read_input(spark, input_dir, "stores")
+    raw, stores = sales_and_stores(spark, input_dir)
     sightings = _first_sightings(gold.with_outlet(with_measures(valid_sales(raw, stores)), stores))
     customers = F.count("customer_email").alias("unique_customers")
     totals = sightings.groupBy("outlet_id").agg(*gold.outlet_totals(), customers)

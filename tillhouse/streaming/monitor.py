@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day, year_label
 from tillhouse.plans.silver import FAULTS, flag_faults
-from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layouts import PARQUET_ZSTD
 from tillhouse.sources.partitioned import PartitionedDataset, PartitionedTable
 from tillhouse.sources.schemas import BIGINT, BOOLEAN, TIMESTAMP, columns
-from tillhouse.streaming.runner import apply_batches, read_arrivals
+from tillhouse.streaming.runner import apply_batches, sales_and_stores
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +53,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Watch the share of junk over a sliding day, and log a warning when it is too high."""
     lake = Lake(spark, lake_root)
-    raw, stores = read_arrivals(spark, input_dir, "raw_sales"), read_input(spark, input_dir, "stores")
+    raw, stores = sales_and_stores(spark, input_dir)
     table = PartitionedTable(lake, LIVE_QUALITY)
     table.recover()
 

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.units import MIB
 from tillhouse.sources import filesystem
+from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.schemas import INPUTS
 
 BATCH_BYTES_PER_CORE = 256 * MIB
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_arrivals(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -24,7 +25,13 @@ def read_arrivals(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The braces make the name a pattern, which a stream accepts for a single file as for a folder.
     pattern = filesystem.join(input_dir, f"{{{table}}}.parquet")
-    return spark.readStream.schema(INPUTS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(INPUTS[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)
+
+
+def sales_and_stores(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw sales as a stream, and the store dimension as it stands."""
+    return read_arrivals(spark, input_dir, "raw_sales"), read_input(spark, input_dir, "stores")
 
 
 def append_to(
@@ -49,7 +56,7 @@ def apply_batches(
     apply: Callable[[DataFrame, int], None],
     output_mode: str = "update",
 ) -> None:
-    """Hand each batch, cached, to ``apply``, which must cope with getting one again after a stop."""
+    """Hand each batch, cached, to ``apply``, which may get one again after a stop."""
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
         try:
@@ -68,7 +75,8 @@ def _run(lake: Lake, dataset: Dataset, writer: DataStreamWriter, every: str | No
     Progress is saved in the lake beside the output, so a new start there resumes.
     """
     pace = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**pace).option("checkpointLocation", lake.path("progress", dataset.name))
+    progress = lake.path("progress", dataset.name)
+    writer = writer.trigger(**pace).option("checkpointLocation", progress)
     with _state_defaults(lake.spark):
         query = writer.start()
     try:
@@ -81,7 +89,7 @@ def _run(lake: Lake, dataset: Dataset, writer: DataStreamWriter, every: str | No
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open, just while a stream copies them."""
     defaults = {
-        "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),

@@ -7,14 +7,19 @@ in every batch. Visits are therefore kept in a table, into which each batch is m
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import MINUTE_MICROS, micros_between, month_label, period_number, utc_day
+from tillhouse.functions.dates import (
+    MINUTE_MICROS,
+    micros_between,
+    month_label,
+    period_number,
+    utc_day,
+)
 from tillhouse.plans.silver import clean_sales
-from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layouts import PARQUET_ZSTD
 from tillhouse.sources.partitioned import PartitionedDataset, PartitionedTable
 from tillhouse.sources.schemas import BIGINT, STRING, TIMESTAMP, columns
-from tillhouse.streaming.runner import apply_batches, read_arrivals
+from tillhouse.streaming.runner import apply_batches, sales_and_stores
 
 LONGEST_PAUSE_MICROS = 30 * MINUTE_MICROS
 VISITOR = ("customer_email", "store_id")
@@ -55,8 +60,9 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
     """Merge a visitor's fragments or earlier visits that overlap or follow each other closely."""
     in_time = Window.partitionBy(*VISITOR).orderBy("first_ts")
     reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = micros_between(reached, "first_ts")
     return (
-        fragments.withColumn("after_pause", micros_between(reached, "first_ts") > LONGEST_PAUSE_MICROS)
+        fragments.withColumn("after_pause", pause > LONGEST_PAUSE_MICROS)
         .withColumn("visit", F.count_if("after_pause").over(in_time))
         .groupBy(*VISITOR, "visit")
         .agg(
@@ -87,9 +93,9 @@ def add_sales(visits: PartitionedTable, sales: DataFrame, change_id: str) -> Non
 def stream_customer_visits(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Group arriving sales into visits per customer and store; a late sale may join two into one."""
+    """Group arriving sales into visits per customer and store; a late sale may join two."""
     lake = Lake(spark, lake_root)
-    raw, stores = read_arrivals(spark, input_dir, "raw_sales"), read_input(spark, input_dir, "stores")
+    raw, stores = sales_and_stores(spark, input_dir)
     sales = clean_sales(raw, stores, *VISITOR, "sale_ts", "quantity", complete=True)
     visits = PartitionedTable(lake, LIVE_VISITS)
     visits.recover()
