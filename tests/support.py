@@ -1,15 +1,20 @@
 """Building small inputs and comparing results. All rows made here are invented for the tests."""
 
+import io
+import itertools
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyarrow import parquet
-from pyspark.sql import DataFrame
+from pyarrow import orc, parquet
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillhouse.sources.reports import report_frame
 from tillhouse.sources.schemas import INPUTS
 
 STORES = [
@@ -121,8 +126,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     for name in found.column_names:
         if found[name].equals(wanted[name]):
             continue
-        for index, (one, other) in enumerate(zip(found[name].to_pylist(), wanted[name].to_pylist())):
-            assert _agree(one, other), (records(found.slice(index, 1)), records(wanted.slice(index, 1)))
+        for row, (one, other) in enumerate(zip(found[name].to_pylist(), wanted[name].to_pylist())):
+            assert _agree(one, other), [records(table.slice(row, 1)) for table in (found, wanted)]
 
 
 def _agree(one, other) -> bool:
@@ -139,3 +144,50 @@ def stored_files(folder: str | Path) -> dict[str, int]:
         for name, path in files.items()
         if not any(part.startswith(("_", ".")) for part in name.parts)
     }
+
+
+def column(result: DataFrame | pa.Table, name: str) -> list:
+    """The values of one column, in order, nulls last."""
+    values = [row[name] for row in records(result)]
+    return sorted(values, key=lambda value: (value is None, value))
+
+
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows with the declared schema of an input table."""
+    return report_frame(spark, rows, INPUTS[table])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def stored_codecs(folder: str | Path) -> set[str]:
+    """The codecs that the data files with rows record, found without Spark."""
+    codecs = set()
+    for path in (Path(folder, name) for name in stored_files(folder)):
+        if path.suffix == ".orc":
+            codecs.add(orc.ORCFile(path).compression)
+        elif (footer := parquet.read_metadata(path)).num_rows:
+            codecs.add(footer.row_group(0).column(0).compression)
+    return {codec.lower() for codec in codecs}
+
+
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+def stop_at_call(owner, name: str, number: int = 1, *, after: bool = False):
+    """A context in which that call of a function raises ``Stopped``, before or after its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) != number:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stopped
+
+    return mock.patch.object(owner, name, stopping)
