@@ -1,14 +1,17 @@
 """Choosing a layout for a dataset, and predicting its size before writing it."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.benchmarks.files import AGGREGATION_LAYOUTS
-from tillhouse.benchmarks.trials import Measurements, prepared, read_back, write_copy
+from tillhouse.benchmarks.trials import Measurements, cached, prepared, read_back, write_copy
 from tillhouse.errors import VerificationFailed
-from tillhouse.operators.sampling import sample_stored_blocks
+from tillhouse.functions.money import whole_quotient
+from tillhouse.operators.sampling import BLOCK_ROWS, sample_stored_blocks
+from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import FACT_TABLES, read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layouts import Layout, layouts
@@ -59,16 +62,20 @@ def advise(
         trials = {layout: _scratch_trial(sample, layout, read=True) for layout in tried}
     winners = {use: recommend(trials, weights) for use, weights in COST_WEIGHTS.items()}
 
-    source_rows, folder, outcomes = rows.count(), f"advised/{name}", {}
-    for layout in dict.fromkeys(winners.values()):
+    source_rows, folder = rows.count(), f"advised/{name}"
+
+    def store(layout: Layout) -> tuple[Layout, Measurements]:
         copy, written = write_copy(lake, folder, rows, layout)
         if (stored_rows := copy.count()) != source_rows:
             raise VerificationFailed(f"{name} as {layout} has {stored_rows} of {source_rows} rows")
-        outcomes[layout] = trials[layout] | {
+        return layout, {
+            **trials[layout],
             "stored_rows": stored_rows,
             "stored_bytes": written["size_bytes"],
             "stored_at": lake.path(folder, layout.name),
         }
+
+    outcomes = dict(side_by_side(lake.spark, store, set(winners.values())))
     return [{"dataset": name, "use": use, **outcomes[layout]} for use, layout in winners.items()]
 
 
@@ -98,36 +105,52 @@ def codec_advisor(
     )
 
 
+def _growth_exponent(large: tuple[int, int], small: tuple[int, int]) -> float:
+    """The power of the rows by which bytes grow between two ``(rows, bytes)``; at most 1."""
+    (large_rows, large_bytes), (small_rows, small_bytes) = large, small
+    if not 0 < small_rows < large_rows:
+        return 1.0
+    return min(1.0, math.log(large_bytes / small_bytes, large_rows / small_rows))
+
+
 def estimate_sizes(rows: DataFrame, tried: Sequence[Layout], fraction: float) -> DataFrame:
-    """Predict the bytes of a Parquet scan in each layout from a sample and from half that sample.
+    """Predict the bytes of a Parquet scan in each layout from a sample of its blocks.
 
-    Dictionaries and footers make a small copy dearer per row than a large one. The rows outside
-    the sample are therefore priced at what its second half added, not at its average.
+    Dictionaries and footers make a small file dearer per row than a large one, so the sample is
+    packed into files as large as those of a full copy. Where it cannot fill one, the growth from
+    half the sample to all of it says how much cheaper further rows would come.
     """
     for layout in tried:
         layout.require_available(rows.sparkSession)
-    total_rows = rows.count()
+    splits = rows.groupBy(F.spark_partition_id()).count()
+    full_files, total_rows = splits.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     fraction = min(1.0, max(fraction, MIN_SAMPLE_ROWS / max(total_rows, 1)))
-
-    def measure(share: float) -> tuple[int, list[Measurements]]:
-        with prepared(sample_stored_blocks(rows, share)) as sample:
-            return sample.count(), [_scratch_trial(sample, layout, read=False) for layout in tried]
-
-    sample_rows, whole = measure(fraction)
-    half_rows, half = measure(fraction / 2)
-    counts = {"total_rows": total_rows, "sample_rows": sample_rows}
-    measured = report_frame(
+    files = max(1, round(full_files * fraction))
+    drawn = sample_stored_blocks(rows, fraction)
+
+    with cached(drawn.repartitionById(files, F.spark_partition_id() % files)) as sample:
+        half = sample.where(whole_quotient(F.monotonically_increasing_id(), BLOCK_ROWS) % 2 == 0)
+        sample_rows, half_rows = sample.count(), half.count()
+        fill = sample_rows * full_files / (total_rows * files) if sample_rows else 1
+
+        def estimate(layout: Layout) -> Measurements:
+            whole, halved = (_scratch_trial(part, layout, read=False) for part in (sample, half))
+            size = whole["size_bytes"]
+            exponent = _growth_exponent((sample_rows, size), (half_rows, halved["size_bytes"]))
+            return whole | {
+                "total_rows": total_rows,
+                "sample_rows": sample_rows,
+                "sample_bytes": size,
+                "estimated_bytes": round(size / fill**exponent * full_files / files),
+            }
+
+        estimates = side_by_side(rows.sparkSession, estimate, tried)
+    return report_frame(
         rows.sparkSession,
-        (
-            dict(large, **counts, sample_bytes=large["size_bytes"], half_bytes=small["size_bytes"])
-            for large, small in zip(whole, half)
-        ),
+        estimates,
         "file_format string, codec string, codec_level int, total_rows bigint, sample_rows bigint,"
-        " sample_bytes bigint, half_bytes bigint",
+        " sample_bytes bigint, estimated_bytes bigint",
     )
-    per_row = (F.col("sample_bytes") - F.col("half_bytes")) / max(sample_rows - half_rows, 1)
-    estimate = F.round(F.col("sample_bytes") + per_row * (total_rows - sample_rows))
-    return measured.withColumn("estimated_bytes", estimate.cast("bigint")).drop("half_bytes")
 
 
 def sampled_size_estimate(

@@ -1,7 +1,7 @@
 """The stopwatch. Trials run one after the other, so that none competes with another for cores."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from statistics import fmean
 from time import perf_counter
 from typing import Any
@@ -35,14 +35,18 @@ def _on_all_cores(scan: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def prepared(scan: DataFrame) -> Iterator[DataFrame]:
-    """Hold the input in memory and on local disks, so that no timed write pays for reading it."""
-    cached = _on_all_cores(scan).persist(StorageLevel.MEMORY_AND_DISK)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows in memory and on local disks; a lost executor's share is computed again."""
     try:
-        cached.count()
-        yield cached
+        rows.persist(StorageLevel.MEMORY_AND_DISK).count()
+        yield rows
     finally:
-        cached.unpersist()
+        rows.unpersist()
+
+
+def prepared(scan: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The input of timed writes: on all cores, and cached so that no write pays for reading it."""
+    return cached(_on_all_cores(scan))
 
 
 def describe_layout(layout: Layout) -> Measurements:

@@ -203,3 +203,28 @@ HOUSEHOLDS = """
         FROM member LEFT JOIN link USING (person) GROUP BY household_id)
     SELECT person AS ss_customer_sk, household.* FROM member JOIN household USING (household_id)
 """
+
+DISTINCT_PER_STORE = f"""
+    SELECT region, city, store_name, count(DISTINCT customer_email) AS customers,
+           count(DISTINCT item_id) AS items
+    FROM ({CLEAN_SALES}) GROUP BY ALL
+"""
+
+CUSTOMER_CUBE = f"""
+    SELECT ['region_month', 'region', 'month', 'total'][grouping(region, month_start) + 1] AS scope,
+           region, month_start, count(DISTINCT (store_id, sale_date)) AS store_days,
+           count(DISTINCT customer_email) AS customers
+    FROM (SELECT *, date_trunc('month', sale_date)::DATE AS month_start FROM ({CLEAN_SALES}))
+    WHERE sale_date IS NOT NULL GROUP BY CUBE (region, month_start)
+"""
+
+SORTED_ORDER_VALUES = f"""
+    SELECT store_id, list(net_amount::DOUBLE ORDER BY net_amount) AS nets
+    FROM ({CLEAN_SALES}) WHERE net_amount IS NOT NULL GROUP BY store_id
+"""
+
+REGION_REVENUE = f"""
+    SELECT stores.region, count(net_amount) AS sales,
+           coalesce(sum(net_amount), 0)::DOUBLE AS revenue
+    FROM stores LEFT JOIN ({CLEAN_SALES}) USING (store_id) GROUP BY stores.region
+"""

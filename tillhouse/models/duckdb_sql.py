@@ -38,3 +38,9 @@ ORDER_SPLITS = f"""
                 ELSE 'train' END AS split
     FROM ({CLEAN_ORDERS})
 """
+
+PURCHASES = """
+    SELECT DISTINCT ss_customer_sk AS customer, ss_item_sk AS item,
+           ss_sold_date_sk > max(ss_sold_date_sk) OVER () - 60 AS held_out
+    FROM store_sales WHERE ss_customer_sk IS NOT NULL AND ss_sold_date_sk IS NOT NULL
+"""

@@ -29,23 +29,27 @@ def _with_logarithms(customers: DataFrame) -> DataFrame:
     return customers.select("*", _vector(map(F.log1p, TRAITS)))
 
 
-def fit_segments(customers: DataFrame, segments: int, seed: int) -> PipelineModel:
-    """Learn the scaling to unit variance and the segment centres.
+def grid_points(customers: DataFrame) -> DataFrame:
+    """For each cell of a fine grid, the mean ``logarithms`` and the number of its ``customers``.
 
-    Customers in one cell of a fine grid become one weighted point at their mean. The iterations
-    of k-means then take as long for a billion customers as for a million.
+    Iterating over these weighted points takes as long for a billion customers as for a million.
     """
+    logarithms = [F.log1p(trait) for trait in TRAITS]
+    cells = customers.groupBy(*(F.floor(value / CELL_WIDTH) for value in logarithms))
+    points = cells.agg(_vector(map(F.avg, logarithms)), F.count("*").alias("customers"))
+    return materialize(points.select("logarithms", "customers"))
+
+
+def fit_segments(
+    customers: DataFrame, points: DataFrame, segments: int, seed: int
+) -> PipelineModel:
+    """Learn the scaling to unit variance, and centres from at least as many ``grid_points``."""
     scaler = StandardScaler(inputCol="logarithms", outputCol="features")
     scaling = scaler.fit(_with_logarithms(customers))
-    logarithms = [F.log1p(trait) for trait in TRAITS]
-    cells = customers.groupBy(*(F.floor(value / CELL_WIDTH) for value in logarithms)).agg(
-        _vector(map(F.avg, logarithms)), F.count("*").alias("customers")
-    )
-    points = scaling.transform(materialize(cells.select("logarithms", "customers")))
-    search = KMeans(
-        k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="customers", predictionCol="segment"
-    )
-    return PipelineModel([scaling, search.fit(points)])
+    # Spark's k-means fails if it draws fewer than k starting points; each step draws at least one.
+    search = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=50, tol=0.01)
+    search.setWeightCol("customers").setPredictionCol("segment")
+    return PipelineModel([scaling, search.fit(scaling.transform(points))])
 
 
 def assign_segments(model: PipelineModel, customers: DataFrame) -> DataFrame:
@@ -61,10 +65,15 @@ def customer_segments(
     segments: int = 5,
     seed: int = 7,
 ) -> DataFrame:
-    """Learn customer segments, save the model for later scoring, and place every customer."""
+    """Learn customer segments, save the model for later scoring, and place every customer.
+
+    Customers who are all alike leave nothing to learn: they get segment 0 and no model is saved.
+    """
     customers = customer_activity(*read_sales_and_stores(spark, input_dir))
-    if customers.isEmpty():
+    points = grid_points(customers)
+    segments = min(segments, points.count())
+    if segments < 2:
         return customers.withColumn("segment", F.lit(0))
-    model = fit_segments(customers, segments, seed)
+    model = fit_segments(customers, points, segments, seed)
     model.write().overwrite().save(Lake(spark, lake_root).path(MODEL_FOLDER))
     return assign_segments(model, customers)
