@@ -64,15 +64,6 @@ def order(order_id: int, **changes) -> dict:
     } | changes
 
 
-def ticket_lines(baskets: list[list[int]]) -> list[dict]:
-    """Ticket facts that hold nothing but these baskets."""
-    return [
-        {"ss_ticket_number": number, "ss_item_sk": item}
-        for number, items in enumerate(baskets)
-        for item in items
-    ]
-
-
 class InputFolder:
     """An input folder in which each table is a folder of files, so that more can arrive."""
 

@@ -1,8 +1,10 @@
 """Every job whose result SQL can state gives just that result, as computed by DuckDB."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 from tillhouse.benchmarks import duckdb_sql as benchmarks
 from tillhouse.jobs import JOBS
 from tillhouse.maintenance import duckdb_sql as maintenance
@@ -75,5 +77,7 @@ STATED_RESULTS = {
 def test_job_gives_the_stated_result(spark, request, job, folder):
     input_dir = request.getfixturevalue(folder)
     expected = run_sql(input_dir, STATED_RESULTS[job])
+    result = JOBS[job](spark, input_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert expected.num_rows
-    assert_same_rows(JOBS[job](spark, input_dir), expected)
+    assert_same_rows(result, expected)
