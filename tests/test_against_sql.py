@@ -20,6 +20,7 @@ STATED_RESULTS = {
     "silver_rejects": plans.REJECTED_SALES,
     "silver_orders": plans.SILVER_ORDERS,
     "silver_merge_corrections": plans.CORRECTED_SILVER,
+    "correction_impact": plans.CORRECTION_IMPACT,
     "gold_sales_by_store": plans.SALES_BY_STORE,
     "gold_daily_revenue": plans.DAILY_REVENUE,
     "gold_top_stores": plans.TOP_STORES,

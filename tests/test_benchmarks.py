@@ -4,9 +4,10 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
-from tests.support import keyed, records, run_sql, stored_codecs, stored_files
-from tillhouse.benchmarks import advice, duckdb_sql, files, tables, trials
+from tests.support import keyed, records, run_sql, sale, stored_codecs, stored_files
+from tillhouse.benchmarks import advice, duckdb_sql, files, sorting, tables, trials
 from tillhouse.benchmarks.questions import PRICE_PER_CATEGORY
 from tillhouse.errors import UnsupportedLayout, VerificationFailed
 from tillhouse.sources import catalog
@@ -81,6 +82,21 @@ def test_levels_take_effect(spark, medium_dir):
     assert all(row["size_vs_level1"] < 1 for row in report if row["codec_level"] == 9)
 
 
+def test_sorted_copies_hold_the_same_sales_and_split_a_mass_of_equal_rows(spark, inputs, lake):
+    sales = [sale(0)] * 30_000 + [sale(n, item_id=n * 7919 % 500) for n in range(1, 10_000)]
+    folder = inputs.add(raw_sales=sales)
+    report = sorting.sort_order_study(spark, folder, lake.root, orders=["item_id"]).collect()
+    assert [(row.sort_order, row.row_count, row.quantity_total) for row in report] == [
+        ("unsorted", len(sales), len(sales)),
+        ("item_id", len(sales), len(sales)),
+    ]
+    assert report[1].size_vs_unsorted == report[1].size_bytes / report[0].size_bytes
+    copy = Path(lake.path("benchmarks/sort_orders/item_id"))
+    parts = [parquet.read_table(copy / name).to_pandas() for name in stored_files(copy)]
+    assert len(parts) == report[0].file_count
+    assert all(part.item_id.is_monotonic_increasing and 0 in set(part.sale_id) for part in parts)
+
+
 def test_loading_the_table_again_does_not_double_it(spark, small_dir, lake):
     tables.lake_table_load(spark, small_dir, lake.root)
     (row,) = tables.lake_table_load(spark, small_dir, lake.root).collect()

@@ -61,6 +61,12 @@ def test_a_job_stores_its_dataset_and_shows_its_result(inputs, lake, capsys):
     assert stored_files(lake.path("gold/daily_revenue"))
 
 
+def test_sql_sees_the_input_tables(inputs, capsys):
+    sql = "SELECT city FROM raw_sales JOIN stores USING (store_id)"
+    assert main(["query_inputs", "--input-dir", inputs.add(raw_sales=[sale(1)]), "--sql", sql]) == 0
+    assert "|Ильва|" in capsys.readouterr().out
+
+
 def test_generated_rows_can_be_the_input_of_a_benchmark(tmp_path, capsys):
     generated, report = str(tmp_path / "store_sales.parquet"), tmp_path / "report"
     assert main(["synthetic_store_sales", "--rows", "120", "--to-parquet", generated]) == 0

@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "parquet_compression_study": 5,
     "format_read_write_benchmark": 1,
     "codec_level_sweep": 1,
+    "sort_order_study": 4,
     "lake_table_load": 1,
     "lake_table_codec_matrix": 1,
     "codec_advisor": 9,
@@ -42,6 +43,7 @@ def test_job_runs_on_empty_tables(spark, empty_dir, lake, name):
         "name": "monday",
         "month": "2024-12",
         "prefix": "no_such_schema",
+        "sql": "SELECT * FROM raw_sales",
         "tried": [ORC_ZSTD],
         "iterations": 2,
     }

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from tests.support import assert_same_rows, plan_of, run_sql
+from tests.test_against_sql import STATED_RESULTS
 from tillhouse.benchmarks.questions import store_paid_totals
+from tillhouse.jobs import JOBS
 from tillhouse.marts.estimates import approx_store_customers
 from tillhouse.plans import duckdb_sql
 from tillhouse.plans.extracts import sales_sample
 from tillhouse.plans.gold import gold_first_days, gold_top_stores
+from tillhouse.plans.medallion import medallion_elt
 from tillhouse.plans.silver import build_silver
 from tillhouse.sources.inputs import read_sales_and_stores
 
@@ -49,6 +52,14 @@ def test_the_daily_mart_shuffles_no_text(spark, small_dir):
     assert not re.search(r"\) Exchange\nInput.*customer_email", plan)
 
 
+def test_marts_on_a_lake_read_silver_and_shuffle_no_single_sales(spark, awkward_dir, lake):
+    medallion_elt(spark, awkward_dir, lake.root)
+    for name in ("gold_top_stores", "top_items_per_store", "cohort_retention", "discount_response"):
+        mart = JOBS[name](spark, lake.root)
+        assert "sale_id" not in plan_of(mart)
+        assert_same_rows(mart, run_sql(awkward_dir, STATED_RESULTS[name]))
+
+
 def test_sketches_need_no_shuffle_of_sales(spark, small_dir):
     plan = plan_of(approx_store_customers(spark, small_dir))
     assert "sale_id" not in plan

@@ -14,7 +14,7 @@ from tillhouse.operators.sampling import BLOCK_ROWS, sample_stored_blocks
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import FACT_TABLES, read_input
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.layouts import Layout, layouts
+from tillhouse.sources.layouts import Layout, layouts, require_available
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.workspace import work_folder
 
@@ -56,8 +56,7 @@ def advise(
 
     A layout that wins several uses is stored once, under ``advised/<name>/<layout>``.
     """
-    for layout in tried:
-        layout.require_available(lake.spark)
+    require_available(lake.spark, *tried)
     with prepared(sample_stored_blocks(rows, trial_fraction)) as sample:
         trials = {layout: _scratch_trial(sample, layout, read=True) for layout in tried}
     winners = {use: recommend(trials, weights) for use, weights in COST_WEIGHTS.items()}
@@ -120,8 +119,7 @@ def estimate_sizes(rows: DataFrame, tried: Sequence[Layout], fraction: float) ->
     packed into files as large as those of a full copy. Where it cannot fill one, the growth from
     half the sample to all of it says how much cheaper further rows would come.
     """
-    for layout in tried:
-        layout.require_available(rows.sparkSession)
+    require_available(rows.sparkSession, *tried)
     splits = rows.groupBy(F.spark_partition_id()).count()
     full_files, total_rows = splits.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     fraction = min(1.0, max(fraction, MIN_SAMPLE_ROWS / max(total_rows, 1)))

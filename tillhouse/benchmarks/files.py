@@ -18,7 +18,7 @@ from tillhouse.functions.units import GB, MB
 from tillhouse.sources.csv_files import write_csv, write_report_csv
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.layouts import Layout, layouts
+from tillhouse.sources.layouts import Layout, layouts, require_available
 from tillhouse.sources.listing import data_files
 from tillhouse.sources.reports import report_frame
 
@@ -50,8 +50,7 @@ LEVEL_LAYOUTS = layouts(
 def compare_aggregation(lake: Lake, sales: DataFrame, tried: Sequence[Layout]) -> DataFrame:
     """Write ticket lines in each layout and time the store aggregation on every copy."""
     spark = lake.spark
-    for layout in tried:
-        layout.require_available(spark)
+    require_available(spark, *tried)
     with prepared(sales) as rows:
         copies = [write_copy(lake, "benchmarks/format_codec", rows, layout) for layout in tried]
     trials = []
@@ -78,8 +77,7 @@ def write_and_read(
 
     A codec that the cluster lacks is refused before the first write.
     """
-    for layout in tried:
-        layout.require_available(lake.spark)
+    require_available(lake.spark, *tried)
     with prepared(source) as rows:
         copies = [write_copy(lake, folder, rows, layout) for layout in tried]
     return [written | read_back(copy, **totals) for copy, written in copies]

@@ -12,7 +12,7 @@ from tillhouse.sources import catalog, filesystem
 from tillhouse.sources.csv_files import write_csv, write_report_csv
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.layouts import ORC_ZSTD, Layout
+from tillhouse.sources.layouts import ORC_ZSTD, Layout, require_available
 from tillhouse.sources.listing import data_files
 from tillhouse.sources.reports import report_frame
 
@@ -77,6 +77,7 @@ def lake_table_codec_matrix(
     tried: Sequence[Layout] = MATRIX_LAYOUTS,
 ) -> DataFrame:
     """Load the orders into a table per layout; compare size, insert time and aggregation time."""
+    require_available(spark, *tried)
     lake = Lake(spark, lake_root)
     trials = []
     with prepared(read_input(spark, input_dir, "store_orders")) as orders:

@@ -18,7 +18,7 @@ from tillhouse.sources.layouts import PARQUET_SNAPPY, Layout
 from tillhouse.sources.workspace import free_steps
 
 _PARAMETER_HELP = {
-    "input_dir": "folder with a <table>.parquet file or folder for each input table",
+    "input_dir": "folder of <table>.parquet inputs; jobs on clean sales also take a lake root",
     "lake_root": "local path or object-store URL under which datasets are stored",
     "folder": "path or URL of a Parquet dataset",
     "tried": "layouts to try, each as format:codec or format:codec:level",

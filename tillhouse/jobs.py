@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.benchmarks import advice, files, history, questions
+from tillhouse.benchmarks import advice, files, history, questions, sorting
 from tillhouse.benchmarks import tables as table_benchmarks
 from tillhouse.maintenance import (
     compaction,
@@ -54,6 +54,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         incremental.load_silver_deliveries,
         incremental.backfill_silver_month,
         incremental.refresh_daily_revenue,
+        corrections.correction_impact,
         corrections.silver_merge_corrections,
     ),
     "Streams": (
@@ -92,6 +93,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         files.parquet_compression_study,
         files.format_read_write_benchmark,
         files.codec_level_sweep,
+        sorting.sort_order_study,
         table_benchmarks.lake_table_load,
         table_benchmarks.lake_table_codec_matrix,
         questions.store_paid_totals,
@@ -107,6 +109,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     "Upkeep": (
         tables.catalog_inventory,
         tables.describe_catalog,
+        tables.query_inputs,
         tables.orders_table_lifecycle,
         publishing.publish_to_lake,
         inventory.folder_usage,

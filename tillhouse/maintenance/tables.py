@@ -1,4 +1,4 @@
-"""Catalog upkeep: registering datasets as tables, and trying out a table's whole life."""
+"""The catalog: making datasets available to SQL, and trying out a table's whole life."""
 
 from functools import reduce
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.maintenance.footers import audit_codecs
 from tillhouse.sources import catalog, filesystem
-from tillhouse.sources.inputs import input_path, read_input
+from tillhouse.sources.inputs import has_input, input_path, read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.listing import data_files
 from tillhouse.sources.reports import report_frame
@@ -60,6 +60,14 @@ def catalog_inventory(
     return describe_catalog(spark, prefix=INVENTORY_PREFIX)
 
 
+def query_inputs(spark: SparkSession, input_dir: str, *, sql: str) -> DataFrame:
+    """Run a SQL statement, with the folder's input tables available as views under their names."""
+    for table in INPUTS:
+        if has_input(spark, input_dir, table):
+            read_input(spark, input_dir, table).createOrReplaceTempView(table)
+    return spark.sql(sql)
+
+
 def orders_table_lifecycle(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:

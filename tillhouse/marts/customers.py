@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents
 from tillhouse.operators.quantiles import nearest_rank, values_at
-from tillhouse.plans.silver import clean_sales, valid_sales, with_measures
-from tillhouse.sources.inputs import read_sales_and_stores
+from tillhouse.plans.clean_sales import CleanSales, read_clean_sales
 from tillhouse.sources.workspace import materialize
 
 SCORES = 5
 
 
-def customer_activity(raw: DataFrame, stores: DataFrame) -> DataFrame:
+def customer_activity(clean: CleanSales) -> DataFrame:
     """Each customer's ``recency_days``, ``sale_count`` and ``revenue``, from a stored table.
 
     Only dated sales with a net amount count. Recency is measured to the latest day of anyone.
     """
-    sales = clean_sales(raw, stores, "customer_email", "sale_date", "net_cents", complete=True)
+    sales = clean.once("customer_email", "sale_date", "net_cents", complete=True)
     customers = materialize(
         sales.groupBy("customer_email").agg(
             F.max("sale_date").alias("last_day"),
@@ -36,7 +35,7 @@ def customer_rfm(spark: SparkSession, input_dir: str) -> DataFrame:
     A score says which fifth of all customers is strictly worse, so equal values get equal scores.
     That is the number of exact quintiles that a value exceeds, and customers need no sorting.
     """
-    customers = customer_activity(*read_sales_and_stores(spark, input_dir))
+    customers = customer_activity(read_clean_sales(spark, input_dir))
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("sale_count"),
@@ -58,7 +57,7 @@ def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Copies of a sale name the same customer and month, so they need no removal of their own.
     """
-    sales = with_measures(valid_sales(*read_sales_and_stores(spark, input_dir)))
+    sales = read_clean_sales(spark, input_dir).rows
     active = (
         sales.where(F.col("sale_ts").isNotNull())
         .select("customer_email", F.trunc("sale_date", "month").alias("month"))

@@ -1,13 +1,14 @@
 """Estimates with known error, for when an exact mart costs more than the answer is worth."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents
 from tillhouse.operators.sampling import sample_keys
+from tillhouse.plans.clean_sales import CleanSales, read_clean_sales
 from tillhouse.plans.gold import label_outlets, with_outlet
-from tillhouse.plans.silver import clean_sales, valid_sales, with_measures
-from tillhouse.sources.inputs import read_sales_and_stores
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import PARQUET_ZSTD
 from tillhouse.sources.schemas import BIGINT, BINARY, DATE, STRING, columns
@@ -34,20 +35,20 @@ def approx_store_customers(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Copies don't change a sketch, so no sale is shuffled: only one sketch per store and task.
     """
-    raw, stores = read_sales_and_stores(spark, input_dir)
-    sales = with_outlet(with_measures(valid_sales(raw, stores)), stores)
+    clean = read_clean_sales(spark, input_dir)
+    sales = with_outlet(clean.rows, clean.stores)
     estimates = sales.groupBy("outlet_id").agg(
         F.hll_sketch_estimate(_customer_sketch()).alias("approx_customers"),
         F.hll_sketch_estimate(F.hll_sketch_agg("item_id", SKETCH_BITS)).alias("approx_items"),
     )
-    return label_outlets(estimates, stores)
+    return label_outlets(estimates, clean.stores)
 
 
-def daily_customer_sketches(raw: DataFrame, stores: DataFrame) -> DataFrame:
+def daily_customer_sketches(clean: CleanSales) -> DataFrame:
     """A sketch of the customers of each store and day."""
-    sales = with_measures(valid_sales(raw, stores)).where(F.col("sale_ts").isNotNull())
+    sales = clean.rows.where(F.col("sale_ts").isNotNull())
     sketches = sales.groupBy("store_id", "sale_date").agg(_customer_sketch().alias("customers"))
-    return sketches.join(stores.select("store_id", "region"), "store_id")
+    return sketches.join(clean.stores.select("store_id", "region"), "store_id")
 
 
 def roll_up_customers(sketches: DataFrame) -> DataFrame:
@@ -69,16 +70,15 @@ def approx_customer_rollup(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Store daily customer sketches per store; count customers per region and month from them."""
-    sketches = daily_customer_sketches(*read_sales_and_stores(spark, input_dir))
+    sketches = daily_customer_sketches(read_clean_sales(spark, input_dir))
     return roll_up_customers(Lake(spark, lake_root).store(CUSTOMER_SKETCHES, sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of order value per store, which the mean hides."""
-    raw, stores = read_sales_and_stores(spark, input_dir)
     wanted = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("net_cents", list(wanted.values()), QUANTILE_ACCURACY)
-    sales = clean_sales(raw, stores, "store_id", "net_cents", complete=True)
+    sales = read_clean_sales(spark, input_dir).once("store_id", "net_cents", complete=True)
     return sales.groupBy("store_id").agg(
         F.count("*").alias("sale_count"),
         *(from_cents(quantiles[index]).alias(name) for index, name in enumerate(wanted)),
@@ -93,16 +93,16 @@ def sampled_revenue_estimate(
     The draw depends on ``sale_id`` alone, so copies share it and it can precede the shuffle. Both
     figures are the Horvitz-Thompson estimators for independent draws.
     """
-    raw, stores = read_sales_and_stores(spark, input_dir)
-    drawn = sample_keys(raw, "sale_id", fraction, seed)
-    sampled = clean_sales(drawn, stores, "store_id", "net_cents", complete=True)
+    clean = read_clean_sales(spark, input_dir)
+    drawn = replace(clean, rows=sample_keys(clean.rows, "sale_id", fraction, seed))
+    sampled = drawn.once("store_id", "net_cents", complete=True)
     per_store = sampled.groupBy("store_id").agg(
         F.count("*").alias("sales"),
         F.sum("net_cents").alias("net_cents"),
         F.sum(from_cents("net_cents") ** 2).alias("squares"),
     )
     sales, net_cents, squares = (F.zeroifnull(F.sum(name)) for name in per_store.columns[1:])
-    return stores.join(per_store, "store_id", "left").groupBy("region").agg(
+    return clean.stores.join(per_store, "store_id", "left").groupBy("region").agg(
         sales.alias("sampled_sales"),
         from_cents(net_cents * (1 / fraction)).alias("revenue_estimate"),
         (F.sqrt(squares * (1 - fraction)) / fraction).alias("standard_error"),

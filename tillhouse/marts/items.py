@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents
 from tillhouse.operators.ordering import first_rows_per_group, totals_before
-from tillhouse.plans.silver import clean_sales
-from tillhouse.sources.inputs import read_sales_and_stores
+from tillhouse.plans.clean_sales import read_clean_sales
 from tillhouse.sources.workspace import materialize
 
 
@@ -16,8 +15,8 @@ def _best_first() -> list[Column]:
 
 def top_items_per_store(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
     """List the items that bring each store the most revenue, with their share of all its items'."""
-    raw, stores = read_sales_and_stores(spark, input_dir)
-    sales = clean_sales(raw, stores, "store_id", "item_id", "quantity", "net_cents", complete=True)
+    clean = read_clean_sales(spark, input_dir)
+    sales = clean.once("store_id", "item_id", "quantity", "net_cents", complete=True)
     # A store's total travels as a row without an item. Ordered first, it survives the cut, so
     # the sales are summed once and the shares need no join.
     totals = sales.groupingSets([["store_id", "item_id"], ["store_id"]], "store_id", "item_id").agg(
@@ -41,8 +40,8 @@ def item_abc_classes(
     spark: SparkSession, input_dir: str, *, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
     """Class all items as A, B or C by the share of revenue that better-selling items hold."""
-    raw, stores = read_sales_and_stores(spark, input_dir)
-    sales = clean_sales(raw, stores, "item_id", "net_cents", complete=True)
+    clean = read_clean_sales(spark, input_dir)
+    sales = clean.once("item_id", "net_cents", complete=True)
     items = materialize(sales.groupBy("item_id").agg(F.sum("net_cents").alias("revenue_cents")))
     revenue, before = F.col("revenue_cents"), F.col("cents_before")
     ranked = totals_before(items, [], _best_first(), items_before=F.lit(1), cents_before=revenue)

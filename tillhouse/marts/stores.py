@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import from_julian_day
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.operators.totals import with_empty_total
+from tillhouse.plans.clean_sales import CleanSales, read_clean_sales
 from tillhouse.plans.gold import label_id
-from tillhouse.plans.silver import clean_sales
-from tillhouse.sources.inputs import read_input, read_sales_and_stores
+from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import PARQUET_ZSTD
 
 
-def revenue_by_store_and_day(raw: DataFrame, stores: DataFrame) -> DataFrame:
+def revenue_by_store_and_day(clean: CleanSales) -> DataFrame:
     """``revenue_cents`` of each store on each day with clean sales that have a net amount."""
-    sales = clean_sales(raw, stores, "store_id", "sale_date", "net_cents", complete=True)
+    sales = clean.once("store_id", "sale_date", "net_cents", complete=True)
     return sales.groupBy("store_id", "sale_date").agg(F.sum("net_cents").alias("revenue_cents"))
 
 
@@ -37,15 +37,15 @@ def fill_quiet_days(daily: DataFrame, through: Column | None = None) -> DataFram
 
 def revenue_geo_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give sales, revenue and exact distinct customers per city, per region and in total."""
-    raw, stores = read_sales_and_stores(spark, input_dir)
-    places = stores.select(
+    clean = read_clean_sales(spark, input_dir)
+    places = clean.stores.select(
         "store_id",
         label_id(["region"]).alias("region_id"),
         label_id(["region", "city"]).alias("city_id"),
     )
     # The rollup repeats each row for three levels, so it gets a row per customer, not per sale.
     customers = (
-        clean_sales(raw, stores, "store_id", "customer_email", "net_cents")
+        clean.once("store_id", "customer_email", "net_cents")
         .join(places, "store_id")
         .groupBy("region_id", "city_id", "customer_email")
         .agg(F.count("*").alias("sales"), F.sum("net_cents").alias("net_cents"))
@@ -62,8 +62,8 @@ def revenue_geo_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     levels = with_empty_total(levels, "geo_level", "total", ["sales_count", "unique_customers"])
     level = F.col("geo_level")
     total = F.max(F.when(level == "total", F.col("revenue"))).over(Window.partitionBy())
-    labelled = levels.join(stores, F.coalesce("city_id", "region_id") == F.col("store_id"), "left")
-    return labelled.select(
+    has_the_labels = F.col("store_id") == F.coalesce("city_id", "region_id")
+    return levels.join(clean.stores, has_the_labels, "left").select(
         level,
         "region",
         F.when(level == "city", F.col("city")).alias("city"),
@@ -76,12 +76,12 @@ def revenue_geo_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def store_monthly_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track each store's monthly revenue, its growth on the month before and its regional rank."""
-    raw, stores = read_sales_and_stores(spark, input_dir)
+    clean = read_clean_sales(spark, input_dir)
     monthly = (
-        clean_sales(raw, stores, "store_id", "sale_date", "net_cents", complete=True)
+        clean.once("store_id", "sale_date", "net_cents", complete=True)
         .groupBy("store_id", F.trunc("sale_date", "month").alias("month_start"))
         .agg(F.sum("net_cents").alias("revenue_cents"))
-        .join(stores.select("store_id", "region"), "store_id")
+        .join(clean.stores.select("store_id", "region"), "store_id")
     )
     revenue = F.col("revenue_cents")
     history = Window.partitionBy("store_id").orderBy("month_start")
@@ -101,7 +101,7 @@ def store_monthly_growth(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def store_rolling_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each store an unbroken daily series with weekly, four-weekly and year-to-date totals."""
-    series = fill_quiet_days(revenue_by_store_and_day(*read_sales_and_stores(spark, input_dir)))
+    series = fill_quiet_days(revenue_by_store_and_day(read_clean_sales(spark, input_dir)))
     days = Window.partitionBy("store_id").orderBy("sale_date")
     spans = {
         "revenue_7d": days.rowsBetween(-6, 0),
@@ -120,7 +120,7 @@ def store_revenue_anomalies(
 
     Distance is measured in median absolute deviations, which the odd days themselves can't inflate.
     """
-    daily = revenue_by_store_and_day(*read_sales_and_stores(spark, input_dir))
+    daily = revenue_by_store_and_day(read_clean_sales(spark, input_dir))
     store = Window.partitionBy("store_id")
     excess, mad = F.col("revenue_cents") - F.col("median_cents"), F.col("mad_cents")
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents
 from tillhouse.marts.stores import fill_quiet_days, revenue_by_store_and_day
-from tillhouse.sources.inputs import read_sales_and_stores
+from tillhouse.plans.clean_sales import read_clean_sales
 from tillhouse.sources.workspace import materialize
 
 MIN_TRAINING_DAYS = 28
@@ -43,7 +43,7 @@ def store_revenue_forecast(
     spark: SparkSession, input_dir: str, *, horizon_days: int = 28, half_life_days: float = 365.0
 ) -> DataFrame:
     """Forecast each store's last weeks from the days before them, next to what really happened."""
-    daily = materialize(revenue_by_store_and_day(*read_sales_and_stores(spark, input_dir)))
+    daily = materialize(revenue_by_store_and_day(read_clean_sales(spark, input_dir)))
     last_day = F.lit(daily.select(F.max("sale_date")).first()[0]).cast("date")
     series = fill_quiet_days(daily, through=last_day)
     held_out = F.datediff(last_day, "sale_date") < horizon_days

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
+from tillhouse.plans.clean_sales import read_clean_sales
 from tillhouse.plans.orders import clean_orders
-from tillhouse.plans.silver import clean_sales
-from tillhouse.sources.inputs import read_input, read_sales_and_stores
+from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.workspace import materialize
 
@@ -78,13 +78,13 @@ def promo_classifier(
 
 def discount_response(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit per region how strongly discounts raise the units per sale, by least squares."""
-    raw, stores = read_sales_and_stores(spark, input_dir)
-    sales = clean_sales(raw, stores, "store_id", "quantity", "discount_pct", complete=True)
+    clean = read_clean_sales(spark, input_dir)
+    sales = clean.once("store_id", "quantity", "discount_pct", complete=True)
     units, discount = F.col("quantity"), F.col("discount_pct")
     # Merging partial variances can leave a constant column a tiny one, so extremes are compared.
     discount_varies, units_vary = (F.min(value) < F.max(value) for value in (discount, units))
     lines = (
-        sales.join(stores.select("store_id", "region"), "store_id")
+        sales.join(clean.stores.select("store_id", "region"), "store_id")
         .groupBy("region")
         .agg(
             F.count("*").alias("sale_count"),

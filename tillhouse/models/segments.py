@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.marts.customers import customer_activity
-from tillhouse.sources.inputs import read_sales_and_stores
+from tillhouse.plans.clean_sales import read_clean_sales
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.workspace import materialize
 
@@ -69,7 +69,7 @@ def customer_segments(
 
     Customers who are all alike leave nothing to learn: they get segment 0 and no model is saved.
     """
-    customers = customer_activity(*read_sales_and_stores(spark, input_dir))
+    customers = customer_activity(read_clean_sales(spark, input_dir))
     points = grid_points(customers)
     segments = min(segments, points.count())
     if segments < 2:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import from_cents
 from tillhouse.operators.ordering import first_rows_per_group
+from tillhouse.plans.clean_sales import CleanSales
 from tillhouse.plans.silver import SILVER_SALES_BY_MONTH, build_silver, enrich, valid_sales
 from tillhouse.sources.inputs import read_input, read_sales_and_stores
 from tillhouse.sources.lake import Lake
@@ -70,3 +72,27 @@ def silver_merge_corrections(
         silver.overwrite(build_silver(raw, stores))
     merge_states(silver, latest_states(sale_states(corrections)), stores)
     return silver.read()
+
+
+def correction_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how merging the corrections would restate each day's sales and revenue; write nothing.
+
+    A corrected sale leaves its old day and enters its new one, as far as it is clean on each side.
+    Only corrected sales have their copies removed, and days that none touches have no row.
+    """
+    raw, stores = read_sales_and_stores(spark, input_dir)
+    changes = sale_states(read_input(spark, input_dir, "sale_corrections"))
+    corrected = raw.join(changes.select("sale_id").distinct(), "sale_id", "left_semi")
+    replacements = latest_states(changes).where(~F.col("deleted"))
+
+    def moves(sales: DataFrame, sign: int) -> DataFrame:
+        clean = CleanSales.from_raw(sales, stores).once("sale_date", "net_cents")
+        return clean.withColumn("sign", F.lit(sign))
+
+    sign = F.col("sign")
+    days = moves(corrected, -1).unionByName(moves(replacements, 1)).groupBy("sale_date")
+    return days.agg(
+        F.count_if(sign < 0).alias("sales_leaving"),
+        F.count_if(sign > 0).alias("sales_entering"),
+        from_cents(F.zeroifnull(F.sum(sign * F.col("net_cents")))).alias("revenue_change"),
+    )

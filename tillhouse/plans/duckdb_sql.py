@@ -41,6 +41,19 @@ _CORRECTED_SALES = f"""
 
 CORRECTED_SILVER = f"{_AMOUNTS_AS_DOUBLES} FROM ({_SILVER_FROM.format(sales=_CORRECTED_SALES)})"
 
+_WITH_CORRECTION = f"sale_id IN (SELECT sale_id FROM ({WINNING_CORRECTIONS}))"
+
+CORRECTION_IMPACT = f"""
+    WITH versions AS (
+        SELECT *, false AS corrected FROM ({CLEAN_SALES})
+        UNION ALL
+        SELECT *, true FROM ({_SILVER_FROM.format(sales=_CORRECTED_SALES)}))
+    SELECT sale_date, count(*) FILTER (NOT corrected AND {_WITH_CORRECTION}) AS sales_leaving,
+           count(*) FILTER (corrected AND {_WITH_CORRECTION}) AS sales_entering,
+           coalesce(sum(if(corrected, net_amount, -net_amount)), 0)::DOUBLE AS revenue_change
+    FROM versions GROUP BY sale_date HAVING sales_leaving + sales_entering > 0
+"""
+
 FLAGGED_SALES = """
     SELECT *, coalesce(quantity <= 0, true) AS bad_quantity,
            coalesce(unit_price <= 0, true) AS bad_price,

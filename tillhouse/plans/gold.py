@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import year_label
 from tillhouse.functions.money import from_cents, mean_half_up
 from tillhouse.operators.ordering import first_rows
-from tillhouse.plans.silver import clean_sales
-from tillhouse.sources.inputs import read_sales_and_stores
+from tillhouse.plans.clean_sales import CleanSales, read_clean_sales
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import PARQUET_ZSTD
 from tillhouse.sources.partitioned import PartitionedDataset
 from tillhouse.sources.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 
 STORE_LABELS = ("region", "city", "store_name")
-STORE_MART_MEASURES = ("store_id", "quantity", "net_cents", "customer_email")
-DAILY_MART_MEASURES = ("sale_date", "net_cents", "discount_thousandths")
 
 SALES_BY_STORE = Dataset(
     "gold/sales_by_store",
@@ -78,18 +75,20 @@ def label_outlets(per_outlet: DataFrame, stores: DataFrame) -> DataFrame:
     return per_outlet.join(labels, "outlet_id").select(*STORE_LABELS, *measures)
 
 
-def sales_by_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """The store mart of clean sales that have ``STORE_MART_MEASURES``.
+def sales_by_store(clean: CleanSales) -> DataFrame:
+    """The store mart.
 
     Distinct customers are counted by outlet and customer first, which spreads a dominant store.
     """
     customers = F.count_distinct("customer_email").alias("unique_customers")
-    totals = with_outlet(sales, stores).groupBy("outlet_id").agg(*outlet_totals(), customers)
-    return label_outlets(totals, stores)
+    sales = clean.once("store_id", "quantity", "net_cents", "customer_email")
+    totals = with_outlet(sales, clean.stores).groupBy("outlet_id").agg(*outlet_totals(), customers)
+    return label_outlets(totals, clean.stores)
 
 
-def daily_revenue(sales: DataFrame) -> DataFrame:
-    """The daily mart of clean sales that have ``DAILY_MART_MEASURES``, batch or stream."""
+def daily_revenue(clean: CleanSales) -> DataFrame:
+    """The daily mart, batch or stream."""
+    sales = clean.once("sale_date", "net_cents", "discount_thousandths")
     return sales.groupBy("sale_date").agg(
         F.count("*").alias("orders"),
         from_cents(F.sum("net_cents")).alias("revenue"),
@@ -115,21 +114,11 @@ def as_sorted_file(mart: DataFrame, order: Sequence[Column]) -> DataFrame:
     return mart.repartition(1).sortWithinPartitions(*order)
 
 
-def _store_mart(spark: SparkSession, input_dir: str) -> DataFrame:
-    raw, stores = read_sales_and_stores(spark, input_dir)
-    return sales_by_store(clean_sales(raw, stores, *STORE_MART_MEASURES), stores)
-
-
-def _daily_mart(spark: SparkSession, input_dir: str) -> DataFrame:
-    raw, stores = read_sales_and_stores(spark, input_dir)
-    return daily_revenue(clean_sales(raw, stores, *DAILY_MART_MEASURES))
-
-
 def gold_sales_by_store(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Build the store mart: sales, units, revenue, average order and distinct customers."""
-    mart = as_sorted_file(_store_mart(spark, input_dir), store_order())
+    mart = as_sorted_file(sales_by_store(read_clean_sales(spark, input_dir)), store_order())
     return Lake(spark, lake_root).store(SALES_BY_STORE, mart)
 
 
@@ -137,15 +126,15 @@ def gold_daily_revenue(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Build the daily mart: orders, revenue and average discount per UTC day of sale."""
-    mart = as_sorted_file(_daily_mart(spark, input_dir), day_order())
+    mart = as_sorted_file(daily_revenue(read_clean_sales(spark, input_dir)), day_order())
     return Lake(spark, lake_root).store(DAILY_REVENUE, mart)
 
 
 def gold_top_stores(spark: SparkSession, input_dir: str, *, count: int = 5) -> DataFrame:
     """List the stores with the highest revenue, as a check on the store mart."""
-    return first_rows(_store_mart(spark, input_dir), count, store_order())
+    return first_rows(sales_by_store(read_clean_sales(spark, input_dir)), count, store_order())
 
 
 def gold_first_days(spark: SparkSession, input_dir: str, *, count: int = 5) -> DataFrame:
     """List the first days of the daily mart, as a check on it."""
-    return first_rows(_daily_mart(spark, input_dir), count, day_order())
+    return first_rows(daily_revenue(read_clean_sales(spark, input_dir)), count, day_order())

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import in_month, month_label, utc_day
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.plans.bronze import BRONZE_SALES
+from tillhouse.plans.clean_sales import CleanSales
 from tillhouse.plans.gold import DAILY_REVENUE_BY_YEAR, daily_revenue
-from tillhouse.plans.silver import SILVER_SALES_BY_MONTH, build_silver, stored_measures
+from tillhouse.plans.silver import SILVER_SALES_BY_MONTH, build_silver
 from tillhouse.sources import filesystem
 from tillhouse.sources.inputs import read_input, read_sales_and_stores
 from tillhouse.sources.lake import Dataset, Lake
@@ -84,7 +85,7 @@ def backfill_month(
 
 
 def refresh_daily_mart(
-    mart: PartitionedTable, silver: PartitionedTable, new_sales: DataFrame
+    mart: PartitionedTable, silver: PartitionedTable, new_sales: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """Recompute from Silver the days on which newly received raw sales were made.
 
@@ -96,7 +97,7 @@ def refresh_daily_mart(
     days = materialize(new_sales.select(utc_day("sale_ts").alias("sale_date")).distinct())
     stored = silver.read(silver.partitions_of(days))
     touched = stored.join(days, stored.sale_date.eqNullSafe(days.sale_date), "left_semi")
-    mart.upsert(materialize(daily_revenue(stored_measures(touched))), ["sale_date"])
+    mart.upsert(materialize(daily_revenue(CleanSales.from_silver(touched, stores))), ["sale_date"])
 
     after = mart.read()
     orders_before = F.zeroifnull(before.orders)
@@ -143,4 +144,5 @@ def refresh_daily_revenue(
     arrived = raw.where(F.col("received_ts") > received_after) if received_after else raw
     silver = PartitionedTable(lake, SILVER_SALES_BY_MONTH)
     append_new_sales(silver, arrived, stores)
-    return refresh_daily_mart(PartitionedTable(lake, DAILY_REVENUE_BY_YEAR), silver, arrived)
+    mart = PartitionedTable(lake, DAILY_REVENUE_BY_YEAR)
+    return refresh_daily_mart(mart, silver, arrived, stores)

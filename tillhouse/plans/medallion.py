@@ -1,5 +1,6 @@
 """Bronze, Silver and Gold in one run that can be resumed."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.plans import gold
 from tillhouse.plans.bronze import BRONZE_SALES, BRONZE_STORES
-from tillhouse.plans.silver import SILVER_SALES, build_silver, stored_measures
+from tillhouse.plans.clean_sales import CleanSales
+from tillhouse.plans.silver import SILVER_SALES, build_silver
 from tillhouse.sources.inputs import read_sales_and_stores
 from tillhouse.sources.lake import Dataset, Lake
 
+log = logging.getLogger(__name__)
+
 PREVIEW_ROWS = 5
 
 
@@ -33,14 +37,14 @@ def _steps(lake: Lake, raw: DataFrame, stores: DataFrame) -> list[_Step]:
     def silver() -> DataFrame:
         return build_silver(lake.read(bronze_sales), lake.read(bronze_stores))
 
+    def clean() -> CleanSales:
+        return CleanSales.from_silver(lake.read(SILVER_SALES), lake.read(bronze_stores))
+
     def store_mart() -> DataFrame:
-        sales = stored_measures(lake.read(SILVER_SALES))
-        mart = gold.sales_by_store(sales, lake.read(bronze_stores))
-        return gold.as_sorted_file(mart, gold.store_order())
+        return gold.as_sorted_file(gold.sales_by_store(clean()), gold.store_order())
 
     def daily_mart() -> DataFrame:
-        sales = stored_measures(lake.read(SILVER_SALES))
-        return gold.as_sorted_file(gold.daily_revenue(sales), gold.day_order())
+        return gold.as_sorted_file(gold.daily_revenue(clean()), gold.day_order())
 
     return [
         _Step(bronze_sales, lambda: raw),
@@ -84,6 +88,7 @@ def build_layers(
     reports = []
     for step in _steps(lake, raw, stores):
         keep = resume and _is_current(lake, step)
+        log.info("%s %s", "keeping" if keep else "writing", lake.path(step.dataset.name))
         write_s = None if keep else lake.write(step.dataset, step.rows())
         reports.append(_describe(lake, step, write_s))
     return reduce(DataFrame.unionByName, reports)

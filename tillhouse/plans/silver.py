@@ -112,17 +112,6 @@ def build_silver(raw: DataFrame, stores: DataFrame) -> DataFrame:
     return enrich(drop_copies(sales, "sale_id"), stores)
 
 
-def clean_sales(
-    raw: DataFrame, stores: DataFrame, *measures: str, complete: bool = False
-) -> DataFrame:
-    """Some columns of ``with_measures`` for each sale of Silver; only those are shuffled.
-
-    With ``complete``, sales that lack any of them are left out.
-    """
-    narrow = with_measures(valid_sales(raw, stores)).select("sale_id", *measures)
-    return drop_copies(narrow.dropna() if complete else narrow, "sale_id").drop("sale_id")
-
-
 def stored_measures(silver: DataFrame) -> DataFrame:
     """Stored Silver rows with the whole-number measures that the marts add up."""
     return silver.withColumns(

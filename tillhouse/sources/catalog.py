@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources import filesystem
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.layouts import PARQUET_ZSTD, Layout
+from tillhouse.sources.layouts import PARQUET_ZSTD, Layout, require_available
 
 LAKE_SCHEMA = "lakehouse"
 DEFAULT_TABLE_LAYOUT = PARQUET_ZSTD
@@ -34,7 +34,7 @@ def recreate_table(
 
     The codec is a property of the table, so inserts use it and other writes don't.
     """
-    layout.require_available(lake.spark)
+    require_available(lake.spark, layout)
     ensure_schema(lake, table.rpartition(".")[0])
     drop_table(lake.spark, table)
     lake.spark.catalog.createTable(

@@ -67,7 +67,7 @@ def _seconds(count: Column) -> Column:
 def demo_stores(spark: SparkSession) -> DataFrame:
     """The store dimension that goes with ``dirty_sales``."""
     rows = (dict(zip(STORES.names, (n, *labels))) for n, labels in enumerate(STORE_LABELS, start=1))
-    return report_frame(spark, rows, STORES)
+    return report_frame(spark, rows, STORES).coalesce(1)
 
 
 def dirty_sales(

@@ -15,6 +15,11 @@ def input_path(input_dir: str, table: str) -> str:
     return filesystem.join(input_dir, f"{table}.parquet")
 
 
+def has_input(spark: SparkSession, input_dir: str, table: str) -> bool:
+    """Whether the folder holds that table."""
+    return filesystem.exists(spark, input_path(input_dir, table))
+
+
 def read_input(spark: SparkSession, input_dir: str, table: str, *only: str) -> DataFrame:
     """An input table with its declared columns in their declared order, or ``only`` some of them.
 

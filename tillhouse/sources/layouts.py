@@ -95,14 +95,16 @@ class Layout:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of the rows in this layout."""
-        self.require_available(rows.sparkSession)
+        require_available(rows.sparkSession, self)
         return rows.write.format(self.file_format).options(**self.writer_options())
 
-    def require_available(self, spark: SparkSession) -> None:
-        """Raise ``UnsupportedLayout`` if the codec's library is not on the cluster."""
-        needed = _OPTIONAL_CODECS.get(self._writer_pair)
+
+def require_available(spark: SparkSession, *wanted: Layout) -> None:
+    """Raise ``UnsupportedLayout`` if the library of any of these codecs is not on the cluster."""
+    for layout in wanted:
+        needed = _OPTIONAL_CODECS.get((layout.file_format, layout.codec))
         if needed and hadoop_configuration(spark).getClassByNameOrNull(needed) is None:
-            raise UnsupportedLayout(f"{self.codec} needs {needed}, which this cluster lacks")
+            raise UnsupportedLayout(f"{layout.codec} needs {needed}, which this cluster lacks")
 
 
 def layouts(text: str) -> tuple[Layout, ...]:

@@ -12,13 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.copies import first_arrivals
 from tillhouse.plans import gold
 from tillhouse.plans.bronze import BRONZE_SALES, BRONZE_SALES_BY_MONTH
-from tillhouse.plans.silver import (
-    SILVER_SALES,
-    build_silver,
-    clean_sales,
-    valid_sales,
-    with_measures,
-)
+from tillhouse.plans.clean_sales import CleanSales
+from tillhouse.plans.silver import SILVER_SALES, build_silver
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.schemas import STRING, columns
@@ -57,8 +52,7 @@ def stream_daily_revenue(
     A batch carries the full totals of the days it changed, so storing it twice does no harm.
     """
     lake = Lake(spark, lake_root)
-    raw, stores = sales_and_stores(spark, input_dir)
-    days = gold.daily_revenue(clean_sales(raw, stores, *gold.DAILY_MART_MEASURES))
+    days = gold.daily_revenue(CleanSales.from_raw(*sales_and_stores(spark, input_dir)))
     mart = PartitionedTable(lake, LIVE_DAILY_REVENUE)
     mart.recover()
 
@@ -93,7 +87,7 @@ def stream_sales_by_store(
     """
     lake = Lake(spark, lake_root)
     raw, stores = sales_and_stores(spark, input_dir)
-    sightings = _first_sightings(gold.with_outlet(with_measures(valid_sales(raw, stores)), stores))
+    sightings = _first_sightings(gold.with_outlet(CleanSales.from_raw(raw, stores).rows, stores))
     customers = F.count("customer_email").alias("unique_customers")
     totals = sightings.groupBy("outlet_id").agg(*gold.outlet_totals(), customers)
 

@@ -14,7 +14,7 @@ from tillhouse.functions.dates import (
     period_number,
     utc_day,
 )
-from tillhouse.plans.silver import clean_sales
+from tillhouse.plans.clean_sales import CleanSales
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layouts import PARQUET_ZSTD
 from tillhouse.sources.partitioned import PartitionedDataset, PartitionedTable
@@ -95,8 +95,8 @@ def stream_customer_visits(
 ) -> DataFrame:
     """Group arriving sales into visits per customer and store; a late sale may join two."""
     lake = Lake(spark, lake_root)
-    raw, stores = sales_and_stores(spark, input_dir)
-    sales = clean_sales(raw, stores, *VISITOR, "sale_ts", "quantity", complete=True)
+    clean = CleanSales.from_raw(*sales_and_stores(spark, input_dir))
+    sales = clean.once(*VISITOR, "sale_ts", "quantity", complete=True)
     visits = PartitionedTable(lake, LIVE_VISITS)
     visits.recover()
 
