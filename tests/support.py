@@ -78,7 +78,10 @@ class InputFolder:
             folder = Path(self.path, f"{table}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
             content = pa.Table.from_pylist(rows, to_arrow_schema(INPUTS[table]))
-            parquet.write_table(content, folder / f"{len(list(folder.iterdir())):04}.parquet")
+            # The file appears whole, as a running stream needs.
+            unfinished = folder / "_unfinished"
+            parquet.write_table(content, unfinished)
+            unfinished.rename(folder / f"{len(list(folder.iterdir())):04}.parquet")
         return self.path
 
 

@@ -9,6 +9,8 @@ import pytest
 from tests.support import assert_same_rows, keyed, records, run_sql, sale
 from tillhouse.marts import duckdb_sql, estimates
 from tillhouse.plans.extracts import sales_sample
+from tillhouse.quality.arrivals import approx_hot_keys
+from tillhouse.quality.duckdb_sql import HOT_KEYS, KEY_COUNTS
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -61,6 +63,14 @@ def test_quantiles_are_order_values_near_their_position(spark, input_dir):
             assert first - slack <= share * len(values) <= last + slack
 
 
+def test_hot_keys_are_found_among_more_values_than_the_sketch_has_counters(spark, large_dir):
+    found = keyed(approx_hot_keys(spark, large_dir), "key_name", "key_value")
+    exact = keyed(run_sql(large_dir, KEY_COUNTS), "key_name", "key_value")
+    assert found.keys() >= keyed(run_sql(large_dir, HOT_KEYS), "key_name", "key_value").keys()
+    for key, row in found.items():
+        assert 0 <= row["approx_rows"] - exact[key]["approx_rows"] <= row["total_rows"] / 3000
+
+
 def test_sampled_revenue_lies_within_its_error_bar(spark, large_dir):
     found = keyed(estimates.sampled_revenue_estimate(spark, large_dir), "region")
     exact = keyed(run_sql(large_dir, duckdb_sql.REGION_REVENUE), "region")

@@ -120,6 +120,12 @@ def test_withdrawing_a_publication_spares_its_neighbours(spark, inputs, lake):
     assert stored_files(lake.root) == before
 
 
+def test_a_publication_can_be_left_in_place(spark, inputs, lake):
+    report = publish_to_lake(spark, inputs.add(store_orders=[order(1)]), lake.root, withdraw=False)
+    assert sum(row.files_left for row in report.collect()) == len(stored_files(lake.root))
+    assert stored_codecs(lake.root) == {"zstd", "snappy"}
+
+
 def test_a_tables_life_starts_afresh_whatever_was_left(spark, inputs, lake):
     catalog.recreate_table(lake, "lakehouse.orders", STORES, ORC_ZSTD)
     inputs.add(store_orders=[order(1), order(1)])

@@ -1,7 +1,10 @@
 """Streams end in the batch result however their input is cut, and survive a stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_same_rows,
+    column,
     correction,
     run_sql,
     sale,
@@ -22,14 +26,27 @@ from tillhouse.jobs import JOBS, JOBS_BY_AREA
 from tillhouse.sources import filesystem
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.streaming import runner
 from tillhouse.streaming.corrections import stream_quick_voids
-from tillhouse.streaming.layers import LIVE_BRONZE, stream_bronze_landing
+from tillhouse.streaming.layers import (
+    LIVE_BRONZE,
+    LIVE_SILVER,
+    stream_bronze_landing,
+    stream_silver_sales,
+)
 from tillhouse.streaming.monitor import stream_quality_monitor
 from tillhouse.streaming.visits import stream_customer_visits
 
 NOON = utc("2024-03-10 12:00")
 
 
+def wait_for(file: Path) -> None:
+    deadline = time.monotonic() + 120
+    while not file.exists():
+        assert time.monotonic() < deadline, f"{file} did not appear"
+        time.sleep(0.1)
+
+
 @pytest.fixture(scope="module")
 def halves() -> list[dict]:
     """The awkward sales and corrections in two arrivals, in no order, copies parted."""
@@ -72,6 +89,28 @@ def test_a_batch_replayed_after_a_stop_counts_once(
     assert_same_rows(result, run_sql(inputs.path, STATED_RESULTS[name]))
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, inputs, lake, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_TASK", 1)
+    for arrival in ([sale(1), sale(2)], [sale(2), sale(3)]):
+        inputs.add(raw_sales=arrival)
+    assert column(stream_silver_sales(spark, inputs.path, lake.root), "sale_id") == [1, 2, 3]
+    assert len(stored_files(lake.path("progress", LIVE_SILVER.name, "commits"))) == 3
+
+
+def test_with_an_interval_a_stream_takes_in_files_until_it_is_stopped(spark, inputs, lake):
+    commits = lake.path("progress", LIVE_BRONZE.name, "commits")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_bronze_landing, spark, inputs.path, lake.root, every="1 second")
+        try:
+            wait_for(Path(commits, "0"))
+            inputs.add(raw_sales=[sale(1)])
+            wait_for(Path(commits, "1"))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert column(job.result(), "sale_id") == [1]
+
+
 def test_a_late_sale_joins_two_visits_across_the_end_of_a_month(spark, inputs, lake):
     def visits_after(*sales: dict) -> list:
         visits = stream_customer_visits(spark, inputs.add(raw_sales=list(sales)), lake.root)

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.benchmarks.files import AGGREGATION_LAYOUTS
-from tillhouse.benchmarks.trials import Measurements, cached, prepared, read_back, write_copy
+from tillhouse.benchmarks.trials import (
+    Measurements,
+    cached,
+    prepared,
+    read_back,
+    splits_and_rows,
+    write_copy,
+)
 from tillhouse.errors import VerificationFailed
 from tillhouse.functions.money import whole_quotient
 from tillhouse.operators.sampling import BLOCK_ROWS, sample_stored_blocks
@@ -120,8 +127,7 @@ def estimate_sizes(rows: DataFrame, tried: Sequence[Layout], fraction: float) ->
     half the sample to all of it says how much cheaper further rows would come.
     """
     require_available(rows.sparkSession, *tried)
-    splits = rows.groupBy(F.spark_partition_id()).count()
-    full_files, total_rows = splits.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    full_files, total_rows = splits_and_rows(rows)
     fraction = min(1.0, max(fraction, MIN_SAMPLE_ROWS / max(total_rows, 1)))
     files = max(1, round(full_files * fraction))
     drawn = sample_stored_blocks(rows, fraction)

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.benchmarks.trials import Measurements, prepared, read_back, write_copy
+from tillhouse.benchmarks.trials import (
+    Measurements,
+    prepared,
+    read_back,
+    splits_and_rows,
+    write_copy,
+)
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layouts import PARQUET_ZSTD, Layout
@@ -37,7 +43,7 @@ def sort_order_study(
         return {"sort_order": name} | written | read_back(copy, quantity_total=F.sum("quantity"))
 
     with prepared(numbered) as rows:
-        files = max(1, rows.rdd.getNumPartitions())
+        files = max(1, splits_and_rows(rows)[0])
         arrangements = {UNSORTED: rows}
         for order in orders:
             keys = [*order.split(","), "place"]

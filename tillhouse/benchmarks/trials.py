@@ -21,13 +21,19 @@ NEIGHBOURING_ROWS = 4_096
 Measurements = dict[str, Any]
 
 
+def splits_and_rows(scan: DataFrame) -> tuple[int, int]:
+    """How many of a scan's tasks get any rows, and how many rows there are."""
+    splits = scan.groupBy(F.spark_partition_id()).count()
+    return splits.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+
+
 def _on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, so that all of them are timed.
 
     Rows are dealt in runs: neighbours resemble each other, and parting them would spoil the sizes.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    writers = min(cores, scan.count() // MIN_ROWS_PER_WRITER) if splits < cores else splits
+    splits, rows = splits_and_rows(scan)
+    writers = min(scan.sparkSession.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_WRITER)
     if writers <= splits:
         return scan
     run = whole_quotient(F.monotonically_increasing_id(), NEIGHBOURING_ROWS)

@@ -1,5 +1,7 @@
 """Publishing datasets under a prefix of the lake, and withdrawing them again."""
 
+import logging
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,41 +17,49 @@ from tillhouse.sources.listing import data_files, listed_footprint
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.schemas import STORE_ORDERS
 
+log = logging.getLogger(__name__)
+
 PUBLISHED_ORDERS = (
     Dataset("orders_zstd", PARQUET_ZSTD, STORE_ORDERS),
     Dataset("orders_snappy", PARQUET_SNAPPY, STORE_ORDERS),
 )
 
 
-def publish_to_lake(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+def _publish(publication: Lake, orders: DataFrame, dataset: Dataset) -> dict[str, Any]:
+    """Write the orders, then describe them as a consumer finds them by listing and reading."""
+    publication.write(dataset, orders)
+    folder = publication.path(dataset.name)
+    log.info("published %s", folder)
+    listed = listed_footprint(data_files(publication.spark, folder, ".parquet"))
+    rows, ids = publication.read(dataset).agg(F.count("*"), F.count_distinct("order_id")).first()
+    return {
+        "dataset": dataset.name,
+        "codec": dataset.layout.codec,
+        "row_count": rows,
+        "order_ids": ids,
+        "file_count": listed.file_count,
+        "size_mb": listed.size_bytes / MB,
+    }
+
+
+def publish_to_lake(
+    spark: SparkSession, input_dir: str, lake_root: str | None = None, *, withdraw: bool = True
+) -> DataFrame:
     """Publish the orders under two codecs, list and read what arrived, and withdraw it again.
 
-    This tries out write, list, read and delete access to a store. The prefix is new for each run,
-    so withdrawing it cannot remove anything that was there before.
+    The prefix is new for each run, so withdrawing it cannot remove anything that was there before.
+    With ``withdraw`` off, the publication stays where the log says.
     """
     orders = read_input(spark, input_dir, "store_orders")
-    with OwnedFolder(spark, Lake(spark, lake_root).root, "publication") as prefix:
-        publication = Lake(spark, prefix.path)
-
-        def publish(dataset: Dataset) -> dict[str, Any]:
-            publication.write(dataset, orders)
-            listed = listed_footprint(data_files(spark, publication.path(dataset.name), ".parquet"))
-            content = publication.read(dataset).agg(
-                F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_ids")
-            )
-            return content.first().asDict() | {
-                "dataset": dataset.name,
-                "codec": dataset.layout.codec,
-                "file_count": listed.file_count,
-                "size_mb": listed.size_bytes / MB,
-            }
-
-        published = side_by_side(spark, publish, PUBLISHED_ORDERS)
-
-    report = (
-        row | {"files_left": publication.footprint(dataset).file_count}
-        for row, dataset in zip(published, PUBLISHED_ORDERS)
-    )
+    prefix = OwnedFolder(spark, Lake(spark, lake_root).root, "publication")
+    publication = Lake(spark, prefix.path)
+    try:
+        report = side_by_side(spark, partial(_publish, publication, orders), PUBLISHED_ORDERS)
+    finally:
+        if withdraw:
+            prefix.remove()
+    for row, dataset in zip(report, PUBLISHED_ORDERS):
+        row["files_left"] = publication.footprint(dataset).file_count
     return report_frame(
         spark,
         report,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import first_rows_per_group
+from tillhouse.session import shuffle_width
 from tillhouse.sources.workspace import materialize
 
 ORDINARY_SIZE = 256
@@ -108,8 +109,7 @@ def _pair_in_blocks(left: DataFrame, right: DataFrame, block_size: int) -> DataF
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
     own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
     # The input is small next to the pairs it yields; a fixed count keeps Spark from merging tasks.
-    tasks = left.sparkSession.sparkContext.defaultParallelism
-    dealt = left.repartition(tasks, "item")
+    dealt = left.repartition(shuffle_width(left.sparkSession), "item")
     spread = dealt.select("basket", every_block, F.col("item").alias("item_a"))
     placed = right.select("basket", own_block, F.col("item").alias("item_b"))
     return spread.join(placed, ["basket", "block"]).select("item_a", "item_b")

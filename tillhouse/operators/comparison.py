@@ -11,13 +11,12 @@ def compare_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     only the source has and ``extra_rows`` that only the target has. Whole rows are compared, not
     hashes, and both directions share one shuffle.
     """
-    row = F.struct(*source.columns).alias("row")
-    tagged = source.select(row, F.lit(True).alias("from_source")).unionByName(
-        target.select(row, F.lit(False).alias("from_source"))
+    tagged = source.withColumn("_from_source", F.lit(True)).unionByName(
+        target.withColumn("_from_source", F.lit(False))
     )
-    tallies = tagged.groupBy(*(F.col("row")[name] for name in source.columns)).agg(
-        F.count_if("from_source").alias("in_source"),
-        F.count_if(~F.col("from_source")).alias("in_target"),
+    tallies = tagged.groupBy(source.columns).agg(
+        F.count_if("_from_source").alias("in_source"),
+        F.count_if(~F.col("_from_source")).alias("in_target"),
     )
     surplus = F.col("in_target") - F.col("in_source")
     totals = {

@@ -1,29 +1,27 @@
 """Heavy hitters in bounded memory."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+COUNTERS_PER_FREQUENT_VALUE = 100
+
 
 def frequent_values(rows: DataFrame, one_in: int) -> DataFrame:
-    """The non-null values that fill more than one in ``one_in`` rows of a column.
+    """The non-null values that fill more than one in ``one_in`` rows of a column, in one scan.
 
-    Gives ``column``, ``value`` as text, its ``count`` and the table's ``total`` rows. A first scan
-    keeps a fixed number of counters per column and task (Karp, Shenker and Papadimitriou, 2003),
-    which can report false candidates but misses none. A second counts the candidates exactly. No
-    scan shuffles more than a few hundred rows per task, however many distinct values there are.
+    Gives ``column``, ``value`` as text, its estimated ``count`` and the table's ``total`` rows.
+    Each task hands on a frequent-items sketch of fixed size per column (Anderson et al., 2017). It
+    overestimates by at most a thirtieth of the threshold, so no frequent value is missed.
     """
-    total = rows.count()
-    candidates = rows.freqItems(rows.columns, support=0.5 / one_in).first()
-    only_candidates = [
-        F.when(F.col(name).isin(values), F.col(name).cast("string")).alias(name)
-        for name, values in zip(rows.columns, candidates)
-    ]
+
+    def commonest(name: str) -> Column:
+        sizes = F.lit(2 * one_in), F.lit(COUNTERS_PER_FREQUENT_VALUE * one_in)
+        found = F.call_function("approx_top_k", F.col(name), *sizes)
+        return found.cast("array<struct<value: string, count: bigint>>").alias(name)
+
     return (
-        rows.select(only_candidates)
-        .unpivot([], rows.columns, "column", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .count()
-        .where(F.col("count") * one_in > total)
-        .withColumn("total", F.lit(total).cast("bigint"))
+        rows.agg(F.count("*").alias("total"), *map(commonest, rows.columns))
+        .unpivot("total", rows.columns, "column", "commonest")
+        .select("column", F.inline("commonest"), "total")
+        .where(F.col("value").isNotNull() & (F.col("count") * one_in > F.col("total")))
     )

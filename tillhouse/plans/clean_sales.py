@@ -45,7 +45,7 @@ class CleanSales:
         """
         sales = self.rows.select("sale_id", *columns)
         if complete:
-            sales = sales.dropna()
+            sales = sales.dropna(subset=columns)
         if self.has_copies:
             sales = drop_copies(sales, "sale_id")
         return sales.drop("sale_id")

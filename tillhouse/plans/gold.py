@@ -106,19 +106,11 @@ def day_order() -> list[Column]:
     return [F.asc_nulls_first("sale_date")]
 
 
-def as_sorted_file(mart: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """A mart as one sorted file. It has a row per store or per day however many sales there are.
-
-    A global sort would run the mart's last stage twice, once only to sample its range bounds.
-    """
-    return mart.repartition(1).sortWithinPartitions(*order)
-
-
 def gold_sales_by_store(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Build the store mart: sales, units, revenue, average order and distinct customers."""
-    mart = as_sorted_file(sales_by_store(read_clean_sales(spark, input_dir)), store_order())
+    mart = sales_by_store(read_clean_sales(spark, input_dir)).orderBy(store_order())
     return Lake(spark, lake_root).store(SALES_BY_STORE, mart)
 
 
@@ -126,7 +118,7 @@ def gold_daily_revenue(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Build the daily mart: orders, revenue and average discount per UTC day of sale."""
-    mart = as_sorted_file(daily_revenue(read_clean_sales(spark, input_dir)), day_order())
+    mart = daily_revenue(read_clean_sales(spark, input_dir)).orderBy(day_order())
     return Lake(spark, lake_root).store(DAILY_REVENUE, mart)
 
 

@@ -41,10 +41,10 @@ def _steps(lake: Lake, raw: DataFrame, stores: DataFrame) -> list[_Step]:
         return CleanSales.from_silver(lake.read(SILVER_SALES), lake.read(bronze_stores))
 
     def store_mart() -> DataFrame:
-        return gold.as_sorted_file(gold.sales_by_store(clean()), gold.store_order())
+        return gold.sales_by_store(clean()).orderBy(gold.store_order())
 
     def daily_mart() -> DataFrame:
-        return gold.as_sorted_file(gold.daily_revenue(clean()), gold.day_order())
+        return gold.daily_revenue(clean()).orderBy(gold.day_order())
 
     return [
         _Step(bronze_sales, lambda: raw),

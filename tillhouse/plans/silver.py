@@ -4,6 +4,9 @@ Rows that share a ``sale_id`` are exact copies. The rules are therefore applied
 removed: they reach the scan as pushed filters, and junk is never shuffled.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +81,11 @@ def flag_faults(raw: DataFrame, stores: DataFrame) -> DataFrame:
     return raw.join(known, "store_id", "left").withColumns(flags)
 
 
+def any_fault() -> Column:
+    """On rows of ``flag_faults``: whether Silver drops the row."""
+    return reduce(operator.or_, map(F.col, FAULTS))
+
+
 def with_measures(sales: DataFrame) -> DataFrame:
     """Normalise the e-mail and add the UTC day and the amounts as whole numbers."""
     gross = F.col("quantity") * cents("unit_price")
@@ -122,8 +130,8 @@ def stored_measures(silver: DataFrame) -> DataFrame:
 def rejected_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
     """Each sale that Silver drops, unchanged, with all its ``reasons`` and its ``copies``."""
     reasons = F.concat_ws(",", *(F.when(F.col(fault), fault) for fault in FAULTS))
-    rejected = flag_faults(raw, stores).select(*raw.columns, reasons.alias("reasons"))
-    return count_copies(rejected.where(F.col("reasons") != ""), "sale_id")
+    rejected = count_copies(flag_faults(raw, stores).where(any_fault()), "sale_id")
+    return rejected.select(*raw.columns, reasons.alias("reasons"), "copies")
 
 
 def silver_sales(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:

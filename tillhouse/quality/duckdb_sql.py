@@ -82,12 +82,14 @@ ARRIVAL_LAGS = """
     FROM sale GROUP BY store_id
 """
 
-HOT_KEYS = """
+KEY_COUNTS = """
     SELECT key_name, key_value, count(*) AS approx_rows,
            (SELECT count(*) FROM raw_sales) AS total_rows
     FROM (SELECT store_id::VARCHAR AS store_id, item_id::VARCHAR AS item_id,
                  lower(trim(customer_email, ' ')) AS customer_email FROM raw_sales)
          UNPIVOT (key_value FOR key_name IN (COLUMNS(*)))
     GROUP BY key_name, key_value
-    HAVING count(*) * 100 > (SELECT count(*) FROM raw_sales)
 """
+
+# The sketch gives exactly this while it has a counter for every distinct value.
+HOT_KEYS = f"SELECT * FROM ({KEY_COUNTS}) WHERE approx_rows * 100 > total_rows"

@@ -63,6 +63,22 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **access, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that Spark cannot resize as it runs.
+
+    One machine gains nothing from more tasks than cores. A cluster may still be acquiring its
+    executors, so there the session's shuffle partitions count as well.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(cores, configured) if is_local(spark) else max(cores, configured)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -92,7 +92,7 @@ def stream_sales_by_store(
     totals = sightings.groupBy("outlet_id").agg(*gold.outlet_totals(), customers)
 
     def store_mart(batch: DataFrame, _: int) -> None:
-        mart = gold.as_sorted_file(gold.label_outlets(batch, stores), gold.store_order())
+        mart = gold.label_outlets(batch, stores).orderBy(gold.store_order())
         lake.write(LIVE_SALES_BY_STORE, mart)
 
     apply_batches(lake, LIVE_SALES_BY_STORE, totals, every, store_mart, output_mode="complete")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day, year_label
-from tillhouse.plans.silver import FAULTS, flag_faults
+from tillhouse.plans.silver import FAULTS, any_fault, flag_faults
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layouts import PARQUET_ZSTD
 from tillhouse.sources.partitioned import PartitionedDataset, PartitionedTable
@@ -36,7 +36,7 @@ def sliding_quality(raw: DataFrame, stores: DataFrame, alert_share: float) -> Da
     counts = windows.agg(
         F.count("*").alias("row_count"),
         *(F.count_if(fault).alias(fault) for fault in FAULTS),
-        F.count_if(F.greatest(*FAULTS)).alias("bad_rows"),
+        F.count_if(any_fault()).alias("bad_rows"),
     )
     alert = F.col("bad_rows") > alert_share * F.col("row_count")
     flagged = counts.withColumns({"window_start": F.col("window.start"), "alert": alert})

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.units import MIB
+from tillhouse.session import shuffle_width
 from tillhouse.sources import filesystem
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.schemas import INPUTS
 
-BATCH_BYTES_PER_CORE = 256 * MIB
+BATCH_BYTES_PER_TASK = 256 * MIB
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_arrivals(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -22,7 +28,7 @@ def read_arrivals(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
     A backlog is worked off in batches that fit the cluster, so a failure repeats only one of them.
     """
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = BATCH_BYTES_PER_TASK * shuffle_width(spark)
     # The braces make the name a pattern, which a stream accepts for a single file as for a folder.
     pattern = filesystem.join(input_dir, f"{{{table}}}.parquet")
     reader = spark.readStream.schema(INPUTS[table]).option("maxBytesPerTrigger", batch_bytes)
@@ -77,7 +83,7 @@ def _run(lake: Lake, dataset: Dataset, writer: DataStreamWriter, every: str | No
     pace = {"processingTime": every} if every else {"availableNow": True}
     progress = lake.path("progress", dataset.name)
     writer = writer.trigger(**pace).option("checkpointLocation", progress)
-    with _state_defaults(lake.spark):
+    with _stream_settings(lake.spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -86,19 +92,21 @@ def _run(lake: Lake, dataset: Dataset, writer: DataStreamWriter, every: str | No
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open, just while a stream copies them."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Set the shuffle width and what the session leaves open about state, until a stream starts.
+
+    A stream copies these from the session; they cannot be given as its options.
+    """
+    before = spark.conf.getAll
+    settings = {key: value for key, value in _STATE_DEFAULTS.items() if key not in before}
+    settings["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in settings:
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
