@@ -19,6 +19,7 @@ STATED_RESULTS = {
     "silver_sales": plans.SILVER_SALES,
     "silver_rejects": plans.REJECTED_SALES,
     "silver_orders": plans.SILVER_ORDERS,
+    "order_rejects": plans.REJECTED_ORDERS,
     "silver_merge_corrections": plans.CORRECTED_SILVER,
     "correction_impact": plans.CORRECTION_IMPACT,
     "gold_sales_by_store": plans.SALES_BY_STORE,

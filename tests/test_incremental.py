@@ -98,10 +98,11 @@ def test_a_backfill_rewrites_only_its_month(spark, inputs, lake, silver, stores)
     assert stored_codecs(silver.path) == {"zstd"}
 
 
-def test_a_refresh_restates_only_the_days_of_new_sales(spark, inputs, lake):
-    def refresh(received_after=None) -> dict:
+@pytest.mark.parametrize("through_silver", [False, True])
+def test_a_refresh_restates_only_the_days_of_new_sales(spark, inputs, lake, through_silver):
+    def refresh(cut=None) -> dict:
         days = incremental.refresh_daily_revenue(
-            spark, inputs.path, lake.root, received_after=received_after
+            spark, inputs.path, lake.root, received_after=cut, through_silver=through_silver
         ).collect()
         return {day.sale_date: (day.orders_before, day.orders, day.status) for day in days}
 

@@ -38,12 +38,14 @@ def contents() -> list[list[int]]:
     """Baskets of which several overlapping ones count as large at an ordinary size of 5."""
     dice = random.Random(3)
     sizes = [dice.randint(1, 5) for _ in range(60)] + [6, 9, 9, 14, 20, 28]
-    return [sorted(dice.sample(range(30), size)) for size in sizes] + [[77], list(range(40, 48))]
+    items = [*range(-8, 8), *range(58, 70), -(2**63), 2**63 - 1]
+    return [sorted(dice.sample(items, size)) for size in sizes] + [[77], list(range(40, 48))]
 
 
-@pytest.fixture(scope="module")
-def split(spark, contents):
+@pytest.fixture
+def split(spark, contents, monkeypatch):
     lines = [(number, item) for number, items in enumerate(contents) for item in items]
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 5)
     return baskets.split_by_size(table(spark, lines, "basket bigint, item bigint"), ordinary_size=5)
 
 
@@ -160,3 +162,10 @@ def test_a_huge_basket_is_not_expanded_into_its_five_billion_pairs(spark):
     assert records(baskets.shared_baskets(split, 3)) == [{"item_a": 5, "item_b": 6, "together": 3}]
     partners = keyed(baskets.partner_counts(split, baskets.ordinary_pairs(split)), "item")
     assert [partners[item]["partners"] for item in (-1, 4, 5)] == [2, 99_999, 100_000]
+
+
+def test_partners_in_two_huge_overlapping_baskets(spark):
+    first, second = (spark.range(n, n + 12_000).select(F.lit(n), "id") for n in (0, 2_000))
+    split = baskets.split_by_size(first.union(second).toDF("basket", "item"))
+    counts = baskets.partner_counts(split, baskets.ordinary_pairs(split)).groupBy("partners")
+    assert dict(counts.count().collect()) == {11_999: 4_000, 13_999: 10_000}

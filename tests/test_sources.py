@@ -9,11 +9,19 @@ from py4j.protocol import Py4JJavaError
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
-from tests.support import column, frame, order, records, stored_codecs, stored_files
+from tests.support import (
+    assert_same_rows,
+    column,
+    frame,
+    order,
+    records,
+    stored_codecs,
+    stored_files,
+)
 from tillhouse.errors import MissingSetting, SchemaMismatch, UnsupportedLayout
 from tillhouse.session import ObjectStore
 from tillhouse.sources import catalog, filesystem, workspace
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Dataset
 from tillhouse.sources.layouts import ORC_ZSTD, Layout
@@ -86,6 +94,13 @@ def test_an_absent_folder_has_no_files(spark, lake):
     assert data_files(spark, lake.path("absent")).isEmpty()
 
 
+def test_csv_keeps_troublesome_text(spark, lake):
+    texts = [None, "", " ", '"', '""', "\\", '\\"', "a\r", "\r\n", "\n", "\0", "\ufeff", "null"]
+    stores = [dict.fromkeys(STORES.names[1:], text) for text in [*texts, "я," * 100_000]]
+    write_csv(frame(spark, "stores", stores), lake.path("export"))
+    assert_same_rows(read_csv(spark, lake.path("export"), STORES), frame(spark, "stores", stores))
+
+
 @pytest.mark.parametrize(
     "content",
     [

@@ -1,6 +1,7 @@
 """Streams end in the batch result however their input is cut, and survive a stop."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -38,6 +39,7 @@ from tillhouse.streaming.monitor import stream_quality_monitor
 from tillhouse.streaming.visits import stream_customer_visits
 
 NOON = utc("2024-03-10 12:00")
+STREAMS = [job.__name__ for job in JOBS_BY_AREA["Streams"]]
 
 
 def wait_for(file: Path) -> None:
@@ -57,7 +59,13 @@ def halves() -> list[dict]:
     return [{name: rows[half::2] for name, rows in feeds.items()} for half in range(2)]
 
 
-@pytest.mark.parametrize("name", [job.__name__ for job in JOBS_BY_AREA["Streams"]])
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_may_start_before_its_first_file(spark, small_dir, tmp_path, name):
+    shutil.copy(Path(small_dir, "stores.parquet"), tmp_path)
+    assert JOBS[name](spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("name", STREAMS)
 def test_restarts_resume_and_add_nothing_without_new_files(spark, inputs, lake, halves, name):
     for half in halves:
         JOBS[name](spark, inputs.add(**half), lake.root)

@@ -44,6 +44,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         silver.silver_sales,
         silver.silver_rejects,
         orders.silver_orders,
+        orders.order_rejects,
         gold.gold_sales_by_store,
         gold.gold_daily_revenue,
         gold.gold_top_stores,

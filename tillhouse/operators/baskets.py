@@ -17,6 +17,7 @@ from tillhouse.session import shuffle_width
 from tillhouse.sources.workspace import materialize
 
 ORDINARY_SIZE = 256
+BLOCK_SIZE = 4096
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,6 @@ class Baskets:
 
     ordinary: DataFrame
     large: DataFrame | None
-    block_size: int
 
 
 def split_by_size(lines: DataFrame, ordinary_size: int = ORDINARY_SIZE) -> Baskets:
@@ -41,13 +41,13 @@ def split_by_size(lines: DataFrame, ordinary_size: int = ORDINARY_SIZE) -> Baske
         large = materialize(lines.join(large_sizes, "basket"))
         lines = lines.join(large_sizes, "basket", "left_anti")
     ordinary = lines.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return Baskets(ordinary, large, ordinary_size)
+    return Baskets(ordinary, large)
 
 
 def ordinary_pairs(baskets: Baskets) -> DataFrame:
     """``item_a`` below ``item_b``, and the number of ordinary baskets they are in ``together``."""
     firsts = baskets.ordinary.select("items", F.posexplode("items").alias("index", "item_a"))
-    later_items = F.slice("items", F.col("index") + 2, baskets.block_size)
+    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
     pairs = firsts.select("item_a", F.explode(later_items).alias("item_b"))
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
 
@@ -66,53 +66,67 @@ def shared_baskets(baskets: Baskets, at_least: int) -> DataFrame:
     """
     pairs = ordinary_pairs(baskets)
     if baskets.large is not None:
-        aside = _largest_baskets(baskets, at_least - 1)
-        remaining = baskets.large.join(aside, ["basket", "item"], "left_anti")
-        in_large = _pair_in_blocks(remaining, remaining, baskets.block_size)
-        in_large = in_large.where(F.col("item_a") < F.col("item_b"))
-        found = pairs.unionByName(in_large.withColumn("together", F.lit(1)))
-        summed = found.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
-        pairs = _add_set_aside(summed, aside, baskets.large)
+        aside, remaining = _set_aside(baskets.large, at_least - 1)
+        in_large = (
+            _join_in_blocks(remaining, remaining.withColumnRenamed("item", "item_b"), "item_b")
+            .where(F.col("item") < F.col("item_b"))
+            .select(F.col("item").alias("item_a"), "item_b", F.lit(1).alias("together"))
+        )
+        found = pairs.unionByName(in_large).groupBy("item_a", "item_b")
+        pairs = _add_set_aside(found.agg(F.sum("together").alias("together")), aside, baskets.large)
     return pairs.where(F.col("together") >= at_least)
 
 
 def partner_counts(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """Per ``item``, the number of ``partners`` it shares a basket with, given ``ordinary_pairs``.
 
-    The items of its largest basket are counted by that basket's size, and only others one by one.
+    The items of its largest basket are counted by that basket's size. Its other large baskets are
+    merged as bit sets, 64 items to a word.
     """
-    partners = both_ways(pairs).drop("together")
+    partners = both_ways(pairs).withColumnRenamed("item_a", "item")
     if baskets.large is None:
-        return partners.groupBy(F.col("item_a").alias("item")).agg(F.count("*").alias("partners"))
-    largest = _largest_baskets(baskets, 1)
-    remaining = baskets.large.join(largest, ["basket", "item"], "left_anti")
+        return partners.groupBy("item").agg(F.count("*").alias("partners"))
+    largest, remaining = _set_aside(baskets.large, 1)
+    contents = _merge_bits(_as_bits(baskets.large, "item"), "basket", "size")
+    met = _as_bits(partners, "item_b").unionByName(
+        _join_in_blocks(remaining, contents, "word"), allowMissingColumns=True
+    )
+    not_yet_counted = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("counted")))
     elsewhere = (
-        partners.unionByName(_pair_in_blocks(remaining, baskets.large, baskets.block_size))
-        .distinct()
-        .join(largest.withColumnRenamed("item", "item_a"), "item_a", "left")
-        .join(baskets.large.withColumnRenamed("item", "item_b"), ["basket", "item_b"], "left_anti")
-        .select(F.col("item_a").alias("item"), F.lit(1).alias("partners"))
+        _merge_bits(met, "item")
+        .join(largest, "item", "left")
+        .join(contents.withColumnRenamed("bits", "counted"), ["basket", "word"], "left")
+        .select("item", F.bit_count(not_yet_counted).alias("partners"))
     )
-    in_largest = largest.select("item", (F.col("size") - 1).alias("partners"))
-    counts = elsewhere.unionByName(in_largest)
+    counts = elsewhere.unionByName(largest.select("item", (F.col("size") - 1).alias("partners")))
     return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def _largest_baskets(baskets: Baskets, count: int) -> DataFrame:
+def _as_bits(rows: DataFrame, item: str) -> DataFrame:
+    """Add an item's place in a bit set: its ``word``, and that word's ``bits`` with only it set."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(item, 64).cast("int"))
+    return rows.withColumns({"word": F.shiftright(item, 6), "bits": bit})
+
+
+def _merge_bits(words: DataFrame, *owner: str) -> DataFrame:
+    return words.groupBy(*owner, "word").agg(F.bit_or("bits").alias("bits"))
+
+
+def _set_aside(large: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The lines of each item's ``count`` largest baskets, and the remaining lines."""
     order = [F.desc("size"), F.desc("basket")]
-    return materialize(first_rows_per_group(baskets.large, count, ["item"], order).drop("position"))
-
-
-def _pair_in_blocks(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
-    """Join lines of the same large basket, with a join key for each block of the right side."""
-    blocks = F.ceil(F.col("size") / block_size)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
-    # The input is small next to the pairs it yields; a fixed count keeps Spark from merging tasks.
-    dealt = left.repartition(shuffle_width(left.sparkSession), "item")
-    spread = dealt.select("basket", every_block, F.col("item").alias("item_a"))
-    placed = right.select("basket", own_block, F.col("item").alias("item_b"))
-    return spread.join(placed, ["basket", "block"]).select("item_a", "item_b")
+    aside = materialize(first_rows_per_group(large, count, ["item"], order).drop("position"))
+    return aside, large.join(aside, ["basket", "item"], "left_anti")
+
+
+def _join_in_blocks(lines: DataFrame, contents: DataFrame, block_by: str) -> DataFrame:
+    """Join lines to the contents of their large basket, with a join key for each block of those."""
+    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
+    # The input is small next to what it yields; a fixed count keeps Spark from merging tasks.
+    dealt = lines.repartition(shuffle_width(lines.sparkSession), "item")
+    probes = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("size")
+    placed = contents.withColumn("block", F.pmod(F.xxhash64(block_by), blocks))
+    return probes.join(placed, ["basket", "block"])
 
 
 def _add_set_aside(pairs: DataFrame, aside: DataFrame, large: DataFrame) -> DataFrame:

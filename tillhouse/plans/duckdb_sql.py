@@ -118,22 +118,32 @@ _ORDER_TIME = r"""
        try_cast(trim(order_date, ' ') AS TIMESTAMP), NULL)
 """
 
-CLEAN_ORDERS = f"""
+_WINNING_ORDERS = f"""
     SELECT * FROM (
-        SELECT * FROM (
-            SELECT order_id, store_id, nullif(lower(trim(region, ' ')), '') AS region,
-                   nullif(lower(trim(category, ' ')), '') AS category, price, qty,
-                   price::DECIMAL(20, 2) * qty AS amount,
-                   {_ORDER_TIME} AT TIME ZONE 'UTC' AS order_ts, is_promo
-            FROM store_orders)
-        QUALIFY row_number() OVER (
-            PARTITION BY order_id
-            ORDER BY order_ts DESC NULLS LAST, qty DESC NULLS LAST, price DESC NULLS LAST,
-                     store_id DESC NULLS LAST, region DESC NULLS LAST, category DESC NULLS LAST,
-                     is_promo DESC NULLS LAST) = 1)
+        SELECT order_id, store_id, nullif(lower(trim(region, ' ')), '') AS region,
+               nullif(lower(trim(category, ' ')), '') AS category, price, qty,
+               price::DECIMAL(20, 2) * qty AS amount,
+               {_ORDER_TIME} AT TIME ZONE 'UTC' AS order_ts, order_date, is_promo
+        FROM store_orders)
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY order_ts DESC NULLS LAST, qty DESC NULLS LAST, price DESC NULLS LAST,
+                 store_id DESC NULLS LAST, region DESC NULLS LAST, category DESC NULLS LAST,
+                 is_promo DESC NULLS LAST, order_date DESC NULLS LAST) = 1
+"""
+
+CLEAN_ORDERS = f"""
+    SELECT * EXCLUDE (order_date) FROM ({_WINNING_ORDERS})
     WHERE order_ts IS NOT NULL AND price > 0 AND qty > 0
 """
 
+REJECTED_ORDERS = f"""
+    SELECT * EXCLUDE (amount, order_ts),
+           concat_ws(',', if(order_ts IS NULL, 'bad_date', NULL), if(price > 0, NULL, 'bad_price'),
+                     if(qty > 0, NULL, 'bad_qty')) AS reasons
+    FROM ({_WINNING_ORDERS}) ANTI JOIN ({CLEAN_ORDERS}) USING (order_id)
+"""
+
 SILVER_ORDERS = f"SELECT * REPLACE (amount::DOUBLE AS amount) FROM ({CLEAN_ORDERS})"
 
 TICKET_DAY = "(DATE '2024-01-01' + (ss_sold_date_sk - 2460311)::INT)"

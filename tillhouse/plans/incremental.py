@@ -1,10 +1,11 @@
 """Keeping stored Silver and Gold current without rebuilding them.
 
-Each job reads and writes only the partitions that its change touches, and can be run again after
-a stop or by mistake without changing the result.
+Each job rewrites only the partitions that its change touches, and can be run again after a stop or
+by mistake without changing the result.
 """
 
 import re
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,20 +85,16 @@ def backfill_month(
     )
 
 
-def refresh_daily_mart(
-    mart: PartitionedTable, silver: PartitionedTable, new_sales: DataFrame, stores: DataFrame
-) -> DataFrame:
-    """Recompute from Silver the days on which newly received raw sales were made.
+def restate_days(mart: PartitionedTable, clean: CleanSales, days: DataFrame) -> DataFrame:
+    """Recompute some values of ``sale_date`` in the stored daily mart.
 
-    Returns the refreshed mart with each day's ``orders_before`` and a ``status`` of ``new``,
+    Returns the whole mart with each day's ``orders_before`` and a ``status`` of ``new``,
     ``restated`` or ``unchanged``.
     """
     mart.recover()
     before = materialize(mart.read().select(F.col("sale_date").alias("day"), "orders"))
-    days = materialize(new_sales.select(utc_day("sale_ts").alias("sale_date")).distinct())
-    stored = silver.read(silver.partitions_of(days))
-    touched = stored.join(days, stored.sale_date.eqNullSafe(days.sale_date), "left_semi")
-    mart.upsert(materialize(daily_revenue(CleanSales.from_silver(touched, stores))), ["sale_date"])
+    sales = clean.rows.join(days, clean.rows.sale_date.eqNullSafe(days.sale_date), "left_semi")
+    mart.upsert(materialize(daily_revenue(replace(clean, rows=sales))), ["sale_date"])
 
     after = mart.read()
     orders_before = F.zeroifnull(before.orders)
@@ -133,16 +130,27 @@ def backfill_silver_month(
 
 
 def refresh_daily_revenue(
-    spark: SparkSession, input_dir: str, lake_root: str, *, received_after: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_root: str,
+    *,
+    received_after: datetime | None = None,
+    through_silver: bool = False,
 ) -> DataFrame:
-    """Take newly received sales into monthly Silver and restate only their days of the daily mart.
+    """Restate the days of the daily mart on which newly received sales were made, and no others.
 
-    Without ``received_after``, all the input's sales count as new, which builds the mart.
+    Without ``received_after``, all the input's sales count as new, which builds the mart. Days are
+    recomputed from the input, which must hold all their sales. With ``through_silver``, new sales
+    are added to the monthly Silver table instead, and only its touched months are read.
     """
     lake = Lake(spark, lake_root)
     raw, stores = read_sales_and_stores(spark, input_dir)
     arrived = raw.where(F.col("received_ts") > received_after) if received_after else raw
-    silver = PartitionedTable(lake, SILVER_SALES_BY_MONTH)
-    append_new_sales(silver, arrived, stores)
-    mart = PartitionedTable(lake, DAILY_REVENUE_BY_YEAR)
-    return refresh_daily_mart(mart, silver, arrived, stores)
+    days = materialize(arrived.select(utc_day("sale_ts").alias("sale_date")).distinct())
+    if through_silver:
+        silver = PartitionedTable(lake, SILVER_SALES_BY_MONTH)
+        append_new_sales(silver, arrived, stores)
+        clean = CleanSales.from_silver(silver.read(silver.partitions_of(days)), stores)
+    else:
+        clean = CleanSales.from_raw(raw, stores)
+    return restate_days(PartitionedTable(lake, DAILY_REVENUE_BY_YEAR), clean, days)

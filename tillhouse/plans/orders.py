@@ -1,6 +1,6 @@
 """Silver for the shops' order exports, whose dates are text and whose versions may conflict."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_utc_time
@@ -9,8 +9,17 @@ from tillhouse.functions.text import label
 from tillhouse.operators.ordering import first_rows_per_group
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Dataset, Lake
-from tillhouse.sources.layouts import ORC_ZSTD
-from tillhouse.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, columns
+from tillhouse.sources.layouts import ORC_ZSTD, PARQUET_ZSTD
+from tillhouse.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    INT,
+    STORE_ORDERS,
+    STRING,
+    TIMESTAMP,
+    columns,
+)
 
 SILVER_ORDERS = Dataset(
     "silver/orders",
@@ -27,27 +36,50 @@ SILVER_ORDERS = Dataset(
         is_promo=BOOLEAN,
     ),
 )
+REJECTED_ORDERS = Dataset("quarantine/orders", PARQUET_ZSTD, columns(STORE_ORDERS, reasons=STRING))
 
 # The latest version of an order wins; the other columns only make the choice repeatable.
 _VERSION_ORDER = ("order_ts", "qty", "price", "store_id", "region", "category", "is_promo")
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
-    """The winning version of each order, if that is valid, with ``order_ts`` and ``amount_cents``.
+def _order_rules() -> dict[str, Column]:
+    """What an order must satisfy, by the name of the fault; null does not satisfy."""
+    return {
+        "bad_date": F.col("order_ts").isNotNull(),
+        "bad_price": F.col("price") > 0,
+        "bad_qty": F.col("qty") > 0,
+    }
 
-    Validity is judged after the choice, so a cancelled order never falls back to an older version.
-    """
+
+def _winning_versions(orders: DataFrame, *tie_breaks: str) -> DataFrame:
     versions = orders.withColumns(
         {
             "region": label("region"),
             "category": label("category"),
             "order_ts": parse_utc_time("order_date"),
         }
-    ).drop("order_date")
-    newest_first = [F.desc_nulls_last(name) for name in _VERSION_ORDER]
-    winners = first_rows_per_group(versions, 1, ["order_id"], newest_first).drop("position")
-    valid = F.col("order_ts").isNotNull() & (F.col("price") > 0) & (F.col("qty") > 0)
-    return winners.where(valid).withColumn("amount_cents", cents("price") * F.col("qty"))
+    )
+    newest_first = [F.desc_nulls_last(name) for name in (*_VERSION_ORDER, *tie_breaks)]
+    return first_rows_per_group(versions, 1, ["order_id"], newest_first).drop("position")
+
+
+def clean_orders(orders: DataFrame) -> DataFrame:
+    """The winning version of each order, if that is valid, with ``order_ts`` and ``amount_cents``.
+
+    Validity is judged after the choice, so a cancelled order never falls back to an older version.
+    """
+    winners = _winning_versions(orders).drop("order_date")
+    for rule in _order_rules().values():
+        winners = winners.where(rule)
+    return winners.withColumn("amount_cents", cents("price") * F.col("qty"))
+
+
+def rejected_orders(orders: DataFrame) -> DataFrame:
+    """The winning versions that are not valid, with their date as written and their ``reasons``."""
+    faults = (F.when(rule, None).otherwise(fault) for fault, rule in _order_rules().items())
+    reasons = F.concat_ws(",", *faults).alias("reasons")
+    winners = _winning_versions(orders, "order_date").select(*orders.columns, reasons)
+    return winners.where(F.col("reasons") != "")
 
 
 def silver_orders(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -55,3 +87,9 @@ def silver_orders(spark: SparkSession, input_dir: str, lake_root: str | None = N
     orders = clean_orders(read_input(spark, input_dir, "store_orders"))
     priced = orders.withColumn("amount", from_cents("amount_cents"))
     return Lake(spark, lake_root).store(SILVER_ORDERS, priced)
+
+
+def order_rejects(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Quarantine every order that Silver drops, so that its shop can repair the export."""
+    rejects = rejected_orders(read_input(spark, input_dir, "store_orders"))
+    return Lake(spark, lake_root).store(REJECTED_ORDERS, rejects)

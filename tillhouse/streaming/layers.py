@@ -16,6 +16,7 @@ from tillhouse.plans.clean_sales import CleanSales
 from tillhouse.plans.silver import SILVER_SALES, build_silver
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.sources.reports import report_frame
 from tillhouse.sources.schemas import STRING, columns
 from tillhouse.streaming.runner import append_to, apply_batches, read_arrivals, sales_and_stores
 
@@ -96,4 +97,6 @@ def stream_sales_by_store(
         lake.write(LIVE_SALES_BY_STORE, mart)
 
     apply_batches(lake, LIVE_SALES_BY_STORE, totals, every, store_mart, output_mode="complete")
+    if not lake.footprint(LIVE_SALES_BY_STORE).file_count:
+        return report_frame(spark, [], LIVE_SALES_BY_STORE.schema)
     return lake.read(LIVE_SALES_BY_STORE)
