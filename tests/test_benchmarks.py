@@ -120,7 +120,7 @@ def test_table_matrix_reports_codecs_as_they_were_asked_for(spark, awkward_dir,
 def test_a_load_with_the_wrong_row_count_fails(spark, small_dir, lake):
     orders = read_input(spark, small_dir, "store_orders")
     with pytest.raises(VerificationFailed, match="not 1$"):
-        tables.load_trial(lake, "trial.miscounted", ORC_ZSTD, orders, 1, PRICE_PER_CATEGORY)
+        tables.load_trial(lake, "miscount.orders", ORC_ZSTD, orders, 1, PRICE_PER_CATEGORY)
 
 
 def test_one_split_is_dealt_out_in_runs_and_released_afterwards(spark):

@@ -1,11 +1,12 @@
 """The command line offers every job and passes its options on."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
 from tests.support import sale, stored_files, utc
-from tillhouse.cli import build_parser, main
+from tillhouse.cli import PARAMETER_HELP, build_parser, main
 from tillhouse.jobs import JOBS
 from tillhouse.sources.layouts import Layout
 
@@ -31,6 +32,11 @@ def test_every_job_is_described_in_the_help_and_the_readme():
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
 
 
+def test_every_option_is_explained():
+    parameters = {name for job in JOBS.values() for name in inspect.signature(job).parameters}
+    assert parameters - {"spark"} == PARAMETER_HELP.keys()
+
+
 def test_options_are_read_by_the_types_of_the_parameters():
     sweep = parse("codec_level_sweep --input-dir in --tried orc:zstd:1 PARQUET:gzip")
     assert sweep.tried == [Layout("orc", "zstd", 1), Layout("parquet", "gzip")]

@@ -16,6 +16,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.copies import count_copies
 from tillhouse.operators.frequent import frequent_values
 from tillhouse.operators.pagerank import rank_items
+from tillhouse.session import temporary_settings
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.workspace import materialize
 
@@ -28,9 +29,8 @@ def table(spark, rows, schema: str):
 @pytest.fixture
 def many_ranges(spark):
     """Keep Spark from merging the small partitions of a test into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(scope="module")

@@ -91,8 +91,8 @@ def test_repacking_merges_files_and_keeps_rows(spark, table):
 
 
 def test_repacking_keeps_the_old_files_if_the_new_ones_lack_rows(table, monkeypatch):
-    before, sound_writer = stored_files(table.path), Layout.writer
-    monkeypatch.setattr(Layout, "writer", lambda layout, rows: sound_writer(layout, rows.limit(1)))
+    before, write = stored_files(table.path), Layout.write
+    monkeypatch.setattr(Layout, "write", lambda self, rows, path: write(self, rows.limit(1), path))
     with pytest.raises(VerificationFailed):
         table.repack({"a": 1})
     assert stored_files(table.path) == before

@@ -1,5 +1,6 @@
 """Declared inputs, layouts, listings, CSV, the catalog and working storage."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,11 +16,14 @@ from tests.support import (
     frame,
     order,
     records,
+    sale,
     stored_codecs,
     stored_files,
+    utc,
 )
 from tillhouse.errors import MissingSetting, SchemaMismatch, UnsupportedLayout
-from tillhouse.session import ObjectStore
+from tillhouse.plans.bronze import BRONZE_SALES
+from tillhouse.session import ObjectStore, temporary_settings
 from tillhouse.sources import catalog, filesystem, workspace
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.inputs import read_input
@@ -78,6 +82,25 @@ def test_a_missing_codec_library_is_noticed_before_earlier_output_goes(spark, la
     assert stored_files(lake.root) == before
 
 
+def test_instants_are_stored_to_the_microsecond_whatever_the_session_prefers(spark, lake):
+    session, setting = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    session.conf.set(setting, "TIMESTAMP_MILLIS")
+    sales = [sale(1, sale_ts=utc("2024-03-10 12:00:00.000001"))]
+    lake.write(BRONZE_SALES, frame(session, "raw_sales", sales))
+    assert parquet.read_table(lake.path(BRONZE_SALES.name)).to_pylist() == sales
+    assert session.conf.get(setting) == "TIMESTAMP_MILLIS"
+
+
+def test_overlapping_temporary_settings_last_until_the_last_one_ends(spark):
+    first, second = ExitStack(), ExitStack()
+    for holder in (first, second):
+        holder.enter_context(temporary_settings(spark, {"test.setting": "held"}))
+    first.close()
+    assert spark.conf.get("test.setting") == "held"
+    second.close()
+    assert spark.conf.get("test.setting", None) is None
+
+
 def test_sizes_and_listings_cover_only_data_files(spark, lake):
     folder = lake.path("numbers")
     rows = spark.range(100, numPartitions=2).withColumn("odd", F.col("id") % 2)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillhouse.errors import TillhouseError, UnsupportedLayout
@@ -17,16 +18,51 @@ from tillhouse.sources.csv_files import csv_writer
 from tillhouse.sources.layouts import PARQUET_SNAPPY, Layout
 from tillhouse.sources.workspace import free_steps
 
-_PARAMETER_HELP = {
+PARAMETER_HELP = {
     "input_dir": "folder of <table>.parquet inputs; jobs on clean sales also take a lake root",
     "lake_root": "local path or object-store URL under which datasets are stored",
     "folder": "path or URL of a Parquet dataset",
-    "tried": "layouts to try, each as format:codec or format:codec:level",
-    "layout": "format:codec or format:codec:level",
+    "a_percent": "percentage of revenue at which class A ends",
+    "alert_share": "share of junk above which a window raises an alert",
+    "b_percent": "percentage of revenue at which class B ends",
+    "codecs": "Parquet codecs to try",
+    "cold_from_days": "age at which a sale turns cold",
+    "count": "length of each list",
+    "damping": "share of a score that is passed along the links",
     "every": "keep running and look for new files at this interval, such as '5 minutes'",
-    "rows": "number of rows to generate",
+    "fraction": "share of the rows to draw",
+    "grace_hours": "age below which a file is no orphan",
+    "half_life_days": "age at which a day counts half",
+    "held_out_days": "last days that are not learned from",
+    "horizon_days": "last days that are forecast instead of learned from",
+    "iterations": "times that scores are passed along",
+    "layout": "format:codec or format:codec:level",
+    "max_residents": "most customers that a home address has",
+    "min_baskets": "fewest baskets that the items must share",
+    "min_days": "fewest days with sales that give a store a usual level",
     "month": "YYYY-MM, or 'unknown' for the sales without a date",
+    "name": "name of the delivery's folder",
+    "one_in": "what counts as frequent: once in this many rows or baskets",
+    "orders": "sort orders to try, each as columns separated by commas",
+    "planned_bytes": "bytes of the load to predict",
+    "planned_rows": "rows of the load to predict",
+    "prefix": "start of the schema names to list",
+    "rebuild": "write the stored layers from the input first",
     "received_after": "ISO date and time, in UTC unless it names a zone",
+    "rows": "number of rows to generate",
+    "seconds_apart": "time from one order to the next",
+    "seed": "equal seeds give equal draws",
+    "segments": "number of segments",
+    "sql": "a Spark SQL statement",
+    "table": "name of an input table",
+    "target_bytes": "size that the new files should approach",
+    "threshold": "median absolute deviations beyond which a day is flagged",
+    "through_silver": "keep monthly Silver current and recompute the days from it",
+    "trial_fraction": "share of each table's blocks that the trials write",
+    "tried": "layouts to try, each as format:codec or format:codec:level",
+    "warm_from_days": "age at which a sale turns warm",
+    "with_brotli": "also try brotli at level 9",
+    "withdraw": "remove the publication afterwards",
 }
 
 
@@ -56,7 +92,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     """How argparse reads a parameter annotated as ``T``, ``T | None`` or ``Sequence[T]``."""
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     several = get_origin(parameter.annotation) is Sequence
-    option: dict[str, Any] = {"help": _PARAMETER_HELP.get(parameter.name, "")}
+    option: dict[str, Any] = {"help": PARAMETER_HELP.get(parameter.name, "")}
     if parameter.default is parameter.empty:
         option["required"] = True
     elif parameter.default is not None:
@@ -106,7 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.to_parquet:
-        PARQUET_SNAPPY.writer(result).save(options.to_parquet)
+        PARQUET_SNAPPY.write(result, options.to_parquet)
     elif options.to_csv:
         csv_writer(result).save(options.to_csv)
     else:
@@ -129,7 +165,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)}
     try:
         _deliver(job(spark, **given), options)
-    except TillhouseError as error:
+    except (TillhouseError, AnalysisException) as error:
         print(f"tillhouse {options.job}: {error}", file=sys.stderr)
         return 1
     finally:

@@ -5,6 +5,10 @@ class TillhouseError(Exception):
     """Base of every error that the library raises itself."""
 
 
+class InvalidArgument(TillhouseError, ValueError):
+    """A job was given a value that it cannot work with."""
+
+
 class SchemaMismatch(TillhouseError):
     """An input lacks a declared column or stores it under another type."""
 

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.errors import InvalidArgument
 from tillhouse.functions.money import whole_quotient
 
 SECOND_MICROS = 1_000_000
@@ -41,7 +42,7 @@ def in_month(instant: str, label: str) -> Column:
     if label == UNKNOWN_PERIOD:
         return F.col(instant).isNull()
     if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", label):
-        raise ValueError(f"{label!r} is neither YYYY-MM nor {UNKNOWN_PERIOD!r}")
+        raise InvalidArgument(f"{label!r} is neither YYYY-MM nor {UNKNOWN_PERIOD!r}")
     first_day = F.lit(f"{label}-01").cast("date")
     return (F.col(instant) >= _utc_midnight(first_day)) & (
         F.col(instant) < _utc_midnight(F.add_months(first_day, 1))

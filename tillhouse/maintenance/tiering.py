@@ -5,6 +5,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import InvalidArgument
 from tillhouse.functions.dates import DAY_MICROS, period_number, utc_day
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import read_input
@@ -48,7 +49,7 @@ def storage_tiering(
     Age counts UTC days from the sale to the latest receipt; undated sales are cold.
     """
     if warm_from_days > cold_from_days:
-        raise ValueError("sales must turn warm before they turn cold")
+        raise InvalidArgument("sales must turn warm before they turn cold")
     lake, raw = Lake(spark, lake_root), read_input(spark, input_dir, "raw_sales")
     today = raw.select(period_number(F.max("received_ts"), DAY_MICROS)).first()[0] or 0
     conditions = _tier_conditions(today, warm_from_days, cold_from_days)

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import InvalidArgument
 from tillhouse.functions.dates import in_month, month_label, utc_day
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.plans.bronze import BRONZE_SALES
@@ -29,7 +30,7 @@ DELIVERIES = "bronze/deliveries"
 def delivery(name: str) -> Dataset:
     """The Bronze dataset that holds one delivery of raw sales."""
     if not re.fullmatch(r"[0-9A-Za-z][0-9A-Za-z_.-]*", name):
-        raise ValueError(f"{name!r} cannot name a delivery's folder")
+        raise InvalidArgument(f"{name!r} cannot name a delivery's folder")
     return Dataset(f"{DELIVERIES}/{name}", BRONZE_SALES.layout, BRONZE_SALES.schema)
 
 

@@ -1,9 +1,13 @@
 """A Spark session set up for the jobs. They give the same results in any other session."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,8 +17,6 @@ Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Spark's default, INT96, carries no statistics, so filters on time could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording where each column was built costs several calls to the JVM per expression.
@@ -22,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting, the stack of values that ``temporary_settings`` has displaced.
+_displaced: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_displaced_lock = Lock()
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -63,6 +69,28 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **access, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings that Spark takes only from the session, not as options of a write or stream.
+
+    Threads may overlap: the last one to leave restores what the first one found.
+    """
+    with _displaced_lock:
+        displaced = _displaced.setdefault(spark, defaultdict(list))
+        for key, value in settings.items():
+            displaced[key].append(spark.conf.get(key, None))
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _displaced_lock:
+            for key in settings:
+                if (value := displaced[key].pop()) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks in its own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

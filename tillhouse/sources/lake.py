@@ -46,9 +46,9 @@ class Lake:
 
     def write(self, dataset: Dataset, rows: DataFrame) -> float:
         """Replace a dataset, matching columns by name, and return the seconds that took."""
-        writer = dataset.layout.writer(rows.to(dataset.schema)).mode("overwrite")
+        declared = rows.to(dataset.schema)
         started = perf_counter()
-        writer.save(self.path(dataset.name))
+        dataset.layout.write(declared, self.path(dataset.name), "overwrite")
         return perf_counter() - started
 
     def store(self, dataset: Dataset, rows: DataFrame) -> DataFrame:

@@ -4,14 +4,19 @@ Spark accepts some codec names that it has no library for and fails only inside
 it has cleared the target. It also ignores a level given under the wrong option.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import UnsupportedLayout
+from tillhouse.session import temporary_settings
 from tillhouse.sources.filesystem import hadoop_configuration
 
+# Spark's default, INT96, is larger, slower to write and has no statistics to skip row groups by.
+FILE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _SAME_IN_BOTH_FORMATS = {
     "none": "none",
     "uncompressed": "none",
@@ -93,10 +98,14 @@ class Layout:
             options[option] = levels[self.level - 1]
         return options
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of the rows in this layout."""
+    def write(
+        self, rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
+    ) -> None:
+        """Write rows in this layout, with one of Spark's save modes."""
         require_available(rows.sparkSession, self)
-        return rows.write.format(self.file_format).options(**self.writer_options())
+        writer = rows.write.options(**self.writer_options()).partitionBy(*partition_by)
+        with temporary_settings(rows.sparkSession, FILE_SETTINGS):
+            writer.save(path, self.file_format, mode)
 
 
 def require_available(spark: SparkSession, *wanted: Layout) -> None:

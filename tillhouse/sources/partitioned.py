@@ -103,8 +103,7 @@ class PartitionedTable:
         # A job per partition: in one job, Spark would merge all one-file partitions into one task.
         def concatenate(name: str) -> None:
             rows = self._scan(self.path, [name]).to(self.dataset.schema)
-            writer = self.dataset.layout.writer(rows.coalesce(file_counts[name]))
-            writer.save(self._folder(staged, name))
+            self.dataset.layout.write(rows.coalesce(file_counts[name]), self._folder(staged, name))
 
         side_by_side(self.spark, concatenate, names)
         before, after = (
@@ -181,8 +180,7 @@ class PartitionedTable:
         """Gather each partition's rows and write them; Spark splits a large one over many tasks."""
         dataset, column = self.dataset, self.dataset.partition_column
         labelled = rows.to(dataset.schema).withColumn(column, dataset.partition_of())
-        writer = dataset.layout.writer(labelled.hint("rebalance", column))
-        writer.partitionBy(column).mode(mode).save(root)
+        dataset.layout.write(labelled.hint("rebalance", column), root, mode, [column])
 
     def _scan(self, root: str, partitions: list[str]) -> DataFrame:
         schema = columns(self.dataset.schema, **{self.dataset.partition_column: STRING})

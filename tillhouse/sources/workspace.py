@@ -8,6 +8,7 @@ from tillhouse.errors import MissingSetting
 from tillhouse.session import is_local
 from tillhouse.sources import filesystem
 from tillhouse.sources.filesystem import OwnedFolder
+from tillhouse.sources.layouts import PARQUET_SNAPPY
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -57,7 +58,7 @@ def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame
     """
     spark = rows.sparkSession
     path = filesystem.join((folder or _step_folder(spark)).path, "rows")
-    rows.write.parquet(path, compression="snappy")
+    PARQUET_SNAPPY.write(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,16 +1,16 @@
 """Reading arriving files, and running a stream into the lake."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.units import MIB
-from tillhouse.session import shuffle_width
+from tillhouse.session import shuffle_width, temporary_settings
 from tillhouse.sources import filesystem
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Dataset, Lake
+from tillhouse.sources.layouts import FILE_SETTINGS
 from tillhouse.sources.schemas import INPUTS
 
 BATCH_BYTES_PER_TASK = 256 * MIB
@@ -83,7 +83,7 @@ def _run(lake: Lake, dataset: Dataset, writer: DataStreamWriter, every: str | No
     pace = {"processingTime": every} if every else {"availableNow": True}
     progress = lake.path("progress", dataset.name)
     writer = writer.trigger(**pace).option("checkpointLocation", progress)
-    with _stream_settings(lake.spark):
+    with temporary_settings(lake.spark, _stream_settings(lake.spark)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -91,22 +91,7 @@ def _run(lake: Lake, dataset: Dataset, writer: DataStreamWriter, every: str | No
         query.stop()
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Set the shuffle width and what the session leaves open about state, until a stream starts.
-
-    A stream copies these from the session; they cannot be given as its options.
-    """
-    before = spark.conf.getAll
-    settings = {key: value for key, value in _STATE_DEFAULTS.items() if key not in before}
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key in settings:
-            if key in before:
-                spark.conf.set(key, before[key])
-            else:
-                spark.conf.unset(key)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream copies from the session as it starts; the session's own state settings win."""
+    state = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    return state | FILE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
