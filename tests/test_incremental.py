@@ -21,7 +21,7 @@ from tests.support import (
 )
 from tillhouse.plans import duckdb_sql, incremental
 from tillhouse.plans.corrections import silver_merge_corrections
-from tillhouse.plans.silver import SILVER_SALES_BY_MONTH
+from tillhouse.plans.silver import SILVER_SALES_BY_MONTH, build_silver
 from tillhouse.sources import filesystem
 from tillhouse.sources.partitioned import PartitionedTable
 
@@ -69,6 +69,21 @@ def test_a_stop_before_a_delivery_is_recorded_doubles_nothing(lake, silver, stor
     assert column(silver.read(), "sale_id") == [1, 2]
 
 
+def test_what_a_killed_load_left_uncommitted_is_not_adopted_by_the_next(lake, silver, stores):
+    deliver(lake, "monday", sale(1))
+    finished_task = f"{silver.path}/_temporary/0/task_1_0001_m_000000/sale_month=2024-03"
+    build_silver(lake.read(incremental.delivery("monday")), stores).write.orc(finished_task)
+    incremental.load_deliveries(lake, silver, stores)
+    assert column(silver.read(), "sale_id") == [1]
+
+
+def test_a_delivery_landed_again_under_its_name_is_loaded_again(lake, silver, stores):
+    for sales in ([sale(1)], [sale(1), sale(2)]):
+        deliver(lake, "monday", *sales)
+        incremental.load_deliveries(lake, silver, stores)
+    assert column(silver.read(), "sale_id") == [1, 2]
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden"])
 def test_a_delivery_cannot_be_named_after_another_folder(name):
     with pytest.raises(ValueError, match="cannot name"):

@@ -10,12 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import keyed, plan_of, records
-from tillhouse.operators import baskets, ordering, quantiles
+from tillhouse.operators import baskets, ordering, pagerank, quantiles
 from tillhouse.operators.comparison import compare_rows
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.copies import count_copies
 from tillhouse.operators.frequent import frequent_values
-from tillhouse.operators.pagerank import rank_items
 from tillhouse.session import temporary_settings
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.workspace import materialize
@@ -140,7 +139,11 @@ def test_partners_are_exact_when_large_baskets_overlap(split, contents):
     assert dict(found.collect()) == Counter(item for item, _ in pairs)
 
 
-def test_pagerank_through_large_baskets_equals_that_over_all_links(split, contents):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_pagerank_through_large_baskets_equals_that_over_all_links(
+    split, contents, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(pagerank, "MAX_BROADCAST_ITEMS", broadcast_limit)
     links = defaultdict(Counter)
     for source, target in (pair for items in contents for pair in permutations(items, 2)):
         links[source][target] += 1
@@ -151,7 +154,7 @@ def test_pagerank_through_large_baskets_equals_that_over_all_links(split, conten
             item: 0.15 / len(links) + 0.85 * sum(sent[other] * n for other, n in partners.items())
             for item, partners in links.items()
         }
-    found = rank_items(split, materialize(baskets.ordinary_pairs(split)), 6, 0.85)
+    found = pagerank.rank_items(split, materialize(baskets.ordinary_pairs(split)), 6, 0.85)
     assert dict(found.collect()) == pytest.approx(scores, rel=1e-12)
 
 

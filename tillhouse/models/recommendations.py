@@ -76,5 +76,8 @@ def item_recommendations(
     last_day = lines.select(F.max("ss_sold_date_sk")).first()[0] or 0
     training = lines.where(F.col("ss_sold_date_sk") <= last_day - held_out_days)
     purchases = training.select("ss_customer_sk", "ss_item_sk").toDF("customer", "item").distinct()
-    best = recommend_items(materialize(purchases), learn_companions(basket_lines(training)), count)
+    # With a customer's purchases side by side, their candidates are summed before the shuffle.
+    purchases = materialize(purchases.orderBy("customer", "item"))
+    companions = materialize(learn_companions(basket_lines(training)))
+    best = recommend_items(purchases, companions, count)
     return best.toDF("ss_customer_sk", "position", "ss_item_sk", "score")

@@ -73,7 +73,8 @@ def shared_baskets(baskets: Baskets, at_least: int) -> DataFrame:
             .select(F.col("item").alias("item_a"), "item_b", F.lit(1).alias("together"))
         )
         found = pairs.unionByName(in_large).groupBy("item_a", "item_b")
-        pairs = _add_set_aside(found.agg(F.sum("together").alias("together")), aside, baskets.large)
+        pairs = found.agg(F.sum("together").alias("together"))
+        pairs = _add_set_aside(pairs, aside, baskets.large, at_least)
     return pairs.where(F.col("together") >= at_least)
 
 
@@ -129,8 +130,13 @@ def _join_in_blocks(lines: DataFrame, contents: DataFrame, block_by: str) -> Dat
     return probes.join(placed, ["basket", "block"])
 
 
-def _add_set_aside(pairs: DataFrame, aside: DataFrame, large: DataFrame) -> DataFrame:
-    """Count in the baskets that one item of a pair set aside and that hold the other item too."""
+def _add_set_aside(
+    pairs: DataFrame, aside: DataFrame, large: DataFrame, at_least: int
+) -> DataFrame:
+    """Count in the baskets that one item of a pair set aside and that hold the other item too.
+
+    Pairs that would stay below ``at_least`` even with all of those are left out.
+    """
     lists = aside.groupBy("item").agg(F.collect_list("basket"))
     aside_a, aside_b = (F.coalesce(name, F.array()) for name in ("aside_a", "aside_b"))
 
@@ -143,6 +149,7 @@ def _add_set_aside(pairs: DataFrame, aside: DataFrame, large: DataFrame) -> Data
     return (
         pairs.join(lists.toDF("item_a", "aside_a"), "item_a", "left")
         .join(lists.toDF("item_b", "aside_b"), "item_b", "left")
+        .where(F.col("together") + F.size(aside_a) + F.size(only_aside_b) >= at_least)
         .select("item_a", "item_b", "together", F.inline_outer(to_probe))
         .join(large, ["basket", "item"], "left")
         .groupBy("item_a", "item_b")

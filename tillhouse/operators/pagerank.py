@@ -7,6 +7,8 @@ from tillhouse.operators.baskets import Baskets, both_ways
 from tillhouse.sources.workspace import LatestStep, materialize, work_folder
 
 ITERATIONS_PER_STEP = 5
+# An item and its score take 16 bytes, so this many make 8 MB.
+MAX_BROADCAST_ITEMS = 500_000
 
 
 def _links(baskets: Baskets, pairs: DataFrame) -> DataFrame:
@@ -34,18 +36,21 @@ def rank_items(baskets: Baskets, pairs: DataFrame, iterations: int, damping: flo
     """The ``score`` of each ``item`` that shares a basket, given the stored ``ordinary_pairs``.
 
     Iterations work on the summed links, which stop growing once all pairs of the assortment have
-    sold, instead of on the ticket lines.
+    sold, instead of on the ticket lines. Up to ``MAX_BROADCAST_ITEMS`` scores are sent to the
+    links; with more, both are shuffled.
     """
     totals = materialize(_total_weights(baskets, pairs))
-    start = 1 / max(totals.count(), 1)
+    items = totals.count()
+    start = 1 / max(items, 1)
     scores, step = totals.select("item", F.lit(start).alias("score")), LatestStep()
     share = (F.col("weight") / F.col("total_weight")).alias("share")
     with work_folder(pairs.sparkSession, "links") as folder:
         weighted = _links(baskets, pairs).join(totals, "item")
         links = materialize(weighted.select("item", "to_basket", "target", share), folder)
         for iteration in range(1, iterations + 1):
+            sent = F.broadcast(scores) if items <= MAX_BROADCAST_ITEMS else scores
             score = (1 - damping) * start + damping * F.col("flow")
-            scores = _inflow(scores, links, baskets.large).select("item", score.alias("score"))
+            scores = _inflow(sent, links, baskets.large).select("item", score.alias("score"))
             if iteration % ITERATIONS_PER_STEP == 0 or iteration == iterations:
                 scores = step.advance(scores)
     return scores

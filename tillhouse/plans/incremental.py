@@ -26,10 +26,13 @@ from tillhouse.sources.workspace import materialize
 
 DELIVERIES = "bronze/deliveries"
 
+# One folder level that is not hidden from Spark's readers.
+_DELIVERY_NAME = re.compile(r"[^_./][^/]*")
+
 
 def delivery(name: str) -> Dataset:
     """The Bronze dataset that holds one delivery of raw sales."""
-    if not re.fullmatch(r"[0-9A-Za-z][0-9A-Za-z_.-]*", name):
+    if not _DELIVERY_NAME.fullmatch(name):
         raise InvalidArgument(f"{name!r} cannot name a delivery's folder")
     return Dataset(f"{DELIVERIES}/{name}", BRONZE_SALES.layout, BRONZE_SALES.schema)
 
@@ -51,11 +54,16 @@ def append_new_sales(silver: PartitionedTable, raw: DataFrame, stores: DataFrame
 
 
 def load_deliveries(lake: Lake, silver: PartitionedTable, stores: DataFrame) -> list[str]:
-    """Load the complete Bronze deliveries that the table has not recorded; return their names."""
+    """Load the complete Bronze deliveries that the table has not recorded; return their names.
+
+    A delivery that was landed anew under its old name counts as not recorded.
+    """
     loaded = []
-    for name in filesystem.child_names(lake.spark, lake.path(DELIVERIES)):
-        change_id = f"delivery-{name}"
-        if silver.has_applied(change_id) or lake.finished_at(delivery(name)) is None:
+    folders = filesystem.child_names(lake.spark, lake.path(DELIVERIES))
+    for name in filter(_DELIVERY_NAME.fullmatch, folders):
+        landed_at = lake.finished_at(delivery(name))
+        change_id = f"delivery-{name}-{landed_at}"
+        if landed_at is None or silver.has_applied(change_id):
             continue
         append_new_sales(silver, lake.read(delivery(name)), stores)
         silver.mark_applied(change_id)

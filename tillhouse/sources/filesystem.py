@@ -43,12 +43,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the path is an existing folder."""
-    store, location = _open(spark, path)
-    return store.isDirectory(location)
-
-
 def modified_millis(spark: SparkSession, path: str) -> int | None:
     """When a file was last written; ``None`` if it is absent."""
     store, location = _open(spark, path)

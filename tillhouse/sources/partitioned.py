@@ -135,7 +135,11 @@ class PartitionedTable:
         filesystem.write_text(self.spark, self._receipt(change_id))
 
     def recover(self) -> None:
-        """Undo a swap that stopped midway, if there is one. Writers call this first."""
+        """Undo an append or a swap that stopped midway, if any. Writers call this first."""
+        # Hadoop would commit the finished tasks of a killed append together with the next one.
+        uncommitted = filesystem.join(self.path, "_temporary")
+        if self._exists(uncommitted):
+            filesystem.move(self.spark, uncommitted, self._attempt_path(uuid4().hex, "uncommitted"))
         if self._exists(self._installing_note):
             swap = json.loads(filesystem.read_text(self.spark, self._installing_note))
             withdrawn = self._attempt_path(swap["attempt"], f"withdrawn-{uuid4().hex}")
