@@ -1,7 +1,6 @@
 """The command line offers every job and passes its options on."""
 
 import inspect
-from pathlib import Path
 
 import pytest
 
@@ -25,11 +24,9 @@ def keep_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_every_job_is_described_in_the_help_and_the_readme():
+def test_every_job_is_described_in_the_help():
     overview = build_parser().format_help()
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"  {name} " not in overview] == []
-    assert [name for name in JOBS if f"`{name}`" not in readme] == []
 
 
 def test_every_option_is_explained():

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, stop_at_call, stored_files
 from tillhouse.errors import UnfinishedChange, VerificationFailed
+from tillhouse.session import temporary_settings
 from tillhouse.sources import filesystem
 from tillhouse.sources.layouts import PARQUET_SNAPPY, Layout
 from tillhouse.sources.partitioned import PartitionedDataset, PartitionedTable
@@ -38,6 +39,12 @@ def table(spark, lake) -> PartitionedTable:
     return filled
 
 
+def test_overwriting_leaves_no_old_partition_whatever_the_session_prefers(spark, table):
+    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        table.overwrite(words(spark, {"ant": 9}))
+    assert content(table) == {"ant": 9}
+
+
 def test_replacing_can_change_empty_and_open_partitions(spark, table):
     untouched = stored_files(f"{table.path}/initial=c")
     table.replace(["a", "b"], words(spark, {"ant": 9, "dog": 8}), change_id="first")

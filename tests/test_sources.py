@@ -23,7 +23,7 @@ from tests.support import (
 )
 from tillhouse.errors import MissingSetting, SchemaMismatch, UnsupportedLayout
 from tillhouse.plans.bronze import BRONZE_SALES
-from tillhouse.session import ObjectStore, temporary_settings
+from tillhouse.session import ObjectStore, shuffle_width, temporary_settings
 from tillhouse.sources import catalog, filesystem, workspace
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.inputs import read_input
@@ -171,6 +171,13 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize(("master", "width"), [("local[2]", 2), ("yarn", 200)])
+def test_a_cluster_that_is_still_small_does_not_get_narrow_shuffles(master, width):
+    context = SimpleNamespace(master=master, defaultParallelism=2)
+    session = SimpleNamespace(conf={"spark.sql.shuffle.partitions": "200"}, sparkContext=context)
+    assert shuffle_width(session) == width
+
+
 def test_object_store_settings_hold_what_was_given_and_print_no_keys():
     # The endpoint and the keys are made up for the test.
     store = ObjectStore("https://store.example", None, "made-up-id", "made-up-secret", True)

@@ -90,7 +90,11 @@ def format_codec_benchmark(
     *,
     tried: Sequence[Layout] = AGGREGATION_LAYOUTS,
 ) -> DataFrame:
-    """Compare layouts by size, files, write time, and first against repeated aggregation time."""
+    """Compare layouts by size, files, write time, and first against repeated aggregation time.
+
+    Ten columns of the ticket facts are written once per layout, and lines and net paid per store
+    are computed three times on each copy. The report has a row per layout and is also printed.
+    """
     sales = read_input(spark, input_dir, "store_sales", *BENCHMARK_COLUMNS)
     report = compare_aggregation(Lake(spark, lake_root), sales, tried)
     report.show(len(tried), truncate=False)
@@ -100,7 +104,11 @@ def format_codec_benchmark(
 def parquet_compression_study(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, *, with_brotli: bool = False
 ) -> DataFrame:
-    """Measure what each Parquet codec costs and saves on the orders, and rank the codecs."""
+    """Measure what each Parquet codec costs and saves on the orders, and rank the codecs.
+
+    ``ratio`` is the uncompressed size over the codec's. Counts and totals come from reading each
+    copy back in full.
+    """
     tried = (*PARQUET_LAYOUTS, BROTLI_LAYOUT) if with_brotli else PARQUET_LAYOUTS
     orders = read_input(spark, input_dir, "store_orders")
     lake = Lake(spark, lake_root)
@@ -167,7 +175,11 @@ def codec_level_sweep(
     *,
     tried: Sequence[Layout] = LEVEL_LAYOUTS,
 ) -> DataFrame:
-    """Find out whether higher compression levels pay, by writing the sales at several of them."""
+    """Find out whether higher compression levels pay, by writing the sales at several of them.
+
+    Every copy has the same rows per file. ``size_vs_level1`` compares it with level 1 of its format
+    and codec.
+    """
     sales = read_input(spark, input_dir, "raw_sales")
     lake = Lake(spark, lake_root)
     report = report_frame(

@@ -66,7 +66,11 @@ def summarise_trials(trials: DataFrame) -> DataFrame:
 def benchmark_report_csv(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Export the trial log as a CSV summary, and return it as read back from the export."""
+    """Export the trial log as a CSV summary, and return it as read back from the export.
+
+    One row per trial. ``agg_next_s`` is the mean of the second and third run, and a trial without a
+    size or a write time has failed.
+    """
     summary = summarise_trials(read_input(spark, input_dir, "bench_trials"))
     folder = Lake(spark, lake_root).path("reports", "trials")
     write_csv(summary, folder)
@@ -74,7 +78,11 @@ def benchmark_report_csv(
 
 
 def codec_name_validation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Resolve each requested format and codec to what a writer accepts, or flag it."""
+    """Resolve each requested format and codec to what a writer accepts, or flag it.
+
+    One row per pair as it was spelled in the trial log, with a ``status`` of ``ok``,
+    ``unknown_format`` or ``unsupported_codec``.
+    """
     requested = read_input(spark, input_dir, "bench_trials").groupBy(*PAIR).count()
     file_format = folded("file_format")
     writer_format = F.when(file_format.isin(*WRITER_CODECS), file_format)
@@ -117,7 +125,11 @@ def codec_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def codec_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sum up all trials per format and codec: median bytes per row, write speed and warm gain."""
+    """Sum up all trials per format and codec: median bytes per row, write speed and warm gain.
+
+    The warm gain is the first aggregation's time over the mean of the next two. Medians are exact,
+    and failed trials are left out.
+    """
     trials = _measured_trials(read_input(spark, input_dir, "bench_trials"))
     first, second, third = _aggregation_runs()
     all_timed = (first > 0) & (second > 0) & (third > 0)

@@ -76,7 +76,10 @@ def lake_table_codec_matrix(
     *,
     tried: Sequence[Layout] = MATRIX_LAYOUTS,
 ) -> DataFrame:
-    """Load the orders into a table per layout; compare size, insert time and aggregation time."""
+    """Load the orders into a table per layout; compare size, insert time and aggregation time.
+
+    Each table is recreated and its row count checked. The report is saved as CSV under ``reports``.
+    """
     require_available(spark, *tried)
     lake = Lake(spark, lake_root)
     trials = []

@@ -64,7 +64,11 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
 def compact_bronze(
     spark: SparkSession, lake_root: str, *, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact the monthly Bronze sales, and report each month's content and files afterwards."""
+    """Compact the monthly Bronze sales, and report each month's content and files afterwards.
+
+    A month's old files leave the table only after its new ones are counted, so a stop loses
+    nothing.
+    """
     bronze = PartitionedTable(Lake(spark, lake_root), BRONZE_SALES_BY_MONTH)
     files = compact(bronze, target_bytes)
     content = bronze.scan().groupBy("received_month").agg(

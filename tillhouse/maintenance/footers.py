@@ -52,7 +52,10 @@ def column_storage_profile(
     *,
     codecs: Sequence[str] = ("snappy", "zstd", "gzip"),
 ) -> DataFrame:
-    """Show which columns of the ticket facts take the space, and how each codec shrinks them."""
+    """Show which columns of the ticket facts take the space, and how each codec shrinks them.
+
+    One row per codec and column, from the footers of a full copy in that codec.
+    """
     lake, lines = Lake(spark, lake_root), read_input(spark, input_dir, "store_sales")
 
     def profile(codec: str) -> DataFrame:

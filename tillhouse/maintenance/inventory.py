@@ -59,7 +59,10 @@ def folder_usage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def table_file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each lake table's files, records and size, and how many of its files are small."""
+    """Give each lake table's files, records and size, and how many of its files are small.
+
+    A file that is listed twice counts once, and one that two tables share counts for both.
+    """
     files = distinct_files(read_input(spark, input_dir, "table_files"))
     return files.groupBy("table_name").agg(
         F.count("*").alias("file_count"),

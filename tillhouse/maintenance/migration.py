@@ -27,7 +27,11 @@ def verify_copy(name: str, source: DataFrame, copy: DataFrame) -> dict[str, Any]
 def format_migration(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, *, layout: Layout = ORC_ZSTD
 ) -> DataFrame:
-    """Copy the fact tables to another layout and prove that each stored copy equals its source."""
+    """Copy the fact tables to another layout and prove that each stored copy equals its source.
+
+    Schemas and whole rows are compared in both directions. Any difference fails the job, and the
+    sources are left as they are.
+    """
     lake = Lake(spark, lake_root)
 
     def migrate(table: str) -> dict[str, Any]:

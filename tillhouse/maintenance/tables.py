@@ -71,7 +71,10 @@ def query_inputs(spark: SparkSession, input_dir: str, *, sql: str) -> DataFrame:
 def orders_table_lifecycle(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Create, fill, inspect and drop an orders table, to see which codec tables get by default."""
+    """Create, fill, inspect and drop an orders table, to see which codec tables get by default.
+
+    The codec is read from the files' own metadata. Any table ``lakehouse.orders`` is dropped first.
+    """
     table = f"{catalog.LAKE_SCHEMA}.orders"
     orders = read_input(spark, input_dir, "store_orders")
     catalog.recreate_table(Lake(spark, lake_root), table, STORE_ORDERS)

@@ -33,7 +33,11 @@ def items_in_baskets(lines: DataFrame, at_least: int) -> DataFrame:
 
 
 def basket_pairs(spark: SparkSession, input_dir: str, *, min_baskets: int = 3) -> DataFrame:
-    """Find the pairs of items that are bought together, with confidence and lift."""
+    """Find the pairs of items that are bought together, with confidence and lift.
+
+    Confidence is the share of ``item_a``'s baskets that hold ``item_b`` too, and lift is that over
+    ``item_b``'s share of all baskets. Baskets of every size count.
+    """
     lines = basket_lines(read_input(spark, input_dir, "store_sales"))
     items = items_in_baskets(lines, min_baskets)
     pairs = shared_baskets(split_by_size(lines.join(items, "item", "left_semi")), min_baskets)

@@ -69,13 +69,20 @@ def roll_up_customers(sketches: DataFrame) -> DataFrame:
 def approx_customer_rollup(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Store daily customer sketches per store; count customers per region and month from them."""
+    """Store daily customer sketches per store; count customers per region and month from them.
+
+    ``scope`` says whether a row is for a region and month, a region, a month or the total. A
+    customer seen on many days or in many stores counts once.
+    """
     sketches = daily_customer_sketches(read_clean_sales(spark, input_dir))
     return roll_up_customers(Lake(spark, lake_root).store(CUSTOMER_SKETCHES, sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of order value per store, which the mean hides."""
+    """Estimate the median and upper quantiles of order value per store, which the mean hides.
+
+    Each quantile is the net amount of one of the store's sales, close to the exact position.
+    """
     wanted = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("net_cents", list(wanted.values()), QUANTILE_ACCURACY)
     sales = read_clean_sales(spark, input_dir).once("store_id", "net_cents", complete=True)

@@ -14,7 +14,10 @@ def _best_first() -> list[Column]:
 
 
 def top_items_per_store(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
-    """List the items that bring each store the most revenue, with their share of all its items'."""
+    """List the items that bring each store the most revenue, with their share of all its items'.
+
+    Ties go to the smaller item id. Sales without an item or a net amount are left out.
+    """
     clean = read_clean_sales(spark, input_dir)
     sales = clean.once("store_id", "item_id", "quantity", "net_cents", complete=True)
     # A store's total travels as a row without an item. Ordered first, it survives the cut, so
@@ -39,7 +42,11 @@ def top_items_per_store(spark: SparkSession, input_dir: str, *, count: int = 10)
 def item_abc_classes(
     spark: SparkSession, input_dir: str, *, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
-    """Class all items as A, B or C by the share of revenue that better-selling items hold."""
+    """Class all items as A, B or C by the share of revenue that better-selling items hold.
+
+    An item is in class A while those before it hold less than ``a_percent`` of the revenue, then in
+    B while they hold less than ``b_percent``. Ties go to the smaller item id.
+    """
     clean = read_clean_sales(spark, input_dir)
     sales = clean.once("item_id", "net_cents", complete=True)
     items = materialize(sales.groupBy("item_id").agg(F.sum("net_cents").alias("revenue_cents")))

@@ -36,7 +36,11 @@ def fill_quiet_days(daily: DataFrame, through: Column | None = None) -> DataFram
 
 
 def revenue_geo_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give sales, revenue and exact distinct customers per city, per region and in total."""
+    """Give sales, revenue and exact distinct customers per city, per region and in total.
+
+    ``geo_level`` tells a subtotal from a null label. A customer counts once in each row, so
+    customers don't add up from level to level.
+    """
     clean = read_clean_sales(spark, input_dir)
     places = clean.stores.select(
         "store_id",
@@ -75,7 +79,11 @@ def revenue_geo_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def store_monthly_growth(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Track each store's monthly revenue, its growth on the month before and its regional rank."""
+    """Track each store's monthly revenue, its growth on the month before and its regional rank.
+
+    Growth is null if the store had no revenue in the calendar month before. Equal revenues share a
+    rank.
+    """
     clean = read_clean_sales(spark, input_dir)
     monthly = (
         clean.once("store_id", "sale_date", "net_cents", complete=True)
@@ -100,7 +108,10 @@ def store_monthly_growth(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def store_rolling_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each store an unbroken daily series with weekly, four-weekly and year-to-date totals."""
+    """Give each store an unbroken daily series with weekly, four-weekly and year-to-date totals.
+
+    One row per day from the store's first sale to its last; days without sales count as zero.
+    """
     series = fill_quiet_days(revenue_by_store_and_day(read_clean_sales(spark, input_dir)))
     days = Window.partitionBy("store_id").orderBy("sale_date")
     spans = {

@@ -42,7 +42,11 @@ def fit_weekday_model(series: DataFrame, half_life_days: float) -> DataFrame:
 def store_revenue_forecast(
     spark: SparkSession, input_dir: str, *, horizon_days: int = 28, half_life_days: float = 365.0
 ) -> DataFrame:
-    """Forecast each store's last weeks from the days before them, next to what really happened."""
+    """Forecast each store's last weeks from the days before them, next to what really happened.
+
+    One row per store and held-out day, with the store's weekday mean as a ``baseline`` to beat.
+    Stores with under four weeks of history are left out.
+    """
     daily = materialize(revenue_by_store_and_day(read_clean_sales(spark, input_dir)))
     last_day = F.lit(daily.select(F.max("sale_date")).first()[0]).cast("date")
     series = fill_quiet_days(daily, through=last_day)

@@ -77,7 +77,10 @@ def promo_classifier(
 
 
 def discount_response(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fit per region how strongly discounts raise the units per sale, by least squares."""
+    """Fit per region how strongly discounts raise the units per sale, by least squares.
+
+    A region in which all discounts are equal has no line.
+    """
     clean = read_clean_sales(spark, input_dir)
     sales = clean.once("store_id", "quantity", "discount_pct", complete=True)
     units, discount = F.col("quantity"), F.col("discount_pct")

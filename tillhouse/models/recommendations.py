@@ -70,7 +70,11 @@ def recommend_items(purchases: DataFrame, companions: DataFrame, count: int) ->
 def item_recommendations(
     spark: SparkSession, input_dir: str, *, count: int = 10, held_out_days: int = 60
 ) -> DataFrame:
-    """Recommend items that each customer has not bought, learning from all but the last days."""
+    """Recommend items that each customer has not bought, learning from all but the last days.
+
+    One row per customer and ``position``, best first. The held-out days are there to test the lists
+    against.
+    """
     lines = read_input(spark, input_dir, "store_sales")
     lines = lines.dropna(subset=["ss_customer_sk", "ss_sold_date_sk"])
     last_day = lines.select(F.max("ss_sold_date_sk")).first()[0] or 0

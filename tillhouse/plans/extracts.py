@@ -67,7 +67,10 @@ def sales_ledger(till: DataFrame, tickets: DataFrame, orders: DataFrame) -> Data
 def channel_sales_ledger(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Stack till sales, ticket lines and shop orders into one raw ledger."""
+    """Stack till sales, ticket lines and shop orders into one raw ledger.
+
+    Nothing is filtered or merged. What a channel lacks, or a date that is none, is null.
+    """
     ledger = sales_ledger(*(read_input(spark, input_dir, table) for table in FACT_TABLES))
     return Lake(spark, lake_root).store(SALES_LEDGER, ledger)
 
@@ -75,14 +78,22 @@ def channel_sales_ledger(
 def sales_sample(
     spark: SparkSession, input_dir: str, *, fraction: float = 0.01, seed: int = 7
 ) -> DataFrame:
-    """Draw a repeatable sample of the raw sales, dirt included, for development and spot checks."""
+    """Draw a repeatable sample of the raw sales, dirt included, for development and spot checks.
+
+    Each row is drawn on its own, copies too. The same files and seed give the same rows on any
+    cluster.
+    """
     return sample_stored_rows(read_input(spark, input_dir, "raw_sales"), fraction, seed)
 
 
 def orders_csv_exchange(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Export the orders as CSV for other tools, and return them as loaded back from the export."""
+    """Export the orders as CSV for other tools, and return them as loaded back from the export.
+
+    Nothing is lost: null and empty text stay apart, and spaces, quotes and line breaks survive. A
+    malformed record or an unexpected header stops the read.
+    """
     folder = Lake(spark, lake_root).path("exports", "orders")
     write_csv(read_input(spark, input_dir, "store_orders"), folder)
     return read_csv(spark, folder, STORE_ORDERS)

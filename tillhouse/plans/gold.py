@@ -109,7 +109,11 @@ def day_order() -> list[Column]:
 def gold_sales_by_store(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Build the store mart: sales, units, revenue, average order and distinct customers."""
+    """Build the store mart: sales, units, revenue, average order and distinct customers.
+
+    One row per region, city and store name, highest revenue first; stores that share all three
+    count as one. Sales without a net amount count, but not towards revenue or the average.
+    """
     mart = sales_by_store(read_clean_sales(spark, input_dir)).orderBy(store_order())
     return Lake(spark, lake_root).store(SALES_BY_STORE, mart)
 
@@ -117,7 +121,10 @@ def gold_sales_by_store(
 def gold_daily_revenue(
     spark: SparkSession, input_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Build the daily mart: orders, revenue and average discount per UTC day of sale."""
+    """Build the daily mart: orders, revenue and average discount per UTC day of sale.
+
+    A late sale counts on the day it was made. Undated sales form one row, which comes first.
+    """
     mart = daily_revenue(read_clean_sales(spark, input_dir)).orderBy(day_order())
     return Lake(spark, lake_root).store(DAILY_REVENUE, mart)
 

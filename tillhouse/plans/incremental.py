@@ -123,7 +123,11 @@ def land_delivery(spark: SparkSession, input_dir: str, lake_root: str, *, name:
 
 
 def load_silver_deliveries(spark: SparkSession, input_dir: str, lake_root: str) -> DataFrame:
-    """Load the newly landed Bronze deliveries into the monthly Silver table, and return it."""
+    """Load the newly landed Bronze deliveries into the monthly Silver table, and return it.
+
+    Only sales that the table lacks are added, in new files, so a delivery may come twice. The input
+    folder supplies the stores.
+    """
     lake = Lake(spark, lake_root)
     silver = PartitionedTable(lake, SILVER_SALES_BY_MONTH)
     load_deliveries(lake, silver, read_input(spark, input_dir, "stores"))
@@ -133,7 +137,10 @@ def load_silver_deliveries(spark: SparkSession, input_dir: str, lake_root: str)
 def backfill_silver_month(
     spark: SparkSession, input_dir: str, lake_root: str, *, month: str
 ) -> DataFrame:
-    """Rebuild one month of the monthly Silver table to take in its late sales; touch no other."""
+    """Rebuild one month of the monthly Silver table to take in its late sales; touch no other.
+
+    Returns every stored month with its rows before and after, and its revenue.
+    """
     silver = PartitionedTable(Lake(spark, lake_root), SILVER_SALES_BY_MONTH)
     return backfill_month(silver, *read_sales_and_stores(spark, input_dir), month)
 

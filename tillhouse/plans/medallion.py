@@ -101,7 +101,11 @@ def show_marts(lake: Lake) -> None:
 
 
 def medallion_elt(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Run Bronze, Silver and Gold from raw sales and stores, and report on each dataset."""
+    """Run Bronze, Silver and Gold from raw sales and stores, and report on each dataset.
+
+    Each layer is built from the stored files of the one before and replaces earlier output. The top
+    stores and the first days are printed as a check. Silver and both marts report the same revenue.
+    """
     lake = Lake(spark, lake_root)
     report = build_layers(lake, *read_sales_and_stores(spark, input_dir))
     show_marts(lake)
@@ -109,7 +113,11 @@ def medallion_elt(spark: SparkSession, input_dir: str, lake_root: str | None = N
 
 
 def resume_elt(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Finish a layered run that stopped midway, and say which datasets had to be ``rebuilt``."""
+    """Finish a layered run that stopped midway, and say which datasets had to be ``rebuilt``.
+
+    A dataset is kept if its write committed after those of its sources. All others are written
+    anew.
+    """
     raw, stores = read_sales_and_stores(spark, input_dir)
     report = build_layers(Lake(spark, lake_root), raw, stores, resume=True)
     rebuilt = F.col("write_s").isNotNull().alias("rebuilt")

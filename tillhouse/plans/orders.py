@@ -83,13 +83,20 @@ def rejected_orders(orders: DataFrame) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Clean the exported orders: parse dates, normalise labels, settle versions and drop junk."""
+    """Clean the exported orders: parse dates, normalise labels, settle versions and drop junk.
+
+    One row per order: its latest version, if that has a real date and a positive price and
+    quantity. Labels are in lower case, and blank ones are null.
+    """
     orders = clean_orders(read_input(spark, input_dir, "store_orders"))
     priced = orders.withColumn("amount", from_cents("amount_cents"))
     return Lake(spark, lake_root).store(SILVER_ORDERS, priced)
 
 
 def order_rejects(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Quarantine every order that Silver drops, so that its shop can repair the export."""
+    """Quarantine every order that Silver drops, so that its shop can repair the export.
+
+    One row per order: its latest version, with its date as written and all the rules it breaks.
+    """
     rejects = rejected_orders(read_input(spark, input_dir, "store_orders"))
     return Lake(spark, lake_root).store(REJECTED_ORDERS, rejects)

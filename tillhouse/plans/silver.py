@@ -135,12 +135,19 @@ def rejected_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def silver_sales(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Turn raw sales into Silver: remove copies and junk, compute amounts, add store labels."""
+    """Turn raw sales into Silver: remove copies and junk, compute amounts, add store labels.
+
+    One row per clean sale. A sale without a discount, a time or an item is kept, with nulls in what
+    depends on them.
+    """
     silver = build_silver(*read_sales_and_stores(spark, input_dir))
     return Lake(spark, lake_root).store(SILVER_SALES, silver)
 
 
 def silver_rejects(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Quarantine every sale that Silver drops, so that it can be repaired at its source."""
+    """Quarantine every sale that Silver drops, so that it can be repaired at its source.
+
+    One row per sale, unchanged, with all the rules it breaks and the number of times it arrived.
+    """
     rejects = rejected_sales(*read_sales_and_stores(spark, input_dir))
     return Lake(spark, lake_root).store(REJECTED_SALES, rejects)

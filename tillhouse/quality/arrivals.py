@@ -41,12 +41,19 @@ def arrival_lags(raw: DataFrame) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show per store how late its sales reach Bronze, to decide how long a day must stay open."""
+    """Show per store how late its sales reach Bronze, to decide how long a day must stay open.
+
+    Each sale counts once, junk and unknown stores included, in one of five bands of lag. The 95th
+    percentile is exact.
+    """
     return arrival_lags(read_input(spark, input_dir, "raw_sales"))
 
 
 def approx_hot_keys(spark: SparkSession, input_dir: str, *, one_in: int = 100) -> DataFrame:
-    """Find, in bounded memory, the stores, items and customers that will skew joins and marts."""
+    """Find, in bounded memory, the stores, items and customers that will skew joins and marts.
+
+    One row per value that fills more than one in ``one_in`` raw rows, copies and junk included.
+    """
     raw = read_input(spark, input_dir, "raw_sales")
     keys = raw.select("store_id", "item_id", folded("customer_email").alias("customer_email"))
     return frequent_values(keys, one_in).toDF("key_name", "key_value", "approx_rows", "total_rows")

@@ -81,10 +81,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def ticket_amount_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Validate the arithmetic of the ticket facts, to the cent."""
+    """Validate the arithmetic of the ticket facts, to the cent.
+
+    One row per booked amount. A line fails if it is more than a cent from what its other values
+    imply, and is skipped if any of them is null.
+    """
     return audit_amounts(read_input(spark, input_dir, "store_sales"))
 
 
 def column_profile(spark: SparkSession, input_dir: str, *, table: str = "store_sales") -> DataFrame:
-    """Profile a table's numeric columns by the traits that decide how well they compress."""
+    """Profile a table's numeric columns by the traits that decide how well they compress.
+
+    One row per column: nulls, exact distinct values, range, and the commonest value, the smallest
+    of equals.
+    """
     return profile_columns(read_input(spark, input_dir, table))

@@ -101,11 +101,11 @@ class Layout:
     def write(
         self, rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
     ) -> None:
-        """Write rows in this layout, with one of Spark's save modes."""
+        """Write rows in this layout. The save mode ``overwrite`` replaces all partitions."""
         require_available(rows.sparkSession, self)
         writer = rows.write.options(**self.writer_options()).partitionBy(*partition_by)
         with temporary_settings(rows.sparkSession, FILE_SETTINGS):
-            writer.save(path, self.file_format, mode)
+            writer.save(path, self.file_format, mode, partitionOverwriteMode="static")
 
 
 def require_available(spark: SparkSession, *wanted: Layout) -> None:

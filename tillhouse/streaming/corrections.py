@@ -83,7 +83,10 @@ def quick_voids(raw: DataFrame, corrections: DataFrame) -> DataFrame:
 def stream_quick_voids(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Report sales that were deleted within a day, whichever of the two arrives first."""
+    """Report sales that were deleted within a day, whichever of the two arrives first.
+
+    One row per delete made from 0 to 24 hours after the sale's own time, junk sales included.
+    """
     voids = quick_voids(
         read_arrivals(spark, input_dir, "raw_sales"),
         read_arrivals(spark, input_dir, "sale_corrections"),

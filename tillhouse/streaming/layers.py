@@ -31,7 +31,10 @@ LIVE_SALES_BY_STORE = replace(gold.SALES_BY_STORE, name="live/sales_by_store")
 def stream_bronze_landing(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Land arriving sales files in Bronze unchanged, in one folder per month of receipt."""
+    """Land arriving sales files in Bronze unchanged, in one folder per month of receipt.
+
+    Each input row is stored exactly once, also across restarts.
+    """
     raw = read_arrivals(spark, input_dir, "raw_sales")
     dated = raw.withColumn("received_month", BRONZE_SALES_BY_MONTH.partition_of())
     return append_to(Lake(spark, lake_root), LIVE_BRONZE, dated, every, "received_month")
@@ -40,7 +43,10 @@ def stream_bronze_landing(
 def stream_silver_sales(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Clean, deduplicate and enrich sales as they arrive, appending them to Silver."""
+    """Clean, deduplicate and enrich sales as they arrive, appending them to Silver.
+
+    No sale is dropped for being late or undated, so the table equals a batch run on the same files.
+    """
     raw, stores = sales_and_stores(spark, input_dir)
     return append_to(Lake(spark, lake_root), LIVE_SILVER, build_silver(raw, stores), every)
 

@@ -51,7 +51,11 @@ def stream_quality_monitor(
     every: str | None = None,
     alert_share: float = 0.25,
 ) -> DataFrame:
-    """Watch the share of junk over a sliding day, and log a warning when it is too high."""
+    """Watch the share of junk over a sliding day, and log a warning when it is too high.
+
+    One row per 24 hours of receipt, starting every six hours. Copies count, and a row counts under
+    each of its faults.
+    """
     lake = Lake(spark, lake_root)
     raw, stores = sales_and_stores(spark, input_dir)
     table = PartitionedTable(lake, LIVE_QUALITY)

@@ -93,7 +93,10 @@ def add_sales(visits: PartitionedTable, sales: DataFrame, change_id: str) -> Non
 def stream_customer_visits(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Group arriving sales into visits per customer and store; a late sale may join two."""
+    """Group arriving sales into visits per customer and store; a late sale may join two.
+
+    One row per visit, open ones included. A pause of more than 30 minutes starts a new visit.
+    """
     lake = Lake(spark, lake_root)
     clean = CleanSales.from_raw(*sales_and_stores(spark, input_dir))
     sales = clean.once(*VISITOR, "sale_ts", "quantity", complete=True)
