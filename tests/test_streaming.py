@@ -28,7 +28,6 @@ from tillhouse.sources import filesystem
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.streaming import runner
-from tillhouse.streaming.corrections import stream_quick_voids
 from tillhouse.streaming.layers import (
     LIVE_BRONZE,
     LIVE_SILVER,
@@ -37,6 +36,7 @@ from tillhouse.streaming.layers import (
 )
 from tillhouse.streaming.monitor import stream_quality_monitor
 from tillhouse.streaming.visits import stream_customer_visits
+from tillhouse.streaming.voids import stream_quick_voids
 
 NOON = utc("2024-03-10 12:00")
 STREAMS = [job.__name__ for job in JOBS_BY_AREA["Streams"]]
@@ -83,8 +83,9 @@ def test_restarts_resume_and_add_nothing_without_new_files(spark, inputs, lake,
         ("stream_customer_visits", PartitionedTable, "replace", 1),
         ("stream_customer_visits", filesystem, "move", 3),
         ("stream_corrections_upsert", filesystem, "move", 2),
+        ("stream_quick_voids", PartitionedTable, "append", 1),
+        ("stream_quick_voids", PartitionedTable, "append", 3),
     ],
-    ids=["days stored", "mart stored", "visits stored", "visits mid-swap", "states mid-swap"],
 )
 def test_a_batch_replayed_after_a_stop_counts_once(
     spark, inputs, lake, halves, name, owner, step, call
@@ -138,6 +139,20 @@ def test_a_void_is_matched_once_even_if_it_comes_before_its_sale(spark, inputs,
     assert voids.select("correction_id", "sale_id", "delay_s").collect() == [(1, 7, 86_400)]
 
 
+def test_voids_are_matched_across_the_ends_of_weeks_and_months(spark, inputs, lake):
+    sunday, monday = utc("2024-03-31 23:00"), utc("2024-04-01 23:00")
+    arrivals = [
+        {"raw_sales": [sale(1, sale_ts=sunday)]},
+        {"sale_corrections": [correction(n, n, "delete", changed_ts=monday) for n in (1, 2)]},
+        {"raw_sales": [sale(1, sale_ts=sunday), sale(2, sale_ts=sunday)]},
+    ]
+    voided = [
+        column(stream_quick_voids(spark, inputs.add(**arrival), lake.root), "sale_id")
+        for arrival in arrivals
+    ]
+    assert voided == [[], [1], [1, 2]]
+
+
 def test_the_monitor_warns_only_above_a_quarter_of_junk(spark, inputs, lake, caplog):
     inputs.add(raw_sales=[sale(1, quantity=0, store_id=None), sale(2), sale(2), sale(3)])
     windows = stream_quality_monitor(spark, inputs.path, lake.root)

@@ -32,7 +32,7 @@ from tillhouse.plans import (
 from tillhouse.quality import arrivals, layers, tickets
 from tillhouse.streaming import corrections as live_corrections
 from tillhouse.streaming import layers as live_layers
-from tillhouse.streaming import monitor, visits
+from tillhouse.streaming import monitor, visits, voids
 
 Job = Callable[..., DataFrame]
 
@@ -66,7 +66,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         visits.stream_customer_visits,
         monitor.stream_quality_monitor,
         live_corrections.stream_corrections_upsert,
-        live_corrections.stream_quick_voids,
+        voids.stream_quick_voids,
     ),
     "Quality": (
         layers.layer_quality_report,
