@@ -1,5 +1,6 @@
 """Streams end in the batch result however their input is cut, and survive a stop."""
 
+import os
 import random
 import shutil
 import time
@@ -23,6 +24,7 @@ from tests.support import (
     utc,
 )
 from tests.test_against_sql import STATED_RESULTS
+from tillhouse.errors import SchemaMismatch
 from tillhouse.jobs import JOBS, JOBS_BY_AREA
 from tillhouse.sources import filesystem
 from tillhouse.sources.lake import Lake
@@ -98,6 +100,19 @@ def test_a_batch_replayed_after_a_stop_counts_once(
     assert_same_rows(result, run_sql(inputs.path, STATED_RESULTS[name]))
 
 
+def test_a_file_that_arrives_with_an_old_date_is_taken_in(spark, inputs, lake):
+    stream_bronze_landing(spark, inputs.add(raw_sales=[sale(1)]), lake.root)
+    newest = max(Path(inputs.add(raw_sales=[sale(2)]), "raw_sales.parquet").iterdir())
+    os.utime(newest, (NOON.timestamp(), NOON.timestamp()))
+    assert column(stream_bronze_landing(spark, inputs.path, lake.root), "sale_id") == [1, 2]
+
+
+def test_a_stream_does_not_start_on_files_with_other_columns(spark, small_dir, tmp_path):
+    shutil.copy(Path(small_dir, "stores.parquet"), tmp_path / "raw_sales.parquet")
+    with pytest.raises(SchemaMismatch, match="sale_id"):
+        stream_bronze_landing(spark, str(tmp_path))
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, inputs, lake, monkeypatch):
     monkeypatch.setattr(runner, "BATCH_BYTES_PER_TASK", 1)
     for arrival in ([sale(1), sale(2)], [sale(2), sale(3)]):

@@ -115,8 +115,7 @@ def medallion_elt(spark: SparkSession, input_dir: str, lake_root: str | None = N
 def resume_elt(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
     """Finish a layered run that stopped midway, and say which datasets had to be ``rebuilt``.
 
-    A dataset is kept if its write committed after those of its sources. All others are written
-    anew.
+    A dataset is kept if its write committed after those of its sources. The others are rewritten.
     """
     raw, stores = read_sales_and_stores(spark, input_dir)
     report = build_layers(Lake(spark, lake_root), raw, stores, resume=True)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.units import MIB
 from tillhouse.session import shuffle_width, temporary_settings
 from tillhouse.sources import filesystem
-from tillhouse.sources.inputs import read_input
+from tillhouse.sources.inputs import input_path, read_input
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import FILE_SETTINGS
 from tillhouse.sources.schemas import INPUTS
@@ -26,13 +26,18 @@ _STATE_DEFAULTS = {
 def read_arrivals(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """An input table as a stream of its files, with its declared schema.
 
-    A backlog is worked off in batches that fit the cluster, so a failure repeats only one of them.
+    If files have arrived already, the schema is checked as for a batch job. A backlog is worked
+    off in batches that fit the cluster, so a failure repeats only one of them.
     """
-    batch_bytes = BATCH_BYTES_PER_TASK * shuffle_width(spark)
+    if filesystem.footprint(spark, input_path(input_dir, table)).file_count:
+        read_input(spark, input_dir, table)
+    reader = spark.readStream.schema(INPUTS[table]).options(
+        maxBytesPerTrigger=BATCH_BYTES_PER_TASK * shuffle_width(spark),
+        # By default Spark ignores a file that is dated a week before the newest it has seen.
+        maxFileAge="36500d",
+    )
     # The braces make the name a pattern, which a stream accepts for a single file as for a folder.
-    pattern = filesystem.join(input_dir, f"{{{table}}}.parquet")
-    reader = spark.readStream.schema(INPUTS[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return reader.parquet(input_path(input_dir, f"{{{table}}}"))
 
 
 def sales_and_stores(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
