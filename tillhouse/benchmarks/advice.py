@@ -166,7 +166,6 @@ def sampled_size_estimate(
 ) -> DataFrame:
     """Predict the stored size of the raw sales in each layout by writing only a sample.
 
-    One row per layout. On sales like the sample data, expect to be within about a tenth of a full
-    write.
+    One row per layout. Expect an estimate within about a tenth of the true size.
     """
     return estimate_sizes(read_input(spark, input_dir, "raw_sales"), tried, fraction)

@@ -13,9 +13,9 @@ PRICE_PER_CATEGORY = """
 TRIAL_SUMMARY = """
     SELECT trial_id, codec, file_format,
            round(size_bytes * 0.000000001, 4)::DOUBLE AS size_gb, file_count,
-           round(write_s::VARCHAR::DECIMAL(30, 18), 2)::DOUBLE AS write_s,
-           round(agg_s[1]::VARCHAR::DECIMAL(30, 18), 3)::DOUBLE AS agg_first_s,
-           round((agg_s[2]::VARCHAR::DECIMAL(30, 18) + agg_s[3]::VARCHAR::DECIMAL(30, 18)) * 0.5,
+           round(write_s::VARCHAR::DECIMAL(34, 18), 2)::DOUBLE AS write_s,
+           round(agg_s[1]::VARCHAR::DECIMAL(34, 18), 3)::DOUBLE AS agg_first_s,
+           round((agg_s[2]::VARCHAR::DECIMAL(34, 18) + agg_s[3]::VARCHAR::DECIMAL(34, 18)) * 0.5,
                  3)::DOUBLE AS agg_next_s,
            if(size_bytes IS NULL OR write_s IS NULL, 'FAILED', 'OK') AS status
     FROM bench_trials

@@ -66,8 +66,7 @@ def compact_bronze(
 ) -> DataFrame:
     """Compact the monthly Bronze sales, and report each month's content and files afterwards.
 
-    A month's old files leave the table only after its new ones are counted, so a stop loses
-    nothing.
+    A month's old files leave only after the rows of its new ones are counted; a stop loses nothing.
     """
     bronze = PartitionedTable(Lake(spark, lake_root), BRONZE_SALES_BY_MONTH)
     files = compact(bronze, target_bytes)

@@ -81,8 +81,7 @@ def revenue_geo_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 def store_monthly_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track each store's monthly revenue, its growth on the month before and its regional rank.
 
-    Growth is null if the store had no revenue in the calendar month before. Equal revenues share a
-    rank.
+    Growth is null if the store had no revenue in the calendar month before. Ties share a rank.
     """
     clean = read_clean_sales(spark, input_dir)
     monthly = (

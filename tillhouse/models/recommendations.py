@@ -72,8 +72,7 @@ def item_recommendations(
 ) -> DataFrame:
     """Recommend items that each customer has not bought, learning from all but the last days.
 
-    One row per customer and ``position``, best first. The held-out days are there to test the lists
-    against.
+    One row per customer and ``position``, best first. The held-out days serve to test the lists.
     """
     lines = read_input(spark, input_dir, "store_sales")
     lines = lines.dropna(subset=["ss_customer_sk", "ss_sold_date_sk"])

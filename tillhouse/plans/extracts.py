@@ -80,8 +80,7 @@ def sales_sample(
 ) -> DataFrame:
     """Draw a repeatable sample of the raw sales, dirt included, for development and spot checks.
 
-    Each row is drawn on its own, copies too. The same files and seed give the same rows on any
-    cluster.
+    Each row is drawn on its own, copies too. The same files and seed give the same rows.
     """
     return sample_stored_rows(read_input(spark, input_dir, "raw_sales"), fraction, seed)
 

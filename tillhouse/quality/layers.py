@@ -90,8 +90,7 @@ def reconcile(lake: Lake) -> DataFrame:
 def layer_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every row lost between Bronze and Silver, rule by rule.
 
-    A sale counts under the first rule it breaks, so copies, faults and Silver's rows add up to
-    Bronze's.
+    A sale counts under the first rule it breaks, so the counts add up to Bronze's rows.
     """
     return row_losses(*read_sales_and_stores(spark, input_dir))
 
