@@ -64,6 +64,13 @@ def test_a_job_stores_its_dataset_and_shows_its_result(inputs, lake, capsys):
     assert stored_files(lake.path("gold/daily_revenue"))
 
 
+def test_a_taken_result_folder_is_refused_before_the_job_runs(inputs, lake, capsys):
+    job = ["bronze_landing", "--input-dir", inputs.path, "--lake-root", lake.root]
+    assert main([*job, "--to-csv", inputs.path]) == 1
+    assert "exists already" in capsys.readouterr().err
+    assert not stored_files(lake.root)
+
+
 def test_sql_sees_the_input_tables(inputs, capsys):
     sql = "SELECT city FROM raw_sales JOIN stores USING (store_id)"
     assert main(["query_inputs", "--input-dir", inputs.add(raw_sales=[sale(1)]), "--sql", sql]) == 0

@@ -27,6 +27,7 @@ from tillhouse.maintenance.publishing import publish_to_lake
 from tillhouse.maintenance.tables import orders_table_lifecycle
 from tillhouse.maintenance.tiering import TIERED_SALES, storage_tiering
 from tillhouse.plans.bronze import BRONZE_SALES_BY_MONTH
+from tillhouse.session import temporary_settings
 from tillhouse.sources import catalog
 from tillhouse.sources.layouts import ORC_ZSTD
 from tillhouse.sources.partitioned import PartitionedTable
@@ -47,6 +48,14 @@ def test_the_audit_believes_footers_not_file_names(spark, tmp_path):
     ]
 
 
+def test_footers_are_read_from_a_store_that_only_hadoop_can_reach(spark, tmp_path):
+    rows = pa.table({"a": range(2000)})
+    parquet.write_table(rows, tmp_path / "rows.parquet", compression="gzip", row_group_size=2)
+    with temporary_settings(spark, {"fs.viewfs.mounttable.shop.link./data": tmp_path.as_uri()}):
+        audit = audit_codecs(spark, "viewfs://shop/data").drop("size_bytes").collect()
+    assert audit == [("gzip", 2000, 1, 1000)]
+
+
 def test_column_profile_from_footers_agrees_with_the_rows(spark, small_dir):
     profile = keyed(column_storage_profile(spark, small_dir), "codec", "column_name")
     source = run_sql(small_dir, "FROM store_sales")

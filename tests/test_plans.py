@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, plan_of, run_sql
 from tests.test_against_sql import STATED_RESULTS
 from tillhouse.benchmarks.questions import store_paid_totals
 from tillhouse.jobs import JOBS
+from tillhouse.maintenance.footers import audit_codecs
 from tillhouse.marts.estimates import approx_store_customers
 from tillhouse.plans import duckdb_sql
 from tillhouse.plans.extracts import sales_sample
@@ -71,6 +72,11 @@ def test_the_timed_question_reads_two_of_the_columns(spark, small_dir):
     assert "ReadSchema: struct<ss_store_sk:bigint,ss_net_paid:double>" in plan
 
 
+def test_a_footer_audit_lets_spark_list_the_files_but_not_read_them(spark, small_dir):
+    plan = plan_of(audit_codecs(spark, small_dir))
+    assert "ReadSchema: struct<path:string,length:bigint>" in plan
+
+
 @pytest.mark.parametrize("operator", ["Exchange", "Sort"])
 def test_sampling_is_a_plain_scan(spark, small_dir, operator):
     assert operator not in plan_of(sales_sample(spark, small_dir))

@@ -11,9 +11,10 @@ from typing import Any, get_args, get_origin
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from tillhouse.errors import TillhouseError, UnsupportedLayout
+from tillhouse.errors import InvalidArgument, TillhouseError, UnsupportedLayout
 from tillhouse.jobs import JOBS, JOBS_BY_AREA, Job
 from tillhouse.session import ObjectStore, build_session
+from tillhouse.sources import filesystem
 from tillhouse.sources.csv_files import csv_writer
 from tillhouse.sources.layouts import PARQUET_SNAPPY, Layout
 from tillhouse.sources.workspace import free_steps
@@ -164,6 +165,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = JOBS[options.job]
     given = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)}
     try:
+        if (target := options.to_parquet or options.to_csv) and filesystem.exists(spark, target):
+            raise InvalidArgument(f"{target} exists already; name a new folder")
         _deliver(job(spark, **given), options)
     except (TillhouseError, AnalysisException) as error:
         print(f"tillhouse {options.job}: {error}", file=sys.stderr)

@@ -11,7 +11,6 @@ from tillhouse.sources.footers import parquet_columns
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import Layout
-from tillhouse.sources.listing import data_files
 
 
 def audit_codecs(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +18,7 @@ def audit_codecs(spark: SparkSession, folder: str) -> DataFrame:
 
     A file's codec is that of its first column in its first row group. Empty files are ignored.
     """
-    files = parquet_columns(data_files(spark, folder)).where(F.col("column_index") == 0)
+    files = parquet_columns(spark, folder).where(F.col("column_index") == 0)
     return files.where(F.col("file_rows") > 0).groupBy("codec").agg(
         F.sum("file_rows").alias("row_count"),
         F.count("*").alias("file_count"),
@@ -32,7 +31,7 @@ def column_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Show each column's values, nulls, bytes, compression ratio and share of a Parquet dataset."""
     recorded = ("value_count", "null_count", "compressed_bytes", "uncompressed_bytes")
     totals = (
-        parquet_columns(data_files(spark, folder))
+        parquet_columns(spark, folder)
         .groupBy("column_name")
         .agg(*(F.sum(name).alias(name) for name in recorded))
     )

@@ -4,6 +4,7 @@ Each job rewrites only the partitions that its change touches, and can be run ag
 by mistake without changing the result.
 """
 
+import logging
 import re
 from dataclasses import replace
 from datetime import datetime
@@ -24,6 +25,8 @@ from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 DELIVERIES = "bronze/deliveries"
 
 # One folder level that is not hidden from Spark's readers.
@@ -67,6 +70,7 @@ def load_deliveries(lake: Lake, silver: PartitionedTable, stores: DataFrame) ->
             continue
         append_new_sales(silver, lake.read(delivery(name)), stores)
         silver.mark_applied(change_id)
+        log.info("loaded delivery %s into %s", name, silver.path)
         loaded.append(name)
     return loaded
 

@@ -1,22 +1,27 @@
-"""What Parquet files record about themselves, read by the executors without touching any row."""
+"""What Parquet files record about themselves, read by the executors without decoding any row."""
 
-import functools
-import re
+import logging
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyarrow import parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.filesystem import hadoop_configuration
+from tillhouse.sources import filesystem
+from tillhouse.sources.listing import data_files
+
+log = logging.getLogger(__name__)
 
 _COLUMN_SCHEMA = """
     file_path string, size_bytes bigint, file_rows bigint, row_groups bigint,
     column_index int, column_name string, codec string, value_count bigint, null_count bigint,
     compressed_bytes bigint, uncompressed_bytes bigint
 """
+_SCHEME_AND_AUTHORITY = "^[^:]+:(//[^/]*)?"
 
 # Arguments of Arrow's S3 client and the Hadoop settings that hold the same values.
 _S3_SETTINGS = {
@@ -28,60 +33,71 @@ _S3_SETTINGS = {
 }
 
 
-def s3_client_options(spark: SparkSession) -> dict[str, str]:
-    """The session's object-store access, as Arrow's S3 client takes it."""
-    settings = hadoop_configuration(spark)
-    return {name: value for name, key in _S3_SETTINGS.items() if (value := settings.get(key))}
+def _arrow_client(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem | None, str]:
+    """Arrow's client for a folder's store, if it has one, and what its paths start with."""
+    url = urlsplit(filesystem.qualified(spark, folder))
+    if url.scheme in ("s3", "s3a"):
+        settings = filesystem.hadoop_configuration(spark)
+        access = {name: value for name, key in _S3_SETTINGS.items() if (value := settings.get(key))}
+        return arrow_fs.S3FileSystem(**access), url.netloc
+    try:
+        client, root = arrow_fs.FileSystem.from_uri(f"{url.scheme}://{url.netloc}/")
+    except (pa.ArrowException, OSError) as error:
+        log.warning("fetching whole files from %s for their footers: %s", folder, error)
+        return None, ""
+    return client, root.rstrip("/")
+
+
+def _footer_bytes(content: str) -> Column:
+    """A Parquet file ends in its footer, that footer's little-endian length, and four letters."""
+    length_bytes = F.concat(*(F.substring(content, position, 1) for position in (-5, -6, -7, -8)))
+    length = F.conv(F.hex(length_bytes), 16, 10).cast("int") + 8
+    return F.substring(content, -length, length)
 
 
-def parquet_columns(files: DataFrame) -> DataFrame:
-    """One row per column of each listed Parquet file, summed over the file's row groups.
+def parquet_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per column of each Parquet file under a folder, summed over the file's row groups.
 
     ``codec`` is that of the first row group, in lower case, and null for a file without rows.
-    ``null_count`` is null if a row group lacks statistics.
+    ``null_count`` is null if a row group lacks statistics. Arrow fetches just the end of each
+    file. From a store that only Hadoop can reach, Spark has to fetch the whole file.
     """
-    s3_options = s3_client_options(files.sparkSession)
+    client, root = _arrow_client(spark, folder)
+    path = F.concat(F.lit(root), F.regexp_replace("file_path", _SCHEME_AND_AUTHORITY, ""))
+    source = _footer_bytes("content") if client is None else path
     schema = StructType.fromDDL(_COLUMN_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def read_footers(batches):
-        @functools.cache
-        def connect(scheme, authority):
-            if scheme in ("s3", "s3a"):
-                return arrow_fs.S3FileSystem(**s3_options), authority
-            store, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}/")
-            return store, root.rstrip("/")
-
-        def recorded_nulls(chunk):
-            statistics = chunk.statistics
-            return statistics.null_count if statistics and statistics.has_null_count else None
-
-        def describe(file):
-            scheme, authority, path = re.match(
-                r"([^:]+):(?://([^/]*))?(/.*)", file["file_path"], re.DOTALL
-            ).groups("")
-            store, root = connect(scheme, authority)
-            footer = parquet.read_metadata(root + path, filesystem=store)
-            groups = [footer.row_group(index) for index in range(footer.num_row_groups)]
-            for index in range(footer.num_columns):
-                chunks = [group.column(index) for group in groups]
-                nulls = [recorded_nulls(chunk) for chunk in chunks]
-                yield {
-                    **file,
-                    "file_rows": footer.num_rows,
-                    "row_groups": len(groups),
-                    "column_index": index,
-                    "column_name": footer.schema.column(index).path,
-                    "codec": chunks[0].compression.lower() if footer.num_rows else None,
-                    "value_count": sum(chunk.num_values for chunk in chunks),
-                    "null_count": None if None in nulls else sum(nulls),
-                    "compressed_bytes": sum(chunk.total_compressed_size for chunk in chunks),
-                    "uncompressed_bytes": sum(chunk.total_uncompressed_size for chunk in chunks),
-                }
+    # Nested, so that they are shipped by value and executors need not have this package installed.
+    def recorded_nulls(chunk):
+        statistics = chunk.statistics
+        return statistics.null_count if statistics and statistics.has_null_count else None
+
+    def describe(file):
+        opened = pa.BufferReader(file["source"]) if client is None else file["source"]
+        footer = parquet.read_metadata(opened, filesystem=client)
+        groups = [footer.row_group(index) for index in range(footer.num_row_groups)]
+        for index in range(footer.num_columns):
+            chunks = [group.column(index) for group in groups]
+            nulls = [recorded_nulls(chunk) for chunk in chunks]
+            yield {
+                **file,
+                "file_rows": footer.num_rows,
+                "row_groups": len(groups),
+                "column_index": index,
+                "column_name": footer.schema.column(index).path,
+                "codec": chunks[0].compression.lower() if footer.num_rows else None,
+                "value_count": sum(chunk.num_values for chunk in chunks),
+                "null_count": None if None in nulls else sum(nulls),
+                "compressed_bytes": sum(chunk.total_compressed_size for chunk in chunks),
+                "uncompressed_bytes": sum(chunk.total_uncompressed_size for chunk in chunks),
+            }
 
+    def read_footers(batches):
         for batch in batches:
             rows = [row for file in batch.to_pylist() for row in describe(file)]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return files.select("file_path", "size_bytes").mapInArrow(read_footers, schema)
+    files = data_files(spark, folder, with_content=True)
+    sources = files.select("file_path", "size_bytes", source.alias("source"))
+    return sources.mapInArrow(read_footers, schema)

@@ -7,20 +7,27 @@ from tillhouse.sources import filesystem
 from tillhouse.sources.filesystem import Footprint
 from tillhouse.sources.reports import report_frame
 
+_FILE_SCHEMA = "path string, length bigint, modificationTime timestamp, content binary"
 
-def data_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+
+def data_files(
+    spark: SparkSession, folder: str, suffix: str = "", *, with_content: bool = False
+) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_ts`` of the files under a folder, at any depth.
 
-    No file is opened. Markers, checksums, hidden folders and files without a byte are left out,
-    and an absent folder has no files.
+    No file is opened unless its ``content`` is used. Markers, checksums, hidden folders and files
+    without a byte are left out, and an absent folder has no files.
     """
-    if not filesystem.exists(spark, folder):
-        return report_frame(spark, [], "file_path string, size_bytes bigint, modified_ts timestamp")
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    return reader.load(folder, "binaryFile").select(
+    if filesystem.exists(spark, folder):
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+        files = reader.load(folder, "binaryFile")
+    else:
+        files = report_frame(spark, [], _FILE_SCHEMA)
+    return files.select(
         F.col("path").alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_ts"),
+        *(["content"] if with_content else []),
     )
 
 

@@ -8,6 +8,7 @@ until the store's retention rule expires them. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -23,6 +24,8 @@ from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.schemas import STRING, columns
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PartitionedDataset(Dataset):
@@ -152,6 +155,7 @@ class PartitionedTable:
             for partition in self._partitions_in(retired):
                 self._restore(self._folder(retired, partition), self._folder(self.path, partition))
             filesystem.move(self.spark, self._retiring_note, self._attempt_path(attempt, "undone"))
+            log.warning("undid the unfinished change %s of %s", attempt, self.path)
 
     def _swap(
         self, attempt: str, leaving: list[str], arriving: list[str], change_id: str | None
@@ -166,6 +170,7 @@ class PartitionedTable:
         self._move(arriving, self._attempt_path(attempt, "new"), self.path)
         receipt = self._receipt(change_id) if change_id else self._attempt_path(attempt, "done")
         filesystem.move(self.spark, self._installing_note, receipt)
+        log.info("change %s of %s replaced %s with %s", attempt, self.path, leaving, arriving)
 
     def _move(self, partitions: Collection[str], source: str, target: str) -> None:
         for name in partitions:

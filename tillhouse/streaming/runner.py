@@ -1,5 +1,6 @@
 """Reading arriving files, and running a stream into the lake."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import FILE_SETTINGS
 from tillhouse.sources.schemas import INPUTS
 
+log = logging.getLogger(__name__)
+
 BATCH_BYTES_PER_TASK = 256 * MIB
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -88,6 +91,7 @@ def _run(lake: Lake, dataset: Dataset, writer: DataStreamWriter, every: str | No
     pace = {"processingTime": every} if every else {"availableNow": True}
     progress = lake.path("progress", dataset.name)
     writer = writer.trigger(**pace).option("checkpointLocation", progress)
+    log.info("streaming into %s, with progress in %s", lake.path(dataset.name), progress)
     with temporary_settings(lake.spark, _stream_settings(lake.spark)):
         query = writer.start()
     try:
