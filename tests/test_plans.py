@@ -15,7 +15,9 @@ from tillhouse.plans.extracts import sales_sample
 from tillhouse.plans.gold import gold_first_days, gold_top_stores
 from tillhouse.plans.medallion import medallion_elt
 from tillhouse.plans.silver import build_silver
-from tillhouse.sources.inputs import read_sales_and_stores
+from tillhouse.session import temporary_settings
+from tillhouse.sources.inputs import read_input, read_sales_and_stores
+from tillhouse.streaming.voids import SEEN_DELETES, SEEN_SALES, quick_voids
 
 
 def shuffle_keys(plan: str) -> list[set[str]]:
@@ -61,6 +63,17 @@ def test_marts_on_a_lake_read_silver_and_shuffle_no_single_sales(spark, awkward_
         assert_same_rows(mart, run_sql(awkward_dir, STATED_RESULTS[name]))
 
 
+@pytest.mark.parametrize(("threshold", "join_comes_first"), [("10m", True), ("1", False)])
+def test_copies_collapse_before_any_join_that_shuffles_them(
+    spark, small_dir, threshold, join_comes_first
+):
+    sales = read_input(spark, small_dir, "raw_sales").to(SEEN_SALES.schema)
+    deletes = read_input(spark, small_dir, "sale_corrections").to(SEEN_DELETES.schema)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        steps = plan_of(quick_voids(sales, deletes)).partition("\n(1) ")[2]
+    assert (steps.index("LeftSemi") < steps.index("partial_first(store_id")) == join_comes_first
+
+
 def test_sketches_need_no_shuffle_of_sales(spark, small_dir):
     plan = plan_of(approx_store_customers(spark, small_dir))
     assert "sale_id" not in plan

@@ -43,12 +43,12 @@ class CleanSales:
 
         With ``complete``, sales that lack any of them are left out.
         """
-        sales = self.rows.select("sale_id", *columns)
+        sales = self.rows.select(*dict.fromkeys(["sale_id", *columns]))
         if complete:
             sales = sales.dropna(subset=columns)
         if self.has_copies:
             sales = drop_copies(sales, "sale_id")
-        return sales.drop("sale_id")
+        return sales.select(*columns)
 
 
 def read_clean_sales(spark: SparkSession, folder: str) -> CleanSales:

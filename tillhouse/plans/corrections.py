@@ -78,19 +78,18 @@ def correction_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how merging the corrections would restate each day's sales and revenue; write nothing.
 
     A corrected sale leaves its old day and enters its new one, as far as it is clean on each side.
-    Only corrected sales have their copies removed, and days that none touches have no row.
+    Days that no corrected sale touches have no row.
     """
     raw, stores = read_sales_and_stores(spark, input_dir)
     changes = sale_states(read_input(spark, input_dir, "sale_corrections"))
-    corrected = raw.join(changes.select("sale_id").distinct(), "sale_id", "left_semi")
-    replacements = latest_states(changes).where(~F.col("deleted"))
 
     def moves(sales: DataFrame, sign: int) -> DataFrame:
-        clean = CleanSales.from_raw(sales, stores).once("sale_date", "net_cents")
+        clean = CleanSales.from_raw(sales, stores).once("sale_id", "sale_date", "net_cents")
         return clean.withColumn("sign", F.lit(sign))
 
-    sign = F.col("sign")
-    days = moves(corrected, -1).unionByName(moves(replacements, 1)).groupBy("sale_date")
+    leaving = moves(raw, -1).join(changes.select("sale_id").distinct(), "sale_id", "left_semi")
+    entering = moves(latest_states(changes).where(~F.col("deleted")), 1)
+    sign, days = F.col("sign"), leaving.unionByName(entering).groupBy("sale_date")
     return days.agg(
         F.count_if(sign < 0).alias("sales_leaving"),
         F.count_if(sign > 0).alias("sales_entering"),

@@ -56,7 +56,8 @@ LIVE_QUICK_VOIDS = PartitionedDataset(
 def quick_voids(sales: DataFrame, deletes: DataFrame) -> DataFrame:
     """Each delete made within a day after its sale, once, however many copies either side has."""
     deletes = drop_copies(deletes, "correction_id")
-    deleted_sales = drop_copies(sales.join(deletes, "sale_id", "left_semi"), "sale_id")
+    # While the deletes are few enough to broadcast, Spark applies this before it shuffles sales.
+    deleted_sales = drop_copies(sales, "sale_id").join(deletes, "sale_id", "left_semi")
     delay = micros_between("sale_ts", "changed_ts")
     return (
         deletes.join(deleted_sales, "sale_id")
