@@ -17,6 +17,10 @@ class UnsupportedLayout(TillhouseError):
     """No writer on this cluster accepts the format, codec or level."""
 
 
+class UnsupportedStore(TillhouseError):
+    """Python tasks have no client for the store that a path names."""
+
+
 class VerificationFailed(TillhouseError):
     """Stored data does not agree with what it was made from."""
 

@@ -37,6 +37,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, once mount points are followed."""
+    store, location = _open(spark, path)
+    return store.resolvePath(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    store, location = _open(spark, path)
+    store.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     store, location = _open(spark, path)

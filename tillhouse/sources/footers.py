@@ -1,51 +1,20 @@
 """What Parquet files record about themselves, read by the executors without decoding any row."""
 
-import logging
-from urllib.parse import urlsplit
-
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyarrow import parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.sources import filesystem
 from tillhouse.sources.listing import data_files
-
-log = logging.getLogger(__name__)
+from tillhouse.sources.task_files import client_path, task_client
 
 _COLUMN_SCHEMA = """
     file_path string, size_bytes bigint, file_rows bigint, row_groups bigint,
     column_index int, column_name string, codec string, value_count bigint, null_count bigint,
     compressed_bytes bigint, uncompressed_bytes bigint
 """
-_SCHEME_AND_AUTHORITY = "^[^:]+:(//[^/]*)?"
-
-# Arguments of Arrow's S3 client and the Hadoop settings that hold the same values.
-_S3_SETTINGS = {
-    "endpoint_override": "fs.s3a.endpoint",
-    "region": "fs.s3a.endpoint.region",
-    "access_key": "fs.s3a.access.key",
-    "secret_key": "fs.s3a.secret.key",
-    "session_token": "fs.s3a.session.token",
-}
-
-
-def _arrow_client(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem | None, str]:
-    """Arrow's client for a folder's store, if it has one, and what its paths start with."""
-    url = urlsplit(filesystem.qualified(spark, folder))
-    if url.scheme in ("s3", "s3a"):
-        settings = filesystem.hadoop_configuration(spark)
-        access = {name: value for name, key in _S3_SETTINGS.items() if (value := settings.get(key))}
-        return arrow_fs.S3FileSystem(**access), url.netloc
-    try:
-        client, root = arrow_fs.FileSystem.from_uri(f"{url.scheme}://{url.netloc}/")
-    except (pa.ArrowException, OSError) as error:
-        log.warning("fetching whole files from %s for their footers: %s", folder, error)
-        return None, ""
-    return client, root.rstrip("/")
 
 
 def _footer_bytes(content: str) -> Column:
@@ -55,16 +24,16 @@ def _footer_bytes(content: str) -> Column:
     return F.substring(content, -length, length)
 
 
-def parquet_columns(spark: SparkSession, folder: str) -> DataFrame:
+def parquet_columns(spark: SparkSession, folder: str, *, whole_files: bool = False) -> DataFrame:
     """One row per column of each Parquet file under a folder, summed over the file's row groups.
 
     ``codec`` is that of the first row group, in lower case, and null for a file without rows.
     ``null_count`` is null if a row group lacks statistics. Arrow fetches just the end of each
-    file. From a store that only Hadoop can reach, Spark has to fetch the whole file.
+    file. A store that only Hadoop can reach is refused unless ``whole_files`` lets Spark fetch
+    each file entirely, which it can do up to 2 GB a file.
     """
-    client, root = _arrow_client(spark, folder)
-    path = F.concat(F.lit(root), F.regexp_replace("file_path", _SCHEME_AND_AUTHORITY, ""))
-    source = _footer_bytes("content") if client is None else path
+    client, location = (None, "") if whole_files else task_client(spark, folder)
+    source = _footer_bytes("content") if whole_files else client_path(spark, folder, location)
     schema = StructType.fromDDL(_COLUMN_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 

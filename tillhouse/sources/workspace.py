@@ -8,7 +8,7 @@ from tillhouse.errors import MissingSetting
 from tillhouse.session import is_local
 from tillhouse.sources import filesystem
 from tillhouse.sources.filesystem import OwnedFolder
-from tillhouse.sources.layouts import PARQUET_SNAPPY
+from tillhouse.sources.layouts import PARQUET_SNAPPY, Layout
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,7 +50,9 @@ def free_steps() -> None:
         _step_folders.pop().remove()
 
 
-def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, folder: OwnedFolder | None = None, *, layout: Layout = PARQUET_SNAPPY
+) -> DataFrame:
     """Compute rows once into a table in shared storage and return that table.
 
     This cuts lineage as ``checkpoint()`` does. A Parquet table can also be read column by column,
@@ -58,8 +60,8 @@ def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame
     """
     spark = rows.sparkSession
     path = filesystem.join((folder or _step_folder(spark)).path, "rows")
-    PARQUET_SNAPPY.write(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    layout.write(rows, path)
+    return spark.read.schema(rows.schema).format(layout.file_format).load(path)
 
 
 class LatestStep:
