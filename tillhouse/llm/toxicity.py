@@ -1,12 +1,13 @@
 """A toxicity classifier that is kept from treating the mention of a group as an insult.
 
-It is a logistic regression on which words and word stems a text contains. Training adds
+It is a logistic regression on how densely a text uses certain words and word stems. Training adds
 counterfactual logit pairing (Garg et al., 2019): the identity terms of labelled texts are swapped
 for others, and any change of score that this causes is penalised. Weights cannot be negative, so
-padding an insult with harmless words never lowers its score.
+there are no words with which an insult could be cancelled out.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -35,10 +36,15 @@ IDENTITY_TERMS = (
 )
 TOXIC_FROM = 0.7
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 _NEUTRAL_TERM = b"someone"
-# The G statistic that chance exceeds once in 100,000 features.
-_MIN_EVIDENCE = 19.5
+# A feature is used if toxic texts have it twice as often as others do, and its G statistic is one
+# that chance exceeds once in a thousand.
+_MIN_LIFT = 2
+_MIN_EVIDENCE = 10.8
+_LASSO = 0.05
+_RIDGE = 0.1
+_VECTOR = "array<struct<feature: int, density: float>>"
 _STEPS = 400
 _STEP_SIZE = 1.0
 
@@ -54,12 +60,17 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(hashes)
 
 
-def _present(index: HashIndex, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and an indexed feature in it, in order."""
+def _densities(index: HashIndex, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In order: each text, each indexed feature in it, and that feature's damped frequency.
+
+    One use in 300 words counts 1. A chance match in a far longer text counts for little.
+    """
     texts, hashes = _features(words)
     places = index.find(hashes)
     found = np.flatnonzero(places >= 0)
-    return np.divmod(np.unique(texts[found] * 2**32 + places[found]), 2**32)
+    pairs, uses = np.unique(texts[found] * 2**32 + places[found], return_counts=True)
+    text, feature = np.divmod(pairs, 2**32)
+    return text, feature, (1 + np.log(uses)) * np.sqrt(400 / (words.counts()[text] + 100))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -85,8 +96,8 @@ class ToxicityModel:
         index, weights, bias = HashIndex(self.features), self.weights, self.bias
 
         def score_texts(texts: pa.Array) -> tuple[np.ndarray]:
-            text, feature = _present(index, prose_words(texts))
-            return (_sigmoid(bias + np.bincount(text, weights[feature], len(texts))),)
+            text, feature, density = _densities(index, prose_words(texts))
+            return (_sigmoid(bias + np.bincount(text, weights[feature] * density, len(texts))),)
 
         scored = with_computed(docs, score_texts, [prose(text_column)], "score double")
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -126,36 +137,34 @@ def train_toxicity(
     *,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_weight: float = 5.0,
-    sparsity: float = 0.05,
     max_features: int = 2048,
 ) -> ToxicityModel:
-    """Fit a model on the result of ``labelled_sample``.
+    """Fit a model on the result of ``labelled_sample``, in which copies count once.
 
     Spark counts every feature and keeps the ``max_features`` most tied to toxic texts. Only their
-    distinct combinations are collected for the fit. ``pairing_weight`` prices the squared change
-    of a logit under a swap, and ``sparsity`` the sum of the weights. Without examples of both
-    kinds every text gets the same score, the smoothed share of toxic ones.
+    densities are collected for the fit. ``pairing_weight`` prices the squared change of a logit
+    under a swap. Without examples of both kinds every text gets the same score, the smoothed share
+    of toxic ones.
     """
-    texts = materialize(sample.select(prose("text").alias("text"), "toxic"))
+    texts = materialize(sample.select(prose("text").alias("text"), "toxic").distinct())
     features = _select_features(texts, max_features)
     index, swaps = HashIndex(features), _Swaps(identity_terms)
 
     def describe(batch: pa.Array) -> tuple[list, list]:
         words = prose_words(batch)
-        originals = _feature_lists(index, words)
+        originals = _vectors(index, words)
         owners, variants = swaps.counterfactuals(words)
         changes = [[] for _ in originals]
-        for owner, swapped in zip(owners, _feature_lists(index, prose_words(variants))):
-            before, after = set(originals[owner]), set(swapped)
-            if before != after:
-                changes[owner].append((sorted(before - after), sorted(after - before)))
-        return originals, changes
+        for owner, swapped in zip(owners, _vectors(index, prose_words(variants))):
+            swapped.subtract(originals[owner])
+            changes[owner].append(sorted(entry for entry in swapped.items() if entry[1]))
+        return [list(vector.items()) for vector in originals], changes
 
-    schema = "features array<int>, changes array<struct<lost: array<int>, gained: array<int>>>"
+    schema = f"vector {_VECTOR}, changes array<{_VECTOR}>"
     described = materialize(with_computed(texts, describe, [F.col("text")], schema).drop("text"))
-    examples = _tally(described.select("features", "toxic"))
-    changes = _tally(described.select(F.inline("changes")))
-    weights, bias = _fit(examples, changes, len(features), pairing_weight, sparsity)
+    examples = _tally(described.select("vector", "toxic"))
+    changes = _tally(described.select(F.explode("changes").alias("vector")))
+    weights, bias = _fit(examples, changes, len(features), pairing_weight)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -189,10 +198,11 @@ class _Swaps:
         return owners, pa.array(variants, pa.binary())
 
 
-def _feature_lists(index: HashIndex, words: Words) -> list[list[int]]:
-    text, feature = _present(index, words)
-    bounds = bounds_of(np.bincount(text, minlength=len(words.counts())))
-    return pa.ListArray.from_arrays(bounds, feature).to_pylist()
+def _vectors(index: HashIndex, words: Words) -> list[Counter]:
+    vectors = [Counter() for _ in words.counts()]
+    for text, feature, density in zip(*(part.tolist() for part in _densities(index, words))):
+        vectors[text][feature] = density
+    return vectors
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,51 +243,51 @@ def _select_features(texts: DataFrame, max_features: int) -> np.ndarray:
         F.zeroifnull(observed * F.ln(F.try_divide(observed, expected)))
         for observed, expected in observed_and_expected
     )
-    telling = counts.where((toxic > having * share) & (evidence >= _MIN_EVIDENCE))
+    lifted = toxic * (1 - share) >= _MIN_LIFT * (having - toxic) * share
+    telling = counts.where(lifted & (evidence >= _MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "feature").limit(max_features).collect()
     return np.array([row.feature for row in best], np.int64).view(np.uint64)
 
 
 def _tally(rows: DataFrame) -> pa.Table:
-    return rows.groupBy(*rows.columns).count().orderBy(*rows.columns).toArrow()
-
+    """The distinct rows with their ``count``, in an order that makes the fit repeatable."""
+    counted = rows.groupBy(*rows.columns).count()
+    return counted.withColumn("order", F.xxhash64(*rows.columns)).toArrow().sort_by("order")
 
-class _Incidence(NamedTuple):
-    """A matrix of zeros and ones, by where its ones are."""
 
+class _SparseMatrix(NamedTuple):
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
     shape: tuple[int, int]
 
     @classmethod
-    def of(cls, lists: pa.ChunkedArray, width: int) -> Self:
-        whole = lists.combine_chunks()
-        rows = whole.value_parent_indices().to_numpy()
-        return cls(rows, whole.flatten().to_numpy().astype(np.int64), (len(whole), width))
+    def of(cls, vectors: pa.ChunkedArray, width: int) -> Self:
+        whole = vectors.combine_chunks()
+        columns, values = (part.to_numpy() for part in whole.flatten().flatten())
+        return cls(whole.value_parent_indices().to_numpy(), columns, values, (len(whole), width))
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, vector[self.columns], self.shape[0])
+        return np.bincount(self.rows, self.values * vector.take(self.columns), self.shape[0])
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, vector[self.rows], self.shape[1])
+        return np.bincount(self.columns, self.values * vector.take(self.rows), self.shape[1])
 
 
 def _fit(
-    examples: pa.Table, changes: pa.Table, width: int, pairing_weight: float, sparsity: float
+    examples: pa.Table, changes: pa.Table, width: int, pairing_weight: float
 ) -> tuple[np.ndarray, float]:
-    """Minimise the log loss plus both penalties by projected Adam with a shrinking step."""
-    present = _Incidence.of(examples["features"], width)
-    lost, gained = (_Incidence.of(changes[name], width) for name in ("lost", "gained"))
+    """Minimise the log loss plus the penalties by projected Adam with a shrinking step."""
+    texts, swaps = (_SparseMatrix.of(table["vector"], width) for table in (examples, changes))
     toxic, repeats = examples["toxic"].to_numpy(), examples["count"].to_numpy()
     prices = pairing_weight * changes["count"].to_numpy()
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        errors = repeats * (_sigmoid(present.times(weights) + bias) - toxic)
-        gaps = 2 * prices * (lost.times(weights) - gained.times(weights))
-        pairing = lost.transposed_times(gaps) - gained.transposed_times(gaps)
+        errors = repeats * (_sigmoid(texts.times(weights) + bias) - toxic)
+        pairing = swaps.transposed_times(2 * prices * swaps.times(weights))
+        slopes = texts.transposed_times(errors) + pairing + _LASSO + _RIDGE * weights
         # One imagined empty text of each kind keeps the bias finite.
-        bias_slope = errors.sum() + 2 * _sigmoid(bias) - 1
-        return np.append(present.transposed_times(errors) + pairing + sparsity, bias_slope)
+        return np.append(slopes, errors.sum() + 2 * _sigmoid(bias) - 1)
 
     values, mean, square = np.zeros((3, width + 1))
     for step in range(1, _STEPS + 1):
