@@ -31,7 +31,8 @@ def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
     counts = np.where(widths > 0, words.counts() - widths + 1, 0)
     text, place = members(counts)
     firsts = words.bounds[text] + place
-    spans = map(slice, words.starts[firsts].tolist(), words.ends[firsts + widths[text] - 1].tolist())
+    lasts = firsts + widths[text] - 1
+    spans = map(slice, words.starts[firsts].tolist(), words.ends[lasts].tolist())
     shingles = map(words.content.__getitem__, spans)
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64, len(firsts))
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
