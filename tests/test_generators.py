@@ -101,6 +101,6 @@ def test_the_stores_that_get_no_bad_quantities_lead_the_load_test(spark, lake):
     assert silver["row_count"] == pytest.approx(ROWS * 0.85 * 0.95, rel=0.005)
     mart = Lake(spark, lake.path("load_test")).read(SALES_BY_STORE).collect()
     busiest = sorted(mart, key=lambda store: store.sales_count)[-3:]
-    assert {store.city for store in busiest} == {"Екатеринбург", "Владивосток", "Пермь"}
+    assert {store.store_name for store in busiest} == {f"Лавка {n}" for n in (4, 8, 12)}
     assert all(store.unique_customers == store.sales_count for store in mart)
     assert sum(store.total_revenue for store in mart) == pytest.approx(silver["revenue"], abs=0.001)
