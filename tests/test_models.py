@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -14,8 +14,9 @@ from tillhouse.benchmarks.history import write_time_model
 from tillhouse.marts.duckdb_sql import CUSTOMER_ACTIVITY
 from tillhouse.models import duckdb_sql, promotions, segments
 from tillhouse.models.forecast import store_revenue_forecast
-from tillhouse.models.recommendations import item_recommendations
+from tillhouse.models.recommendations import item_recommendations, learn_companions
 from tillhouse.plans.orders import clean_orders
+from tillhouse.sources.reports import report_frame
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "large_dir"])
@@ -159,3 +160,22 @@ def test_customers_get_what_is_left_of_a_small_assortment(spark, inputs):
     bought, _ = purchases(inputs.add(store_sales=lines))
     recommended = checked_recommendations(spark, inputs.path, bought)
     assert {customer: len(items) for customer, items in recommended.items()} == {0: 10, 1: 5, 2: 0}
+
+
+def test_overlapping_huge_baskets_count_for_the_rules_without_being_paired(spark):
+    ordinary = [{1, 2}, {1, 2, 3}, {1, 2}, {3, 4}, set(range(30)), {5, 19_999}]
+    baskets = ordinary + [set(range(start, 20_000 + start)) for start in range(3)]
+    lines = ({"basket": n, "item": item} for n, items in enumerate(baskets) for item in items)
+    rules = learn_companions(report_frame(spark, lines, "basket long, item long"), 1, 0.03, 10)
+    expected = {}
+    for bought, item in permutations([*range(40), 19_999], 2):
+        weight = sum(min(1, 10 / len(items)) for items in baskets if {bought, item} <= items)
+        if (affinity := weight / (sum(bought in items for items in baskets) + 5)) >= 0.03:
+            expected[bought, item] = affinity
+    assert {row[:2]: row.affinity for row in rules.collect()} == pytest.approx(expected, abs=1e-6)
+
+
+def test_customers_who_differ_by_a_cent_are_told_apart(spark, inputs):
+    sales = [sale(n, customer_email=f"{n}@shop.example", unit_price=10 + n / 100) for n in range(3)]
+    placed = segments.customer_segments(spark, inputs.add(raw_sales=sales)).collect()
+    assert {row.segment for row in placed} == {0, 1, 2}

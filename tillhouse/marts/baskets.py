@@ -13,6 +13,7 @@ from tillhouse.operators.baskets import (
     split_by_size,
 )
 from tillhouse.operators.pagerank import rank_items
+from tillhouse.session import shuffle_width
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.workspace import materialize
@@ -82,7 +83,7 @@ def frequent_itemsets(
     else:
         # The miner takes the ceiling of this share of the baskets; half a basket keeps that exact.
         miner = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / mined_baskets)
-        itemsets = miner.fit(baskets).freqItemsets
+        itemsets = miner.setNumPartitions(shuffle_width(spark)).fit(baskets).freqItemsets
     return itemsets.where(F.size("items") >= 2).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("itemset"),
         F.size("items").alias("item_count"),

@@ -21,11 +21,10 @@ _TRAITS = ["category", "weekday", "log_price", "log_qty", "qty"]
 
 
 def _with_traits(orders: DataFrame) -> DataFrame:
-    """Prices count in steps of about a tenth, so that many orders share all their traits."""
     return orders.withColumns(
         {
             "weekday": F.weekday(utc_day("order_ts")).cast("string"),
-            "log_price": F.rint(F.log("price") * 10) / 10,
+            "log_price": F.log("price"),
             "log_qty": F.log("qty"),
         }
     )
@@ -34,7 +33,7 @@ def _with_traits(orders: DataFrame) -> DataFrame:
 def fit_promo_model(orders: DataFrame) -> PipelineModel:
     """Logistic regression on clean orders that have a flag.
 
-    Orders with equal traits become one weighted example, so iterations don't scan the orders.
+    Orders with exactly equal traits become one weighted example.
     Categories are hashed, so no list of them is gathered and null or unseen ones can be scored.
     """
     label = F.col("is_promo").cast("double").alias("label")

@@ -4,37 +4,46 @@ The model is every rule "who buys this also buys that" with enough support and c
 score for a customer is its summed affinity to what they have bought, plus a little for popularity.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import InvalidArgument
 from tillhouse.marts.baskets import basket_lines, items_in_baskets
-from tillhouse.operators.baskets import both_ways, shared_baskets, split_by_size
+from tillhouse.operators.baskets import both_ways, split_by_size, weighted_pairs
 from tillhouse.operators.ordering import first_rows_per_group, totals_before
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.workspace import materialize
 
-MIN_SHARED_BASKETS = 3
-MIN_AFFINITY = 0.03
 # Added to an item's baskets, so that a rare item's companions are not taken at face value.
 SHRINKAGE_BASKETS = 5
 POPULARITY_WEIGHT = 0.1
 
 
-def learn_companions(lines: DataFrame) -> DataFrame:
-    """Rules: the ``affinity`` is the share of a ``bought`` item's baskets that hold ``item`` too.
+def learn_companions(
+    lines: DataFrame, min_baskets: int, min_affinity: float, telling_size: int
+) -> DataFrame:
+    """Rules: the ``affinity`` is the weighted share of a ``bought`` item's baskets with ``item``.
 
-    An item's affinities add up to less than the mean size of its baskets. The number of its rules
-    therefore does not grow with the number of baskets, even for the best seller.
+    The more a basket holds, the less it says about any two of its items, so beyond ``telling_size``
+    its weight falls in proportion. A pair that shares only baskets lighter than ``min_affinity``
+    cannot reach it. Such baskets therefore count for every rule without their pairs being listed,
+    and the work grows in proportion to the lines.
     """
-    items = items_in_baskets(lines, MIN_SHARED_BASKETS)
-    baskets = split_by_size(lines.join(items, "item", "left_semi"))
+    if not 0 < min_affinity <= 1:
+        raise InvalidArgument("the least affinity must be above 0 and at most 1")
+    items = items_in_baskets(lines, min_baskets)
+    frequent_lines = lines.join(items, "item", "left_semi")
+    baskets = split_by_size(frequent_lines, math.ceil(telling_size / min_affinity))
+    weight = F.least(F.lit(1), telling_size / F.col("size")).cast("decimal(8, 7)")
+    affinity = F.col("weight").cast("double") / (F.col("baskets") + SHRINKAGE_BASKETS)
     return (
-        both_ways(shared_baskets(baskets, MIN_SHARED_BASKETS))
-        .toDF("bought", "item", "together")
+        both_ways(weighted_pairs(baskets, weight).where(F.col("together") >= min_baskets))
+        .withColumnsRenamed({"item_a": "bought", "item_b": "item"})
         .join(items.withColumnRenamed("item", "bought"), "bought")
-        .withColumn("affinity", F.col("together") / (F.col("baskets") + SHRINKAGE_BASKETS))
-        .where(F.col("affinity") >= MIN_AFFINITY)
-        .select("bought", "item", "affinity")
+        .select("bought", "item", affinity.alias("affinity"))
+        .where(F.col("affinity") >= min_affinity)
     )
 
 
@@ -68,11 +77,19 @@ def recommend_items(purchases: DataFrame, companions: DataFrame, count: int) ->
 
 
 def item_recommendations(
-    spark: SparkSession, input_dir: str, *, count: int = 10, held_out_days: int = 60
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    count: int = 10,
+    held_out_days: int = 60,
+    min_baskets: int = 3,
+    min_affinity: float = 0.03,
+    telling_size: int = 10,
 ) -> DataFrame:
     """Recommend items that each customer has not bought, learning from all but the last days.
 
     One row per customer and ``position``, best first. The held-out days serve to test the lists.
+    A rule needs ``min_baskets`` shared baskets and ``min_affinity``.
     """
     lines = read_input(spark, input_dir, "store_sales")
     lines = lines.dropna(subset=["ss_customer_sk", "ss_sold_date_sk"])
@@ -81,6 +98,6 @@ def item_recommendations(
     purchases = training.select("ss_customer_sk", "ss_item_sk").toDF("customer", "item").distinct()
     # With a customer's purchases side by side, their candidates are summed before the shuffle.
     purchases = materialize(purchases.orderBy("customer", "item"))
-    companions = materialize(learn_companions(basket_lines(training)))
-    best = recommend_items(purchases, companions, count)
+    companions = learn_companions(basket_lines(training), min_baskets, min_affinity, telling_size)
+    best = recommend_items(purchases, materialize(companions), count)
     return best.toDF("ss_customer_sk", "position", "ss_item_sk", "score")

@@ -1,12 +1,10 @@
 """Customer segments by k-means on how recently, how often and how much people buy."""
 
-from collections.abc import Iterable
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.marts.customers import customer_activity
@@ -16,40 +14,28 @@ from tillhouse.sources.workspace import materialize
 
 MODEL_FOLDER = "models/customer_segments"
 TRAITS = ("recency_days", "sale_count", "revenue")
-# In logarithms: the traits of the customers in one cell differ by at most a tenth.
-CELL_WIDTH = 0.1
-
-
-def _vector(values: Iterable[Column]) -> Column:
-    return array_to_vector(F.array(*values)).alias("logarithms")
 
 
 def _with_logarithms(customers: DataFrame) -> DataFrame:
     """All three traits have long tails, which would otherwise get segments of their own."""
-    return customers.select("*", _vector(map(F.log1p, TRAITS)))
+    return customers.withColumn("logarithms", array_to_vector(F.array(*map(F.log1p, TRAITS))))
 
 
-def grid_points(customers: DataFrame) -> DataFrame:
-    """For each cell of a fine grid, the mean ``logarithms`` and the number of its ``customers``.
-
-    Iterating over these weighted points takes as long for a billion customers as for a million.
-    """
-    logarithms = [F.log1p(trait) for trait in TRAITS]
-    cells = customers.groupBy(*(F.floor(value / CELL_WIDTH) for value in logarithms))
-    points = cells.agg(_vector(map(F.avg, logarithms)), F.count("*").alias("customers"))
-    return materialize(points.select("logarithms", "customers"))
+def distinct_points(customers: DataFrame) -> DataFrame:
+    """Each exact combination of traits, weighted by the number of ``customers`` who have it."""
+    return materialize(customers.groupBy(*TRAITS).agg(F.count("*").alias("customers")))
 
 
 def fit_segments(
     customers: DataFrame, points: DataFrame, segments: int, seed: int
 ) -> PipelineModel:
-    """Learn the scaling to unit variance, and centres from at least as many ``grid_points``."""
+    """Learn the scaling to unit variance, and centres from at least as many distinct points."""
     scaler = StandardScaler(inputCol="logarithms", outputCol="features")
     scaling = scaler.fit(_with_logarithms(customers))
     # Spark's k-means fails if it draws fewer than k starting points; each step draws at least one.
     search = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=50, tol=0.01)
     search.setWeightCol("customers").setPredictionCol("segment")
-    return PipelineModel([scaling, search.fit(scaling.transform(points))])
+    return PipelineModel([scaling, search.fit(scaling.transform(_with_logarithms(points)))])
 
 
 def assign_segments(model: PipelineModel, customers: DataFrame) -> DataFrame:
@@ -67,10 +53,12 @@ def customer_segments(
 ) -> DataFrame:
     """Learn customer segments, save the model for later scoring, and place every customer.
 
-    Customers who are all alike leave nothing to learn: they get segment 0 and no model is saved.
+    K-means runs on every customer's exact traits. There cannot be more segments than distinct
+    customers, and those who are all alike leave nothing to learn: they get segment 0 and no model
+    is saved.
     """
     customers = customer_activity(read_clean_sales(spark, input_dir))
-    points = grid_points(customers)
+    points = distinct_points(customers)
     segments = min(segments, points.count())
     if segments < 2:
         return customers.withColumn("segment", F.lit(0))

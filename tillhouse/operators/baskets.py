@@ -9,7 +9,7 @@ are paired block by block, across tasks.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import first_rows_per_group
@@ -44,18 +44,41 @@ def split_by_size(lines: DataFrame, ordinary_size: int = ORDINARY_SIZE) -> Baske
     return Baskets(ordinary, large)
 
 
+def _listed_pairs(baskets: Baskets) -> DataFrame:
+    firsts = baskets.ordinary.select("items", F.posexplode("items").alias("index", "item_a"))
+    later_items = F.explode(F.slice("items", F.col("index") + 2, F.size("items")))
+    return firsts.select(F.size("items").alias("size"), "item_a", later_items.alias("item_b"))
+
+
 def ordinary_pairs(baskets: Baskets) -> DataFrame:
     """``item_a`` below ``item_b``, and the number of ordinary baskets they are in ``together``."""
-    firsts = baskets.ordinary.select("items", F.posexplode("items").alias("index", "item_a"))
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    pairs = firsts.select("item_a", F.explode(later_items).alias("item_b"))
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+    return _listed_pairs(baskets).groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+
+
+def weighted_pairs(baskets: Baskets, weight: Column) -> DataFrame:
+    """The ``ordinary_pairs``, with ``together`` and a summed ``weight`` over baskets of any size.
+
+    The weight may depend on a basket's ``size``. Large baskets are only probed for these pairs.
+    """
+
+    def totals(meetings: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("together", "weight"))
+        return meetings.groupBy("item_a", "item_b").agg(*sums)
+
+    once = ["item_a", "item_b", F.lit(1).alias("together"), weight.alias("weight")]
+    pairs = totals(_listed_pairs(baskets).select(once))
+    if baskets.large is None:
+        return pairs
+    pairs = materialize(pairs)
+    with_a, with_b = (baskets.large.withColumnRenamed("item", end) for end in ("item_a", "item_b"))
+    in_large = pairs.join(with_a, "item_a").join(with_b, ["basket", "item_b"], "left_semi")
+    return totals(pairs.union(in_large.select(once)))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair also with ``item_a`` and ``item_b`` exchanged."""
     ends = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item_a", "item_b")
-    return pairs.select(ends, "together")
+    return pairs.select(ends, *pairs.drop("item_a", "item_b").columns)
 
 
 def shared_baskets(baskets: Baskets, at_least: int) -> DataFrame:
