@@ -11,11 +11,11 @@ from tillhouse.benchmarks.trials import (
     Measurements,
     cached,
     prepared,
-    read_back,
+    read_seconds,
     splits_and_rows,
     write_copy,
 )
-from tillhouse.errors import VerificationFailed
+from tillhouse.errors import InvalidArgument, VerificationFailed
 from tillhouse.functions.money import whole_quotient
 from tillhouse.operators.sampling import BLOCK_ROWS, sample_stored_blocks
 from tillhouse.session import side_by_side
@@ -36,7 +36,9 @@ COST_WEIGHTS = {
     "archive": {"size_bytes": 1.0},
 }
 
-MIN_SAMPLE_ROWS = 5_000
+READ_RUNS = 3
+# In a smaller sample, footers and dictionaries outweigh the rows.
+RELIABLE_SAMPLE_ROWS = 5_000
 
 
 def recommend(trials: Mapping[Layout, Measurements], weights: Mapping[str, float]) -> Layout:
@@ -53,18 +55,24 @@ def _scratch_trial(rows: DataFrame, layout: Layout, *, read: bool) -> Measuremen
     """Measure a copy and free it at once, so that trials never hold more than one copy."""
     with work_folder(rows.sparkSession, "trial") as folder:
         copy, written = write_copy(Lake(rows.sparkSession, folder.path), "copy", rows, layout)
-        return written | read_back(copy) if read else written
+        return written | {"read_s": read_seconds(copy, READ_RUNS)} if read else written
 
 
 def advise(
-    lake: Lake, name: str, rows: DataFrame, tried: Sequence[Layout], trial_fraction: float = 1.0
+    lake: Lake,
+    name: str,
+    rows: DataFrame,
+    tried: Sequence[Layout],
+    trial_fraction: float = 1.0,
+    writers: int | None = None,
 ) -> list[Measurements]:
     """Try layouts on a Parquet scan, and store all its rows in each use's best one.
 
+    Read times are medians of several runs, so that warming up counts against no layout.
     A layout that wins several uses is stored once, under ``advised/<name>/<layout>``.
     """
     require_available(lake.spark, *tried)
-    with prepared(sample_stored_blocks(rows, trial_fraction)) as sample:
+    with prepared(sample_stored_blocks(rows, trial_fraction), writers) as sample:
         trials = {layout: _scratch_trial(sample, layout, read=True) for layout in tried}
     winners = {use: recommend(trials, weights) for use, weights in COST_WEIGHTS.items()}
 
@@ -92,17 +100,17 @@ def codec_advisor(
     *,
     tried: Sequence[Layout] = CANDIDATE_LAYOUTS,
     trial_fraction: float = 1.0,
+    writers: int | None = None,
 ) -> DataFrame:
     """Recommend a layout for hot, balanced and archive use of each fact table, and store it so.
 
     Trials use whole tables unless ``trial_fraction`` says that a share of their blocks is enough.
     """
     lake = Lake(spark, lake_root)
-    advice = [
-        row
-        for table in FACT_TABLES
-        for row in advise(lake, table, read_input(spark, input_dir, table), tried, trial_fraction)
-    ]
+    advice = []
+    for table in FACT_TABLES:
+        rows = read_input(spark, input_dir, table)
+        advice += advise(lake, table, rows, tried, trial_fraction, writers)
     return report_frame(
         spark,
         advice,
@@ -126,9 +134,10 @@ def estimate_sizes(rows: DataFrame, tried: Sequence[Layout], fraction: float) ->
     packed into files as large as those of a full copy. Where it cannot fill one, the growth from
     half the sample to all of it says how much cheaper further rows would come.
     """
+    if not 0 < fraction <= 1:
+        raise InvalidArgument("the fraction must be above 0 and at most 1")
     require_available(rows.sparkSession, *tried)
     full_files, total_rows = splits_and_rows(rows)
-    fraction = min(1.0, max(fraction, MIN_SAMPLE_ROWS / max(total_rows, 1)))
     files = max(1, round(full_files * fraction))
     drawn = sample_stored_blocks(rows, fraction)
 
@@ -141,11 +150,13 @@ def estimate_sizes(rows: DataFrame, tried: Sequence[Layout], fraction: float) ->
             whole, halved = (_scratch_trial(part, layout, read=False) for part in (sample, half))
             size = whole["size_bytes"]
             exponent = _growth_exponent((sample_rows, size), (half_rows, halved["size_bytes"]))
+            predicted = round(size / fill**exponent * full_files / files)
             return whole | {
                 "total_rows": total_rows,
                 "sample_rows": sample_rows,
                 "sample_bytes": size,
-                "estimated_bytes": round(size / fill**exponent * full_files / files),
+                "estimated_bytes": predicted if sample_rows or not total_rows else None,
+                "reliable": sample_rows >= min(RELIABLE_SAMPLE_ROWS, total_rows),
             }
 
         estimates = side_by_side(rows.sparkSession, estimate, tried)
@@ -153,7 +164,7 @@ def estimate_sizes(rows: DataFrame, tried: Sequence[Layout], fraction: float) ->
         rows.sparkSession,
         estimates,
         "file_format string, codec string, codec_level int, total_rows bigint, sample_rows bigint,"
-        " sample_bytes bigint, estimated_bytes bigint",
+        " sample_bytes bigint, estimated_bytes bigint, reliable boolean",
     )
 
 
@@ -166,6 +177,8 @@ def sampled_size_estimate(
 ) -> DataFrame:
     """Predict the stored size of the raw sales in each layout by writing only a sample.
 
-    One row per layout. Expect an estimate within about a tenth of the true size.
+    One row per layout. The sample is always the given ``fraction``. Where it has a few thousand
+    rows, ``reliable`` is true and the estimate is within about a tenth of the true size; where it
+    has none, there is no estimate.
     """
     return estimate_sizes(read_input(spark, input_dir, "raw_sales"), tried, fraction)

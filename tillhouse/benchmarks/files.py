@@ -47,11 +47,13 @@ LEVEL_LAYOUTS = layouts(
 )
 
 
-def compare_aggregation(lake: Lake, sales: DataFrame, tried: Sequence[Layout]) -> DataFrame:
+def compare_aggregation(
+    lake: Lake, sales: DataFrame, tried: Sequence[Layout], writers: int | None = None
+) -> DataFrame:
     """Write ticket lines in each layout and time the store aggregation on every copy."""
     spark = lake.spark
     require_available(spark, *tried)
-    with prepared(sales) as rows:
+    with prepared(sales, writers) as rows:
         copies = [write_copy(lake, "benchmarks/format_codec", rows, layout) for layout in tried]
     trials = []
     for layout, (copy, written) in zip(tried, copies):
@@ -71,16 +73,22 @@ def compare_aggregation(lake: Lake, sales: DataFrame, tried: Sequence[Layout]) -
 
 
 def write_and_read(
-    lake: Lake, folder: str, source: DataFrame, tried: Sequence[Layout], **totals: Column
+    lake: Lake,
+    folder: str,
+    source: DataFrame,
+    tried: Sequence[Layout],
+    writers: int | None,
+    **totals: Column,
 ) -> list[Measurements]:
-    """Write the rows in each layout and read each copy back in full, gathering ``totals``.
+    """Write the rows in each layout and read each copy back in full; then gather ``totals``.
 
     A codec that the cluster lacks is refused before the first write.
     """
     require_available(lake.spark, *tried)
-    with prepared(source) as rows:
+    with prepared(source, writers) as rows:
         copies = [write_copy(lake, folder, rows, layout) for layout in tried]
-    return [written | read_back(copy, **totals) for copy, written in copies]
+    reads = read_back([copy for copy, _ in copies], **totals)
+    return [written | read for (_, written), read in zip(copies, reads)]
 
 
 def format_codec_benchmark(
@@ -89,6 +97,7 @@ def format_codec_benchmark(
     lake_root: str | None = None,
     *,
     tried: Sequence[Layout] = AGGREGATION_LAYOUTS,
+    writers: int | None = None,
 ) -> DataFrame:
     """Compare layouts by size, files, write time, and first against repeated aggregation time.
 
@@ -96,13 +105,18 @@ def format_codec_benchmark(
     are computed three times on each copy. The report has a row per layout and is also printed.
     """
     sales = read_input(spark, input_dir, "store_sales", *BENCHMARK_COLUMNS)
-    report = compare_aggregation(Lake(spark, lake_root), sales, tried)
+    report = compare_aggregation(Lake(spark, lake_root), sales, tried, writers)
     report.show(len(tried), truncate=False)
     return report
 
 
 def parquet_compression_study(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None, *, with_brotli: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    lake_root: str | None = None,
+    *,
+    with_brotli: bool = False,
+    writers: int | None = None,
 ) -> DataFrame:
     """Measure what each Parquet codec costs and saves on the orders, and rank the codecs.
 
@@ -111,10 +125,10 @@ def parquet_compression_study(
     """
     tried = (*PARQUET_LAYOUTS, BROTLI_LAYOUT) if with_brotli else PARQUET_LAYOUTS
     orders = read_input(spark, input_dir, "store_orders")
-    lake = Lake(spark, lake_root)
+    lake, folder = Lake(spark, lake_root), "benchmarks/parquet_codecs"
     report = report_frame(
         spark,
-        write_and_read(lake, "benchmarks/parquet_codecs", orders, tried, qty_total=F.sum("qty")),
+        write_and_read(lake, folder, orders, tried, writers, qty_total=F.sum("qty")),
         "codec string, codec_level int, row_count bigint, qty_total bigint, size_bytes bigint,"
         " write_s double, read_s double",
     )
@@ -140,6 +154,7 @@ def format_read_write_benchmark(
     lake_root: str | None = None,
     *,
     tried: Sequence[Layout] = PARQUET_LAYOUTS + ORC_LAYOUTS,
+    writers: int | None = None,
 ) -> DataFrame:
     """Compare Parquet with ORC by size, write time and full read time.
 
@@ -147,9 +162,10 @@ def format_read_write_benchmark(
     """
     lake, folder = Lake(spark, lake_root), "benchmarks/read_write"
     orders = read_input(spark, input_dir, "store_orders")
+    price_total = from_cents(F.sum(cents("price")))
     measured = report_frame(
         spark,
-        write_and_read(lake, folder, orders, tried, price_total=from_cents(F.sum(cents("price")))),
+        write_and_read(lake, folder, orders, tried, writers, price_total=price_total),
         "file_format string, codec string, row_count bigint, price_total double, size_bytes bigint,"
         " write_s double, read_s double",
     )
@@ -174,6 +190,7 @@ def codec_level_sweep(
     lake_root: str | None = None,
     *,
     tried: Sequence[Layout] = LEVEL_LAYOUTS,
+    writers: int | None = None,
 ) -> DataFrame:
     """Find out whether higher compression levels pay, by writing the sales at several of them.
 
@@ -181,10 +198,10 @@ def codec_level_sweep(
     and codec.
     """
     sales = read_input(spark, input_dir, "raw_sales")
-    lake = Lake(spark, lake_root)
+    lake, folder = Lake(spark, lake_root), "benchmarks/levels"
     report = report_frame(
         spark,
-        write_and_read(lake, "benchmarks/levels", sales, tried, quantity_total=F.sum("quantity")),
+        write_and_read(lake, folder, sales, tried, writers, quantity_total=F.sum("quantity")),
         "file_format string, codec string, codec_level int, row_count bigint,"
         " quantity_total bigint, size_bytes bigint, write_s double",
     )

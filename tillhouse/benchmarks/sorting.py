@@ -28,6 +28,7 @@ def sort_order_study(
     *,
     orders: Sequence[str] = SORT_ORDERS,
     layout: Layout = PARQUET_ZSTD,
+    writers: int | None = None,
 ) -> DataFrame:
     """Find out whether sorting the sales before writing them pays, by size and by time.
 
@@ -40,9 +41,10 @@ def sort_order_study(
     def trial(name: str, rows: DataFrame) -> Measurements:
         folder = f"benchmarks/sort_orders/{name.replace(',', '-')}"
         copy, written = write_copy(lake, folder, rows.drop("place"), layout)
-        return {"sort_order": name} | written | read_back(copy, quantity_total=F.sum("quantity"))
+        (read,) = read_back([copy], quantity_total=F.sum("quantity"))
+        return {"sort_order": name} | written | read
 
-    with prepared(numbered) as rows:
+    with prepared(numbered, writers) as rows:
         files = max(1, splits_and_rows(rows)[0])
         arrangements = {UNSORTED: rows}
         for order in orders:

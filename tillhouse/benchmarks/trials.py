@@ -1,8 +1,9 @@
 """The stopwatch. Trials run one after the other, so that none competes with another for cores."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from statistics import fmean
+from functools import reduce
+from statistics import fmean, median
 from time import perf_counter
 from typing import Any
 
@@ -10,13 +11,15 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import InvalidArgument
 from tillhouse.functions.money import cents, from_cents, whole_quotient
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import Layout
 
 AGGREGATION_RUNS = 3
-MIN_ROWS_PER_WRITER = 16_384
 NEIGHBOURING_ROWS = 4_096
+# monotonically_increasing_id() counts the rows of a split in its lowest 33 bits.
+_RUNS_PER_SPLIT = 2**33 // NEIGHBOURING_ROWS
 
 Measurements = dict[str, Any]
 
@@ -27,19 +30,6 @@ def splits_and_rows(scan: DataFrame) -> tuple[int, int]:
     return splits.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
 
 
-def _on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, so that all of them are timed.
-
-    Rows are dealt in runs: neighbours resemble each other, and parting them would spoil the sizes.
-    """
-    splits, rows = splits_and_rows(scan)
-    writers = min(scan.sparkSession.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_WRITER)
-    if writers <= splits:
-        return scan
-    run = whole_quotient(F.monotonically_increasing_id(), NEIGHBOURING_ROWS)
-    return scan.repartitionById(writers, (run % writers).cast("int"))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows in memory and on local disks; a lost executor's share is computed again."""
@@ -50,9 +40,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def prepared(scan: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The input of timed writes: on all cores, and cached so that no write pays for reading it."""
-    return cached(_on_all_cores(scan))
+def prepared(scan: DataFrame, writers: int | None = None) -> AbstractContextManager[DataFrame]:
+    """The input of timed writes, cached so that no write pays for reading it.
+
+    Each split of the scan becomes a file, unless the rows are to be dealt out to some number of
+    ``writers``. They are then dealt in runs, because neighbours resemble each other and compress
+    well together; more and smaller files still cost some space.
+    """
+    if writers is None:
+        return cached(scan)
+    if writers < 1:
+        raise InvalidArgument("there must be at least one writer")
+    run = whole_quotient(F.monotonically_increasing_id(), NEIGHBOURING_ROWS)
+    writer = (run % _RUNS_PER_SPLIT + F.spark_partition_id()) % writers
+    return cached(scan.repartitionById(writers, writer.cast("int")))
 
 
 def describe_layout(layout: Layout) -> Measurements:
@@ -70,22 +71,34 @@ def write_copy(
     return lake.read(dataset), measured
 
 
-def timed_run(rows: DataFrame, **totals: Column) -> tuple[float, Measurements]:
-    """Compute every column of every row and discard it; return the seconds and some aggregates.
+def _seconds_to_compute(rows: DataFrame) -> float:
+    """Compute every column of every row and discard it."""
+    started = perf_counter()
+    rows.write.save(format="noop", mode="overwrite")
+    return perf_counter() - started
+
 
-    The aggregates are gathered in passing, so checking the result needs no second run.
-    """
+def _timed_answer(rows: DataFrame, **totals: Column) -> tuple[float, Measurements]:
+    """The seconds that a short answer takes, and some aggregates of it, gathered in passing."""
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    started = perf_counter()
-    observed.write.save(format="noop", mode="overwrite")
-    return perf_counter() - started, observation.get
+    return _seconds_to_compute(observed), observation.get
+
+
+def read_seconds(copy: DataFrame, runs: int = 1) -> float:
+    """The median time of some reads of all rows and columns, with nothing else on the clock."""
+    return median(_seconds_to_compute(copy) for _ in range(runs))
 
 
-def read_back(copy: DataFrame, **totals: Column) -> Measurements:
-    """``read_s`` and ``row_count`` of a full read, and some aggregates of what was read."""
-    read_s, found = timed_run(copy, row_count=F.count("*"), **totals)
-    return {**found, "read_s": read_s}
+def read_back(copies: Sequence[DataFrame], **totals: Column) -> list[Measurements]:
+    """Each copy's ``read_s``, and from one untimed query its ``row_count`` and other aggregates."""
+    seconds = [read_seconds(copy) for copy in copies]
+    numbered = (copy.withColumn("_copy", F.lit(number)) for number, copy in enumerate(copies))
+    aggregates = (total.alias(name) for name, total in totals.items())
+    by_copy = reduce(DataFrame.union, numbered).groupBy("_copy")
+    rows = by_copy.agg(F.count("*").alias("row_count"), *aggregates).collect()
+    found = {row["_copy"]: row.asDict() for row in rows}
+    return [found.get(n, {"row_count": 0}) | {"read_s": read_s} for n, read_s in enumerate(seconds)]
 
 
 def time_aggregation(spark: SparkSession, question: str, source: str) -> Measurements:
@@ -100,5 +113,5 @@ def time_aggregation(spark: SparkSession, question: str, source: str) -> Measure
         "total": from_cents(F.sum(cents("s"))),
     }
     answers = (spark.sql(question, {"source": source}) for _ in range(AGGREGATION_RUNS))
-    (first_s, answer), *later = [timed_run(rows, **totals) for rows in answers]
+    (first_s, answer), *later = [_timed_answer(rows, **totals) for rows in answers]
     return {**answer, "agg_first_s": first_s, "agg_next_s": fmean(seconds for seconds, _ in later)}
