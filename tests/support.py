@@ -140,6 +140,12 @@ def stored_files(folder: str | Path) -> dict[str, int]:
     }
 
 
+def all_data_files(folder: str | Path) -> dict[Path, int]:
+    """Every Parquet and ORC file under a folder, hidden ones too, with its modification time."""
+    files = (path for path in Path(folder).rglob("*") if path.suffix in (".parquet", ".orc"))
+    return {path: path.stat().st_mtime_ns for path in files}
+
+
 def column(result: DataFrame | pa.Table, name: str) -> list:
     """The values of one column, in order, nulls last."""
     values = [row[name] for row in records(result)]

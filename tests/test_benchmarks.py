@@ -9,7 +9,7 @@ from pyarrow import parquet
 from tests.support import keyed, records, run_sql, sale, stored_codecs, stored_files
 from tillhouse.benchmarks import advice, duckdb_sql, files, sorting, tables, trials
 from tillhouse.benchmarks.questions import PRICE_PER_CATEGORY
-from tillhouse.errors import UnsupportedLayout, VerificationFailed
+from tillhouse.errors import InvalidArgument, UnsupportedLayout, VerificationFailed
 from tillhouse.sources import catalog
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.layouts import ORC_ZSTD, layouts
@@ -85,7 +85,8 @@ def test_levels_take_effect(spark, medium_dir):
 def test_sorted_copies_hold_the_same_sales_and_split_a_mass_of_equal_rows(spark, inputs, lake):
     sales = [sale(0)] * 30_000 + [sale(n, item_id=n * 7919 % 500) for n in range(1, 10_000)]
     folder = inputs.add(raw_sales=sales)
-    report = sorting.sort_order_study(spark, folder, lake.root, orders=["item_id"]).collect()
+    study = sorting.sort_order_study(spark, folder, lake.root, orders=["item_id"], writers=2)
+    report = study.collect()
     assert [(row.sort_order, row.row_count, row.quantity_total) for row in report] == [
         ("unsorted", len(sales), len(sales)),
         ("item_id", len(sales), len(sales)),
@@ -123,11 +124,12 @@ def test_a_load_with_the_wrong_row_count_fails(spark, small_dir, lake):
         tables.load_trial(lake, "miscount.orders", ORC_ZSTD, orders, 1, PRICE_PER_CATEGORY)
 
 
-def test_one_split_is_dealt_out_in_runs_and_released_afterwards(spark):
-    count = 2 * trials.MIN_ROWS_PER_WRITER
-    with trials.prepared(spark.range(count, numPartitions=1)) as rows:
+@pytest.mark.parametrize(("writers", "splits"), [(None, 1), (3, 3)])
+def test_rows_are_dealt_out_in_runs_only_on_request_and_released_afterwards(spark, writers, splits):
+    count = 100_000
+    with trials.prepared(spark.range(count, numPartitions=1), writers) as rows:
         ids = rows.toArrow()["id"].to_pylist()
-        assert rows.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+        assert trials.splits_and_rows(rows) == (splits, count)
     assert sorted(ids) == list(range(count))
     assert ids[: trials.NEIGHBOURING_ROWS] == list(range(trials.NEIGHBOURING_ROWS))
     assert not rows.is_cached
@@ -162,3 +164,32 @@ def test_a_tenth_of_the_rows_predicts_the_size_within_a_tenth(spark, large_dir,
         _, written = trials.write_copy(lake, "whole", sales, layout)
         assert row.sample_rows < 0.15 * row.total_rows
         assert row.estimated_bytes == pytest.approx(written["size_bytes"], rel=0.1)
+
+
+@pytest.mark.parametrize(("folder", "fraction"), [("small_dir", 0.1), ("large_dir", 0.005)])
+def test_a_small_fraction_is_honoured_and_called_unreliable(spark, request, folder, fraction):
+    input_dir = request.getfixturevalue(folder)
+    estimates = advice.sampled_size_estimate(spark, input_dir, tried=[ORC_ZSTD], fraction=fraction)
+    row = estimates.first()
+    assert row.sample_rows < 3 * fraction * row.total_rows
+    assert not row.reliable and (row.estimated_bytes is None) == (row.sample_rows == 0)
+
+
+def test_a_level_leaves_later_writes_unaffected(spark, medium_dir, lake):
+    sales, plain = read_input(spark, medium_dir, "raw_sales"), layouts("parquet:zstd parquet:gzip")
+
+    def sizes() -> list[int]:
+        return [trials.write_copy(lake, "plain", sales, one)[1]["size_bytes"] for one in plain]
+
+    before = sizes()
+    files.codec_level_sweep(spark, medium_dir, tried=layouts("parquet:zstd:9 parquet:gzip:1"))
+    assert sizes() == before
+
+
+def test_a_table_goes_under_each_given_root_unless_its_schema_is_foreign(spark, inputs, lake):
+    for root in (lake.path("one"), lake.path("one more")):
+        tables.lake_table_load(spark, inputs.path, root)
+        assert catalog.table_location(spark, "lakehouse.store_sales").startswith(f"file:{root}/")
+    spark.sql("CREATE SCHEMA theirs")
+    with pytest.raises(InvalidArgument, match="outside"):
+        tables.lake_table_load(spark, inputs.path, lake.root, schema_name="theirs")

@@ -4,12 +4,15 @@ import inspect
 
 import pytest
 
+from tests.support import frame
 from tillhouse.jobs import JOBS
+from tillhouse.plans.bronze import BRONZE_SALES
 from tillhouse.sources.layouts import ORC_ZSTD
 
 ROWS_WITHOUT_INPUT = {
     "medallion_elt": 5,
     "resume_elt": 5,
+    "update_lake": 2,
     "synthetic_medallion_elt": 5,
     "layer_quality_report": 1,
     "layer_reconciliation": 7,
@@ -26,7 +29,10 @@ ROWS_WITHOUT_INPUT = {
     "sampled_size_estimate": 1,
     "catalog_inventory": 5,
     "orders_table_lifecycle": 1,
+    "set_table_codec": 1,
+    "lake_default_codec": 8,
     "publish_to_lake": 2,
+    "publish_orders": 2,
     "column_storage_profile": 69,
     "format_migration": 3,
     "revenue_geo_rollup": 1,
@@ -46,7 +52,11 @@ def test_job_runs_on_empty_tables(spark, empty_dir, lake, name):
         "sql": "SELECT * FROM raw_sales",
         "tried": [ORC_ZSTD],
         "iterations": 2,
+        "codec": "lz4",
+        "dataset": BRONZE_SALES.name,
     }
+    if name in ("compact_bronze", "compact_dataset", "publish_folder"):
+        lake.write(BRONZE_SALES, frame(spark, "raw_sales", []))
     parameters = inspect.signature(JOBS[name]).parameters
     result = JOBS[name](spark, **{key: arguments[key] for key in arguments.keys() & parameters})
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -1,17 +1,19 @@
 """Deliveries, backfills, refreshes and corrections touch little and can be repeated."""
 
+import re
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from tests.support import (
     STORES,
     Stopped,
+    all_data_files,
     assert_same_rows,
     column,
     correction,
     frame,
+    plan_of,
     run_sql,
     sale,
     stop_at_call,
@@ -20,8 +22,9 @@ from tests.support import (
     utc,
 )
 from tillhouse.plans import duckdb_sql, incremental
+from tillhouse.plans.bronze import BRONZE_SALES, land_once
 from tillhouse.plans.corrections import silver_merge_corrections
-from tillhouse.plans.silver import SILVER_SALES_BY_MONTH, build_silver
+from tillhouse.plans.silver import SILVER_SALES, build_silver
 from tillhouse.sources import filesystem
 from tillhouse.sources.partitioned import PartitionedTable
 
@@ -30,7 +33,7 @@ APRIL = utc("2024-04-01")
 
 @pytest.fixture
 def silver(lake) -> PartitionedTable:
-    return PartitionedTable(lake, SILVER_SALES_BY_MONTH)
+    return PartitionedTable(lake, SILVER_SALES)
 
 
 @pytest.fixture
@@ -38,41 +41,43 @@ def stores(spark):
     return frame(spark, "stores", STORES)
 
 
-def deliver(lake, name: str, *sales: dict) -> None:
-    lake.write(incremental.delivery(name), frame(lake.spark, "raw_sales", list(sales)))
+def deliver(lake, name: str, *sales: dict) -> str:
+    rows = frame(lake.spark, "raw_sales", list(sales))
+    return land_once(PartitionedTable(lake, BRONZE_SALES), rows, name)
 
 
 def test_deliveries_are_loaded_once_and_add_only_new_sales(lake, silver, stores):
     undated = sale(2, sale_ts=None)
-    deliver(lake, "monday", sale(1), undated)
-    assert incremental.load_deliveries(lake, silver, stores) == ["monday"]
+    monday = deliver(lake, "monday", sale(1), undated)
+    assert incremental.load_deliveries(lake, silver, stores) == [monday]
     earlier_files = stored_files(silver.path)
 
-    deliver(lake, "tuesday", sale(1), undated, sale(3), sale(4, sale_ts=APRIL))
-    deliver(lake, "wednesday")
-    assert incremental.load_deliveries(lake, silver, stores) == ["tuesday", "wednesday"]
+    tuesday = deliver(lake, "tuesday", sale(1), undated, sale(3), sale(4, sale_ts=APRIL))
+    wednesday = deliver(lake, "wednesday")
+    assert incremental.load_deliveries(lake, silver, stores) == [tuesday, wednesday]
     assert incremental.load_deliveries(lake, silver, stores) == []
     assert column(silver.read(), "sale_id") == [1, 2, 3, 4]
     assert stored_files(silver.path).items() > earlier_files.items()
 
 
 def test_a_delivery_that_is_still_being_written_waits(lake, silver, stores):
-    Path(lake.path(incremental.delivery("monday").name)).mkdir(parents=True)
+    with stop_at_call(filesystem, "move"), pytest.raises(Stopped):
+        deliver(lake, "monday", sale(1))
     assert incremental.load_deliveries(lake, silver, stores) == []
 
 
 def test_a_stop_before_a_delivery_is_recorded_doubles_nothing(lake, silver, stores):
-    deliver(lake, "monday", sale(1), sale(2))
+    monday = deliver(lake, "monday", sale(1), sale(2))
     with stop_at_call(PartitionedTable, "mark_applied"), pytest.raises(Stopped):
         incremental.load_deliveries(lake, silver, stores)
-    assert incremental.load_deliveries(lake, silver, stores) == ["monday"]
+    assert incremental.load_deliveries(lake, silver, stores) == [monday]
     assert column(silver.read(), "sale_id") == [1, 2]
 
 
 def test_what_a_killed_load_left_uncommitted_is_not_adopted_by_the_next(lake, silver, stores):
     deliver(lake, "monday", sale(1))
     finished_task = f"{silver.path}/_temporary/0/task_1_0001_m_000000/sale_month=2024-03"
-    build_silver(lake.read(incremental.delivery("monday")), stores).write.orc(finished_task)
+    build_silver(lake.read(BRONZE_SALES), stores).write.orc(finished_task)
     incremental.load_deliveries(lake, silver, stores)
     assert column(silver.read(), "sale_id") == [1]
 
@@ -85,9 +90,9 @@ def test_a_delivery_landed_again_under_its_name_is_loaded_again(lake, silver, st
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden"])
-def test_a_delivery_cannot_be_named_after_another_folder(name):
+def test_a_delivery_cannot_be_named_after_another_folder(lake, name):
     with pytest.raises(ValueError, match="cannot name"):
-        incremental.delivery(name)
+        deliver(lake, name)
 
 
 def test_the_same_input_delivered_twice_equals_a_rebuild(spark, awkward_dir, lake):
@@ -162,5 +167,41 @@ def test_corrections_move_repair_disqualify_delete_and_add_sales(spark, inputs,
         merge()
     silver.recover()
     assert column(silver.read(), "sale_id") == [1, 3, 4, 5]
-    assert merge() == merge() == [(1, 4), (2, 3), (5, 5), (6, 3)]
+    assert merge() == [(1, 4), (2, 3), (5, 5), (6, 3)]
+    files = all_data_files(lake.root)
+    assert merge() == [(1, 4), (2, 3), (5, 5), (6, 3)]
+    assert all_data_files(lake.root) == files
     assert stored_files(f"{silver.path}/sale_month=2024-05") == may_files
+
+
+def test_a_backfill_keeps_the_corrections_in_effect(spark, inputs, lake, silver):
+    changes = [correction(1, 1, "delete"), correction(2, 2, sale_ts=APRIL), correction(3, 3)]
+    inputs.add(raw_sales=[sale(1), sale(2), sale(3, sale_ts=APRIL)], sale_corrections=changes)
+    silver_merge_corrections(spark, inputs.path, lake.root)
+    with_late_sale = inputs.add(raw_sales=[sale(4)])
+    incremental.backfill_silver_month(spark, with_late_sale, lake.root, month="2024-03")
+    months = sorted((row.sale_id, row.sale_date.month) for row in silver.read().collect())
+    assert months == [(2, 4), (3, 3), (4, 3)]
+
+
+def test_a_backfill_report_would_show_damage_to_another_month(spark, silver, stores, monkeypatch):
+    def april_sale(sale_id: int):
+        return frame(spark, "raw_sales", [sale(sale_id, sale_ts=APRIL)])
+
+    incremental.append_new_sales(silver, april_sale(1), stores)
+    stray = build_silver(april_sale(2), stores)
+    monkeypatch.setattr(silver, "replace", lambda *_: silver.append(stray))
+    report = incremental.backfill_month(silver, april_sale(1), stores, "2024-03")
+    assert report.collect() == [("2024-04", 1, 2, 20.0)]
+
+
+def test_a_refresh_scans_only_for_the_touched_days(spark, inputs, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "restate_days", lambda mart, clean, days: clean.rows)
+    late = [sale(2, received_ts=APRIL), sale(3, sale_ts=None, received_ts=APRIL)]
+    inputs.add(raw_sales=[sale(1, sale_ts=utc("2024-03-11")), *late])
+    scanned = incremental.refresh_daily_revenue(
+        spark, inputs.path, lake.root, received_after=utc("2024-03-31")
+    )
+    pushed = re.search(r"PushedFilters: (.*)", plan_of(scanned))[1]
+    assert "Or(IsNull(sale_ts),And(GreaterThanOrEqual(sale_ts," in pushed
+    assert column(scanned, "sale_id") == [2, 3]

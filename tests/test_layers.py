@@ -1,5 +1,6 @@
 """Bronze, Silver and Gold: worked examples, what is stored, reruns and restarts."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -55,6 +56,20 @@ def test_silver_row_worked_out_by_hand(spark, inputs):
     ]
 
 
+def test_the_largest_possible_quantity_is_discounted_exactly(spark, inputs):
+    huge = sale(1, quantity=2**31 - 1, unit_price=199_999.99, discount_pct=0.3)
+    (row,) = silver_sales(spark, inputs.add(raw_sales=[huge])).collect()
+    assert row.discount_amount == float(((2**31 - 1) * 19_999_999 * 3 + 5) // 10) / 100
+
+
+def test_a_landing_reports_what_it_wrote(spark, inputs, lake, capsys):
+    bronze_landing(spark, inputs.add(raw_sales=[sale(1)] * 3), lake.root)
+    folder = lake.path("bronze/sales")
+    sizes = [Path(folder, name).stat().st_size for name in stored_files(folder)]
+    figures = rf"3 rows, {sum(sizes)} bytes, {len(sizes)} files, [\d.]+ s, struct<sale_id:bigint,"
+    assert re.search(f"bronze/sales as parquet:snappy: {figures}", capsys.readouterr().out)
+
+
 def test_every_sale_is_in_silver_or_in_quarantine_and_is_accounted_for(spark, inputs):
     hopeless = sale(3, quantity=None, unit_price=0.0, customer_email=None, store_id=None)
     kept = [sale(1, customer_email=" "), sale(2, discount_pct=None, sale_ts=None, item_id=None)]
@@ -133,7 +148,7 @@ def test_resuming_keeps_what_was_finished_but_no_leftover_of_an_older_run(
 
 def test_reconciliation_notices_a_doubled_sale(spark, inputs, lake):
     medallion_elt(spark, inputs.add(raw_sales=[sale(1), sale(2)]), lake.root)
-    lake.read(SILVER_SALES).limit(1).write.orc(lake.path(SILVER_SALES.name), mode="append")
+    SILVER_SALES.write(lake.read(SILVER_SALES).limit(1), lake.path(SILVER_SALES.name), "append")
     with pytest.raises(VerificationFailed, match="silver_rows.*daily_mart_revenue") as failure:
         reconcile(lake)
     assert "silver_distinct_ids" not in str(failure.value)

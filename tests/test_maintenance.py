@@ -1,5 +1,6 @@
 """Upkeep jobs that write, move, inspect and withdraw files."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,27 +9,31 @@ import pytest
 from pyarrow import parquet
 
 from tests.support import (
+    Stopped,
+    all_data_files,
     assert_same_rows,
     frame,
     keyed,
     order,
     run_sql,
     sale,
+    stop_at_call,
     stored_codecs,
     stored_files,
     utc,
 )
-from tillhouse.errors import VerificationFailed
+from tillhouse.errors import InvalidArgument, UnsupportedLayout, VerificationFailed
 from tillhouse.maintenance import duckdb_sql
-from tillhouse.maintenance.compaction import compact_bronze
+from tillhouse.maintenance.compaction import compact_bronze, compact_dataset
 from tillhouse.maintenance.footers import audit_codecs, column_storage_profile
 from tillhouse.maintenance.migration import format_migration, verify_copy
 from tillhouse.maintenance.publishing import publish_to_lake
-from tillhouse.maintenance.tables import orders_table_lifecycle
+from tillhouse.maintenance.retention import vacuum_plan
+from tillhouse.maintenance.tables import lake_default_codec, orders_table_lifecycle, set_table_codec
 from tillhouse.maintenance.tiering import TIERED_SALES, storage_tiering
-from tillhouse.plans.bronze import BRONZE_SALES_BY_MONTH
+from tillhouse.plans.bronze import BRONZE_SALES, land_once
 from tillhouse.session import temporary_settings
-from tillhouse.sources import catalog
+from tillhouse.sources import catalog, filesystem
 from tillhouse.sources.layouts import ORC_ZSTD
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.schemas import STORES
@@ -48,12 +53,14 @@ def test_the_audit_believes_footers_not_file_names(spark, tmp_path):
     ]
 
 
-def test_footers_are_read_from_a_store_that_only_hadoop_can_reach(spark, tmp_path):
+@pytest.mark.parametrize("whole_files", [False, True])
+def test_footers_are_read_through_a_mount_point(spark, tmp_path, whole_files):
     rows = pa.table({"a": range(2000)})
     parquet.write_table(rows, tmp_path / "rows.parquet", compression="gzip", row_group_size=2)
-    with temporary_settings(spark, {"fs.viewfs.mounttable.shop.link./data": tmp_path.as_uri()}):
-        audit = audit_codecs(spark, "viewfs://shop/data").drop("size_bytes").collect()
-    assert audit == [("gzip", 2000, 1, 1000)]
+    mount = {f"fs.viewfs.mounttable.shop{whole_files:d}.link./data": tmp_path.as_uri()}
+    with temporary_settings(spark, mount):
+        audit = audit_codecs(spark, f"viewfs://shop{whole_files:d}/data", whole_files=whole_files)
+        assert audit.drop("size_bytes").collect() == [("gzip", 2000, 1, 1000)]
 
 
 def test_column_profile_from_footers_agrees_with_the_rows(spark, small_dir):
@@ -68,11 +75,11 @@ def test_column_profile_from_footers_agrees_with_the_rows(spark, small_dir):
 
 
 def test_compaction_merges_fragmented_months_and_then_has_nothing_to_do(spark, lake):
-    bronze = PartitionedTable(lake, BRONZE_SALES_BY_MONTH)
+    bronze = PartitionedTable(lake, BRONZE_SALES)
     april = sale(3, quantity=None, received_ts=utc("2024-04-01"))
     loads = [[sale(1), april], [sale(1)], [sale(2, quantity=5)]]
-    for load in loads:
-        bronze.append(frame(spark, "raw_sales", load))
+    for day, load in enumerate(loads):
+        land_once(bronze, frame(spark, "raw_sales", load), str(day))
     report = compact_bronze(spark, lake.root).drop("bytes_before", "bytes_after")
     assert sorted(report.collect()) == [("2024-03", 3, 2, 7, 3, 1), ("2024-04", 1, 1, None, 1, 1)]
     assert_same_rows(bronze.read(), frame(spark, "raw_sales", sum(loads, [])))
@@ -129,15 +136,58 @@ def test_withdrawing_a_publication_spares_its_neighbours(spark, inputs, lake):
     assert stored_files(lake.root) == before
 
 
-def test_a_publication_can_be_left_in_place(spark, inputs, lake):
-    report = publish_to_lake(spark, inputs.add(store_orders=[order(1)]), lake.root, withdraw=False)
-    assert sum(row.files_left for row in report.collect()) == len(stored_files(lake.root))
-    assert stored_codecs(lake.root) == {"zstd", "snappy"}
-
-
 def test_a_tables_life_starts_afresh_whatever_was_left(spark, inputs, lake):
     catalog.recreate_table(lake, "lakehouse.orders", STORES, ORC_ZSTD)
     inputs.add(store_orders=[order(1), order(1)])
     report = orders_table_lifecycle(spark, inputs.path, lake.root)
     assert report.drop("file_count").collect() == [("lakehouse.orders", 0, 2, "zstd", False, 0)]
     assert report.first().file_count > 0
+
+
+def test_a_lakes_default_codec_shows_in_its_tables_footers(spark, inputs, lake):
+    assert set_table_codec(spark, lake.root, codec="GZip").collect() == [("gzip",)]
+    with pytest.raises(UnsupportedLayout, match="brotli"):
+        set_table_codec(spark, lake.root, codec="brotli")
+    report = orders_table_lifecycle(spark, inputs.add(store_orders=[order(1)]), lake.root)
+    assert report.first().footer_codec == "gzip"
+
+
+def test_inserts_follow_the_default_codec_unless_they_name_one(spark, inputs, lake):
+    settings = spark.conf.getAll
+    report = lake_default_codec(spark, inputs.add(store_orders=[order(1)] * 3), lake.root).collect()
+    assert sorted(row[:5] for row in report) == [
+        (file_format, load, codec, 3, 3 * load)
+        for file_format, deflate in (("orc", "zlib"), ("parquet", "gzip"))
+        for load, codec in enumerate(["zstd", deflate, "snappy", deflate], 1)
+    ]
+    sizes = [file.stat().st_size for file in all_data_files(lake.root)]
+    assert sum(row.file_count for row in report) == len(sizes)
+    assert sum(row.size_bytes for row in report) == sum(sizes)
+    assert (catalog.default_codec(lake), spark.conf.getAll) == ("zstd", settings)
+
+
+@pytest.mark.parametrize("dataset", ["silver/sales", "no/such"])
+def test_compaction_refuses_what_the_lake_does_not_hold(spark, lake, dataset):
+    with pytest.raises(InvalidArgument, match=dataset):
+        compact_dataset(spark, lake.root, dataset=dataset)
+
+
+def test_the_vacuum_plan_lists_dead_files_but_none_that_a_recovery_needs(spark, lake):
+    bronze, rows = PartitionedTable(lake, BRONZE_SALES), frame(spark, "raw_sales", [sale(1)])
+    bronze.overwrite(rows)
+    for written_long_ago in all_data_files(lake.root):
+        os.utime(written_long_ago, (0, 0))
+    bronze.replace(["2024-03"], rows)
+    with stop_at_call(filesystem, "move", 1), pytest.raises(Stopped):
+        bronze.replace(["2024-03"], rows)
+    dead = {file for file in all_data_files(lake.root) if "_changes" in file.parts}
+    with stop_at_call(filesystem, "move", 3), pytest.raises(Stopped):
+        bronze.replace(["2024-03"], rows)
+
+    files = all_data_files(lake.root)
+    for retention_hours, expired in ((72, False), (0, True)):
+        plan = vacuum_plan(spark, lake.root, retention_hours=retention_hours).collect()
+        assert [row.expired for row in plan] == [expired] * 2
+        assert sum(row.size_bytes for row in plan) == sum(file.stat().st_size for file in dead)
+        assert {file for row in plan for file in all_data_files(row.folder)} == dead
+    assert all_data_files(lake.root) == files

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, stop_at_call, stored_files
+from tests.support import Stopped, all_data_files, stop_at_call, stored_files
 from tillhouse.errors import UnfinishedChange, VerificationFailed
 from tillhouse.session import temporary_settings
 from tillhouse.sources import filesystem
@@ -103,3 +103,29 @@ def test_repacking_keeps_the_old_files_if_the_new_ones_lack_rows(table, monkeypa
     with pytest.raises(VerificationFailed):
         table.repack({"a": 1})
     assert stored_files(table.path) == before
+
+
+@pytest.mark.parametrize("rename", range(1, 6))
+def test_an_append_that_stops_at_any_rename_is_in_wholly_or_not_at_all(spark, table, rename):
+    more = {"asp": 6, "bat": 7, "dog": 8}
+    with stop_at_call(filesystem, "move", rename), pytest.raises(Stopped):
+        table.append(words(spark, more), change_id="first")
+    table.recover()
+    assert table.has_applied("first") == (rename > 1)
+    assert content(table) == (ORIGINAL | more if rename > 1 else ORIGINAL)
+
+
+def test_an_append_can_be_read_alone_until_it_is_repacked(spark, table):
+    table.append(words(spark, {"asp": 6}), change_id="first")
+    assert dict(table.appended("first").collect()) == {"asp": 6}
+    table.repack({"a": 1})
+    assert dict(table.appended("first").collect()) == {"ant": 1, "ape": 2, "asp": 6}
+
+
+def test_a_run_frees_the_replaced_files_that_it_wrote_and_no_others(spark, lake, table):
+    earlier = {path.name for path in all_data_files(table.path)}
+    later_run, count = PartitionedTable(lake, WORDS), len(all_data_files(table.path))
+    for uses in range(3):
+        later_run.replace(["a"], words(spark, {"ant": uses}))
+    names = [path.name for path in all_data_files(table.path)]
+    assert (sum(name in earlier for name in names), len(names)) == (count, count + 1)

@@ -87,7 +87,7 @@ def test_instants_are_stored_to_the_microsecond_whatever_the_session_prefers(spa
     session.conf.set(setting, "TIMESTAMP_MILLIS")
     sales = [sale(1, sale_ts=utc("2024-03-10 12:00:00.000001"))]
     lake.write(BRONZE_SALES, frame(session, "raw_sales", sales))
-    assert parquet.read_table(lake.path(BRONZE_SALES.name)).to_pylist() == sales
+    assert parquet.read_table(lake.path(BRONZE_SALES.name), partitioning=None).to_pylist() == sales
     assert session.conf.get(setting) == "TIMESTAMP_MILLIS"
 
 
@@ -143,7 +143,7 @@ def test_broken_csv_stops_the_read(spark, tmp_path, content):
 def test_a_table_keeps_its_codec_to_itself_and_is_empty_when_recreated(spark, lake):
     table, orders = "trial.orders", frame(spark, "store_orders", [order(1), order(2)])
     catalog.recreate_table(lake, table, STORE_ORDERS, Layout("orc", "gzip"))
-    catalog.insert_rows(table, orders.toDF(*"abcdefgh"))
+    catalog.insert_rows(lake, table, orders.toDF(*"abcdefgh"))
     assert records(spark.table(table).orderBy("order_id")) == [order(1), order(2)]
     assert stored_codecs(lake.path("tables")) == {"zlib"}
     orders.write.orc(lake.path("later"))

@@ -6,6 +6,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import (
+    all_data_files,
     assert_same_rows,
     column,
     correction,
@@ -27,9 +29,9 @@ from tests.test_against_sql import STATED_RESULTS
 from tillhouse.errors import SchemaMismatch
 from tillhouse.jobs import JOBS, JOBS_BY_AREA
 from tillhouse.sources import filesystem
-from tillhouse.sources.lake import Lake
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.streaming import runner
+from tillhouse.streaming.corrections import stream_corrections_upsert
 from tillhouse.streaming.layers import (
     LIVE_BRONZE,
     LIVE_SILVER,
@@ -81,7 +83,7 @@ def test_restarts_resume_and_add_nothing_without_new_files(spark, inputs, lake,
     ("name", "owner", "step", "call"),
     [
         ("stream_daily_revenue", PartitionedTable, "replace", 1),
-        ("stream_sales_by_store", Lake, "write", 1),
+        ("stream_sales_by_store", filesystem, "move", 2),
         ("stream_customer_visits", PartitionedTable, "replace", 1),
         ("stream_customer_visits", filesystem, "move", 3),
         ("stream_corrections_upsert", filesystem, "move", 2),
@@ -186,3 +188,38 @@ def test_landing_stores_months_and_leaves_the_session_as_it_was(spark, inputs, l
     assert stored_codecs(lake.path(LIVE_BRONZE.name)) == {"snappy"}
     assert spark.conf.getAll == settings
     assert not spark.streams.active
+
+
+def test_one_late_sale_rewrites_only_the_week_of_its_visit(spark, inputs, lake):
+    times = [NOON + timedelta(days=31 * month) for month in range(14)]
+    inputs.add(raw_sales=[sale(n, sale_ts=time) for n, time in enumerate(times)])
+    stream_customer_visits(spark, inputs.path, lake.root)
+    before = stored_files(lake.path("live"))
+    visits = stream_customer_visits(spark, inputs.add(raw_sales=[sale(99)]), lake.root)
+    assert column(visits, "sale_count") == [1] * 13 + [2]
+    changed = before.items() ^ stored_files(lake.path("live")).items()
+    assert {Path(name).parent.name for name, _ in changed} == {"end_week=2024-03-04"}
+
+
+def test_a_correction_touches_no_stored_file_and_an_older_one_writes_none(spark, inputs, lake):
+    def files_after(*changes: dict) -> dict:
+        stream_corrections_upsert(spark, inputs.add(sale_corrections=list(changes)), lake.root)
+        return all_data_files(lake.root)
+
+    first = files_after(correction(5, 1), correction(6, 2))
+    assert files_after(correction(4, 1, "delete"), correction(6, 2)) == first
+    assert files_after(correction(7, 1, "delete")).items() > first.items()
+
+
+@pytest.mark.parametrize("name", ["stream_corrections_upsert", "stream_quick_voids"])
+def test_files_do_not_pile_up_while_a_stream_runs(spark, inputs, lake, monkeypatch, name):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_TASK", 1)
+    no_spares = partialmethod(PartitionedTable.fragmented, spare_files=0)
+    monkeypatch.setattr(PartitionedTable, "fragmented", no_spares)
+    for n in range(2):
+        inputs.add(raw_sales=[sale(n)], sale_corrections=[correction(n, 0, "delete")])
+    result = JOBS[name](spark, inputs.path, lake.root)
+    assert_same_rows(result, run_sql(inputs.path, STATED_RESULTS[name]))
+    folders = [file.parent for file in all_data_files(lake.root)]
+    assert len(folders) == len(set(folders))
+    assert not any("_changes" in folder.parts for folder in folders)

@@ -31,7 +31,7 @@ def load_trial(
     """Recreate a table, time inserting the rows, check their number, and time a SQL question."""
     spark = lake.spark
     catalog.recreate_table(lake, table, rows.schema, layout)
-    write_s = catalog.insert_rows(table, rows)
+    write_s = catalog.insert_rows(lake, table, rows)
     answer = time_aggregation(spark, question, table)
     if answer["row_count"] != source_rows:
         raise VerificationFailed(f"{table} holds {answer['row_count']} rows, not {source_rows}")
@@ -52,13 +52,18 @@ def _report(spark: SparkSession, trials: list[Measurements]) -> DataFrame:
 
 
 def lake_table_load(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None, *, layout: Layout = ORC_ZSTD
+    spark: SparkSession,
+    input_dir: str,
+    lake_root: str | None = None,
+    *,
+    layout: Layout = ORC_ZSTD,
+    schema_name: str = catalog.LAKE_SCHEMA,
 ) -> DataFrame:
     """Load the wide ticket facts into a typed table, check the load and time the store aggregation.
 
     The report and the list of the table's files are saved as CSV under ``reports``.
     """
-    lake, table = Lake(spark, lake_root), f"{catalog.LAKE_SCHEMA}.store_sales"
+    lake, table = Lake(spark, lake_root), f"{schema_name}.store_sales"
     lines = read_input(spark, input_dir, "store_sales")
     trial = load_trial(lake, table, layout, lines, lines.count(), PAID_PER_STORE)
     renamed = {"groups": "store_groups", "total": "net_paid"}
@@ -75,6 +80,8 @@ def lake_table_codec_matrix(
     lake_root: str | None = None,
     *,
     tried: Sequence[Layout] = MATRIX_LAYOUTS,
+    schema_name: str = catalog.LAKE_SCHEMA,
+    writers: int | None = None,
 ) -> DataFrame:
     """Load the orders into a table per layout; compare size, insert time and aggregation time.
 
@@ -83,10 +90,10 @@ def lake_table_codec_matrix(
     require_available(spark, *tried)
     lake = Lake(spark, lake_root)
     trials = []
-    with prepared(read_input(spark, input_dir, "store_orders")) as orders:
+    with prepared(read_input(spark, input_dir, "store_orders"), writers) as orders:
         source_rows = orders.count()
         for layout in tried:
-            table = f"{catalog.LAKE_SCHEMA}.orders_{layout.name}"
+            table = f"{schema_name}.orders_{layout.name}"
             trials.append(load_trial(lake, table, layout, orders, source_rows, PRICE_PER_CATEGORY))
     renamed = {"groups": "category_groups", "total": "price_total"}
     report = _report(spark, trials).drop("source_rows").withColumnsRenamed(renamed)

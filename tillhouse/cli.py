@@ -22,14 +22,16 @@ from tillhouse.sources.workspace import free_steps
 PARAMETER_HELP = {
     "input_dir": "folder of <table>.parquet inputs; jobs on clean sales also take a lake root",
     "lake_root": "local path or object-store URL under which datasets are stored",
-    "folder": "path or URL of a Parquet dataset",
+    "folder": "path or URL of a dataset",
     "a_percent": "percentage of revenue at which class A ends",
     "alert_share": "share of junk above which a window raises an alert",
     "b_percent": "percentage of revenue at which class B ends",
+    "codec": "none, snappy, lz4, zstd or gzip",
     "codecs": "Parquet codecs to try",
     "cold_from_days": "age at which a sale turns cold",
     "count": "length of each list",
     "damping": "share of a score that is passed along the links",
+    "dataset": "a partitioned dataset under the lake root, such as silver/sales",
     "every": "keep running and look for new files at this interval, such as '5 minutes'",
     "fraction": "share of the rows to draw",
     "grace_hours": "age below which a file is no orphan",
@@ -39,31 +41,36 @@ PARAMETER_HELP = {
     "iterations": "times that scores are passed along",
     "layout": "format:codec or format:codec:level",
     "max_residents": "most customers that a home address has",
+    "min_affinity": "least weighted share of an item's baskets that makes a rule",
     "min_baskets": "fewest baskets that the items must share",
     "min_days": "fewest days with sales that give a store a usual level",
     "month": "YYYY-MM, or 'unknown' for the sales without a date",
-    "name": "name of the delivery's folder",
+    "name": "name of the delivery or of the published dataset",
     "one_in": "what counts as frequent: once in this many rows or baskets",
     "orders": "sort orders to try, each as columns separated by commas",
     "planned_bytes": "bytes of the load to predict",
     "planned_rows": "rows of the load to predict",
-    "prefix": "start of the schema names to list",
+    "prefix": "folder of a publication, or start of the schema names to list",
     "rebuild": "write the stored layers from the input first",
     "received_after": "ISO date and time, in UTC unless it names a zone",
+    "retention_hours": "time for which dead files are to be kept",
     "rows": "number of rows to generate",
+    "schema_name": "catalog schema that gets the tables",
     "seconds_apart": "time from one order to the next",
     "seed": "equal seeds give equal draws",
     "segments": "number of segments",
     "sql": "a Spark SQL statement",
     "table": "name of an input table",
     "target_bytes": "size that the new files should approach",
+    "telling_size": "most items that a basket may have and still count in full",
     "threshold": "median absolute deviations beyond which a day is flagged",
-    "through_silver": "keep monthly Silver current and recompute the days from it",
+    "through_silver": "keep Silver current and recompute the days from it",
     "trial_fraction": "share of each table's blocks that the trials write",
     "tried": "layouts to try, each as format:codec or format:codec:level",
     "warm_from_days": "age at which a sale turns warm",
     "with_brotli": "also try brotli at level 9",
-    "withdraw": "remove the publication afterwards",
+    "whole_files": "fetch whole files, up to 2 GB each, from a store that Arrow cannot open",
+    "writers": "deal the rows out to this many files; by default, one for each split of the input",
 }
 
 

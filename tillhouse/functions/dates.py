@@ -1,6 +1,11 @@
 """Calendar arithmetic in UTC, whatever time zone the session has."""
 
+import operator
 import re
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +20,7 @@ DAY_MICROS = 24 * HOUR_MICROS
 
 UNKNOWN_PERIOD = "unknown"
 
+_MAX_DAY_RANGES = 32
 _JULIAN_DAY_OF_UNIX_EPOCH = 2_440_588
 _DATE_WITH_OPTIONAL_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
@@ -49,10 +55,32 @@ def in_month(instant: str, label: str) -> Column:
     )
 
 
+def around_days(instant: str, days: Collection[date | None]) -> Column:
+    """A filter that scans can skip files by and that keeps every instant on these UTC days.
+
+    It is a few ranges, parted at the widest gaps, so many scattered days may let others pass too.
+    """
+    dated = sorted(day for day in days if day)
+    gaps = [(before, after) for before, after in pairwise(dated) if (after - before).days > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_DAY_RANGES - 1]
+    ends = sorted([*dated[:1], *(day for gap in widest for day in gap), *dated[-1:]])
+    time = F.col(instant)
+    ranges = (
+        (time >= _utc_midnight(F.lit(first))) & (time < _utc_midnight(F.lit(last) + 1))
+        for first, last in zip(ends[::2], ends[1::2])
+    )
+    return reduce(operator.or_, ranges, time.isNull() if None in days else F.lit(False))
+
+
 def _utc_midnight(day: Column) -> Column:
     return F.timestamp_micros(F.unix_date(day) * DAY_MICROS)
 
 
+def week_label(day: Column | str) -> Column:
+    """The Monday of a date's week as text, or ``unknown`` for null."""
+    return F.coalesce(F.trunc(day, "week").cast("string"), F.lit(UNKNOWN_PERIOD))
+
+
 def year_label(day: Column | str) -> Column:
     """The year of a date as text, or ``unknown`` for null."""
     return F.coalesce(F.year(day).cast("string"), F.lit(UNKNOWN_PERIOD))

@@ -41,6 +41,12 @@ def divide_half_up(dividend: Column | str, divisor: Column | int) -> Column:
     return whole_quotient(dividend + F.when(dividend < 0, -half).otherwise(half), divisor)
 
 
+def share_half_up(amount: Column, in_thousandths: Column) -> Column:
+    """A share of a whole amount, rounded. The amount is divided first, so nothing overflows."""
+    of_remainder = divide_half_up(amount % 1000 * in_thousandths, 1000)
+    return whole_quotient(amount, 1000) * in_thousandths + of_remainder
+
+
 def mean_half_up(whole_numbers: Column | str) -> Column:
     """Aggregate: the exact mean, rounded to a whole number; null without values."""
     return divide_half_up(F.sum(whole_numbers), F.greatest(F.count(whole_numbers), F.lit(1)))

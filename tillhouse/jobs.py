@@ -12,6 +12,7 @@ from tillhouse.maintenance import (
     inventory,
     migration,
     publishing,
+    retention,
     tables,
     tiering,
 )
@@ -21,6 +22,7 @@ from tillhouse.models import promotions as promotion_models
 from tillhouse.plans import (
     bronze,
     corrections,
+    daily_update,
     extracts,
     gold,
     incremental,
@@ -51,6 +53,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         gold.gold_first_days,
     ),
     "Incremental loads": (
+        daily_update.update_lake,
         incremental.land_delivery,
         incremental.load_silver_deliveries,
         incremental.backfill_silver_month,
@@ -112,12 +115,21 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         tables.describe_catalog,
         tables.query_inputs,
         tables.orders_table_lifecycle,
+        tables.set_table_codec,
+        tables.lake_default_codec,
         publishing.publish_to_lake,
+        publishing.publish_orders,
+        publishing.publish_folder,
+        publishing.list_publications,
+        publishing.publication_objects,
+        publishing.withdraw_publication,
         inventory.folder_usage,
         inventory.table_file_inventory,
         inventory.orphan_file_audit,
         compaction.compaction_plan,
         compaction.compact_bronze,
+        compaction.compact_dataset,
+        retention.vacuum_plan,
         footers.audit_codecs,
         footers.column_sizes,
         footers.column_storage_profile,

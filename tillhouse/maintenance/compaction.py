@@ -1,22 +1,38 @@
 """Rewriting many small files into few large ones."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import InvalidArgument
 from tillhouse.functions.money import whole_quotient
 from tillhouse.functions.text import parent_folder
-from tillhouse.functions.units import MIB
 from tillhouse.maintenance.inventory import SMALL_FILE_BYTES, distinct_files
 from tillhouse.operators.ordering import totals_before
-from tillhouse.plans.bronze import BRONZE_SALES_BY_MONTH
+from tillhouse.plans.bronze import BRONZE_CORRECTIONS, BRONZE_SALES
+from tillhouse.plans.gold import DAILY_REVENUE_BY_YEAR
+from tillhouse.plans.silver import SILVER_SALES
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.sources.partitioned import TARGET_FILE_BYTES, PartitionedTable
 from tillhouse.sources.reports import report_frame
+from tillhouse.streaming import layers, monitor, visits, voids
 
-TARGET_FILE_BYTES = 128 * MIB
+PARTITIONED_DATASETS = {
+    dataset.name: dataset
+    for dataset in (
+        BRONZE_SALES,
+        BRONZE_CORRECTIONS,
+        SILVER_SALES,
+        DAILY_REVENUE_BY_YEAR,
+        layers.LIVE_DAILY_REVENUE,
+        layers.LIVE_SALES_BY_STORE,
+        monitor.LIVE_QUALITY,
+        visits.LIVE_VISITS,
+        voids.LIVE_QUICK_VOIDS,
+        voids.SEEN_SALES,
+        voids.SEEN_DELETES,
+    )
+}
 
 
 def compaction_plan(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,12 +63,11 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
 
     Returns each partition's files and bytes before and after.
     """
+    if not table.is_committed():
+        raise InvalidArgument(f"there is no finished dataset at {table.path}")
     table.recover()
     before = {name: table.footprint(name) for name in table.partitions()}
-    wanted = {name: max(1, math.ceil(size / target_bytes)) for name, (_, size) in before.items()}
-    fragmented = {name: files for name, files in wanted.items() if before[name].file_count > files}
-    if fragmented:
-        table.repack(fragmented)
+    table.repack(table.fragmented(before, target_bytes, spare_files=0))
 
     column = table.dataset.partition_column
     names = [column, "files_before", "bytes_before", "files_after", "bytes_after"]
@@ -61,14 +76,28 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     return report_frame(table.spark, report, schema)
 
 
+def compact_dataset(
+    spark: SparkSession, lake_root: str, *, dataset: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact any partitioned dataset of the lake; report each partition's files before and after.
+
+    Stop the job that writes the dataset first, as a table has one writer at a time.
+    """
+    if dataset not in PARTITIONED_DATASETS:
+        raise InvalidArgument(f"{dataset!r} is none of {', '.join(PARTITIONED_DATASETS)}")
+    table = PartitionedTable(Lake(spark, lake_root), PARTITIONED_DATASETS[dataset])
+    return compact(table, target_bytes)
+
+
 def compact_bronze(
     spark: SparkSession, lake_root: str, *, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact the monthly Bronze sales, and report each month's content and files afterwards.
+    """Compact the Bronze sales, and report each month's content and files afterwards.
 
     A month's old files leave only after the rows of its new ones are counted; a stop loses nothing.
+    They keep their space until they are expired; see ``vacuum_plan``.
     """
-    bronze = PartitionedTable(Lake(spark, lake_root), BRONZE_SALES_BY_MONTH)
+    bronze = PartitionedTable(Lake(spark, lake_root), BRONZE_SALES)
     files = compact(bronze, target_bytes)
     content = bronze.scan().groupBy("received_month").agg(
         F.count("*").alias("row_count"),

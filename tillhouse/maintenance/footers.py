@@ -13,12 +13,13 @@ from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import Layout
 
 
-def audit_codecs(spark: SparkSession, folder: str) -> DataFrame:
+def audit_codecs(spark: SparkSession, folder: str, *, whole_files: bool = False) -> DataFrame:
     """Find which codecs a Parquet dataset really holds, whatever its file names suggest.
 
     A file's codec is that of its first column in its first row group. Empty files are ignored.
     """
-    files = parquet_columns(spark, folder).where(F.col("column_index") == 0)
+    columns = parquet_columns(spark, folder, whole_files=whole_files)
+    files = columns.where(F.col("column_index") == 0)
     return files.where(F.col("file_rows") > 0).groupBy("codec").agg(
         F.sum("file_rows").alias("row_count"),
         F.count("*").alias("file_count"),
@@ -27,11 +28,11 @@ def audit_codecs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def column_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def column_sizes(spark: SparkSession, folder: str, *, whole_files: bool = False) -> DataFrame:
     """Show each column's values, nulls, bytes, compression ratio and share of a Parquet dataset."""
     recorded = ("value_count", "null_count", "compressed_bytes", "uncompressed_bytes")
     totals = (
-        parquet_columns(spark, folder)
+        parquet_columns(spark, folder, whole_files=whole_files)
         .groupBy("column_name")
         .agg(*(F.sum(name).alias(name) for name in recorded))
     )

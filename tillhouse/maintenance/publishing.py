@@ -1,14 +1,24 @@
-"""Publishing datasets under a prefix of the lake, and withdrawing them again."""
+"""Publishing datasets under a prefix of the lake, listing them and withdrawing them again.
 
-import logging
+A publication is a folder with a marker in it, so any session can tell it from other folders. It is
+written aside and appears by one rename. A named publication that is replaced or withdrawn is moved
+to ``_withdrawn`` and not deleted, since the library deletes only what the same run has made.
+"""
+
+import re
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.units import MB
+from tillhouse.errors import InvalidArgument
+from tillhouse.functions.units import MB, MIB
 from tillhouse.session import side_by_side
+from tillhouse.sources import filesystem
 from tillhouse.sources.filesystem import OwnedFolder
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Dataset, Lake
@@ -16,20 +26,151 @@ from tillhouse.sources.layouts import PARQUET_SNAPPY, PARQUET_ZSTD
 from tillhouse.sources.listing import data_files, listed_footprint
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.schemas import STORE_ORDERS
-
-log = logging.getLogger(__name__)
+from tillhouse.sources.task_files import client_path, task_client
 
 PUBLISHED_ORDERS = (
     Dataset("orders_zstd", PARQUET_ZSTD, STORE_ORDERS),
     Dataset("orders_snappy", PARQUET_SNAPPY, STORE_ORDERS),
 )
+WITHDRAWN = "_withdrawn"
+
+_MARKER = "_publication"
+# One folder level that readers neither hide nor take for a pattern.
+_NAME = re.compile(r"[^\W_][\w .-]*")
+
+
+def _check_name(name: str) -> str:
+    if not _NAME.fullmatch(name):
+        raise InvalidArgument(f"{name!r} cannot name a folder of a publication")
+    return name
+
+
+def _is_published(lake: Lake, prefix: str) -> bool:
+    """Whether the prefix holds a publication or is absent; any other folder is refused."""
+    marked = filesystem.exists(lake.spark, lake.path(_check_name(prefix), _MARKER))
+    if not marked and filesystem.exists(lake.spark, lake.path(prefix)):
+        raise InvalidArgument(f"{lake.path(prefix)} is no publication")
+    return marked
+
+
+def withdraw(lake: Lake, prefix: str) -> None:
+    """Take one publication out of the lake. An absent prefix is no error."""
+    if _is_published(lake, prefix):
+        aside = lake.path(WITHDRAWN, f"{prefix}-{uuid4().hex}")
+        filesystem.write_text(lake.spark, filesystem.join(aside, "_since"))
+        filesystem.move(lake.spark, lake.path(prefix), filesystem.join(aside, prefix))
+
+
+def _install(lake: Lake, prefix: str, fill: Callable[[Lake], Any]) -> None:
+    _is_published(lake, prefix)
+    with OwnedFolder(lake.spark, lake.root, "_publishing") as staged:
+        fill(Lake(lake.spark, staged.path))
+        filesystem.write_text(lake.spark, filesystem.join(staged.path, _MARKER))
+        withdraw(lake, prefix)
+        filesystem.move(lake.spark, staged.path, lake.path(prefix))
+
+
+def publish_rows(lake: Lake, prefix: str, datasets: Mapping[Dataset, DataFrame]) -> None:
+    """Write datasets as a publication, in place of any earlier one under that prefix."""
+    for dataset in datasets:
+        _check_name(dataset.name)
+
+    def write(staged: Lake) -> None:
+        side_by_side(lake.spark, lambda entry: staged.write(*entry), datasets.items())
+
+    _install(lake, prefix, write)
+
+
+def publish_files(lake: Lake, prefix: str, folders: Mapping[str, str]) -> None:
+    """Publish the data files of some folders byte for byte, each folder under a dataset name."""
+    for name in folders:
+        _check_name(name)
+
+    def copy(staged: Lake) -> None:
+        for name, folder in folders.items():
+            _copy_data_files(lake.spark, folder, staged.path(name))
+
+    _install(lake, prefix, copy)
+
+
+def _copy_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Executors stream the files. A repeated task writes the same bytes again."""
+    if not filesystem.exists(spark, source):
+        raise InvalidArgument(f"there is nothing to publish at {source}")
+    filesystem.make_folder(spark, target)
+    (reader, origin), (writer, destination) = task_client(spark, source), task_client(spark, target)
 
+    # Nested, so that it is shipped by value and executors need not have this package installed.
+    def copy(batches):
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            writer.create_dir((destination + name).rpartition("/")[0])
+            with (
+                reader.open_input_stream(origin + name, None) as content,
+                writer.open_output_stream(destination + name, None) as copied,
+            ):
+                while chunk := content.read(8 * MIB):
+                    copied.write(chunk)
+            yield pa.record_batch({"name": [name]})
 
-def _publish(publication: Lake, orders: DataFrame, dataset: Dataset) -> dict[str, Any]:
+    names = data_files(spark, source).select(client_path(spark, source, "").alias("name"))
+    names.mapInArrow(copy, names.schema).write.save(format="noop", mode="overwrite")
+
+
+def publication_objects(spark: SparkSession, lake_root: str, *, prefix: str) -> DataFrame:
+    """List the data files that are published under a prefix, with their sizes."""
+    lake = Lake(spark, lake_root)
+    _is_published(lake, prefix)
+    return data_files(spark, lake.path(prefix))
+
+
+def list_publications(spark: SparkSession, lake_root: str) -> DataFrame:
+    """List each dataset of each publication in the lake, with its files and bytes."""
+    lake = Lake(spark, lake_root)
+
+    def names_in(*folder: str) -> list[str]:
+        return list(filter(_NAME.fullmatch, filesystem.child_names(spark, lake.path(*folder))))
+
+    datasets = (
+        {"prefix": prefix, "dataset": name}
+        | filesystem.footprint(spark, lake.path(prefix, name))._asdict()
+        for prefix in names_in()
+        if filesystem.exists(spark, lake.path(prefix, _MARKER))
+        for name in names_in(prefix)
+    )
+    schema = "prefix string, dataset string, file_count bigint, size_bytes bigint"
+    return report_frame(spark, datasets, schema)
+
+
+def publish_orders(
+    spark: SparkSession, input_dir: str, lake_root: str, *, prefix: str
+) -> DataFrame:
+    """Publish the orders in two codecs under a prefix, and list the files that arrived."""
+    orders = read_input(spark, input_dir, "store_orders")
+    publish_rows(Lake(spark, lake_root), prefix, dict.fromkeys(PUBLISHED_ORDERS, orders))
+    return publication_objects(spark, lake_root, prefix=prefix)
+
+
+def publish_folder(
+    spark: SparkSession, folder: str, lake_root: str, *, prefix: str, name: str
+) -> DataFrame:
+    """Publish a folder's data files unchanged as one named dataset, and list what arrived."""
+    publish_files(Lake(spark, lake_root), prefix, {name: folder})
+    return publication_objects(spark, lake_root, prefix=prefix)
+
+
+def withdraw_publication(spark: SparkSession, lake_root: str, *, prefix: str) -> DataFrame:
+    """Withdraw the publication under a prefix, and list those that remain.
+
+    Its files stay hidden under ``_withdrawn``, where ``vacuum_plan`` finds them.
+    """
+    withdraw(Lake(spark, lake_root), prefix)
+    return list_publications(spark, lake_root)
+
+
+def _try_out(publication: Lake, orders: DataFrame, dataset: Dataset) -> dict[str, Any]:
     """Write the orders, then describe them as a consumer finds them by listing and reading."""
     publication.write(dataset, orders)
     folder = publication.path(dataset.name)
-    log.info("published %s", folder)
     listed = listed_footprint(data_files(publication.spark, folder, ".parquet"))
     rows, ids = publication.read(dataset).agg(F.count("*"), F.count_distinct("order_id")).first()
     return {
@@ -42,22 +183,15 @@ def _publish(publication: Lake, orders: DataFrame, dataset: Dataset) -> dict[str
     }
 
 
-def publish_to_lake(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None, *, withdraw: bool = True
-) -> DataFrame:
-    """Publish the orders under two codecs, list and read what arrived, and withdraw it again.
+def publish_to_lake(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Try the lake out: publish the orders under two codecs, read them there and delete them.
 
-    The prefix is new for each run, so withdrawing it cannot remove anything that was there before.
-    With ``withdraw`` off, the publication stays where the log says.
+    The prefix is new for each run, so deleting it cannot remove anything that was there before.
     """
     orders = read_input(spark, input_dir, "store_orders")
-    prefix = OwnedFolder(spark, Lake(spark, lake_root).root, "publication")
-    publication = Lake(spark, prefix.path)
-    try:
-        report = side_by_side(spark, partial(_publish, publication, orders), PUBLISHED_ORDERS)
-    finally:
-        if withdraw:
-            prefix.remove()
+    with OwnedFolder(spark, Lake(spark, lake_root).root, "publication") as prefix:
+        publication = Lake(spark, prefix.path)
+        report = side_by_side(spark, partial(_try_out, publication, orders), PUBLISHED_ORDERS)
     for row, dataset in zip(report, PUBLISHED_ORDERS):
         row["files_left"] = publication.footprint(dataset).file_count
     return report_frame(

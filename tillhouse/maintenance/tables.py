@@ -5,8 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import VerificationFailed
 from tillhouse.maintenance.footers import audit_codecs
 from tillhouse.sources import catalog, filesystem
+from tillhouse.sources.footers import file_codecs
 from tillhouse.sources.inputs import has_input, input_path, read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.listing import data_files
@@ -68,20 +70,31 @@ def query_inputs(spark: SparkSession, input_dir: str, *, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
+def set_table_codec(spark: SparkSession, lake_root: str, *, codec: str) -> DataFrame:
+    """Set the codec that the lake's table inserts use unless they or their table name one."""
+    lake = Lake(spark, lake_root)
+    catalog.set_default_codec(lake, codec)
+    return report_frame(spark, [{"codec": catalog.default_codec(lake)}], "codec string")
+
+
 def orders_table_lifecycle(
-    spark: SparkSession, input_dir: str, lake_root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_root: str | None = None,
+    *,
+    schema_name: str = catalog.LAKE_SCHEMA,
 ) -> DataFrame:
     """Create, fill, inspect and drop an orders table, to see which codec tables get by default.
 
-    The codec is read from the files' own metadata. Any table ``lakehouse.orders`` is dropped first.
+    The codec is read from the files' own metadata. The schema's ``orders`` is dropped first.
     """
-    table = f"{catalog.LAKE_SCHEMA}.orders"
+    lake, table = Lake(spark, lake_root), f"{schema_name}.orders"
     orders = read_input(spark, input_dir, "store_orders")
-    catalog.recreate_table(Lake(spark, lake_root), table, STORE_ORDERS)
+    catalog.recreate_table(lake, table, STORE_ORDERS)
     location = catalog.table_location(spark, table)
     try:
         report = {"table_name": table, "rows_before": spark.table(table).count()}
-        catalog.insert_rows(table, orders)
+        catalog.insert_rows(lake, table, orders)
         report["row_count"] = spark.table(table).count()
         report["file_count"] = data_files(spark, location, ".parquet").count()
         commonest = audit_codecs(spark, location).select(F.max_by("codec", "file_count"))
@@ -96,3 +109,62 @@ def orders_table_lifecycle(
         "table_name string, rows_before bigint, row_count bigint, file_count bigint,"
         " footer_codec string, exists_after_drop boolean, files_left bigint",
     )
+
+
+def _audited_insert(lake: Lake, table: str, rows: DataFrame, codec: str | None) -> dict:
+    """Insert rows, then describe the files that this added from their own metadata."""
+    spark = lake.spark
+    location = catalog.table_location(spark, table)
+    # Spark lists a folder when the DataFrame is made, so this goes on meaning the earlier files.
+    earlier = data_files(spark, location)
+    catalog.insert_rows(lake, table, rows, codec)
+    added = data_files(spark, location).join(earlier, "file_path", "left_anti")
+    load = file_codecs(added, location).agg(
+        F.collect_set("codec").alias("codecs"),
+        F.zeroifnull(F.sum("file_rows")).alias("row_count"),
+        F.count("*").alias("file_count"),
+        F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
+    )
+    found = load.first().asDict()
+    if len(found["codecs"]) > 1:
+        raise VerificationFailed(f"one insert into {table} wrote {found['codecs']}")
+    only_codec = next(iter(found["codecs"]), None)
+    return found | {"footer_codec": only_codec, "table_rows": spark.table(table).count()}
+
+
+def lake_default_codec(
+    spark: SparkSession,
+    input_dir: str,
+    lake_root: str | None = None,
+    *,
+    schema_name: str = "codec_trial",
+) -> DataFrame:
+    """Prove from the files that inserts follow the default codec unless they name their own.
+
+    A Parquet and an ORC table each get the orders four times. After the first load the default
+    changes from zstd to gzip, and the third load asks for snappy. The trial has a default of its
+    own under ``benchmarks``, so the lake's stays as it is.
+    """
+    lake = Lake(spark, Lake(spark, lake_root).path("benchmarks", "default_codec"))
+    orders = read_input(spark, input_dir, "store_orders")
+    tables = {name: f"{schema_name}.orders_{name}" for name in ("parquet", "orc")}
+    for file_format, table in tables.items():
+        catalog.recreate_table(lake, table, STORE_ORDERS, file_format)
+
+    def load(number: int, codec: str | None = None) -> list[dict]:
+        return [
+            {"file_format": file_format, "load_number": number}
+            | _audited_insert(lake, table, orders, codec)
+            for file_format, table in tables.items()
+        ]
+
+    catalog.set_default_codec(lake, catalog.INITIAL_TABLE_CODEC)
+    loads = load(1)
+    catalog.set_default_codec(lake, "GZIP")
+    loads += load(2) + load(3, "snappy") + load(4)
+    return report_frame(
+        spark,
+        loads,
+        "file_format string, load_number int, footer_codec string, row_count bigint,"
+        " table_rows bigint, file_count bigint, size_bytes bigint",
+    )

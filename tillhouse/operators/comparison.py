@@ -27,3 +27,11 @@ def compare_rows(source: DataFrame, target: DataFrame) -> DataFrame:
         "extra_rows": F.greatest(surplus, F.lit(0)),
     }
     return tallies.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in totals.items()))
+
+
+def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two sets has, and whether each is ``entering`` or leaving."""
+    leaving = before.withColumn("entering", F.lit(False))
+    sides = leaving.unionByName(after.withColumn("entering", F.lit(True))).groupBy(before.columns)
+    only_side = F.when(F.count("*") == 1, F.max("entering")).alias("entering")
+    return sides.agg(only_side).dropna(subset="entering")

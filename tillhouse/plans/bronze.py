@@ -1,23 +1,59 @@
 """Bronze: the inputs exactly as they came, so that later layers can always be rebuilt."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.errors import InvalidArgument
 from tillhouse.functions.dates import month_label, utc_day
 from tillhouse.sources import schemas
 from tillhouse.sources.inputs import read_sales_and_stores
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import PARQUET_SNAPPY
-from tillhouse.sources.partitioned import PartitionedDataset
+from tillhouse.sources.partitioned import PartitionedDataset, PartitionedTable
 
-BRONZE_SALES = Dataset("bronze/sales", PARQUET_SNAPPY, schemas.RAW_SALES)
-BRONZE_STORES = Dataset("bronze/stores", PARQUET_SNAPPY, schemas.STORES)
-BRONZE_SALES_BY_MONTH = PartitionedDataset(
-    "bronze/sales_by_month",
+BRONZE_SALES = PartitionedDataset(
+    "bronze/sales",
     PARQUET_SNAPPY,
     schemas.RAW_SALES,
     "received_month",
     lambda: month_label(utc_day("received_ts")),
+    in_order=True,
 )
+BRONZE_CORRECTIONS = PartitionedDataset(
+    "bronze/sale_corrections",
+    PARQUET_SNAPPY,
+    schemas.SALE_CORRECTIONS,
+    "change_month",
+    lambda: month_label(utc_day("changed_ts")),
+)
+BRONZE_STORES = Dataset("bronze/stores", PARQUET_SNAPPY, schemas.STORES)
+
+_DELIVERY_NAME = re.compile(r"[^\W_][\w .-]*")
+
+
+def land_once(bronze: PartitionedTable, rows: DataFrame, name: str) -> str:
+    """Append a delivery's rows unless the same ones came under that name before; return its id."""
+    if not _DELIVERY_NAME.fullmatch(name):
+        raise InvalidArgument(f"{name!r} cannot name a delivery")
+    checksum = F.sum(F.xxhash64("*", *map(F.isnull, rows.columns)).cast("decimal(20)"))
+    count, total = rows.agg(F.count("*"), F.zeroifnull(checksum)).first()
+    delivery_id = f"{name}-{count}-{int(total) % 2**64:016x}"
+    bronze.recover()
+    if not bronze.has_applied(delivery_id):
+        bronze.append(rows, change_id=delivery_id)
+    return delivery_id
+
+
+def land_stores(lake: Lake, stores: DataFrame) -> DataFrame:
+    """Make these the lake's stores, writing them only if they differ, and return them as stored."""
+    if lake.finished_at(BRONZE_STORES) is not None:
+        stored = lake.read(BRONZE_STORES)
+        if stores.union(stored).groupBy(stores.columns).count().where("count = 1").isEmpty():
+            return stored
+    lake.write(BRONZE_STORES, stores)
+    return lake.read(BRONZE_STORES)
 
 
 def bronze_landing(spark: SparkSession, input_dir: str, lake_root: str | None = None) -> DataFrame:

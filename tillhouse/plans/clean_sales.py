@@ -14,6 +14,7 @@ from tillhouse.plans.bronze import BRONZE_STORES
 from tillhouse.plans.silver import SILVER_SALES, stored_measures, valid_sales, with_measures
 from tillhouse.sources.inputs import has_input, read_sales_and_stores
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.partitioned import PartitionedTable
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,9 @@ class CleanSales:
 
 
 def read_clean_sales(spark: SparkSession, folder: str) -> CleanSales:
-    """The clean sales of an input folder, or of a lake root that holds a finished Silver."""
+    """The clean sales of an input folder, or the current Silver of a lake root."""
     lake = Lake(spark, folder)
-    if has_input(spark, folder, "raw_sales") or lake.finished_at(SILVER_SALES) is None:
+    silver = PartitionedTable(lake, SILVER_SALES)
+    if has_input(spark, folder, "raw_sales") or not silver.is_committed():
         return CleanSales.from_raw(*read_sales_and_stores(spark, folder))
-    return CleanSales.from_silver(lake.read(SILVER_SALES), lake.read(BRONZE_STORES))
+    return CleanSales.from_silver(silver.read(), lake.read(BRONZE_STORES))

@@ -4,58 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents
-from tillhouse.operators.ordering import first_rows_per_group
+from tillhouse.operators.comparison import net_changes
+from tillhouse.plans.bronze import land_stores
 from tillhouse.plans.clean_sales import CleanSales
-from tillhouse.plans.silver import SILVER_SALES_BY_MONTH, build_silver, enrich, valid_sales
+from tillhouse.plans.sale_states import SaleStates, latest_states, sale_states
+from tillhouse.plans.silver import SILVER_SALES, build_silver, enrich, valid_sales
 from tillhouse.sources.inputs import read_input, read_sales_and_stores
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.workspace import materialize, work_folder
 
-SALE_VALUES = (
-    "store_id",
-    "item_id",
-    "quantity",
-    "unit_price",
-    "discount_pct",
-    "sale_ts",
-    "customer_email",
-)
-
-
-def sale_states(corrections: DataFrame) -> DataFrame:
-    """Each upsert or delete as the state it leaves its sale in; other change types are ignored."""
-    deleted = F.col("change_type") == "delete"
-    return corrections.where(F.col("change_type").isin("upsert", "delete")).select(
-        "sale_id",
-        "correction_id",
-        "changed_ts",
-        deleted.alias("deleted"),
-        *(F.when(~deleted, F.col(name)).alias(name) for name in SALE_VALUES),
-    )
+MERGED_STATES = "_corrections/states"
+
 
+def merged_states(silver: PartitionedTable) -> SaleStates:
+    """The states that Silver has taken in. They lie hidden inside it, and go when it is rebuilt."""
+    return SaleStates(Lake(silver.spark, silver.path), MERGED_STATES)
 
-def latest_states(states: DataFrame) -> DataFrame:
-    """Each sale's state with the latest ``changed_ts``, then the greatest ``correction_id``."""
-    newest_first = [F.desc("changed_ts"), F.desc("correction_id")]
-    return first_rows_per_group(states, 1, ["sale_id"], newest_first).drop("position")
 
+def corrected_sales(states: DataFrame, stores: DataFrame) -> DataFrame:
+    """The Silver rows of some states. They pass the same rules as any other sale."""
+    return enrich(valid_sales(states.where(~F.col("deleted")), stores), stores)
 
-def merge_states(silver: PartitionedTable, states: DataFrame, stores: DataFrame) -> None:
-    """Give the sales of stored Silver their latest states, one per sale.
 
-    A corrected sale passes the same rules as any other, so a correction can repair a sale or
-    disqualify it. Only the months that a corrected sale leaves or enters are rewritten.
+def merge_corrections(silver: PartitionedTable, corrections: DataFrame, stores: DataFrame) -> None:
+    """Apply those corrections to stored Silver that are newer than any it has for their sale.
+
+    Only stripes that overlap the corrected ids are searched, and only months in which a row really
+    changes are rewritten. The states are recorded last, so a stopped merge can simply be repeated.
     """
+    spark, remembered = silver.spark, merged_states(silver)
     silver.recover()
-    with work_folder(silver.spark, "corrections") as folder:
-        states = materialize(states, folder)
-        corrected_ids = states.select("sale_id")
-        leaving = silver.read().join(corrected_ids, "sale_id", "left_semi")
-        entering = enrich(valid_sales(states.where(~F.col("deleted")), stores), stores)
-        if months := silver.partitions_of(leaving.unionByName(entering)):
-            staying = silver.read(months).join(corrected_ids, "sale_id", "left_anti")
-            silver.replace(months, staying.unionByName(entering))
+    remembered.recover()
+    with work_folder(spark, "states") as first, work_folder(spark, "changes") as second:
+        states = materialize(remembered.newer(sale_states(corrections)), first)
+        low, high = states.agg(F.min("sale_id"), F.max("sale_id")).first()
+        if low is None:
+            return
+        nearby = silver.read().where(F.col("sale_id").between(low, high))
+        stored = nearby.join(states, "sale_id", "left_semi")
+        changes = materialize(net_changes(stored, corrected_sales(states, stores)), second)
+        silver.apply_changes(changes, ["sale_id"])
+        remembered.record(states)
 
 
 def silver_merge_corrections(
@@ -63,14 +53,15 @@ def silver_merge_corrections(
 ) -> DataFrame:
     """Merge the back office's corrections into Silver and return the table.
 
-    Silver is first written from the raw sales, unless ``rebuild`` is off.
+    Silver is first written from the raw sales, unless ``rebuild`` is off. It remembers what it has
+    merged, so corrections may come in any order and need to be given only once.
     """
-    raw, stores = read_sales_and_stores(spark, input_dir)
-    corrections = read_input(spark, input_dir, "sale_corrections")
-    silver = PartitionedTable(Lake(spark, lake_root), SILVER_SALES_BY_MONTH)
+    lake, corrections = Lake(spark, lake_root), read_input(spark, input_dir, "sale_corrections")
+    stores = land_stores(lake, read_input(spark, input_dir, "stores"))
+    silver = PartitionedTable(lake, SILVER_SALES)
     if rebuild:
-        silver.overwrite(build_silver(raw, stores))
-    merge_states(silver, latest_states(sale_states(corrections)), stores)
+        silver.overwrite(build_silver(read_input(spark, input_dir, "raw_sales"), stores))
+    merge_corrections(silver, corrections, stores)
     return silver.read()
 
 

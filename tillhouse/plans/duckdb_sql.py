@@ -73,21 +73,40 @@ REJECTED_SALES = f"""
     GROUP BY ALL
 """
 
-SALES_BY_STORE = f"""
+_STORE_MART = """
     SELECT region, city, store_name, count(*) AS sales_count,
            sum(quantity)::BIGINT AS total_quantity,
            sum(net_amount)::DOUBLE AS total_revenue,
            ((sum(net_amount) * 200)::HUGEINT + count(net_amount))
                // nullif(2 * count(net_amount), 0) / 100 AS avg_order_value,
            count(DISTINCT customer_email) AS unique_customers
-    FROM ({CLEAN_SALES}) GROUP BY region, city, store_name
+    FROM ({silver}) GROUP BY region, city, store_name
 """
 
-DAILY_REVENUE = f"""
+_DAILY_MART = """
     SELECT sale_date, count(*) AS orders, sum(net_amount)::DOUBLE AS revenue,
            ((sum(discount_pct::DECIMAL(4, 3)) * 2000)::HUGEINT + count(discount_pct))
                // nullif(2 * count(discount_pct), 0) / 1000 AS avg_discount
-    FROM ({CLEAN_SALES}) GROUP BY sale_date
+    FROM ({silver}) GROUP BY sale_date
+"""
+
+SALES_BY_STORE = _STORE_MART.format(silver=CLEAN_SALES)
+
+DAILY_REVENUE = _DAILY_MART.format(silver=CLEAN_SALES)
+
+CORRECTED_LAKE_SUMMARY = f"""
+    WITH silver AS ({_SILVER_FROM.format(sales=_CORRECTED_SALES)})
+    SELECT 'gold/sales_by_store' AS dataset, * RENAME (total_revenue AS revenue)
+    FROM ({_STORE_MART.format(silver="FROM silver")})
+    UNION ALL BY NAME
+    SELECT 'gold/daily_revenue' AS dataset, * RENAME (orders AS sales_count)
+    FROM ({_DAILY_MART.format(silver="FROM silver")})
+    UNION ALL BY NAME
+    SELECT 'silver/sales' AS dataset, count(*) AS sales_count,
+           sum(quantity)::BIGINT AS total_quantity, sum(net_amount)::DOUBLE AS revenue
+    FROM silver
+    UNION ALL BY NAME
+    SELECT 'bronze/sales' AS dataset, count(*) AS sales_count FROM raw_sales
 """
 
 TOP_STORES = f"""

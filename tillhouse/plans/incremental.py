@@ -5,97 +5,75 @@ by mistake without changing the result.
 """
 
 import logging
-import re
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import InvalidArgument
-from tillhouse.functions.dates import in_month, month_label, utc_day
+from tillhouse.functions.dates import around_days, in_month, month_label, utc_day
 from tillhouse.functions.money import cents, from_cents
-from tillhouse.plans.bronze import BRONZE_SALES
+from tillhouse.plans.bronze import BRONZE_SALES, land_once, land_stores
 from tillhouse.plans.clean_sales import CleanSales
+from tillhouse.plans.corrections import corrected_sales, merged_states
 from tillhouse.plans.gold import DAILY_REVENUE_BY_YEAR, daily_revenue
-from tillhouse.plans.silver import SILVER_SALES_BY_MONTH, build_silver
-from tillhouse.sources import filesystem
+from tillhouse.plans.silver import SILVER_SALES, build_silver
 from tillhouse.sources.inputs import read_input, read_sales_and_stores
-from tillhouse.sources.lake import Dataset, Lake
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-DELIVERIES = "bronze/deliveries"
-
-# One folder level that is not hidden from Spark's readers.
-_DELIVERY_NAME = re.compile(r"[^_./][^/]*")
-
-
-def delivery(name: str) -> Dataset:
-    """The Bronze dataset that holds one delivery of raw sales."""
-    if not _DELIVERY_NAME.fullmatch(name):
-        raise InvalidArgument(f"{name!r} cannot name a delivery's folder")
-    return Dataset(f"{DELIVERIES}/{name}", BRONZE_SALES.layout, BRONZE_SALES.schema)
-
 
 def append_new_sales(silver: PartitionedTable, raw: DataFrame, stores: DataFrame) -> None:
-    """Add the clean sales that the table lacks, in new files.
+    """Add, in new files, the clean sales that the table lacks and that no correction has settled.
 
     A copy has its original's month and id. Only the delivery's months are therefore searched, and
     within them only the stripes whose ids overlap the delivery's.
     """
+    remembered = merged_states(silver)
     silver.recover()
+    remembered.recover()
     sales = build_silver(raw, stores)
-    if silver.partitions():
+    if silver.partitions() or not remembered.is_empty():
         month, sale_id = month_label(utc_day("sale_ts")), F.col("sale_id")
         months, low, high = raw.agg(F.collect_set(month), F.min(sale_id), F.max(sale_id)).first()
-        stored = silver.read(months).select(sale_id).where(sale_id.between(low, high))
-        sales = sales.join(stored, "sale_id", "left_anti")
+        known = silver.read(months).select(sale_id).union(remembered.sale_ids())
+        sales = sales.join(known.where(sale_id.between(low, high)), "sale_id", "left_anti")
     silver.append(sales)
 
 
 def load_deliveries(lake: Lake, silver: PartitionedTable, stores: DataFrame) -> list[str]:
-    """Load the complete Bronze deliveries that the table has not recorded; return their names.
-
-    A delivery that was landed anew under its old name counts as not recorded.
-    """
-    loaded = []
-    folders = filesystem.child_names(lake.spark, lake.path(DELIVERIES))
-    for name in filter(_DELIVERY_NAME.fullmatch, folders):
-        landed_at = lake.finished_at(delivery(name))
-        change_id = f"delivery-{name}-{landed_at}"
-        if landed_at is None or silver.has_applied(change_id):
-            continue
-        append_new_sales(silver, lake.read(delivery(name)), stores)
-        silver.mark_applied(change_id)
-        log.info("loaded delivery %s into %s", name, silver.path)
-        loaded.append(name)
-    return loaded
+    """Load the complete Bronze deliveries that the table has not recorded; return their ids."""
+    bronze = PartitionedTable(lake, BRONZE_SALES)
+    waiting = sorted(set(bronze.applied()).difference(silver.applied()))
+    for delivery_id in waiting:
+        append_new_sales(silver, bronze.appended(delivery_id), stores)
+        silver.mark_applied(delivery_id)
+        log.info("loaded delivery %s into %s", delivery_id, silver.path)
+    return waiting
 
 
 def backfill_month(
     silver: PartitionedTable, raw: DataFrame, stores: DataFrame, month: str
 ) -> DataFrame:
-    """Rebuild one ``YYYY-MM`` of Silver, or ``unknown``, from Bronze.
+    """Rebuild one ``YYYY-MM`` of Silver, or ``unknown``, keeping the corrections in effect.
 
     Returns every stored month with its ``rows_before``, its ``row_count`` and its ``revenue``.
     """
-    rebuilt = build_silver(raw.where(in_month("sale_ts", month)), stores)
+    chosen, remembered = in_month("sale_ts", month), merged_states(silver)
     silver.recover()
-    replaced_rows = silver.read([month]).count()
-    silver.replace([month], rebuilt)
-    rows_before = F.when(F.col("sale_month") == month, replaced_rows).otherwise(F.count("*"))
-    return (
-        silver.scan()
-        .groupBy("sale_month")
-        .agg(
-            rows_before.alias("rows_before"),
-            F.count("*").alias("row_count"),
-            from_cents(F.sum(cents("net_amount"))).alias("revenue"),
-        )
-    )
+    remembered.recover()
+    before = materialize(silver.scan().groupBy("sale_month").agg(F.count("*").alias("rows_before")))
+    as_sent = build_silver(raw.where(chosen), stores)
+    uncorrected = as_sent.join(remembered.sale_ids(), "sale_id", "left_anti")
+    corrected = corrected_sales(remembered.read().where(chosen), stores)
+    silver.replace([month], uncorrected.unionByName(corrected))
+
+    revenue = from_cents(F.sum(cents("net_amount"))).alias("revenue")
+    after = silver.scan().groupBy("sale_month").agg(F.count("*").alias("row_count"), revenue)
+    return before.join(after, "sale_month", "right").fillna({"rows_before": 0})
 
 
 def restate_days(mart: PartitionedTable, clean: CleanSales, days: DataFrame) -> DataFrame:
@@ -122,30 +100,34 @@ def restate_days(mart: PartitionedTable, clean: CleanSales, days: DataFrame) ->
 
 
 def land_delivery(spark: SparkSession, input_dir: str, lake_root: str, *, name: str) -> DataFrame:
-    """Land the input's raw sales in Bronze as one named delivery, beside the earlier ones."""
-    return Lake(spark, lake_root).store(delivery(name), read_input(spark, input_dir, "raw_sales"))
+    """Add the input's raw sales to Bronze as one named delivery, and return them as stored.
+
+    The same rows under the same name are landed only once.
+    """
+    bronze = PartitionedTable(Lake(spark, lake_root), BRONZE_SALES)
+    return bronze.appended(land_once(bronze, read_input(spark, input_dir, "raw_sales"), name))
 
 
 def load_silver_deliveries(spark: SparkSession, input_dir: str, lake_root: str) -> DataFrame:
-    """Load the newly landed Bronze deliveries into the monthly Silver table, and return it.
+    """Load the newly landed Bronze deliveries into Silver, and return the table.
 
     Only sales that the table lacks are added, in new files, so a delivery may come twice. The input
     folder supplies the stores.
     """
     lake = Lake(spark, lake_root)
-    silver = PartitionedTable(lake, SILVER_SALES_BY_MONTH)
-    load_deliveries(lake, silver, read_input(spark, input_dir, "stores"))
+    silver = PartitionedTable(lake, SILVER_SALES)
+    load_deliveries(lake, silver, land_stores(lake, read_input(spark, input_dir, "stores")))
     return silver.read()
 
 
 def backfill_silver_month(
     spark: SparkSession, input_dir: str, lake_root: str, *, month: str
 ) -> DataFrame:
-    """Rebuild one month of the monthly Silver table to take in its late sales; touch no other.
+    """Rebuild one month of Silver to take in its late sales; touch no other.
 
     Returns every stored month with its rows before and after, and its revenue.
     """
-    silver = PartitionedTable(Lake(spark, lake_root), SILVER_SALES_BY_MONTH)
+    silver = PartitionedTable(Lake(spark, lake_root), SILVER_SALES)
     return backfill_month(silver, *read_sales_and_stores(spark, input_dir), month)
 
 
@@ -160,17 +142,19 @@ def refresh_daily_revenue(
     """Restate the days of the daily mart on which newly received sales were made, and no others.
 
     Without ``received_after``, all the input's sales count as new, which builds the mart. Days are
-    recomputed from the input, which must hold all their sales. With ``through_silver``, new sales
-    are added to the monthly Silver table instead, and only its touched months are read.
+    recomputed from the input, which must hold all their sales and is scanned only for those days.
+    With ``through_silver``, new sales are added to Silver instead, whose corrections then count
+    too, and only its touched months are read.
     """
     lake = Lake(spark, lake_root)
     raw, stores = read_sales_and_stores(spark, input_dir)
     arrived = raw.where(F.col("received_ts") > received_after) if received_after else raw
     days = materialize(arrived.select(utc_day("sale_ts").alias("sale_date")).distinct())
     if through_silver:
-        silver = PartitionedTable(lake, SILVER_SALES_BY_MONTH)
+        silver = PartitionedTable(lake, SILVER_SALES)
         append_new_sales(silver, arrived, stores)
         clean = CleanSales.from_silver(silver.read(silver.partitions_of(days)), stores)
     else:
-        clean = CleanSales.from_raw(raw, stores)
+        touched = around_days("sale_ts", [row.sale_date for row in days.collect()])
+        clean = CleanSales.from_raw(raw.where(touched), stores)
     return restate_days(PartitionedTable(lake, DAILY_REVENUE_BY_YEAR), clean, days)

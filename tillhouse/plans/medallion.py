@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -29,16 +28,14 @@ class _Step(NamedTuple):
     revenue_column: str | None = None
 
 
-def _steps(lake: Lake, raw: DataFrame, stores: DataFrame) -> list[_Step]:
+def _steps(lake: Lake, raw: DataFrame, stores: DataFrame, bronze_sales: Dataset) -> list[_Step]:
     """The five datasets in build order. Each layer reads the stored files of the one before."""
-    bronze_sales = replace(BRONZE_SALES, schema=raw.schema)
-    bronze_stores = replace(BRONZE_STORES, schema=stores.schema)
 
     def silver() -> DataFrame:
-        return build_silver(lake.read(bronze_sales), lake.read(bronze_stores))
+        return build_silver(lake.read(bronze_sales), lake.read(BRONZE_STORES))
 
     def clean() -> CleanSales:
-        return CleanSales.from_silver(lake.read(SILVER_SALES), lake.read(bronze_stores))
+        return CleanSales.from_silver(lake.read(SILVER_SALES), lake.read(BRONZE_STORES))
 
     def store_mart() -> DataFrame:
         return gold.sales_by_store(clean()).orderBy(gold.store_order())
@@ -49,8 +46,8 @@ def _steps(lake: Lake, raw: DataFrame, stores: DataFrame) -> list[_Step]:
     return [
         _Step(bronze_sales, lambda: raw),
         # Stores that are older than the sales are left over from an earlier run.
-        _Step(bronze_stores, lambda: stores, (bronze_sales,)),
-        _Step(SILVER_SALES, silver, (bronze_sales, bronze_stores), "net_amount"),
+        _Step(BRONZE_STORES, lambda: stores, (bronze_sales,)),
+        _Step(SILVER_SALES, silver, (bronze_sales, BRONZE_STORES), "net_amount"),
         _Step(gold.SALES_BY_STORE, store_mart, (SILVER_SALES,), "total_revenue"),
         _Step(gold.DAILY_REVENUE, daily_mart, (SILVER_SALES,), "revenue"),
     ]
@@ -79,14 +76,19 @@ def _describe(lake: Lake, step: _Step, write_s: float | None) -> DataFrame:
 
 
 def build_layers(
-    lake: Lake, raw: DataFrame, stores: DataFrame, *, resume: bool = False
+    lake: Lake,
+    raw: DataFrame,
+    stores: DataFrame,
+    *,
+    resume: bool = False,
+    bronze_sales: Dataset = BRONZE_SALES,
 ) -> DataFrame:
     """Write the five datasets and return a row about each, as read back.
 
     With ``resume``, datasets that a stopped run had finished are kept; their ``write_s`` is null.
     """
     reports = []
-    for step in _steps(lake, raw, stores):
+    for step in _steps(lake, raw, stores, bronze_sales):
         keep = resume and _is_current(lake, step)
         log.info("%s %s", "keeping" if keep else "writing", lake.path(step.dataset.name))
         write_s = None if keep else lake.write(step.dataset, step.rows())

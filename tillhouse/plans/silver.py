@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, utc_day
-from tillhouse.functions.money import cents, divide_half_up, from_cents, thousandths
+from tillhouse.functions.money import cents, from_cents, share_half_up, thousandths
 from tillhouse.functions.text import folded
 from tillhouse.operators.copies import count_copies, drop_copies
 from tillhouse.sources.inputs import read_sales_and_stores
@@ -46,9 +46,8 @@ SILVER_SCHEMA = columns(
     sale_date=DATE,
     customer_email=STRING,
 )
-SILVER_SALES = Dataset("silver/sales", ORC_ZSTD, SILVER_SCHEMA)
-SILVER_SALES_BY_MONTH = PartitionedDataset(
-    "silver/sales_by_month", ORC_ZSTD, SILVER_SCHEMA, "sale_month", lambda: month_label("sale_date")
+SILVER_SALES = PartitionedDataset(
+    "silver/sales", ORC_ZSTD, SILVER_SCHEMA, "sale_month", lambda: month_label("sale_date")
 )
 REJECTED_SALES = Dataset(
     "quarantine/sales", PARQUET_ZSTD, columns(RAW_SALES, reasons=STRING, copies=BIGINT)
@@ -89,7 +88,7 @@ def any_fault() -> Column:
 def with_measures(sales: DataFrame) -> DataFrame:
     """Normalise the e-mail and add the UTC day and the amounts as whole numbers."""
     gross = F.col("quantity") * cents("unit_price")
-    discount = divide_half_up(F.col("gross_cents") * F.col("discount_thousandths"), 1000)
+    discount = share_half_up(F.col("gross_cents"), F.col("discount_thousandths"))
     return sales.withColumns(
         {
             "customer_email": folded("customer_email"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import MissingSetting
 from tillhouse.operators.copies import count_copies
+from tillhouse.plans.bronze import BRONZE_SALES
 from tillhouse.plans.medallion import build_layers, show_marts
 from tillhouse.sources import catalog, generators
 from tillhouse.sources.inputs import read_input
@@ -25,7 +26,7 @@ def _size(spark: SparkSession, input_dir: str | None, table: str, rows: int | No
 def _fill_orders_table(lake: Lake, name: str, orders: DataFrame) -> DataFrame:
     table = f"{catalog.LAKE_SCHEMA}.{name}"
     catalog.recreate_table(lake, table, STORE_ORDERS)
-    catalog.insert_rows(table, orders)
+    catalog.insert_rows(lake, table, orders)
     return lake.spark.table(table)
 
 
@@ -52,7 +53,9 @@ def synthetic_medallion_elt(
     """Load-test all three layers on generated sales, in the folder ``load_test`` of the lake."""
     sales = generators.dirty_sales(spark, _size(spark, input_dir, "raw_sales", rows))
     lake = Lake(spark, Lake(spark, lake_root).path("load_test"))
-    report = build_layers(lake, sales, generators.demo_stores(spark))
+    # Generated sales have no time of receipt by which Bronze could be partitioned.
+    bronze = Dataset(BRONZE_SALES.name, BRONZE_SALES.layout, sales.schema)
+    report = build_layers(lake, sales, generators.demo_stores(spark), bronze_sales=bronze)
     show_marts(lake)
     return report
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.errors import VerificationFailed
 from tillhouse.functions.money import cents, ratio_half_up
 from tillhouse.plans.bronze import BRONZE_SALES, BRONZE_STORES
+from tillhouse.plans.corrections import corrected_sales, merged_states
 from tillhouse.plans.gold import DAILY_REVENUE, SALES_BY_STORE
 from tillhouse.plans.medallion import build_layers
 from tillhouse.plans.silver import FAULTS, SILVER_SALES, flag_faults, valid_sales
 from tillhouse.sources.inputs import read_sales_and_stores
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.reports import report_frame
 
 # Each check, with the figure that it expects and the figure that must equal it.
@@ -51,12 +53,15 @@ def _figures(rows: DataFrame, **aggregates: Column) -> DataFrame:
 def reconcile(lake: Lake) -> DataFrame:
     """Check stored Silver against Bronze and both marts against Silver, each from its own files.
 
-    Raises ``VerificationFailed`` naming every check that differs.
+    Merged corrections count. Raises ``VerificationFailed`` naming every check that differs.
     """
-    clean = valid_sales(lake.read(BRONZE_SALES), lake.read(BRONZE_STORES))
-    silver = lake.read(SILVER_SALES)
+    table = PartitionedTable(lake, SILVER_SALES)
+    silver, stores, states = table.read(), lake.read(BRONZE_STORES), merged_states(table)
+    as_sent = valid_sales(lake.read(BRONZE_SALES), stores).select("sale_id").distinct()
+    corrected = corrected_sales(states.read(), stores).select("sale_id")
+    clean = as_sent.join(states.sale_ids(), "sale_id", "left_anti").union(corrected)
     parts = [
-        _figures(clean, clean_sales=F.count_distinct("sale_id")),
+        _figures(clean, clean_sales=F.count("*")),
         _figures(silver, silver_ids=F.count_distinct("sale_id")),
         _figures(
             silver,

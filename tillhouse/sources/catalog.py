@@ -1,5 +1,6 @@
 """Typed tables in the session's catalog, addressed by name."""
 
+import re
 from time import perf_counter
 from uuid import uuid4
 
@@ -7,39 +8,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import InvalidArgument, UnsupportedLayout
+from tillhouse.session import temporary_settings
 from tillhouse.sources import filesystem
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.layouts import PARQUET_ZSTD, Layout, require_available
+from tillhouse.sources.layouts import WRITER_CODECS, Layout, require_available
 
 LAKE_SCHEMA = "lakehouse"
-DEFAULT_TABLE_LAYOUT = PARQUET_ZSTD
+TABLE_CODECS = ("none", "snappy", "lz4", "zstd", "gzip")
+INITIAL_TABLE_CODEC = "zstd"
 
+_CODEC_SETTING = "_settings/table_codec"
 
-def ensure_schema(lake: Lake, schema_name: str) -> None:
-    """Create a schema under the lake root unless the catalog has one of that name.
 
-    Its folder gets a new name, so files left by a catalog that has forgotten them never block it.
-    """
-    folder = filesystem.qualified(lake.spark, lake.path("tables", f"{schema_name}-{uuid4().hex}"))
+def _table_codec(name: str) -> str:
+    if name.lower() not in TABLE_CODECS:
+        raise UnsupportedLayout(f"{name!r} is none of the codecs {', '.join(TABLE_CODECS)}")
+    return name.lower()
+
+
+def default_codec(lake: Lake) -> str:
+    """The codec of inserts for which neither they nor their table name one."""
+    setting = lake.path(_CODEC_SETTING)
+    if not filesystem.exists(lake.spark, setting):
+        return INITIAL_TABLE_CODEC
+    return _table_codec(filesystem.read_text(lake.spark, setting))
+
+
+def set_default_codec(lake: Lake, codec: str) -> None:
+    """Store the default in the lake, for later inserts of any session. No file is rewritten."""
+    filesystem.write_text(lake.spark, lake.path(_CODEC_SETTING), _table_codec(codec))
+
+
+def _new_schema_folder(lake: Lake, schema_name: str) -> str:
+    """A new name, so that files left by a catalog that has forgotten them never block it."""
+    return filesystem.qualified(lake.spark, lake.path("tables", f"{schema_name}-{uuid4().hex}"))
+
+
+def ensure_schema(lake: Lake, schema_name: str) -> None:
+    """Create a schema under the lake root unless the catalog has one of that name."""
     lake.spark.sql(
         "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-        {"name": schema_name, "folder": folder},
+        {"name": schema_name, "folder": _new_schema_folder(lake, schema_name)},
     )
 
 
+def _place_schema(lake: Lake, schema_name: str) -> None:
+    """See to it that the schema's next table lies under the lake root.
+
+    A schema that this library made for another root is pointed here; the tables it has stay where
+    they are. Anyone else's schema outside the root is refused.
+    """
+    spark, names = lake.spark, {"name": schema_name}
+    ensure_schema(lake, schema_name)
+    location = dict(spark.sql("DESCRIBE SCHEMA IDENTIFIER(:name)", names).collect())["Location"]
+    root = filesystem.qualified(spark, lake.root)
+    if f"{filesystem.qualified(spark, location)}/".startswith(f"{root.rstrip('/')}/"):
+        return
+    if not re.search(rf"/tables/{re.escape(schema_name)}-[0-9a-f]{{32}}$", location):
+        raise InvalidArgument(f"schema {schema_name} lies at {location}, outside {lake.root}")
+    folder = {"folder": _new_schema_folder(lake, schema_name)}
+    spark.sql("ALTER SCHEMA IDENTIFIER(:name) SET LOCATION :folder", names | folder)
+
+
 def recreate_table(
-    lake: Lake, table: str, schema: StructType, layout: Layout = DEFAULT_TABLE_LAYOUT
+    lake: Lake, table: str, schema: StructType, stored_as: Layout | str = "parquet"
 ) -> None:
-    """Drop ``[catalog.]schema.table`` if present and create it empty.
+    """Drop ``[catalog.]schema.table`` if present and create it empty under the lake root.
 
-    The codec is a property of the table, so inserts use it and other writes don't.
+    Given a whole layout, the table always uses that codec. Given only a format, it leaves the codec
+    to each insert.
     """
-    require_available(lake.spark, layout)
-    ensure_schema(lake, table.rpartition(".")[0])
+    file_format, options = stored_as, {}
+    if isinstance(stored_as, Layout):
+        require_available(lake.spark, stored_as)
+        file_format, options = stored_as.file_format, stored_as.writer_options()
+    _place_schema(lake, table.rpartition(".")[0])
     drop_table(lake.spark, table)
-    lake.spark.catalog.createTable(
-        table, source=layout.file_format, schema=schema, **layout.writer_options()
-    )
+    lake.spark.catalog.createTable(table, source=file_format, schema=schema, **options)
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -47,11 +93,20 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
 
 
-def insert_rows(table: str, rows: DataFrame) -> float:
-    """Append rows by column position and return the seconds that took."""
-    started = perf_counter()
-    rows.write.insertInto(table)
-    return perf_counter() - started
+def insert_rows(lake: Lake, table: str, rows: DataFrame, codec: str | None = None) -> float:
+    """Append rows by column position and return the seconds that took.
+
+    Unless the table has its own codec, they get the one named here or else the lake's default.
+    """
+    chosen = _table_codec(codec) if codec else default_codec(lake)
+    settings = {
+        f"spark.sql.{file_format}.compression.codec": names[chosen]
+        for file_format, names in WRITER_CODECS.items()
+    }
+    with temporary_settings(rows.sparkSession, settings):
+        started = perf_counter()
+        rows.write.insertInto(table)
+        return perf_counter() - started
 
 
 def table_location(spark: SparkSession, table: str) -> str:

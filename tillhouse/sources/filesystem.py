@@ -3,6 +3,7 @@
 Calls go to the session's Hadoop file systems, so any path that Spark can write works here too.
 """
 
+from collections import defaultdict
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -69,6 +70,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
+def newest_child_millis(spark: SparkSession, folder: str) -> int:
+    """When the newest entry directly inside a folder was written; 0 if there is none."""
+    store, location = _open(spark, folder)
+    entries = store.listStatus(location) if store.exists(location) else []
+    return max((entry.getModificationTime() for entry in entries), default=0)
+
+
 def footprint(spark: SparkSession, path: str) -> Footprint:
     """Count and size of the data files under a path, from the store's own totals.
 
@@ -118,7 +126,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnedFolder:
-    """A folder that this run creates under a new name: the only kind the library ever removes.
+    """A folder that this run creates under a new name, and may therefore remove.
 
     As a context manager it is removed on leaving.
     """
@@ -142,3 +150,26 @@ class OwnedFolder:
 
     def __exit__(self, *_) -> None:
         self.remove()
+
+
+class OwnedFiles:
+    """Data files that this run wrote, and may therefore remove wherever their folder has moved.
+
+    Spark puts an id of the write into each file's name, so no other file can be taken for them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._names: dict[str, set[str]] = defaultdict(set)
+
+    def claim(self, parent: str, folder: str) -> None:
+        """Record the files of a new folder that this run has just written."""
+        self._names[folder].update(child_names(self._spark, join(parent, folder)))
+
+    def remove(self, parent: str, folder: str) -> None:
+        """Delete the recorded files that lie in a folder of that name, and no others."""
+        path = join(parent, folder)
+        for name in self._names[folder].intersection(child_names(self._spark, path)):
+            store, location = _open(self._spark, join(path, name))
+            store.delete(location, False)
+            self._names[folder].remove(name)

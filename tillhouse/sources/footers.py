@@ -1,7 +1,7 @@
-"""What Parquet files record about themselves, read by the executors without decoding any row."""
+"""What data files record about themselves, read by the executors without decoding any row."""
 
 import pyarrow as pa
-from pyarrow import parquet
+from pyarrow import orc, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -70,3 +70,30 @@ def parquet_columns(spark: SparkSession, folder: str, *, whole_files: bool = Fal
     files = data_files(spark, folder, with_content=True)
     sources = files.select("file_path", "size_bytes", source.alias("source"))
     return sources.mapInArrow(read_footers, schema)
+
+
+def file_codecs(files: DataFrame, folder: str) -> DataFrame:
+    """Add ``file_rows`` and the recorded ``codec`` to a listing of a folder's Parquet or ORC files.
+
+    The codec is in lower case, and null for a file without rows.
+    """
+    spark = files.sparkSession
+    client, location = task_client(spark, folder)
+    recorded_type = pa.struct([("file_rows", pa.int64()), ("codec", pa.string())])
+
+    def describe(path):
+        with client.open_input_file(path) as file:
+            if path.endswith(".orc"):
+                tail = orc.ORCFile(file)
+                return tail.nrows, tail.compression if tail.nrows else None
+            footer = parquet.read_metadata(file)
+        codec = footer.row_group(0).column(0).compression if footer.num_rows else None
+        return footer.num_rows, codec
+
+    @F.arrow_udf("file_rows bigint, codec string")
+    def recorded(paths: pa.Array) -> pa.Array:
+        return pa.array(map(describe, paths.to_pylist()), recorded_type)
+
+    described = files.withColumn("recorded", recorded(client_path(spark, folder, location)))
+    codec = F.lower("recorded.codec").alias("codec")
+    return described.select(*files.columns, "recorded.file_rows", codec)

@@ -1,6 +1,5 @@
 """Named datasets under a lake root."""
 
-import logging
 from dataclasses import dataclass
 from time import perf_counter
 
@@ -13,8 +12,6 @@ from tillhouse.sources.filesystem import Footprint
 from tillhouse.sources.layouts import Layout
 from tillhouse.sources.workspace import work_folder
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -24,6 +21,10 @@ class Dataset:
     layout: Layout
     schema: StructType
 
+    def write(self, rows: DataFrame, path: str, mode: str) -> None:
+        """Store rows at a path, matching columns by name."""
+        self.layout.write(rows.to(self.schema), path, mode)
+
 
 class Lake:
     """A lake root, local or on an object store.
@@ -42,29 +43,22 @@ class Lake:
     def read(self, dataset: Dataset) -> DataFrame:
         """A stored dataset with its declared schema; the files themselves name their codec."""
         reader = self.spark.read.format(dataset.layout.file_format).schema(dataset.schema)
-        return reader.load(self.path(dataset.name))
+        return reader.load(self.path(dataset.name)).select(dataset.schema.names)
 
     def write(self, dataset: Dataset, rows: DataFrame) -> float:
         """Replace a dataset, matching columns by name, and return the seconds that took."""
-        declared = rows.to(dataset.schema)
         started = perf_counter()
-        dataset.layout.write(declared, self.path(dataset.name), "overwrite")
+        dataset.write(rows, self.path(dataset.name), "overwrite")
         return perf_counter() - started
 
     def store(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        """Replace a dataset, log its schema, rows, bytes, files and seconds, and read it back."""
+        """Replace a dataset, print its schema, rows, bytes, files and seconds, and read it back."""
         written = Observation()
         seconds = self.write(dataset, rows.observe(written, F.count("*").alias("rows")))
         files, size = self.footprint(dataset)
-        log.info(
-            "wrote %s as %s: %d rows, %d bytes, %d files, %.2f s, %s",
-            self.path(dataset.name),
-            dataset.layout.name,
-            written.get["rows"],
-            size,
-            files,
-            seconds,
-            dataset.schema.simpleString(),
+        print(
+            f"wrote {self.path(dataset.name)} as {dataset.layout}: {written.get['rows']} rows,"
+            f" {size} bytes, {files} files, {seconds:.2f} s, {dataset.schema.simpleString()}"
         )
         return self.read(dataset)
 

@@ -3,36 +3,77 @@
 Spark's dynamic partition overwrite deletes a partition before its successor is in place, skips
 partitions that became empty and leaves no moment to check the new files. Here new partitions are
 written aside, checked, and swapped in by rename, while a note in the table says how far the swap
-got. Nothing is deleted: replaced files stay under ``_changes/attempts``, hidden from readers,
-until the store's retention rule expires them. A table has one writer at a time.
+got. Appended files are moved in under such a note too. A table has one writer at a time.
+
+A run removes the replaced files that it wrote itself, so a stream leaves no trail of copies. Those
+of earlier runs are never deleted: they stay under ``_changes/attempts``, hidden from readers, and
+``retired_folders`` says which of them are safe to expire.
 """
 
 import json
 import logging
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import UnfinishedChange, VerificationFailed
+from tillhouse.functions.units import MIB
 from tillhouse.session import side_by_side
 from tillhouse.sources import filesystem
-from tillhouse.sources.filesystem import Footprint
+from tillhouse.sources.filesystem import Footprint, OwnedFiles
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.schemas import STRING, columns
 
 log = logging.getLogger(__name__)
 
+TARGET_FILE_BYTES = 128 * MIB
+SPARE_FILES = 16
+
+_CHANGES = "_changes"
+_NOTES = ("retiring", "installing", "appending")
+
 
 @dataclass(frozen=True)
 class PartitionedDataset(Dataset):
-    """A dataset with the rule that gives each row its partition: short, plain, non-null text."""
+    """A dataset with the rule that gives each row its partition: short, plain, non-null text.
+
+    Rows that come ``in_order`` of their partitions, or nearly so, are written without a shuffle.
+    """
 
     partition_column: str
     partition_of: Callable[[], Column]
+    in_order: bool = False
+
+    def write(self, rows: DataFrame, path: str, mode: str) -> None:
+        """Gather each partition's rows and write them; Spark splits a large one over many tasks."""
+        column = self.partition_column
+        labelled = rows.to(self.schema).withColumn(column, self.partition_of())
+        gathered = labelled if self.in_order else labelled.hint("rebalance", column)
+        self.layout.write(gathered, path, mode, [column])
+
+
+def retired_folders(spark: SparkSession, table_path: str) -> dict[str, int]:
+    """A table's folders of replaced or abandoned files, and since when, in epoch milliseconds.
+
+    Each step of a change adds an entry to its folder, so the newest entry dates the last step. The
+    folder of a change that is still to be recovered is left out.
+    """
+    changes = filesystem.join(table_path, _CHANGES)
+    notes = set(filesystem.child_names(spark, changes)).intersection(_NOTES)
+    pending = {_read_note(spark, filesystem.join(changes, note))["attempt"] for note in notes}
+    attempts = filesystem.join(changes, "attempts")
+    names = [name for name in filesystem.child_names(spark, attempts) if name not in pending]
+    folders = (filesystem.join(attempts, name) for name in names)
+    return {folder: filesystem.newest_child_millis(spark, folder) for folder in folders}
+
+
+def _read_note(spark: SparkSession, path: str) -> dict:
+    return json.loads(filesystem.read_text(spark, path))
 
 
 class PartitionedTable:
@@ -42,13 +83,20 @@ class PartitionedTable:
         self.spark = lake.spark
         self.dataset = dataset
         self.path = lake.path(dataset.name)
-        self._changes = filesystem.join(self.path, "_changes")
-        self._retiring_note = filesystem.join(self._changes, "retiring")
-        self._installing_note = filesystem.join(self._changes, "installing")
+        self._changes = filesystem.join(self.path, _CHANGES)
+        self._retiring_note, self._installing_note, self._appending_note = (
+            filesystem.join(self._changes, note) for note in _NOTES
+        )
+        self._receipts = filesystem.join(self._changes, "applied")
+        self._own_files = OwnedFiles(self.spark)
+
+    def is_committed(self) -> bool:
+        """Whether the table is there, and not as the remains of an overwrite that was stopped."""
+        return self._exists(filesystem.join(self.path, "_SUCCESS")) or self._exists(self._changes)
 
     def partitions(self) -> list[str]:
         """The stored partitions, in order."""
-        if self._exists(self._retiring_note) or self._exists(self._installing_note):
+        if set(filesystem.child_names(self.spark, self._changes)).intersection(_NOTES):
             raise UnfinishedChange(f"{self.path} is being changed; if no job runs, recover it")
         return self._partitions_in(self.path)
 
@@ -60,6 +108,25 @@ class PartitionedTable:
         """Count and size of one partition's data files."""
         return filesystem.footprint(self.spark, self._folder(self.path, partition))
 
+    def written_since(self, millis: int) -> list[str]:
+        """The partitions with a file that was written at or after that time."""
+        return [
+            name
+            for name in self.partitions()
+            if filesystem.newest_child_millis(self.spark, self._folder(self.path, name)) >= millis
+        ]
+
+    def fragmented(
+        self,
+        partitions: Collection[str],
+        target_bytes: int = TARGET_FILE_BYTES,
+        spare_files: int = SPARE_FILES,
+    ) -> dict[str, int]:
+        """Those partitions that have over ``spare_files`` more than they need, and that need."""
+        sizes = {name: self.footprint(name) for name in partitions}
+        needs = {name: max(1, math.ceil(size / target_bytes)) for name, (_, size) in sizes.items()}
+        return {name: n for name, n in needs.items() if sizes[name].file_count > n + spare_files}
+
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions, or of all, with the partition column last."""
         stored = [name for name in self.partitions() if partitions is None or name in partitions]
@@ -71,11 +138,30 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, its record of changes included."""
-        self._write(rows, self.path, "overwrite")
+        self.dataset.write(rows, self.path, "overwrite")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files."""
-        self._write(rows, self.path, "append")
+    def append(self, rows: DataFrame, *, change_id: str | None = None) -> list[str]:
+        """Add rows in new files, all or none of them, and return the partitions that got any.
+
+        ``change_id`` is recorded together with the files, for ``has_applied`` and ``appended``.
+        """
+        stored = self.partitions()
+        attempt, arriving = self._stage(rows)
+        staged = self._attempt_path(attempt, "new")
+        files = {name: self._files(staged, name) for name in arriving}
+        self._post(self._appending_note, attempt, files=files, change_id=change_id)
+        self._move(set(arriving).difference(stored), staged, self.path)
+        self._finish_append(attempt, change_id)
+        return arriving
+
+    def appended(self, change_id: str) -> DataFrame:
+        """The rows of one append; or, once its files were repacked, all rows of its partitions."""
+        files = _read_note(self.spark, self._receipt(change_id))["files"]
+        if not files or any(set(files[name]) - set(self._files(self.path, name)) for name in files):
+            return self.read(files)
+        folders = {name: self._folder(self.path, name) for name in files}
+        paths = [filesystem.join(folders[name], file) for name in files for file in files[name]]
+        return self.spark.read.load(paths, self.dataset.layout.file_format, self.dataset.schema)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, *, change_id: str | None = None
@@ -86,10 +172,7 @@ class PartitionedTable:
         the swap, for ``has_applied``.
         """
         stored = set(self.partitions())
-        attempt = uuid4().hex
-        staged = self._attempt_path(attempt, "new")
-        self._write(rows, staged, "error")
-        arriving = self._partitions_in(staged)
+        attempt, arriving = self._stage(rows)
         if stray := sorted(stored.intersection(arriving).difference(partitions)):
             raise VerificationFailed(f"rows fall into {stray}, which were not to be replaced")
         self._swap(attempt, sorted(stored.intersection(partitions)), arriving, change_id)
@@ -100,6 +183,8 @@ class PartitionedTable:
         Each task concatenates some old files, so nothing is shuffled and rows keep their
         neighbours. The old files leave only once the new ones are seen to hold as many rows.
         """
+        if not file_counts:
+            return
         names, attempt = sorted(file_counts), uuid4().hex
         staged, old = self._attempt_path(attempt, "new"), self.scan(names)
 
@@ -109,6 +194,7 @@ class PartitionedTable:
             self.dataset.layout.write(rows.coalesce(file_counts[name]), self._folder(staged, name))
 
         side_by_side(self.spark, concatenate, names)
+        self._claim(staged, names)
         before, after = (
             dict(rows.groupBy(self.dataset.partition_column).count().collect())
             for rows in (old, self._scan(staged, names))
@@ -129,67 +215,104 @@ class PartitionedTable:
         kept = self.read(touched).join(keys, F.struct(*key) == F.col("changed_key"), "left_anti")
         self.replace(touched, kept.unionByName(rows.to(self.dataset.schema)))
 
+    def apply_changes(
+        self, changes: DataFrame, key: Sequence[str], *, change_id: str | None = None
+    ) -> None:
+        """Add the rows that are marked ``entering``, and remove the others by their non-null key.
+
+        Only their partitions are rewritten. ``changes`` should be stored or cached.
+        """
+        if touched := self.partitions_of(changes):
+            leaving, entering = changes.where(~F.col("entering")), changes.where("entering")
+            kept = self.read(touched).join(leaving.select(*key), list(key), "left_anti")
+            self.replace(touched, kept.unionByName(entering.drop("entering")), change_id=change_id)
+
     def has_applied(self, change_id: str) -> bool:
         """Whether a change of that name was completed."""
         return self._exists(self._receipt(change_id))
 
+    def applied(self) -> list[str]:
+        """The names of all completed changes, in order."""
+        return filesystem.child_names(self.spark, self._receipts)
+
+    def last_applied_millis(self) -> int:
+        """When the latest named change was recorded; 0 if none was."""
+        return filesystem.newest_child_millis(self.spark, self._receipts)
+
     def mark_applied(self, change_id: str) -> None:
-        """Record a change that was made by appending."""
+        """Record a change whose steps can each be repeated without harm."""
         filesystem.write_text(self.spark, self._receipt(change_id))
 
     def recover(self) -> None:
-        """Undo an append or a swap that stopped midway, if any. Writers call this first."""
-        # Hadoop would commit the finished tasks of a killed append together with the next one.
-        uncommitted = filesystem.join(self.path, "_temporary")
-        if self._exists(uncommitted):
-            filesystem.move(self.spark, uncommitted, self._attempt_path(uuid4().hex, "uncommitted"))
+        """Complete an append or undo a swap that stopped midway. Writers call this first."""
+        if self._exists(self._appending_note):
+            append = _read_note(self.spark, self._appending_note)
+            self._finish_append(append["attempt"], append["change_id"])
         if self._exists(self._installing_note):
-            swap = json.loads(filesystem.read_text(self.spark, self._installing_note))
+            swap = _read_note(self.spark, self._installing_note)
             withdrawn = self._attempt_path(swap["attempt"], f"withdrawn-{uuid4().hex}")
             installed = set(self._partitions_in(self.path)).intersection(swap["arriving"])
             self._move(installed, self.path, withdrawn)
             filesystem.move(self.spark, self._installing_note, self._retiring_note)
         if self._exists(self._retiring_note):
-            attempt = json.loads(filesystem.read_text(self.spark, self._retiring_note))["attempt"]
-            retired = self._attempt_path(attempt, "old")
-            for partition in self._partitions_in(retired):
-                self._restore(self._folder(retired, partition), self._folder(self.path, partition))
-            filesystem.move(self.spark, self._retiring_note, self._attempt_path(attempt, "undone"))
+            attempt = _read_note(self.spark, self._retiring_note)["attempt"]
+            self._merge_in(self._attempt_path(attempt, "old"))
+            filesystem.move(self.spark, self._retiring_note, self._attempt_path(attempt, "_undone"))
             log.warning("undid the unfinished change %s of %s", attempt, self.path)
 
+    def _stage(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write rows aside; return the name of that attempt and the partitions that it holds."""
+        attempt = uuid4().hex
+        staged = self._attempt_path(attempt, "new")
+        self.dataset.write(rows, staged, "error")
+        arriving = self._partitions_in(staged)
+        self._claim(staged, arriving)
+        return attempt, arriving
+
+    def _claim(self, staged: str, partitions: list[str]) -> None:
+        for name in partitions:
+            self._own_files.claim(staged, self._folder_name(name))
+
+    def _post(self, note: str, attempt: str, **details: object) -> None:
+        """Notes appear and move by rename, so they are always whole and in one place."""
+        draft = self._attempt_path(attempt, "_note")
+        filesystem.write_text(self.spark, draft, json.dumps({"attempt": attempt, **details}))
+        filesystem.move(self.spark, draft, note)
+
+    def _commit(self, note: str, attempt: str, change_id: str | None) -> None:
+        receipt = self._receipt(change_id) if change_id else self._attempt_path(attempt, "_done")
+        filesystem.move(self.spark, note, receipt)
+
+    def _finish_append(self, attempt: str, change_id: str | None) -> None:
+        self._merge_in(self._attempt_path(attempt, "new"))
+        self._commit(self._appending_note, attempt, change_id)
+
     def _swap(
         self, attempt: str, leaving: list[str], arriving: list[str], change_id: str | None
     ) -> None:
-        """Exchange folders. The note moves by rename, so it is always whole and in one place."""
-        note = self._attempt_path(attempt, "note")
-        content = json.dumps({"attempt": attempt, "arriving": arriving})
-        filesystem.write_text(self.spark, note, content)
-        filesystem.move(self.spark, note, self._retiring_note)
-        self._move(leaving, self.path, self._attempt_path(attempt, "old"))
+        retired = self._attempt_path(attempt, "old")
+        self._post(self._retiring_note, attempt, arriving=arriving)
+        self._move(leaving, self.path, retired)
         filesystem.move(self.spark, self._retiring_note, self._installing_note)
         self._move(arriving, self._attempt_path(attempt, "new"), self.path)
-        receipt = self._receipt(change_id) if change_id else self._attempt_path(attempt, "done")
-        filesystem.move(self.spark, self._installing_note, receipt)
+        self._commit(self._installing_note, attempt, change_id)
         log.info("change %s of %s replaced %s with %s", attempt, self.path, leaving, arriving)
+        for name in leaving:
+            self._own_files.remove(retired, self._folder_name(name))
 
     def _move(self, partitions: Collection[str], source: str, target: str) -> None:
         for name in partitions:
             filesystem.move(self.spark, self._folder(source, name), self._folder(target, name))
 
-    def _restore(self, retired: str, live: str) -> None:
-        """Move a folder back. Object stores rename file by file, so some may not have left."""
-        if not self._exists(live):
-            filesystem.move(self.spark, retired, live)
-            return
-        present = filesystem.child_names(self.spark, live)
-        for name in set(filesystem.child_names(self.spark, retired)).difference(present):
-            filesystem.move(self.spark, filesystem.join(retired, name), filesystem.join(live, name))
-
-    def _write(self, rows: DataFrame, root: str, mode: str) -> None:
-        """Gather each partition's rows and write them; Spark splits a large one over many tasks."""
-        dataset, column = self.dataset, self.dataset.partition_column
-        labelled = rows.to(dataset.schema).withColumn(column, dataset.partition_of())
-        dataset.layout.write(labelled.hint("rebalance", column), root, mode, [column])
+    def _merge_in(self, source: str) -> None:
+        """Move a folder's partitions into the table, file by file where one is there already."""
+        for name in self._partitions_in(source):
+            aside, live = self._folder(source, name), self._folder(self.path, name)
+            if not self._exists(live):
+                filesystem.move(self.spark, aside, live)
+                continue
+            for file in set(self._files(source, name)).difference(self._files(self.path, name)):
+                filesystem.move(self.spark, f"{aside}/{file}", f"{live}/{file}")
 
     def _scan(self, root: str, partitions: list[str]) -> DataFrame:
         schema = columns(self.dataset.schema, **{self.dataset.partition_column: STRING})
@@ -203,14 +326,20 @@ class PartitionedTable:
         names = filesystem.child_names(self.spark, root)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def _files(self, root: str, partition: str) -> list[str]:
+        return filesystem.child_names(self.spark, self._folder(root, partition))
+
     def _folder(self, root: str, partition: str) -> str:
-        return filesystem.join(root, f"{self.dataset.partition_column}={partition}")
+        return filesystem.join(root, self._folder_name(partition))
+
+    def _folder_name(self, partition: str) -> str:
+        return f"{self.dataset.partition_column}={partition}"
 
     def _attempt_path(self, attempt: str, name: str) -> str:
         return filesystem.join(self._changes, "attempts", attempt, name)
 
     def _receipt(self, change_id: str) -> str:
-        return filesystem.join(self._changes, "applied", change_id)
+        return filesystem.join(self._receipts, change_id)
 
     def _exists(self, path: str) -> bool:
         return filesystem.exists(self.spark, path)

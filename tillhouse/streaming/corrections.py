@@ -1,34 +1,12 @@
 """Following the back office's change feed, which arrives out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.money import whole_quotient
-from tillhouse.plans.corrections import SALE_VALUES, latest_states, sale_states
+from tillhouse.plans.sale_states import SaleStates, sale_states
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.layouts import PARQUET_ZSTD
-from tillhouse.sources.partitioned import PartitionedDataset, PartitionedTable
-from tillhouse.sources.schemas import BIGINT, BOOLEAN, RAW_SALES, TIMESTAMP, columns
 from tillhouse.streaming.runner import apply_batches, read_arrivals
 
-# Corrections mostly concern recent sales, whose ids are close together. Runs of ids therefore
-# share a partition, so that a batch rewrites few; wrapping around bounds the number of folders.
-IDS_PER_RUN = 2**24
-ID_PARTITIONS = 4096
-
-LIVE_SALE_STATES = PartitionedDataset(
-    "live/corrected_sales",
-    PARQUET_ZSTD,
-    columns(
-        sale_id=BIGINT,
-        correction_id=BIGINT,
-        changed_ts=TIMESTAMP,
-        deleted=BOOLEAN,
-        **{name: RAW_SALES[name].dataType for name in SALE_VALUES},
-    ),
-    "id_run",
-    lambda: F.pmod(whole_quotient(F.col("sale_id"), IDS_PER_RUN), ID_PARTITIONS).cast("string"),
-)
+LIVE_SALE_STATES = "live/corrected_sales"
 
 
 def stream_corrections_upsert(
@@ -37,16 +15,16 @@ def stream_corrections_upsert(
     """Keep a table of each corrected sale's latest state.
 
     Stored states compete with new ones, and deletes stay as rows. An older or a repeated change
-    therefore never wins, and the stream needs no state of its own.
+    therefore never wins and writes nothing, and the stream needs no state of its own. Beaten states
+    stay in the files until those are folded, so read the table through ``SaleStates``.
     """
     lake = Lake(spark, lake_root)
-    table = PartitionedTable(lake, LIVE_SALE_STATES)
+    table = SaleStates(lake, LIVE_SALE_STATES)
     table.recover()
 
     def keep_latest(batch: DataFrame, _: int) -> None:
-        if touched := table.partitions_of(batch):
-            table.replace(touched, latest_states(table.read(touched).unionByName(batch)))
+        table.record(table.newer(batch))
 
     states = sale_states(read_arrivals(spark, input_dir, "sale_corrections"))
-    apply_batches(lake, LIVE_SALE_STATES, states, every, keep_latest, output_mode="append")
+    apply_batches(lake, table.dataset, states, every, keep_latest, output_mode="append")
     return table.read()

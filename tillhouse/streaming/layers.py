@@ -11,21 +11,28 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.copies import first_arrivals
 from tillhouse.plans import gold
-from tillhouse.plans.bronze import BRONZE_SALES, BRONZE_SALES_BY_MONTH
+from tillhouse.plans.bronze import BRONZE_SALES
 from tillhouse.plans.clean_sales import CleanSales
 from tillhouse.plans.silver import SILVER_SALES, build_silver
 from tillhouse.sources.lake import Dataset, Lake
-from tillhouse.sources.partitioned import PartitionedTable
-from tillhouse.sources.reports import report_frame
+from tillhouse.sources.partitioned import PartitionedDataset, PartitionedTable
 from tillhouse.sources.schemas import STRING, columns
 from tillhouse.streaming.runner import append_to, apply_batches, read_arrivals, sales_and_stores
 
 LIVE_BRONZE = Dataset(
     "live/bronze_sales", BRONZE_SALES.layout, columns(BRONZE_SALES.schema, received_month=STRING)
 )
-LIVE_SILVER = replace(SILVER_SALES, name="live/silver_sales")
+LIVE_SILVER = Dataset("live/silver_sales", SILVER_SALES.layout, SILVER_SALES.schema)
 LIVE_DAILY_REVENUE = replace(gold.DAILY_REVENUE_BY_YEAR, name="live/daily_revenue")
-LIVE_SALES_BY_STORE = replace(gold.SALES_BY_STORE, name="live/sales_by_store")
+# A single partition, so that a new state of the mart is written aside and then swapped in.
+LIVE_SALES_BY_STORE = PartitionedDataset(
+    "live/sales_by_store",
+    gold.SALES_BY_STORE.layout,
+    gold.SALES_BY_STORE.schema,
+    "stores",
+    lambda: F.lit("all"),
+    in_order=True,
+)
 
 
 def stream_bronze_landing(
@@ -36,7 +43,7 @@ def stream_bronze_landing(
     Each input row is stored exactly once, also across restarts.
     """
     raw = read_arrivals(spark, input_dir, "raw_sales")
-    dated = raw.withColumn("received_month", BRONZE_SALES_BY_MONTH.partition_of())
+    dated = raw.withColumn("received_month", BRONZE_SALES.partition_of())
     return append_to(Lake(spark, lake_root), LIVE_BRONZE, dated, every, "received_month")
 
 
@@ -90,19 +97,18 @@ def stream_sales_by_store(
 ) -> DataFrame:
     """Keep the store mart current, exact distinct customers included.
 
-    The mart has a row per store, so each batch rewrites it whole from the running totals.
+    The mart has a row per store, so each batch swaps in a whole new one from the running totals.
     """
     lake = Lake(spark, lake_root)
     raw, stores = sales_and_stores(spark, input_dir)
     sightings = _first_sightings(gold.with_outlet(CleanSales.from_raw(raw, stores).rows, stores))
     customers = F.count("customer_email").alias("unique_customers")
     totals = sightings.groupBy("outlet_id").agg(*gold.outlet_totals(), customers)
+    mart = PartitionedTable(lake, LIVE_SALES_BY_STORE)
+    mart.recover()
 
     def store_mart(batch: DataFrame, _: int) -> None:
-        mart = gold.label_outlets(batch, stores).orderBy(gold.store_order())
-        lake.write(LIVE_SALES_BY_STORE, mart)
+        mart.replace(mart.partitions(), gold.label_outlets(batch, stores).coalesce(1))
 
     apply_batches(lake, LIVE_SALES_BY_STORE, totals, every, store_mart, output_mode="complete")
-    if not lake.footprint(LIVE_SALES_BY_STORE).file_count:
-        return report_frame(spark, [], LIVE_SALES_BY_STORE.schema)
-    return lake.read(LIVE_SALES_BY_STORE)
+    return mart.read()

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import (
     MINUTE_MICROS,
     micros_between,
-    month_label,
     period_number,
     utc_day,
+    week_label,
 )
+from tillhouse.operators.comparison import net_changes
 from tillhouse.plans.clean_sales import CleanSales
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layouts import PARQUET_ZSTD
 from tillhouse.sources.partitioned import PartitionedDataset, PartitionedTable
 from tillhouse.sources.schemas import BIGINT, STRING, TIMESTAMP, columns
+from tillhouse.sources.workspace import materialize, work_folder
 from tillhouse.streaming.runner import apply_batches, sales_and_stores
 
 LONGEST_PAUSE_MICROS = 30 * MINUTE_MICROS
@@ -35,8 +37,8 @@ LIVE_VISITS = PartitionedDataset(
         sale_count=BIGINT,
         units=BIGINT,
     ),
-    "end_month",
-    lambda: month_label(utc_day("last_ts")),
+    "end_week",
+    lambda: week_label(utc_day("last_ts")),
 )
 
 
@@ -78,16 +80,31 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
 def add_sales(visits: PartitionedTable, sales: DataFrame, change_id: str) -> None:
     """Merge new sales into the stored visits, unless that change is already in.
 
-    Only visits that end no more than a pause before the earliest new sale can change.
+    Only the batch's own visitors are sorted, and of their visits only those within a pause of the
+    batch's span of time. Only the weeks in which a visit really changes are rewritten.
     """
     if visits.has_applied(change_id):
         return
-    reach = F.timestamp_micros(F.unix_micros(F.min("sale_ts")) - LONGEST_PAUSE_MICROS)
-    count, first_month = sales.agg(F.count("*"), month_label(utc_day(reach))).first()
-    if count:
-        months = [month for month in visits.partitions() if month >= first_month]
-        merged = join_fragments(visits.read(months).unionByName(visit_fragments(sales)))
-        visits.replace(months, merged, change_id=change_id)
+    time = F.unix_micros("sale_ts")
+    earliest, latest = F.min(time) - LONGEST_PAUSE_MICROS, F.max(time) + LONGEST_PAUSE_MICROS
+    first_week = week_label(utc_day(F.timestamp_micros(earliest)))
+    span = sales.agg(earliest.alias("start"), latest.alias("end"), first_week.alias("week")).first()
+    if span.start is None:
+        return
+    weeks = [week for week in visits.partitions() if week >= span.week]
+    if not weeks:
+        visits.append(join_fragments(visit_fragments(sales)), change_id=change_id)
+        return
+    in_reach = (
+        visits.read(weeks)
+        .where(F.col("last_ts") >= F.timestamp_micros(F.lit(span.start)))
+        .where(F.col("first_ts") <= F.timestamp_micros(F.lit(span.end)))
+        .join(sales.select(*VISITOR).distinct(), list(VISITOR), "left_semi")
+    )
+    merged = join_fragments(in_reach.unionByName(visit_fragments(sales)))
+    with work_folder(visits.spark, "changes") as folder:
+        changes = materialize(net_changes(in_reach, merged), folder)
+        visits.apply_changes(changes, [*VISITOR, "first_ts"], change_id=change_id)
 
 
 def stream_customer_visits(

@@ -2,7 +2,8 @@
 
 Either side may arrive first by any margin, so a join of the two streams would have to hold every
 sale in its state for good. But a match lies within a day in the rows' own time. Both sides are
-therefore kept in tables partitioned by that time, and a batch reads only the parts in its reach.
+therefore kept in tables partitioned by that time, and a batch reads only the parts in its reach,
+and in them only the row groups that overlap its ids. Parts are repacked as their files pile up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillhouse.functions.dates import (
     micros_between,
     month_label,
     utc_day,
+    week_label,
 )
 from tillhouse.functions.money import whole_quotient
 from tillhouse.operators.copies import drop_copies
@@ -28,7 +30,7 @@ SEEN_SALES = PartitionedDataset(
     PARQUET_SNAPPY,
     columns(sale_id=BIGINT, store_id=BIGINT, sale_ts=TIMESTAMP),
     "sale_week",
-    lambda: F.trunc(utc_day("sale_ts"), "week").cast("string"),
+    lambda: week_label(utc_day("sale_ts")),
 )
 SEEN_DELETES = PartitionedDataset(
     "progress/seen_deletes",
@@ -72,6 +74,16 @@ def _both_ends(rows: DataFrame, instant: str, span_micros: int, name: str) -> Da
     return rows.select(F.stack(F.lit(2), instant, far_end).alias(name))
 
 
+def _near(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows whose ``sale_id`` is in the range of the new ones', as a pushed filter."""
+    low, high = new.agg(F.min("sale_id"), F.max("sale_id")).first()
+    return stored.where(F.col("sale_id").between(low, high))
+
+
+def _append(table: PartitionedTable, rows: DataFrame) -> None:
+    table.repack(table.fragmented(table.append(rows)))
+
+
 def stream_quick_voids(
     spark: SparkSession, input_dir: str, lake_root: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -94,13 +106,14 @@ def stream_quick_voids(
         possible_deletes = _both_ends(new_sales, "sale_ts", DAY_MICROS, "changed_ts")
         weeks = seen_sales.partitions_of(possible_sales)
         months = voids.partitions_of(possible_deletes.union(new_deletes.select("changed_ts")))
+        earlier_sales = _near(seen_sales.read(weeks), new_deletes)
 
-        seen_deletes.append(new_deletes)
-        of_earlier_sales = quick_voids(seen_sales.read(weeks), new_deletes)
-        of_new_sales = quick_voids(new_sales, seen_deletes.read(months))
+        _append(seen_deletes, new_deletes)
+        of_earlier_sales = quick_voids(earlier_sales, new_deletes)
+        of_new_sales = quick_voids(new_sales, _near(seen_deletes.read(months), new_sales))
         found = drop_copies(of_earlier_sales.unionByName(of_new_sales), "correction_id")
-        voids.append(found.join(voids.read(months), "correction_id", "left_anti"))
-        seen_sales.append(new_sales)
+        _append(voids, found.join(voids.read(months), "correction_id", "left_anti"))
+        _append(seen_sales, new_sales)
 
     sales = read_arrivals(spark, input_dir, "raw_sales").where(F.col("sale_ts").isNotNull())
     changes = read_arrivals(spark, input_dir, "sale_corrections")
