@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import babble, documents, odd_rows, stored_rows, with_clashes
 from tests.support import plan_of
+from tillhouse.llm import piece_sampling
 from tillhouse.llm.piece_sampling import (
     PieceSampler,
     decode_pieces,
@@ -105,6 +106,15 @@ def test_the_library_decodes_any_sample_which_its_batch_does_not_affect(sampler,
     assert together[1:] == sampler.sample(encoded[1:], seeds[1:]).to_pylist()
 
 
+def test_long_and_short_pre_tokens_are_sampled_by_the_same_rule(sampler, monkeypatch):
+    texts, seeds = [b"x" * 900 + b" " * 400, "thé information 東京".encode()], np.ones(2, np.uint64)
+    drawn = []
+    for long_bytes in (0, 10_000):
+        monkeypatch.setattr(piece_sampling, "_LONG_BYTES", long_bytes)
+        drawn.append(sampler.sample(texts, seeds))
+    assert drawn[0] == drawn[1]
+
+
 def test_odd_rows_make_the_round_trip(spark):
     docs = with_clashes(documents(spark, odd_rows()), "piece_ids", "lossless")
     sampled = sample_pieces(docs).withColumn("decoded", decode_pieces("piece_ids")).collect()

@@ -6,6 +6,8 @@ which gives each segmentation exactly its share of the weight. A draw depends on
 row's key and the place in the text, never on partitions, batches or retries.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
@@ -17,6 +19,8 @@ from tillhouse.llm.columns import byte_lengths, utf8, with_computed
 from tillhouse.llm.pieces import PieceVocabulary
 
 _SLICE_BYTES = 2 * 2**20
+# Pre-tokens advance byte by byte in step, so a longer one would leave arrays of one element.
+_LONG_BYTES = 256
 
 
 def piece_log_probabilities(vocabulary: PieceVocabulary) -> np.ndarray:
@@ -62,17 +66,23 @@ class PieceSampler:
         # Equal pre-tokens share their forward sums, though each gets its own draws.
         encoded = pre_tokens.strings.dictionary_encode()
         origins, longest = self._lattices(encoded.dictionary)
-        forward = self._filter_forward(origins, longest)
+        is_long = np.diff(origins) > _LONG_BYTES
+        forward = self._filter_forward(origins[:-1][~is_long], longest)
 
         text_starts = pre_tokens.offsets[pre_tokens.bounds]
         streams = mix(seeds) - text_starts[:-1].view(np.uint64) * GOLDEN
         streams = np.repeat(streams, np.diff(pre_tokens.bounds))
-        nodes = origins[1:].take(encoded.indices.to_numpy()) - 1
-        ends = pre_tokens.offsets[1:]
+        lattices, ends = encoded.indices.to_numpy(), pre_tokens.offsets[1:]
         ending_at = np.full(text_starts[-1] + 1, -1, np.int32)
+        alone = is_long.take(lattices)
+        for n in np.flatnonzero(alone):
+            places = np.arange(pre_tokens.offsets[n], ends[n] + 1)
+            lattice = longest[origins[lattices[n]] :][: len(places)]
+            ending_at[places[1:]] = self._sample_alone(lattice, _uniform(streams[n], places))
+
+        nodes, ends, streams = origins[1:].take(lattices[~alone]) - 1, ends[~alone], streams[~alone]
         while len(nodes):
-            draws = (mix(streams + ends.view(np.uint64) * GOLDEN) >> np.uint64(11)) * 2.0**-53
-            ending_at[ends] = pieces = self._draw(nodes, draws, longest, forward)
+            ending_at[ends] = pieces = self._draw(nodes, _uniform(streams, ends), longest, forward)
             nodes, ends = nodes - self._lengths[pieces], ends - self._lengths[pieces]
             unfinished = np.flatnonzero(longest[nodes] >= 0)
             nodes, ends, streams = nodes[unfinished], ends[unfinished], streams[unfinished]
@@ -104,7 +114,7 @@ class PieceSampler:
 
     def _filter_forward(self, origins: np.ndarray, longest: np.ndarray) -> np.ndarray:
         """For each node, the logarithm of the summed weight of all paths that reach it."""
-        forward, nodes = np.zeros(len(longest)), origins[:-1] + 1
+        forward, nodes = np.zeros(len(longest)), origins + 1
         while len(nodes):
             pieces = longest[nodes]
             forward[nodes] = forward[nodes - self._lengths[pieces]] + self._weights[pieces]
@@ -133,6 +143,35 @@ class PieceSampler:
             chosen[undecided] = pieces
         return chosen
 
+    def _sample_alone(self, longest: np.ndarray, draws: np.ndarray) -> list[int]:
+        """Both passes over one lattice without arrays: the piece that ends at each byte, or -1."""
+        edges = {}
+        for first in np.unique(longest).tolist():
+            edges[first], piece = [], first
+            while piece >= 0:
+                edges[first].append((piece, int(self._lengths[piece]), float(self._weights[piece])))
+                piece = self._shorter[piece]
+        forward = [0.0]
+        for first in longest[1:].tolist():
+            throughs = [forward[-length] + weight for _, length, weight in edges[first]]
+            top = max(throughs)
+            forward.append(top + math.log(sum(math.exp(through - top) for through in throughs)))
+        ending_at, node = [-1] * len(forward), len(forward) - 1
+        while node:
+            draw = float(draws[node])
+            for piece, length, weight in edges[longest[node]]:
+                draw -= math.exp(forward[node - length] + weight - forward[node])
+                if draw < 0:
+                    break
+            ending_at[node] = piece
+            node -= length
+        return ending_at[1:]
+
+
+def _uniform(streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The draw, from 0 to below 1, that a stream of SplitMix64 has at some place."""
+    return (mix(streams + places.view(np.uint64) * GOLDEN) >> np.uint64(11)) * 2.0**-53
+
 
 def _spell(surfaces: pa.Array, piece_ids: pa.ListArray) -> pa.Array:
     """The bytes that lists of ids stand for, without the space that encoding prefixed."""
