@@ -52,7 +52,8 @@ def test_a_shared_score_spares_a_shard_that_cannot_beat_it():
     assert (leaders.scores == NO_SCORE).all() and products <= 10 * 8
 
 
-def test_scores_that_would_overflow_are_refused():
+def test_only_scores_that_really_overflow_are_refused():
+    assert search(np.array([[2**40, 1], [3, 1]]), 1, 1)[0].scores.tolist() == [[3 * 2**40 + 1]]
     with pytest.raises(InvalidArgument, match="64 bits"):
         search(np.full((2, 2), 2**31), 1, 1)
 

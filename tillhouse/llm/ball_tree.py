@@ -91,17 +91,20 @@ class BallTree:
         points = queries.astype(np.float64)
         norms = np.linalg.norm(points, axis=1)
         largest = norms.max() * np.linalg.norm(self._points, axis=1).max() * (1 + _SLACK)
-        if largest >= 2.0**63:
-            raise InvalidArgument("the inner products of these vectors may not fit 64 bits")
-        # Doubles hold integers below 2**53 exactly and multiply far faster.
-        left, right = (points, self._points) if largest < 2.0**53 else (queries, self._vectors)
 
         def bounds(node: _Node, asking: np.ndarray) -> np.ndarray:
             return points[asking] @ node.centre + node.radius * norms[asking]
 
         def scan(leaf: _Node, asking: np.ndarray) -> int:
-            scores = (left[asking] @ right[leaf.rows].T).astype(np.int64)
-            scores[query_ids[asking, None] == self._ids[leaf.rows]] = NO_SCORE
+            own = query_ids[asking, None] == self._ids[leaf.rows]
+            scores = points[asking] @ self._points[leaf.rows].T
+            # Doubles multiply far faster than integers, but are exact only below 2**53.
+            if largest >= 2.0**53:
+                if (np.abs(scores[~own]) * (1 + _SLACK) >= 2.0**63).any():
+                    raise InvalidArgument("an inner product does not fit 64 bits")
+                scores = queries[asking] @ self._vectors[leaf.rows].T
+            scores = scores.astype(np.int64)
+            scores[own] = NO_SCORE
             leaders.offer(asking, self._ids[leaf.rows], scores)
             return scores.size
 
