@@ -20,7 +20,7 @@ from tillhouse.sources.reports import report_frame
 from tillhouse.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
-MAX_RULE_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _INERT_HTML = r"<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
@@ -90,25 +90,20 @@ def _climb(folder: Column, target: Column) -> Column:
     return F.concat_ws("/", F.slice(names, 1, kept), F.substr(target, F.length(dots) + 1))
 
 
-def _check(rules: Sequence[Rule]) -> None:
-    if unusable := [rule for rule in rules if rule.verdict not in (ALLOW, BLOCK) or not rule.host]:
-        raise InvalidArgument(f"a rule needs a host and must allow or block: {unusable[0]}")
-    if sum(len(rule.host) + len(rule.path) for rule in rules) > MAX_RULE_BYTES:
-        raise InvalidArgument(f"the rules are broadcast and must fit in {MAX_RULE_BYTES} bytes")
-
-
 def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the longest ``rule`` that fits ``host`` and ``path``, and its ``verdict``.
 
-    The rules are looked up once for each number of labels that their hosts have. No URL is
-    shuffled, so a dominant host costs nothing extra.
+    The rules are looked up once for each number of labels that their hosts have. While they are
+    small enough to broadcast, no URL is shuffled and a dominant host costs nothing extra.
     """
     by_host = defaultdict(list)
     for verdict, host, path in rules:
         host = host.encode().lower().decode()
         by_host[host].append({"path": path, "rule": host + path, "verdict": verdict})
     listed = [{"suffix": host, "fitting": fitting} for host, fitting in by_host.items()]
-    table = F.broadcast(report_frame(urls.sparkSession, listed, _RULES_SCHEMA))
+    table = report_frame(urls.sparkSession, listed, _RULES_SCHEMA)
+    if sum(len(rule.host) + len(rule.path) for rule in rules) <= MAX_BROADCAST_BYTES:
+        table = F.broadcast(table)
 
     none = F.array().cast(table.schema["fitting"].dataType)
     matched = urls.withColumn("candidates", none)
@@ -161,7 +156,8 @@ def judge_urls(
     Null HTML links nothing. Every row gives one row, repeated ones and null ids included; other
     columns are ignored.
     """
-    _check(rules)
+    if unusable := [rule for rule in rules if rule.verdict not in (ALLOW, BLOCK) or not rule.host]:
+        raise InvalidArgument(f"a rule needs a host and must allow or block: {unusable[0]}")
     url = F.col(url_column)
     parsed = materialize(
         pages.select(
