@@ -44,7 +44,7 @@ def test_odd_and_repeated_rows_land_alike_whatever_their_order(spark, tmp_path):
     rows = odd_rows() + [(7, "same")] * 30 + [(7, "other"), (None, None)]
 
     def shuffled(name: str, arranged: list, partitions: int) -> Counter:
-        docs = with_clashes(documents(spark, arranged), "shard", "slot", "place", "origin")
+        docs = with_clashes(documents(spark, arranged), "shard", "slot", "place", "origin", "a.b")
         stored = write_shards(docs.repartition(partitions), str(tmp_path / name), 4, seed=3)
         assert {"place", "origin"} < set(stored.columns)
         return Counter(stored.select("doc_id", "text", "shard", "slot").collect())

@@ -38,7 +38,8 @@ def sparing_columns(
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    column = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

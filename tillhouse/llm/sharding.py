@@ -77,7 +77,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, in
     """
     spark = rows.sparkSession
     origin, place = unused_name(rows, "origin"), unused_name(rows, "place")
-    order = [*order_by, F.xxhash64(*(rows[n].cast("string") for n in range(len(rows.columns))))]
+    quoted = (F.col(f"`{name.replace('`', '``')}`") for name in rows.columns)
+    order = [*order_by, F.xxhash64(*(column.cast("string") for column in quoted))]
     ranges = shuffle_width(spark)
     in_order = (
         rows.withColumn(origin, F.spark_partition_id())
