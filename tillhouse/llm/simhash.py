@@ -1,6 +1,6 @@
 """SimHash fingerprints (Charikar, 2002) and the groups of texts whose fingerprints are close."""
 
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillhouse.errors import InvalidArgument
-from tillhouse.llm.arrays import bounds_of, members
 from tillhouse.llm.byte_index import close_fingerprints
 from tillhouse.llm.columns import unused_name, utf8, with_computed
 from tillhouse.llm.groups import with_group_minimum, with_lookup
@@ -18,6 +17,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.sources.workspace import materialize
 
 _HASH_SEED = 42
+_HASHED_AT_ONCE = 2**15
 
 
 def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
@@ -29,15 +29,20 @@ def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
     words = split_words(texts, AT_WHITESPACE).single_spaced()
     widths = np.minimum(words.counts(), shingle_words)
     counts = np.where(widths > 0, words.counts() - widths + 1, 0)
-    text, place = members(counts)
-    firsts = words.bounds[text] + place
-    lasts = firsts + widths[text] - 1
-    spans = map(slice, words.starts[firsts].tolist(), words.ends[lasts].tolist())
-    shingles = map(words.content.__getitem__, spans)
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64, len(firsts))
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    votes = [bits[first:end].sum(0, np.int32) for first, end in pairwise(bounds_of(counts))]
-    return np.packbits(2 * np.reshape(votes, (-1, 64)) > counts[:, None]).view(np.int64)
+    votes = np.zeros((len(texts), 64), np.int64)
+    for text, (first, count, width) in enumerate(zip(words.bounds, counts, widths)):
+        starts, ends = words.starts[first : first + count], words.ends[first + width - 1 :][:count]
+        for done in range(0, count, _HASHED_AT_ONCE):
+            part = slice(done, done + _HASHED_AT_ONCE)
+            votes[text] += _set_bits(words.content, starts[part], ends[part])
+    return np.packbits(2 * votes > counts[:, None]).view(np.int64)
+
+
+def _set_bits(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each of the 64 bits, how many of these shingles' hashes have it set."""
+    shingles = map(content.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64, len(starts))
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint16)
 
 
 def _with_leaders(
