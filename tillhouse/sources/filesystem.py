@@ -39,9 +39,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def resolved(spark: SparkSession, path: str) -> str:
-    """Where an existing path really lies, once mount points are followed."""
+    """The path made absolute and, if it exists, followed through any mount points."""
     store, location = _open(spark, path)
-    return store.resolvePath(location).toString()
+    resolve = store.resolvePath if store.exists(location) else store.makeQualified
+    return resolve(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

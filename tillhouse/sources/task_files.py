@@ -28,7 +28,7 @@ def _bare_path(url: str) -> str:
 
 
 def task_client(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Arrow's client for the store of an existing folder, and the folder's path in that client.
+    """Arrow's client for the store of a folder, and the folder's path in that client.
 
     Mount points such as those of ``viewfs://`` are followed to the store behind them.
     """
