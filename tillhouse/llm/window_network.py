@@ -6,6 +6,8 @@ one over the vocabulary exactly, and costs about ten dot products instead of one
 """
 
 import heapq
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,16 +18,21 @@ NEIGHBOURS = (-2, -1, 1, 2)
 _EMBEDDING_WIDTH = 16
 _HIDDEN_WIDTH = 31
 _MINIBATCH = 1024
+_SCORED_AT_ONCE = 4096
 _LEARNING_RATE = 0.1
 _INITIAL_SQUARES = 0.1
 
 
 class Tree(NamedTuple):
-    """Token ``t`` passes the inner ``nodes[bounds[t]:bounds[t + 1]]``, turning by ``turns``."""
+    """Token ``t`` passes the inner ``nodes[d][places[t]]``, where ``d`` is ``depths[t]``.
 
-    nodes: np.ndarray
-    turns: np.ndarray
-    bounds: np.ndarray
+    ``turns`` has the same shape and holds 1 or -1 for the branch that is taken.
+    """
+
+    nodes: dict[int, np.ndarray]
+    turns: dict[int, np.ndarray]
+    depths: np.ndarray
+    places: np.ndarray
     log_odds: np.ndarray
 
     @classmethod
@@ -39,20 +46,27 @@ class Tree(NamedTuple):
             parents[left], turns[left], parents[right], turns[right] = parent, -1, parent, 1
             log_odds.append(np.log(more / fewer))
             heapq.heappush(heap, (fewer + more, parent))
-        steps, depths = [], []
+        paths, depths, places = defaultdict(list), [], []
         for node in range(size):
-            before = len(steps)
+            path = []
             while parents[node]:
-                steps.append((parents[node] - size, turns[node]))
+                path.append(node)
                 node = parents[node]
-            depths.append(len(steps) - before)
-        nodes, signs = np.array(steps).T
-        return cls(nodes.copy(), signs.astype(np.float32), bounds_of(depths), np.array(log_odds))
+            depths.append(len(path))
+            places.append(len(paths[len(path)]))
+            paths[len(path)].append(path)
+        return cls(
+            {depth: np.take(parents, below) - size for depth, below in paths.items()},
+            {depth: np.take(turns, below).astype(np.float32) for depth, below in paths.items()},
+            np.array(depths, np.uint8),
+            np.array(places),
+            np.array(log_odds),
+        )
 
     @property
     def size(self) -> int:
         """The number of tokens. As an input, this number stands for the edge of a text."""
-        return len(self.bounds) - 1
+        return len(self.depths)
 
 
 def contexts(tokens: np.ndarray, bounds: np.ndarray, edge: int) -> np.ndarray:
@@ -65,12 +79,11 @@ def contexts(tokens: np.ndarray, bounds: np.ndarray, edge: int) -> np.ndarray:
     return np.stack([padded[places + step] for step in NEIGHBOURS], axis=1)
 
 
-class _Pass(NamedTuple):
-    """What a forward pass computed. The last four have an entry per step of every path."""
+class _Paths(NamedTuple):
+    """Some examples whose paths are equally long, and what is met at each step of each."""
 
-    inputs: np.ndarray
+    examples: np.ndarray
     hidden: np.ndarray
-    depths: np.ndarray
     nodes: np.ndarray
     turns: np.ndarray
     node_vectors: np.ndarray
@@ -108,28 +121,33 @@ class WindowNetwork:
         parts = np.split(flat, np.cumsum([rows * columns for rows, columns in shapes[:-1]]))
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
-    def _forward(self, neighbours: np.ndarray, targets: np.ndarray) -> _Pass:
-        embeddings, mixing, all_node_vectors = self._layers(self.weights)
-        inputs = embeddings.take(neighbours, axis=0).reshape(len(targets), len(mixing))
-        hidden = np.ones((len(targets), _HIDDEN_WIDTH + 1), np.float32)
-        hidden[:, :-1] = np.tanh(inputs @ mixing)
-        firsts = self.tree.bounds[targets]
-        depths = self.tree.bounds[targets + 1] - firsts
-        example, place = members(depths)
-        steps = firsts[example] + place
-        nodes, turns = self.tree.nodes[steps], self.tree.turns[steps]
-        node_vectors = all_node_vectors.take(nodes, axis=0)
-        margins = turns * np.einsum("ij,ij->i", node_vectors, hidden.take(example, axis=0))
-        return _Pass(inputs, hidden, depths, nodes, turns, node_vectors, margins)
+    def _encode(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The joined embeddings, and the hidden layer with a constant 1 for the nodes' biases."""
+        embeddings, mixing, _ = self._layers(self.weights)
+        inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), len(mixing))
+        ones = np.ones((len(inputs), 1), np.float32)
+        return inputs, np.hstack([np.tanh(inputs @ mixing), ones])
+
+    def _descend(self, all_hidden: np.ndarray, targets: np.ndarray) -> Iterator[_Paths]:
+        _, _, node_vectors = self._layers(self.weights)
+        depths, places = self.tree.depths[targets], self.tree.places[targets]
+        order = np.argsort(depths, kind="stable")
+        for examples in np.split(order, run_bounds(depths[order])[1:-1]):
+            depth, hidden = depths[examples[0]], all_hidden.take(examples, axis=0)
+            nodes = self.tree.nodes[depth].take(places[examples], axis=0)
+            turns = self.tree.turns[depth].take(places[examples], axis=0)
+            vectors = node_vectors.take(nodes, axis=0)
+            margins = turns * np.einsum("edh,eh->ed", vectors, hidden)
+            yield _Paths(examples, hidden, nodes, turns, vectors, margins)
 
     def log_probabilities(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given its row of neighbours."""
         result = np.empty(len(targets))
-        for start in range(0, len(targets), _MINIBATCH):
-            batch = slice(start, start + _MINIBATCH)
-            passed = self._forward(neighbours[batch], targets[batch])
-            decisions = np.minimum(passed.margins, 0) - np.log(1 + np.exp(-np.abs(passed.margins)))
-            result[batch] = np.add.reduceat(decisions, bounds_of(passed.depths)[:-1])
+        for start in range(0, len(targets), _SCORED_AT_ONCE):
+            batch = slice(start, start + _SCORED_AT_ONCE)
+            for paths in self._descend(self._encode(neighbours[batch])[1], targets[batch]):
+                steps = np.minimum(paths.margins, 0) - np.log(1 + np.exp(-np.abs(paths.margins)))
+                result[start + paths.examples] = np.einsum("ed->e", steps)
         return result
 
     def trained(self, neighbours: np.ndarray, targets: np.ndarray) -> Self:
@@ -141,27 +159,37 @@ class WindowNetwork:
             batch = slice(start, start + _MINIBATCH)
             slopes = network._slopes(neighbours[batch], targets[batch])
             for layer, square, (rows, slope) in zip(layers, squares, slopes):
-                square[rows] = total = square[rows] + slope * slope
-                layer[rows] += _LEARNING_RATE * slope / np.sqrt(total)
+                square[rows] = total = square.take(rows, axis=0) + slope * slope
+                layer[rows] = layer.take(rows, axis=0) + _LEARNING_RATE * slope / np.sqrt(total)
         return network
 
     def _slopes(self, neighbours: np.ndarray, targets: np.ndarray) -> list[tuple]:
         """For each layer, the rows in use and the gradient of the log-likelihood there."""
         _, mixing, _ = self._layers(self.weights)
-        passed = self._forward(neighbours, targets)
-        pulls = (passed.turns * (0.5 - 0.5 * np.tanh(0.5 * passed.margins)))[:, None]
-        at_nodes = pulls * np.repeat(passed.hidden, passed.depths, axis=0)
-        at_hidden = np.add.reduceat(pulls * passed.node_vectors, bounds_of(passed.depths)[:-1])
-        before_tanh = (at_hidden * (1 - passed.hidden**2))[:, :-1]
+        inputs, hidden = self._encode(neighbours)
+        at_hidden, nodes, at_nodes = np.empty_like(hidden), [], []
+        for paths in self._descend(hidden, targets):
+            pulls = paths.turns * (0.5 - 0.5 * np.tanh(0.5 * paths.margins))
+            at_hidden[paths.examples] = (pulls[:, None, :] @ paths.node_vectors)[:, 0]
+            nodes.append(paths.nodes.ravel())
+            at_nodes.append(np.einsum("ed,eh->edh", pulls, paths.hidden).reshape(pulls.size, -1))
+        before_tanh = (at_hidden * (1 - hidden**2))[:, :-1]
         at_inputs = (before_tanh @ mixing.T).reshape(-1, _EMBEDDING_WIDTH)
         return [
             _sum_by_row(neighbours.ravel(), at_inputs),
-            (slice(None), passed.inputs.T @ before_tanh),
-            _sum_by_row(passed.nodes, at_nodes),
+            (np.arange(len(mixing)), inputs.T @ before_tanh),
+            _sum_by_row(np.concatenate(nodes), np.concatenate(at_nodes)),
         ]
 
 
 def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(rows, kind="stable")
-    firsts = run_bounds(rows[order])[:-1]
-    return rows[order[firsts]], np.add.reduceat(slopes.take(order, axis=0), firsts)
+    """The distinct rows and their summed slopes. Most occur once, and need no summing."""
+    order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
+    runs = run_bounds(rows[order])
+    firsts, uses = order[runs[:-1]], np.diff(runs)
+    sums = slopes.take(firsts, axis=0)
+    repeated = slopes.take(order[np.repeat(uses > 1, uses)], axis=0)
+    # Summing pairs of floats as complex numbers halves the number of NumPy's inner loops.
+    paired = np.add.reduceat(repeated.view(np.complex64), bounds_of(uses[uses > 1])[:-1])
+    sums[uses > 1] = paired.view(np.float32)
+    return rows[firsts], sums
