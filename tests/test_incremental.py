@@ -1,9 +1,10 @@
 """Deliveries, backfills, refreshes and corrections touch little and can be repeated."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     STORES,
@@ -21,6 +22,7 @@ from tests.support import (
     stored_files,
     utc,
 )
+from tillhouse.functions.dates import DAY_MICROS, around_days
 from tillhouse.plans import duckdb_sql, incremental
 from tillhouse.plans.bronze import BRONZE_SALES, land_once
 from tillhouse.plans.corrections import silver_merge_corrections
@@ -205,3 +207,11 @@ def test_a_refresh_scans_only_for_the_touched_days(spark, inputs, lake, monkeypa
     pushed = re.search(r"PushedFilters: (.*)", plan_of(scanned))[1]
     assert "Or(IsNull(sale_ts),And(GreaterThanOrEqual(sale_ts," in pushed
     assert column(scanned, "sale_id") == [2, 3]
+
+
+def test_however_scattered_the_days_their_filter_keeps_them_and_skips_the_wide_gaps(spark):
+    numbers = [*range(0, 200, 2), 1000]
+    days = [date(1970, 1, 1) + timedelta(days=number) for number in numbers]
+    last_instant = F.timestamp_micros((F.col("id") + 1) * DAY_MICROS - 1).alias("sale_ts")
+    kept = spark.range(-5, 1005).select("id", last_instant).where(around_days("sale_ts", days))
+    assert set(numbers) <= set(column(kept, "id")) <= {*range(199), 1000}

@@ -84,6 +84,7 @@ def test_compaction_merges_fragmented_months_and_then_has_nothing_to_do(spark, l
     assert sorted(report.collect()) == [("2024-03", 3, 2, 7, 3, 1), ("2024-04", 1, 1, None, 1, 1)]
     assert_same_rows(bronze.read(), frame(spark, "raw_sales", sum(loads, [])))
     files = stored_files(bronze.path)
+    assert len(all_data_files(lake.root)) == len(files) == 2
     compact_bronze(spark, lake.root)
     assert stored_files(bronze.path) == files
 
@@ -174,7 +175,7 @@ def test_compaction_refuses_what_the_lake_does_not_hold(spark, lake, dataset):
 
 def test_the_vacuum_plan_lists_dead_files_but_none_that_a_recovery_needs(spark, lake):
     bronze, rows = PartitionedTable(lake, BRONZE_SALES), frame(spark, "raw_sales", [sale(1)])
-    bronze.overwrite(rows)
+    rows.write.parquet(f"{bronze.path}/received_month=2024-03")
     for written_long_ago in all_data_files(lake.root):
         os.utime(written_long_ago, (0, 0))
     bronze.replace(["2024-03"], rows)

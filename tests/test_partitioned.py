@@ -1,5 +1,7 @@
 """Replacing partitions: other partitions stay untouched, and a stop at any point loses nothing."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,10 +124,11 @@ def test_an_append_can_be_read_alone_until_it_is_repacked(spark, table):
     assert dict(table.appended("first").collect()) == {"ant": 1, "ape": 2, "asp": 6}
 
 
-def test_a_run_frees_the_replaced_files_that_it_wrote_and_no_others(spark, lake, table):
-    earlier = {path.name for path in all_data_files(table.path)}
-    later_run, count = PartitionedTable(lake, WORDS), len(all_data_files(table.path))
+def test_a_run_frees_the_replaced_files_that_it_wrote_and_no_others(spark, table):
+    count = len(all_data_files(table.path))
+    own = next(iter(all_data_files(f"{table.path}/initial=a")))
+    shutil.copy(own, own.with_name("part-of-an-earlier-run.parquet"))
     for uses in range(3):
-        later_run.replace(["a"], words(spark, {"ant": uses}))
-    names = [path.name for path in all_data_files(table.path)]
-    assert (sum(name in earlier for name in names), len(names)) == (count, count + 1)
+        table.replace(["a"], words(spark, {"ant": uses}))
+    dead = [path.name for path in all_data_files(table.path) if "_changes" in path.parts]
+    assert (dead, len(stored_files(table.path))) == (["part-of-an-earlier-run.parquet"], count)

@@ -15,7 +15,7 @@ from tillhouse.plans.extracts import sales_sample
 from tillhouse.plans.gold import gold_first_days, gold_top_stores
 from tillhouse.plans.medallion import medallion_elt
 from tillhouse.plans.silver import build_silver
-from tillhouse.session import temporary_settings
+from tillhouse.session import shuffle_width, temporary_settings
 from tillhouse.sources.inputs import read_input, read_sales_and_stores
 from tillhouse.streaming.voids import SEEN_DELETES, SEEN_SALES, quick_voids
 
@@ -93,3 +93,8 @@ def test_a_footer_audit_lets_spark_list_the_files_but_not_read_them(spark, small
 @pytest.mark.parametrize("operator", ["Exchange", "Sort"])
 def test_sampling_is_a_plain_scan(spark, small_dir, operator):
     assert operator not in plan_of(sales_sample(spark, small_dir))
+
+
+def test_itemsets_are_mined_on_all_cores(spark, medium_dir):
+    itemsets = JOBS["frequent_itemsets"](spark, medium_dir)
+    assert itemsets.rdd.getNumPartitions() == shuffle_width(spark)

@@ -95,7 +95,7 @@ def compact_bronze(
     """Compact the Bronze sales, and report each month's content and files afterwards.
 
     A month's old files leave only after the rows of its new ones are counted; a stop loses nothing.
-    They keep their space until they are expired; see ``vacuum_plan``.
+    Those of earlier runs keep their space until they are expired; see ``vacuum_plan``.
     """
     bronze = PartitionedTable(Lake(spark, lake_root), BRONZE_SALES)
     files = compact(bronze, target_bytes)

@@ -154,23 +154,25 @@ class OwnedFolder:
 
 
 class OwnedFiles:
-    """Data files that this run wrote, and may therefore remove wherever their folder has moved.
+    """The data files that this process wrote for one folder, and may therefore remove again.
 
     Spark puts an id of the write into each file's name, so no other file can be taken for them.
     """
 
-    def __init__(self, spark: SparkSession):
+    _names_by_folder: dict[str, set[str]] = defaultdict(set)
+
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._names: dict[str, set[str]] = defaultdict(set)
+        self._names = self._names_by_folder[folder]
 
-    def claim(self, parent: str, folder: str) -> None:
-        """Record the files of a new folder that this run has just written."""
-        self._names[folder].update(child_names(self._spark, join(parent, folder)))
+    def claim(self, written_to: str) -> None:
+        """Record the files in a folder that this process has just created and filled."""
+        names = child_names(self._spark, written_to)
+        self._names.update(name for name in names if name.startswith("part-"))
 
-    def remove(self, parent: str, folder: str) -> None:
-        """Delete the recorded files that lie in a folder of that name, and no others."""
-        path = join(parent, folder)
-        for name in self._names[folder].intersection(child_names(self._spark, path)):
-            store, location = _open(self._spark, join(path, name))
+    def remove(self, retired_to: str) -> None:
+        """Delete the recorded files from the folder that they have moved to, and no others."""
+        for name in self._names.intersection(child_names(self._spark, retired_to)):
+            store, location = _open(self._spark, join(retired_to, name))
             store.delete(location, False)
-            self._names[folder].remove(name)
+            self._names.remove(name)

@@ -88,7 +88,6 @@ class PartitionedTable:
             filesystem.join(self._changes, note) for note in _NOTES
         )
         self._receipts = filesystem.join(self._changes, "applied")
-        self._own_files = OwnedFiles(self.spark)
 
     def is_committed(self) -> bool:
         """Whether the table is there, and not as the remains of an overwrite that was stopped."""
@@ -139,6 +138,7 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, its record of changes included."""
         self.dataset.write(rows, self.path, "overwrite")
+        self._claim(self.path, self._partitions_in(self.path))
 
     def append(self, rows: DataFrame, *, change_id: str | None = None) -> list[str]:
         """Add rows in new files, all or none of them, and return the partitions that got any.
@@ -269,9 +269,12 @@ class PartitionedTable:
         self._claim(staged, arriving)
         return attempt, arriving
 
-    def _claim(self, staged: str, partitions: list[str]) -> None:
+    def _own_files(self, partition: str) -> OwnedFiles:
+        return OwnedFiles(self.spark, self._folder(self.path, partition))
+
+    def _claim(self, root: str, partitions: list[str]) -> None:
         for name in partitions:
-            self._own_files.claim(staged, self._folder_name(name))
+            self._own_files(name).claim(self._folder(root, name))
 
     def _post(self, note: str, attempt: str, **details: object) -> None:
         """Notes appear and move by rename, so they are always whole and in one place."""
@@ -298,7 +301,7 @@ class PartitionedTable:
         self._commit(self._installing_note, attempt, change_id)
         log.info("change %s of %s replaced %s with %s", attempt, self.path, leaving, arriving)
         for name in leaving:
-            self._own_files.remove(retired, self._folder_name(name))
+            self._own_files(name).remove(self._folder(retired, name))
 
     def _move(self, partitions: Collection[str], source: str, target: str) -> None:
         for name in partitions:
@@ -330,10 +333,7 @@ class PartitionedTable:
         return filesystem.child_names(self.spark, self._folder(root, partition))
 
     def _folder(self, root: str, partition: str) -> str:
-        return filesystem.join(root, self._folder_name(partition))
-
-    def _folder_name(self, partition: str) -> str:
-        return f"{self.dataset.partition_column}={partition}"
+        return filesystem.join(root, f"{self.dataset.partition_column}={partition}")
 
     def _attempt_path(self, attempt: str, name: str) -> str:
         return filesystem.join(self._changes, "attempts", attempt, name)
