@@ -1,6 +1,7 @@
 """Fingerprints and groups equal those of brute force, also where fingerprints crowd together."""
 
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations
@@ -10,8 +11,9 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import babble, documents, odd_rows, stored_rows, table, with_clashes
+from tests.support import plan_of
 from tillhouse.llm.byte_index import close_fingerprints
-from tillhouse.llm.queries import simhash_groups
+from tillhouse.llm.queries import read_table, simhash_groups
 from tillhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tillhouse.session import temporary_settings
 
@@ -93,5 +95,12 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == leaders
 
 
+def test_texts_are_shuffled_only_once(spark, small_dir):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(read_table(spark, small_dir, "documents")))
+    # In that one shuffle they travel as the buffer of an aggregate, under another name.
+    assert not re.search(r"\) Exchange\nInput.*text#", plan)
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -113,4 +113,6 @@ def drop_near_duplicates(
     led = _with_leaders(docs, member, text_column, shingle_words, max_distance)
     key = unused_name(docs, "member")
     leaders = led.select(F.col("leader").alias(key)).distinct()
-    return docs.withColumn(key, member).dropDuplicates([key]).join(leaders, key, "semi").drop(key)
+    # With the very same type on both sides, the join reuses the shuffle that removed repeated rows.
+    keyed = docs.withColumn(key, member.cast(leaders.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(leaders, key, "semi").drop(key)
