@@ -192,11 +192,13 @@ def test_landing_stores_months_and_leaves_the_session_as_it_was(spark, inputs, l
 
 def test_one_late_sale_rewrites_only_the_week_of_its_visit(spark, inputs, lake):
     times = [NOON + timedelta(days=31 * month) for month in range(14)]
-    inputs.add(raw_sales=[sale(n, sale_ts=time) for n, time in enumerate(times)])
+    others = [sale(50 + n, customer_email=f"{n}@shop.example") for n in range(20)]
+    inputs.add(raw_sales=[*(sale(n, sale_ts=time) for n, time in enumerate(times)), *others])
     stream_customer_visits(spark, inputs.path, lake.root)
     before = stored_files(lake.path("live"))
+    assert len(before) == len(times)
     visits = stream_customer_visits(spark, inputs.add(raw_sales=[sale(99)]), lake.root)
-    assert column(visits, "sale_count") == [1] * 13 + [2]
+    assert column(visits, "sale_count") == [1] * 33 + [2]
     changed = before.items() ^ stored_files(lake.path("live")).items()
     assert {Path(name).parent.name for name, _ in changed} == {"end_week=2024-03-04"}
 

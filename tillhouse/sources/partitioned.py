@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import UnfinishedChange, VerificationFailed
 from tillhouse.functions.units import MIB
-from tillhouse.session import side_by_side
+from tillhouse.session import side_by_side, temporary_settings
 from tillhouse.sources import filesystem
 from tillhouse.sources.filesystem import Footprint, OwnedFiles
 from tillhouse.sources.lake import Dataset, Lake
@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * MIB
 SPARE_FILES = 16
 
+# A task meets few partitions, and keeping a file open for each spares it a sort of all its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 _CHANGES = "_changes"
 _NOTES = ("retiring", "installing", "appending")
 
@@ -54,7 +56,8 @@ class PartitionedDataset(Dataset):
         column = self.partition_column
         labelled = rows.to(self.schema).withColumn(column, self.partition_of())
         gathered = labelled if self.in_order else labelled.hint("rebalance", column)
-        self.layout.write(gathered, path, mode, [column])
+        with temporary_settings(rows.sparkSession, _UNSORTED_WRITES):
+            self.layout.write(gathered, path, mode, [column])
 
 
 def retired_folders(spark: SparkSession, table_path: str) -> dict[str, int]:

@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 BATCH_BYTES_PER_TASK = 256 * MIB
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
@@ -71,12 +72,15 @@ def apply_batches(
     output_mode: str = "update",
 ) -> None:
     """Hand each batch, cached, to ``apply``, which may get one again after a stop."""
+    adaptive = {_ADAPTIVE: lake.spark.conf.get(_ADAPTIVE)}
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
         try:
             # Counting runs every partition once and in full, which saves its state.
             batch.persist().count()
-            apply(batch, batch_id)
+            # A stream with state turns adaptive plans off, and with them the gathering of files.
+            with temporary_settings(batch.sparkSession, adaptive):
+                apply(batch, batch_id)
         finally:
             batch.unpersist()
 
