@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import keyed, plan_of, records
-from tillhouse.operators import baskets, ordering, pagerank, quantiles
+from tillhouse.operators import baskets, components, ordering, pagerank, quantiles
 from tillhouse.operators.comparison import compare_rows
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.copies import count_copies
 from tillhouse.operators.frequent import frequent_values
 from tillhouse.session import temporary_settings
@@ -118,14 +117,27 @@ def test_medians_of_odd_and_even_counts(spark):
     assert dict(found.collect()) == {name: statistics.median(groups[name]) for name in groups}
 
 
-def test_components_of_a_long_shuffled_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("hub_edges", [2, 1000])
+def test_components_of_a_long_shuffled_chain_a_hub_and_a_cycle(spark, hub_edges):
     chain = random.Random(4).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:]), *((50, n) for n in range(10, 60)), (-1, 1), (1, 2), (2, -1)]
     expected = dict.fromkeys(range(101, 400), 100) | dict.fromkeys(range(11, 60), 10)
-    found = connected_components(table(spark, [*edges, (7, 7)], "one bigint, other bigint"))
+    linked = table(spark, [*edges, (7, 7), (None, 8)], "one bigint, other bigint")
+    found = components.connected_components(linked, hub_edges=hub_edges)
     assert sorted(found.collect()) == sorted((expected | {1: -1, 2: -1}).items())
 
 
+@pytest.mark.parametrize(("end", "other"), [("node", "root"), ("root", "node")])
+def test_the_edges_of_a_hub_are_joined_in_many_tasks(spark, many_ranges, end, other):
+    star = spark.range(1, 4001).select(
+        (F.col("id") * 0).alias(end), F.col("id").alias(other), F.xxhash64("id").alias("edge_hash")
+    )
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = components._with_lowest(star, end, components._hubs(star, 100))
+        tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "lowest").collect())
+    assert tasks.total() == 4000 and max(tasks.values()) < 4000 * 0.6
+
+
 @pytest.mark.parametrize("at_least", [1, 3])
 def test_pairs_are_exact_when_large_baskets_are_set_aside(split, contents, at_least):
     together = Counter(pair for items in contents for pair in combinations(items, 2))

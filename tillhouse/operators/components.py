@@ -2,19 +2,21 @@
 
 Each step re-attaches nodes to the smallest node they can see. It never adds edges, and a chain of
 n nodes collapses in about log n iterations where passing labels along it would take n. Minima are
-aggregated and joined back, so the neighbours of a hub are never gathered in one task.
+aggregated and joined back, and the edges of a hub are salted, so no task gets all its neighbours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_width
 from tillhouse.sources.workspace import LatestStep
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For two columns of linked node numbers: each ``node`` and its component's smallest, ``root``.
+def connected_components(edges: DataFrame, *, hub_edges: int = 100_000) -> DataFrame:
+    """For two columns of linked nodes: each ``node`` and its component's smallest, ``root``.
 
-    Roots themselves have no row.
+    Roots themselves have no row, and an edge with a null end links nothing. A node with more than
+    ``hub_edges`` edges has them spread over all tasks, which does not change the result.
     """
     one, other = edges.columns
     downward = edges.where(F.col(one) != F.col(other)).select(
@@ -22,32 +24,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     step = LatestStep()
     forest = step.advance(downward.distinct())
+    can_have_hubs = forest.count() > hub_edges
     while not _is_settled(forest):
-        forest = step.advance(_small_star(_large_star(forest)))
+        hubs = _hubs(forest, hub_edges) if can_have_hubs else []
+        # Taken while the edges are distinct; the large star can make many of them equal.
+        hashed = forest.withColumn("edge_hash", F.xxhash64("node", "root"))
+        forest = step.advance(_small_star(_large_star(hashed, hubs), hubs))
     return forest
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: list) -> DataFrame:
     """Attach each node's larger neighbours to its smallest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    attached = edges.join(lowest, "root", "left")
-    return attached.select("node", F.coalesce("lowest", "root").alias("root"))
+    attached = _with_lowest(edges, "root", hubs)
+    return attached.select("node", F.coalesce("lowest", "root").alias("root"), "edge_hash")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    attached = edges.join(_lowest_neighbours(edges), "node")
+    attached = _with_lowest(edges, "node", hubs)
     return attached.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether every node that hangs below another is in no second edge."""
+def _with_lowest(edges: DataFrame, end: str, hubs: list) -> DataFrame:
+    """Add the ``lowest`` node that one end of each edge hangs below; null if there is none."""
+    lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
+    if not hubs:
+        return edges.join(lowest, end, "left")
+    salts = F.when(F.col(end).isin(hubs), shuffle_width(edges.sparkSession)).otherwise(1)
+    salted = edges.withColumn("salt", F.pmod("edge_hash", salts).cast("int"))
+    copied = lowest.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [end, "salt"], "left").drop("salt")
+
+
+def _nodes_where(edges: DataFrame, condition: Column) -> DataFrame:
+    """Nodes, as ``end``, chosen by their count of ``edges`` and whether they hang ``below`` any."""
     both_ends = F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False))
     ends = edges.select(both_ends.alias("end", "below"))
     uses = ends.groupBy("end").agg(F.count("*").alias("edges"), F.max("below").alias("below"))
-    return uses.where(F.col("below") & (F.col("edges") > 1)).isEmpty()
+    return uses.where(condition)
+
+
+def _hubs(edges: DataFrame, hub_edges: int) -> list:
+    """The busiest nodes, two for each task at most: no other can exceed a task's fair share."""
+    busy = _nodes_where(edges, F.col("edges") > hub_edges).orderBy(F.desc("edges"))
+    return [row.end for row in busy.take(2 * shuffle_width(edges.sparkSession))]
+
+
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node that hangs below another is in no second edge."""
+    return _nodes_where(edges, F.col("below") & (F.col("edges") > 1)).isEmpty()
