@@ -2,6 +2,7 @@
 
 import gzip
 import io
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
@@ -34,7 +35,7 @@ def test_odd_pages_come_back_whole_and_repeated_payloads_are_stored_once(spark,
     rows = [(n, f"http://a.example/{n}", html) for n, html in enumerate(htmls)]
     rows.append((None, None, shared))
     rows.append((-1, "http://b.example/a b\r\nX: y", "", utc("2024-03-10 02:30")))
-    pages = with_clashes(table(spark, PAGES, rows + rows[-5:]), "digest", "payload", "salt")
+    pages = with_clashes(table(spark, PAGES, rows), "digest", "payload", "salt")
     folder = tmp_path / "my 100% archive"
     written = write_archives(pages, str(folder), time_column="fetched", archive_bytes=600).collect()
     assert {file.archive for file in written} == {file.name for file in folder.iterdir()}
@@ -59,6 +60,24 @@ def test_odd_pages_come_back_whole_and_repeated_payloads_are_stored_once(spark,
         write_archives(pages, str(folder))
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_every_repeated_row_gets_a_record_of_its_own(spark, tmp_path, partitions):
+    long = "l" * 100
+    rows = [(1, "http://a.example/", long), (2, None, long), (3, None, "short"), (None, None, None)]
+    pages = materialize(table(spark, PAGES, rows * 5).repartition(partitions))
+    write_archives(pages, str(tmp_path))
+    records = resolve_revisits(materialize(read_records(spark, str(tmp_path)))).collect()
+    assert len({record.record_id for record in records}) == 20
+    kinds = Counter((r.page_id, r.record_type, r.refers_to, r.payload.decode()) for r in records)
+    assert kinds == {
+        (1, "response", None, long): 1,
+        (1, "revisit", 1, long): 4,
+        (2, "revisit", 1, long): 5,
+        (3, "response", None, "short"): 5,
+        (None, "response", None, ""): 5,
+    }
+
+
 def test_no_pages_give_no_archive_and_an_empty_index(spark, tmp_path):
     assert write_archives(table(spark, PAGES, []), str(tmp_path)).isEmpty()
     assert resolve_revisits(capture_histories(read_records(spark, str(tmp_path)))).isEmpty()

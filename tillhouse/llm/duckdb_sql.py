@@ -4,9 +4,10 @@ ARCHIVED_PAYLOADS = """
     WITH payload AS (
         SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
                sha256(coalesce(html, '')) AS payload_digest,
-               min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_page,
-               payload_bytes >= 100 AND first_page <> page_id AS repeated
-        FROM pages)
+               first_value(page_id) OVER same_payload AS first_page,
+               payload_bytes >= 100 AND row_number() OVER same_payload > 1 AS repeated
+        FROM pages
+        WINDOW same_payload AS (PARTITION BY coalesce(html, '') ORDER BY page_id NULLS LAST))
     SELECT page_id, payload_bytes, payload_digest,
            if(repeated, 'revisit', 'response') AS record_type,
            if(repeated, first_page, NULL) AS refers_to

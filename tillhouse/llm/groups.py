@@ -17,16 +17,21 @@ def _salted(rows: DataFrame, spread_by: str) -> tuple[DataFrame, str]:
     return rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts)), salt
 
 
-def with_group_minimum(rows: DataFrame, key: str, spread_by: str, **values: Column) -> DataFrame:
+def with_group_minimum(
+    rows: DataFrame, key: str, spread_by: str, *, gather: bool = False, **values: Column
+) -> DataFrame:
     """Add each named value's minimum over the rows of equal ``key``, which must not be null.
 
-    ``spread_by`` names a column that varies within a group. The rows are read twice.
+    ``spread_by`` names a column that varies within a group. The rows are read twice. With
+    ``gather``, those equal in both columns end in one partition, however small either side is.
     """
     salted, salt = _salted(rows, spread_by)
     parts = salted.groupBy(key, salt).agg(*(F.min(v).alias(name) for name, v in values.items()))
     whole_group = Window.partitionBy(key)
     minima = parts.withColumns({name: F.min(name).over(whole_group) for name in values})
-    return salted.join(minima, [key, salt]).drop(salt)
+    # Spark may skip or split the shuffle of a join, but never one that is asked for.
+    placed = salted.repartition(key, salt) if gather else salted
+    return placed.join(minima, [key, salt]).drop(salt)
 
 
 def with_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
-from uuid import uuid4
+from itertools import count, groupby
+from operator import itemgetter
+from uuid import UUID, uuid4, uuid5
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -54,7 +55,8 @@ def write_archives(
 
     Null HTML is an empty payload, a null or empty URL becomes ``about:blank``, a missing time the
     start of 1970, and a null id counts as the largest. Spaces and control characters in URLs are
-    percent-encoded. Rows equal in id, URL, time and payload are one capture with one record.
+    percent-encoded. Every row gets a record with an id of its own; a row that repeats another in
+    full is treated like any further page with that payload. Other columns are ignored.
 
     Payloads are shuffled once. A file gets its name only when it is complete, and a repeated task
     writes the same files again, so losing an executor neither drops nor doubles a record.
@@ -68,14 +70,13 @@ def write_archives(
     seconds = F.zeroifnull(F.unix_seconds(time_column)) if time_column else F.lit(0)
     captures = _captures(pages, F.col(id_column), F.col(url_column), utf8(html_column), seconds)
     identity = F.struct(F.isnull("page_id"), "page_id", "record_id", "url", "warc_date")
-    compared = with_group_minimum(captures, "digest", "record_id", first=identity)
-    is_revisit = (F.col("size") >= min_revisit_bytes) & (
-        F.col("record_id") != F.col("first.record_id")
-    )
+    compared = with_group_minimum(captures, "digest", "record_id", gather=True, first=identity)
+    stored_once = F.col("size") >= min_revisit_bytes
+    is_revisit = stored_once & (F.col("record_id") != F.col("first.record_id"))
     decided = compared.withColumns(
         {
             "payload": F.when(~is_revisit, F.col("payload")),
-            "first": F.when(is_revisit, F.col("first")),
+            "first": F.when(stored_once, F.col("first")),
         }
     )
 
@@ -117,26 +118,30 @@ def _captures(
 
 
 def _members(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[bytes]:
-    previous = None
-    for batch in batches:
-        for capture in batch.to_pylist():
-            if capture["record_id"] != previous:
-                previous = capture["record_id"]
-                block = http_head(capture["size"]) + (capture["payload"] or b"")
-                yield encode_record(_headers(capture), block, level)
-
-
-def _headers(capture: dict) -> dict[str, object]:
+    """A gzip member for each capture. Repeats are neighbours, and their number sets them apart."""
+    captures = (capture for batch in batches for capture in batch.to_pylist())
+    for shared_id, repeats in groupby(captures, itemgetter("record_id")):
+        for number, capture in enumerate(repeats):
+            record_id = shared_id
+            if number:
+                record_id = f"<{uuid5(UUID(shared_id.strip('<>')), str(number)).urn}>"
+            first = capture["first"]
+            original = first if first and first["record_id"] != record_id else None
+            block = http_head(capture["size"]) + (b"" if original else capture["payload"])
+            yield encode_record(_headers(capture, record_id, original), block, level)
+
+
+def _headers(capture: dict, record_id: str, original: dict | None) -> dict[str, object]:
     headers = {
-        "WARC-Type": "revisit" if capture["first"] else "response",
-        "WARC-Record-ID": capture["record_id"],
+        "WARC-Type": "revisit" if original else "response",
+        "WARC-Record-ID": record_id,
         "WARC-Date": capture["warc_date"],
         "WARC-Target-URI": capture["url"].translate(_ESCAPED_IN_URLS),
         "WARC-Payload-Digest": f"sha256:{capture['digest']}",
         "Page-ID": capture["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    if original := capture["first"]:
+    if original:
         headers["WARC-Profile"] = _REVISIT_PROFILE
         headers["WARC-Refers-To"] = original["record_id"]
         headers["WARC-Refers-To-Target-URI"] = original["url"].translate(_ESCAPED_IN_URLS)
