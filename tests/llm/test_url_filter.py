@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import run_corpus_sql, table, with_clashes
 from tests.support import assert_same_rows, plan_of
 from tillhouse.errors import InvalidArgument
-from tillhouse.llm import duckdb_sql
+from tillhouse.llm import duckdb_sql, url_filter
 from tillhouse.llm.queries import URL_RULES, url_verdicts
 from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
@@ -28,7 +28,9 @@ def test_the_sample_pages_are_judged_as_sql_says_without_python(spark, medium_di
     assert_same_rows(verdicts, run_corpus_sql(medium_dir, duckdb_sql.URL_RULE_VERDICTS))
 
 
-def test_odd_urls_are_split_and_judged_as_stated(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, url_filter.MAX_BROADCAST_BYTES])
+def test_odd_urls_are_split_and_judged_as_stated(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_BYTES", broadcast_bytes)
     cases = [
         (None, "", "", None, ALLOW),
         ("example.net/de/", "", "", None, ALLOW),

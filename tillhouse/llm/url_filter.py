@@ -7,7 +7,7 @@ runs as built-in Spark functions.
 
 import string
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ _ALIAS_TAG = (
     r"""|<meta(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)[^<>]*>"""
 )
 _TAG_TARGET = r"""(?i)(?:\shref|[;,]\s*url)\s*=\s*["']?\s*([^\s"'>]*)"""
-_RULES_SCHEMA = "suffix string, fitting array<struct<path: string, rule: string, verdict: string>>"
+_RULE_LIST = "array<struct<path: string, rule: string, verdict: string>>"
 
 
 class Rule(NamedTuple):
@@ -90,27 +90,32 @@ def _climb(folder: Column, target: Column) -> Column:
     return F.concat_ws("/", F.slice(names, 1, kept), F.substr(target, F.length(dots) + 1))
 
 
-def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _with_rule(urls: DataFrame, rules: Sequence[Rule], spread_by: str) -> DataFrame:
     """Add the longest ``rule`` that fits ``host`` and ``path``, and its ``verdict``.
 
     The rules are looked up once for each number of labels that their hosts have. While they are
-    small enough to broadcast, no URL is shuffled and a dominant host costs nothing extra.
+    small enough to broadcast, no URL is shuffled. Beyond that they are looked up for the distinct
+    hosts, and the URLs of a dominant host are salted by the column ``spread_by``.
     """
     by_host = defaultdict(list)
     for verdict, host, path in rules:
         host = host.encode().lower().decode()
         by_host[host].append({"path": path, "rule": host + path, "verdict": verdict})
     listed = [{"suffix": host, "fitting": fitting} for host, fitting in by_host.items()]
-    table = report_frame(urls.sparkSession, listed, _RULES_SCHEMA)
+    table = report_frame(urls.sparkSession, listed, f"suffix string, fitting {_RULE_LIST}")
+    depths = sorted({host.count(".") + 1 for host in by_host})
     if sum(len(rule.host) + len(rule.path) for rule in rules) <= MAX_BROADCAST_BYTES:
-        table = F.broadcast(table)
-
-    none = F.array().cast(table.schema["fitting"].dataType)
-    matched = urls.withColumn("candidates", none)
-    for labels in sorted({host.count(".") + 1 for host in by_host}):
-        suffixed = matched.withColumn("suffix", F.substring_index("host", ".", -labels))
-        gathered = F.concat("candidates", F.coalesce("fitting", none)).alias("candidates")
-        matched = suffixed.join(table, "suffix", "left").select(*urls.columns, gathered)
+        matched = _with_candidates(
+            urls, depths, lambda rows: rows.join(F.broadcast(table), "suffix", "left")
+        )
+    else:
+        # Many hosts share a suffix, so this lookup is salted too.
+        hosts = _with_candidates(
+            urls.select("host").distinct(),
+            depths,
+            lambda rows: with_lookup(materialize(rows), table, "suffix", "host"),
+        )
+        matched = with_lookup(urls, hosts, "host", spread_by)
 
     def ranked(rule: Column) -> Column:
         shortness = (-F.length(rule.rule)).alias("shortness")
@@ -121,6 +126,19 @@ def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return best.select(*urls.columns, "best.rule", "best.verdict")
 
 
+def _with_candidates(
+    rows: DataFrame, depths: Sequence[int], look_up: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add as ``candidates`` the rules for each ``suffix`` of ``host`` with that many labels."""
+    none = F.array().cast(_RULE_LIST)
+    matched = rows.withColumn("candidates", none)
+    for labels in depths:
+        suffixed = matched.withColumn("suffix", F.substring_index("host", ".", -labels))
+        gathered = F.concat("candidates", F.coalesce("fitting", none)).alias("candidates")
+        matched = look_up(suffixed).select(*rows.columns, gathered)
+    return matched
+
+
 def _alias_verdicts(links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """For each linked ``address``: its ``alias_group`` and what that group passes on."""
     below = connected_components(links)
@@ -128,10 +146,9 @@ def _alias_verdicts(links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     addresses = below.union(roots).toDF("address", "alias_group")
     address = F.col("address")
     located = addresses.withColumns({"host": url_host(address), "path": url_path(address)})
+    judged = _with_rule(located, rules, "address")
     # "allow" sorts before "block", which gives it precedence.
-    groups = with_group_minimum(
-        _with_rule(located, rules), "alias_group", "address", inherited=F.col("verdict")
-    )
+    groups = with_group_minimum(judged, "alias_group", "address", inherited=F.col("verdict"))
     return groups.select("address", "alias_group", "inherited")
 
 
@@ -174,7 +191,7 @@ def judge_urls(
     resolved = _resolve(F.col("address"), F.col("target")).alias("alias")
     aliases = _alias_verdicts(materialize(links.dropna().select("address", resolved)), rules)
 
-    judged = _with_rule(with_lookup(parsed.drop("targets"), aliases, "address", "id"), rules)
+    judged = _with_rule(with_lookup(parsed.drop("targets"), aliases, "address", "id"), rules, "id")
     return judged.select(
         F.col("id").alias(id_column),
         "host",
