@@ -29,6 +29,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def keep_time_zone(spark):
+    """The command line joins the running session and sets it to UTC."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)

@@ -9,21 +9,13 @@ from tillhouse.cli import PARAMETER_HELP, build_parser, main
 from tillhouse.jobs import JOBS
 from tillhouse.sources.layouts import Layout
 
-pytestmark = pytest.mark.usefixtures("spark")
+pytestmark = pytest.mark.usefixtures("keep_time_zone")
 
 
 def parse(command: str):
     return build_parser().parse_args(command.split())
 
 
-@pytest.fixture(autouse=True)
-def keep_time_zone(spark):
-    """The command line joins the running session and sets it to UTC."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", zone)
-
-
 def test_every_job_is_described_in_the_help():
     overview = build_parser().format_help()
     assert [name for name in JOBS if f"  {name} " not in overview] == []

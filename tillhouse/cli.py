@@ -4,15 +4,15 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from typing import Any, get_args, get_origin
+from typing import Any, NamedTuple, get_args, get_origin
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillhouse.errors import InvalidArgument, TillhouseError, UnsupportedLayout
-from tillhouse.jobs import JOBS, JOBS_BY_AREA, Job
+from tillhouse.jobs import JOBS_BY_AREA, Job
 from tillhouse.session import ObjectStore, build_session
 from tillhouse.sources import filesystem
 from tillhouse.sources.csv_files import csv_writer
@@ -74,6 +74,22 @@ PARAMETER_HELP = {
 }
 
 
+class Program(NamedTuple):
+    """A command: its name, the jobs that it offers and what their parameters mean."""
+
+    name: str
+    jobs_by_area: Mapping[str, Sequence[Job]]
+    parameter_help: Mapping[str, str]
+
+    @property
+    def jobs(self) -> dict[str, Job]:
+        """Each job by the name of its function."""
+        return {job.__name__: job for jobs in self.jobs_by_area.values() for job in jobs}
+
+
+LAKEHOUSE = Program("tillhouse", JOBS_BY_AREA, PARAMETER_HELP)
+
+
 def _layout(text: str) -> Layout:
     try:
         return Layout.parse(text)
@@ -96,11 +112,11 @@ def _job_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _option(parameter: inspect.Parameter) -> dict[str, Any]:
+def _option(parameter: inspect.Parameter, meaning: str) -> dict[str, Any]:
     """How argparse reads a parameter annotated as ``T``, ``T | None`` or ``Sequence[T]``."""
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     several = get_origin(parameter.annotation) is Sequence
-    option: dict[str, Any] = {"help": PARAMETER_HELP.get(parameter.name, "")}
+    option: dict[str, Any] = {"help": meaning}
     if parameter.default is parameter.empty:
         option["required"] = True
     elif parameter.default is not None:
@@ -126,24 +142,26 @@ def _add_common_options(parser: argparse.ArgumentParser) -> None:
     session.add_argument("--s3-path-style", action="store_true", help="name buckets in the path")
 
 
-def _job_list() -> str:
+def _job_list(program: Program) -> str:
     lines = []
-    for area, jobs in JOBS_BY_AREA.items():
+    for area, jobs in program.jobs_by_area.items():
         lines.append(f"\n{area}:")
         lines += [f"  {job.__name__:30}{job.__doc__.splitlines()[0]}" for job in jobs]
     return "\n".join(lines).replace("``", "")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: Program = LAKEHOUSE) -> argparse.ArgumentParser:
     """A parser with a subcommand for each job."""
     as_written = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("tillhouse", epilog=_job_list(), formatter_class=as_written)
+    overview = _job_list(program)
+    parser = argparse.ArgumentParser(program.name, epilog=overview, formatter_class=as_written)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in program.jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, description=about, formatter_class=as_written)
         for parameter in _job_parameters(job):
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            option = _option(parameter, program.parameter_help.get(parameter.name, ""))
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
         _add_common_options(command)
     return parser
 
@@ -157,26 +175,26 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, program: Program = LAKEHOUSE) -> int:
     """Run one job and return the exit status: 1 if it refused its input or failed a check."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(program).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     store = ObjectStore(options.s3_endpoint, options.s3_region, path_style=options.s3_path_style)
     spark = build_session(
-        f"tillhouse {options.job}",
+        f"{program.name} {options.job}",
         master=options.master,
         object_store=store,
         settings=dict(options.conf),
     )
-    job = JOBS[options.job]
+    job = program.jobs[options.job]
     given = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)}
     try:
         if (target := options.to_parquet or options.to_csv) and filesystem.exists(spark, target):
             raise InvalidArgument(f"{target} exists already; name a new folder")
         _deliver(job(spark, **given), options)
     except (TillhouseError, AnalysisException) as error:
-        print(f"tillhouse {options.job}: {error}", file=sys.stderr)
+        print(f"{program.name} {options.job}: {error}", file=sys.stderr)
         return 1
     finally:
         free_steps()
