@@ -69,10 +69,10 @@ def _declared_aliases(html: Column) -> Column:
 
 
 def _resolve(base: Column, target: Column) -> Column:
-    """The address that a possibly relative link leads to from the address ``base``."""
+    """The URL that a possibly relative link leads to from the address ``base``."""
     site, path = F.concat(F.lit("://"), _part(base, 1)), url_path(base)
     folder = F.concat(F.regexp_replace(path, r"/[^/]*\z", ""), F.lit("/"))
-    return _address(
+    return (
         F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
         .when(target.rlike("^([A-Za-z][A-Za-z0-9+.-]*:|#|$)"), None)
         .when(target.startswith("//"), F.concat(F.lit(":"), target))
@@ -188,8 +188,10 @@ def judge_urls(
     links = parsed.select("address", F.explode("targets").alias("target"))
     if redirects is not None:
         links = links.union(redirects.select(_address(redirects[0]), redirects[1]))
-    resolved = _resolve(F.col("address"), F.col("target")).alias("alias")
-    aliases = _alias_verdicts(materialize(links.dropna().select("address", resolved)), rules)
+    # In a step of its own, a link is resolved once instead of once for each part of its address.
+    resolved = links.dropna().withColumn("target", _resolve(F.col("address"), F.col("target")))
+    edges = resolved.withColumn("target", _address(F.col("target")))
+    aliases = _alias_verdicts(materialize(edges), rules)
 
     judged = _with_rule(with_lookup(parsed.drop("targets"), aliases, "address", "id"), rules, "id")
     return judged.select(
