@@ -4,9 +4,13 @@ Each stage takes the documents that the one before it kept. Its result is stored
 cluster's shared folder, so a lost executor never sends the job back to an earlier stage.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.cli import Program, main
 from tillhouse.llm.decontamination import decontaminate
+from tillhouse.llm.jobs import PARAMETER_HELP
 from tillhouse.llm.piece_sampling import sample_pieces
 from tillhouse.llm.queries import read_table, toxicity_model
 from tillhouse.llm.simhash import drop_near_duplicates
@@ -47,3 +51,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    meanings = {"sf_dir": PARAMETER_HELP["input_dir"]}
+    sys.exit(main(program=Program("corpus_pipeline", {"Pipeline": (run,)}, meanings)))

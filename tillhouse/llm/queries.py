@@ -45,10 +45,17 @@ def archived_pages(spark: SparkSession, input_dir: str, folder: str | None = Non
     return captures.select(*payloads, "url_key", "timestamp", "position", "capture_number")
 
 
-def sharded_documents(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
+def sharded_documents(
+    spark: SparkSession,
+    input_dir: str,
+    folder: str | None = None,
+    *,
+    shards: int = SHARDS,
+    seed: int = 0,
+) -> DataFrame:
     """Shuffle the documents into shards of equal row counts, and list what the files hold."""
     folder = folder or work_folder(spark, "shards").path
-    stored = write_shards(read_table(spark, input_dir, "documents"), folder, SHARDS)
+    stored = write_shards(read_table(spark, input_dir, "documents"), folder, shards, seed=seed)
     return stored.select(
         "doc_id",
         (F.octet_length(utf8("text")).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
@@ -122,10 +129,10 @@ def document_token_counts(
 
 
 def sampled_segmentations(
-    spark: SparkSession, input_dir: str, model_path: str | None = None
+    spark: SparkSession, input_dir: str, model_path: str | None = None, *, seed: int = 0
 ) -> DataFrame:
     """Encode each document as sampled pieces, and confirm that they decode to its text."""
-    sampled = sample_pieces(read_table(spark, input_dir, "documents"), model_path)
+    sampled = sample_pieces(read_table(spark, input_dir, "documents"), model_path, seed=seed)
     return sampled.select("doc_id", "piece_ids", "n_pieces", "lossless")
 
 
