@@ -89,3 +89,15 @@ def test_every_sample_document_is_scored(spark, small_dir):
     scored = language_model_scores(spark, small_dir).collect()
     assert len(scored) == len(stored_rows(small_dir, "documents"))
     assert all(row.pseudo_perplexity > 1 for row in scored if row.n_tokens)
+
+
+def test_a_saved_model_gives_another_corpus_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, [(1, counting(3)), (2, "n5 unheard of n6"), (3, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    model.save(spark, str(tmp_path / "model"))
+    scored = language_model_scores(spark, str(tmp_path), load_from=str(tmp_path / "model"))
+    found, expected = (
+        dict(rows.select("doc_id", "pseudo_log_likelihood").collect())
+        for rows in (scored, model.score(docs))
+    )
+    assert found == pytest.approx(expected)

@@ -10,8 +10,10 @@ import pytest
 
 from tests.llm.corpus import babble, documents, odd_rows, stored_rows, table, with_clashes
 from tests.support import column, keyed
+from tillhouse.errors import InvalidArgument
+from tillhouse.llm.pseudo_likelihood import MaskedLanguageModel
 from tillhouse.llm.queries import toxicity_scores
-from tillhouse.llm.toxicity import labelled_sample, train_toxicity
+from tillhouse.llm.toxicity import ToxicityModel, labelled_sample, train_toxicity
 
 SAMPLE = "text string, toxic boolean"
 
@@ -80,3 +82,20 @@ def test_the_sample_is_bounded_and_has_only_usable_labels(spark):
     whole = labelled_sample(docs, labels)
     assert sorted(whole.collect()) == [("2", True), ("3", False), ("4", False)]
     assert len(column(labelled_sample(docs, labels, max_rows=2), "text")) == 2
+
+
+def test_a_saved_model_scores_a_corpus_that_has_no_labels(spark, model, tmp_path):
+    texts, folder = ("what a DOLT!", "good morning", None), str(tmp_path / "model")
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    model.save(spark, folder)
+    scored = toxicity_scores(spark, str(tmp_path), load_from=folder)
+    assert [row.score for row in sorted(scored.collect())] == scores(spark, model, *texts)
+    with pytest.raises(InvalidArgument, match="not empty"):
+        model.save(spark, folder)
+    with pytest.raises(InvalidArgument, match="holds no masked language model"):
+        MaskedLanguageModel.load(spark, folder)
+
+
+def test_a_model_without_features_can_be_saved(spark, tmp_path):
+    ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0).save(spark, str(tmp_path))
+    assert scores(spark, ToxicityModel.load(spark, str(tmp_path)), "dolt") == [0.5]

@@ -58,6 +58,11 @@ class HashIndex:
         self._places[slots] = order
         self._keys = np.append(keys, np.uint64(0))
 
+    @property
+    def keys(self) -> np.ndarray:
+        """The keys that were indexed, in the order of their places."""
+        return self._keys[:-1]
+
     def _homes(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * GOLDEN) >> self._shift).view(np.int64)
 

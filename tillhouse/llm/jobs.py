@@ -21,7 +21,9 @@ JOBS_BY_AREA = {
 PARAMETER_HELP = {
     "input_dir": "folder of documents, labels, benchmark, pages and embeddings as <table>.parquet",
     "folder": "new folder for the archives or shards; by default, one in the shared folder",
+    "load_from": "folder of a saved model to use instead of training one",
     "model_path": "SentencePiece model; by default, the one in TOKENIZER_DIR",
+    "save_to": "new folder in which to keep the model",
     "seed": "equal seeds give equal draws; take another for each epoch",
     "shards": "number of shards",
 }

@@ -9,19 +9,22 @@ averages the copies after each round. The model does not depend on how the input
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InvalidArgument
 from tillhouse.llm.arrays import HashIndex, members
 from tillhouse.llm.columns import text_slices, with_computed
+from tillhouse.llm.model_files import load_arrays, save_arrays
 from tillhouse.llm.window_network import Tree, WindowNetwork, contexts
 from tillhouse.llm.words import SPACE, Words, prose, prose_words
 from tillhouse.sources.workspace import materialize
 
+_MODEL_KIND = "masked language model"
 _WORD, _FIRST_BYTE, _ANY_BYTE = range(3)
 _COUNT_SCHEMA = "kind tinyint, key bigint, count bigint"
 _CHANGE_SCHEMA = "cohort bigint, block bigint, examples bigint, change binary"
@@ -69,6 +72,10 @@ class Vocabulary:
     token_counts: np.ndarray
     byte_counts: np.ndarray
 
+    def tree(self) -> Tree:
+        """The tree of decisions that leads to each token, unseen ones included."""
+        return Tree.huffman(self.token_counts + 1)
+
     def tokens(self, words: Words) -> np.ndarray:
         """The token of each word."""
         places = self.common.find(_word_keys(words))
@@ -104,6 +111,19 @@ class MaskedLanguageModel:
     vocabulary: Vocabulary
     network: WindowNetwork
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new or empty folder."""
+        arrays = vars(self.vocabulary) | {"common": self.vocabulary.common.keys}
+        save_arrays(spark, folder, _MODEL_KIND, **arrays, weights=self.network.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A saved model, which gives the very same scores."""
+        arrays = load_arrays(spark, folder, _MODEL_KIND)
+        common = HashIndex(arrays["common"])
+        vocabulary = Vocabulary(common, arrays["token_counts"], arrays["byte_counts"])
+        return cls(vocabulary, WindowNetwork(vocabulary.tree(), arrays["weights"]))
+
     def score(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
@@ -212,8 +232,7 @@ def train_language_model(
     identity = F.xxhash64(id_column, text_column).alias("identity")
     texts = docs.select(identity, prose(text_column).alias("text"))
     vocabulary = _count_vocabulary(texts, vocabulary_size)
-    tree = Tree.huffman(vocabulary.token_counts + 1)
-    model = MaskedLanguageModel(vocabulary, WindowNetwork.untrained(tree, seed))
+    model = MaskedLanguageModel(vocabulary, WindowNetwork.untrained(vocabulary.tree(), seed))
     for number in range(rounds):
         cohorts = max(1, math.ceil(vocabulary.byte_counts.sum() / rounds / cohort_bytes))
         due = texts.where(F.pmod("identity", F.lit(rounds)) == number)

@@ -7,7 +7,7 @@ from tillhouse.llm.capture_index import capture_histories
 from tillhouse.llm.columns import utf8
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.piece_sampling import sample_pieces
-from tillhouse.llm.pseudo_likelihood import train_language_model
+from tillhouse.llm.pseudo_likelihood import MaskedLanguageModel, train_language_model
 from tillhouse.llm.sharding import write_shards
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.token_counts import count_tokens
@@ -83,9 +83,14 @@ def toxicity_model(spark: SparkSession, input_dir: str) -> ToxicityModel:
     return train_toxicity(labelled_sample(read_table(spark, input_dir, "documents"), labels))
 
 
-def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score every document for toxicity."""
-    scored = toxicity_model(spark, input_dir).score(read_table(spark, input_dir, "documents"))
+def toxicity_scores(
+    spark: SparkSession, input_dir: str, *, load_from: str | None = None, save_to: str | None = None
+) -> DataFrame:
+    """Score every document for toxicity, by a saved model or one learned from the labels."""
+    model = ToxicityModel.load(spark, load_from) if load_from else toxicity_model(spark, input_dir)
+    if save_to:
+        model.save(spark, save_to)
+    scored = model.score(read_table(spark, input_dir, "documents"))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -102,10 +107,15 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Train a masked language model on the documents and score each by its pseudo-likelihood."""
+def language_model_scores(
+    spark: SparkSession, input_dir: str, *, load_from: str | None = None, save_to: str | None = None
+) -> DataFrame:
+    """Score each document's pseudo-likelihood under a saved model or one trained on them all."""
     docs = read_table(spark, input_dir, "documents")
-    scored = train_language_model(docs).score(docs)
+    model = MaskedLanguageModel.load(spark, load_from) if load_from else train_language_model(docs)
+    if save_to:
+        model.save(spark, save_to)
+    scored = model.score(docs)
     return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
 
 

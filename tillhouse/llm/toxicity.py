@@ -14,11 +14,12 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import HashIndex, bounds_of, mix, run_bounds
 from tillhouse.llm.columns import sparing_columns, text_slices, with_computed
+from tillhouse.llm.model_files import load_arrays, save_arrays
 from tillhouse.llm.words import Words, prose, prose_words
 from tillhouse.sources.workspace import materialize
 
@@ -36,6 +37,7 @@ IDENTITY_TERMS = (
 )
 TOXIC_FROM = 0.7
 
+_MODEL_KIND = "toxicity model"
 _STEM_BYTES = (4, 5, 6, 7)
 _NEUTRAL_TERM = b"someone"
 # A feature is used if toxic texts have it twice as often as others do, and its G statistic is one
@@ -85,6 +87,16 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new or empty folder."""
+        save_arrays(spark, folder, _MODEL_KIND, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A saved model, which gives the very same scores."""
+        arrays = load_arrays(spark, folder, _MODEL_KIND)
+        return cls(arrays["features"], arrays["weights"], float(arrays["bias"]))
+
     def score(
         self, docs: DataFrame, *, text_column: str = "text", threshold: float = TOXIC_FROM
     ) -> DataFrame:
