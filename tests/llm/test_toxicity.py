@@ -84,6 +84,13 @@ def test_the_sample_is_bounded_and_has_only_usable_labels(spark):
     assert len(column(labelled_sample(docs, labels, max_rows=2), "text")) == 2
 
 
+def test_an_id_with_a_mass_of_rows_gives_the_sample_one(spark):
+    rows = [(1, None), *((1, f"text {n:03}") for n in range(300)), (2, "b"), (2, "b"), (3, None)]
+    labels = table(spark, "doc_id bigint, toxic int", [(1, 1), (2, 0), (3, 0)])
+    sample = labelled_sample(documents(spark, rows), labels, max_rows=3).collect()
+    assert len(sample) == 3 and set(sample) == {("text 000", True), ("b", False), (None, False)}
+
+
 def test_a_saved_model_scores_a_corpus_that_has_no_labels(spark, model, tmp_path):
     texts, folder = ("what a DOLT!", "good morning", None), str(tmp_path / "model")
     documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))

@@ -134,14 +134,19 @@ def labelled_sample(
 ) -> DataFrame:
     """``text`` and ``toxic`` of up to ``max_rows`` labelled ids, drawn by a hash of the id.
 
-    Null labels and ids are ignored, and an id with conflicting labels counts as toxic. The bound
-    lets the labels be broadcast, so that no text is shuffled.
+    Null labels and ids are ignored, and an id with conflicting labels counts as toxic. An id with
+    several rows gives only its least text, so the bound holds however often an id repeats. It also
+    lets the labels be broadcast, so that no text outside the sample is shuffled.
     """
     known = labels.groupBy(id_column).agg(F.max(F.col(label_column) == 1).alias("toxic")).dropna()
-    present = known.join(docs.select(id_column).distinct(), id_column)
-    drawn = present.orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
+    ids = docs.groupBy(id_column).agg((F.count("*") > 1).alias("repeated"))
+    present = known.join(ids, id_column)
+    drawn = materialize(present.orderBy(F.xxhash64(id_column), id_column).limit(max_rows))
     texts = docs.select(id_column, F.col(text_column).alias("text"))
-    return texts.join(F.broadcast(materialize(drawn)), id_column).select("text", "toxic")
+    sample = texts.join(F.broadcast(drawn), id_column)
+    if not drawn.where("repeated").isEmpty():
+        sample = sample.groupBy(id_column, "toxic").agg(F.min("text").alias("text"))
+    return sample.select("text", "toxic")
 
 
 def train_toxicity(
