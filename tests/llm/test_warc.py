@@ -9,15 +9,22 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, run_corpus_sql, table, with_clashes
 from tests.support import assert_same_rows, utc
 from tillhouse.errors import InvalidArgument, VerificationFailed
 from tillhouse.llm import duckdb_sql
-from tillhouse.llm.capture_index import capture_histories, merge_runs, url_key
+from tillhouse.llm.capture_index import (
+    capture_histories,
+    merge_runs,
+    read_index,
+    url_key,
+    write_index,
+)
 from tillhouse.llm.queries import archived_pages
-from tillhouse.llm.warc import read_records, resolve_revisits, write_archives
+from tillhouse.llm.warc import fetch_records, read_records, resolve_revisits, write_archives
 from tillhouse.llm.warc_format import decode_records, encode_record
 from tillhouse.sources.workspace import materialize
 
@@ -126,3 +133,33 @@ def test_a_history_is_in_order_of_time_across_runs_blocks_and_ranges(spark):
     assert [row.capture_number for row in found] == [
         place - urls.index(url) + 1 for place, url in enumerate(urls)
     ]
+
+
+def test_a_stored_index_is_in_order_and_leads_to_the_records_of_a_url(spark, tmp_path):
+    archives, index = str(tmp_path / "archives"), tmp_path / "index"
+    rows = [
+        (n, f"http://h{n % 7}.example/é", f"v{n % 50} " * 50, utc(f"2024-01-01 00:{59 - n:02}"))
+        for n in range(60)
+    ]
+    write_archives(table(spark, PAGES, [*rows, (None,)]), archives, time_column="fetched")
+    records = read_records(spark, archives)
+    write_index(records, str(index), range_lines=10, block_lines=2)
+    lines = b"".join(file.read_bytes() for file in sorted(index.glob("part-*"))).splitlines()
+    assert len(lines) == 61 and lines == sorted(lines)
+    with pytest.raises(InvalidArgument, match="not empty"):
+        write_index(records, str(index))
+
+    entries = read_index(spark, str(index))
+    history = entries.where(F.col("url_key") == url_key(F.lit("https://www.H3.example/é")))
+    fetched = fetch_records(with_clashes(history.union(history), "path"), archives)
+    expected = records.where(F.col("url") == "http://h3.example/é").orderBy("page_id").collect()
+    assert {record.record_type for record in expected} == {"response", "revisit"}
+    assert fetched.orderBy("page_id").collect() == expected
+    assert fetch_records(history.withColumn("offset", F.lit(None).cast("long")), archives).isEmpty()
+    with pytest.raises(PythonException, match="cut short"):
+        fetch_records(history.withColumn("offset", F.lit(10**9)), archives).collect()
+
+
+def test_no_records_give_a_stored_index_without_entries(spark, tmp_path):
+    write_index(read_records(spark, str(tmp_path)), str(tmp_path / "index"))
+    assert read_index(spark, str(tmp_path / "index")).isEmpty()

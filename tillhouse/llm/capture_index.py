@@ -12,11 +12,15 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.errors import InvalidArgument
 from tillhouse.llm.groups import with_group_minimum
+from tillhouse.llm.warc import RECORD_SCHEMA
 from tillhouse.session import shuffle_width
+from tillhouse.sources import filesystem
 from tillhouse.sources.workspace import materialize
 
 _SAMPLES_PER_RANGE = 20
@@ -60,10 +64,10 @@ def merge_runs(runs: Sequence[Iterator[bytes]]) -> Iterator[bytes]:
             node //= 2
 
 
-def merge_index(
+def merge_ranges(
     records: DataFrame, *, range_lines: int = 2_000_000, block_lines: int = 128
 ) -> DataFrame:
-    """The CDXJ ``line`` of each archive record with its ``position`` in the whole index, from 0.
+    """Each record's CDXJ ``line`` and ``place`` in its ``key_range``; partition n holds range n.
 
     ``records`` come from ``read_records``. Captures of one URL key and second are ordered by record
     id, then by their place in the archives, so no two lines are equal. No records give no lines.
@@ -80,17 +84,48 @@ def merge_index(
         lambda run: _cut_into_blocks(run, splitters, block_lines),
         "key_range int, needed_after binary, lines binary",
     )
-    merged = materialize(
+    return (
         blocks.repartitionById(ranges, "key_range")
         .sortWithinPartitions("key_range", "needed_after")
-        .mapInArrow(_merge_ranges, "key_range bigint, place bigint, line binary")
+        .mapInArrow(_merge_blocks, "key_range bigint, place bigint, line binary")
     )
+
+
+def merge_index(records: DataFrame, **merge_options: int) -> DataFrame:
+    """Each ``line`` of ``merge_ranges`` with its ``position`` in the whole index, from 0."""
+    merged = materialize(merge_ranges(records, **merge_options))
     sizes = dict(merged.groupBy("key_range").count().collect())
+    ranges = max(sizes, default=0) + 1
     starts = F.lit([0, *accumulate(sizes.get(key_range, 0) for key_range in range(ranges))])
     position = F.get(starts, F.col("key_range").cast("int")) + F.col("place")
     return merged.select(position.alias("position"), F.col("line").cast("string"))
 
 
+def write_index(records: DataFrame, folder: str, **merge_options: int) -> None:
+    """Store the lines of ``merge_ranges`` as CDXJ text in a new or empty folder.
+
+    Each merge writes its own file, and the files in the order of their numbers are the whole index.
+    """
+    if filesystem.child_names(records.sparkSession, folder):
+        raise InvalidArgument(f"{folder} is not empty; name a new folder for the index")
+    lines = merge_ranges(records, **merge_options).select(F.col("line").cast("string"))
+    lines.write.mode("append").text(folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of a stored index: ``url_key``, ``timestamp`` and each record's columns."""
+    entries = _entries(spark.read.text(folder).toDF("line"), RECORD_SCHEMA)
+    return entries.select("url_key", "timestamp", "record.*")
+
+
+def _entries(lines: DataFrame, record_schema: StructType | str) -> DataFrame:
+    """Replace each ``line`` by its ``url_key``, ``timestamp`` and ``record``."""
+    parts = F.split("line", " ", 3)
+    record = F.from_json(parts[2], record_schema)
+    split = lines.withColumns({"url_key": parts[0], "timestamp": parts[1], "record": record})
+    return split.drop("line")
+
+
 def _splitters(lines: DataFrame, ranges: int) -> list[bytes]:
     """Lines at even steps through a sample. They balance the tasks and do not affect the order."""
     drawn = lines.orderBy(F.xxhash64("line")).limit(ranges * _SAMPLES_PER_RANGE)
@@ -140,7 +175,7 @@ def _open_runs(blocks: Iterator[dict]) -> list[Iterator[bytes]]:
     return [run(first_block) for first_block in iter(lambda: take(b""), [])]
 
 
-def _merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = (block for batch in batches for block in batch.to_pylist())
     for key_range, in_range in groupby(blocks, lambda block: block["key_range"]):
         for numbered in _chunks(enumerate(merge_runs(_open_runs(in_range))), _BATCH_LINES):
@@ -155,13 +190,8 @@ def capture_histories(records: DataFrame, **merge_options: int) -> DataFrame:
     Adds ``url_key``, the 14-digit UTC ``timestamp``, ``position`` in the index and
     ``capture_number``, which counts the captures of a URL key from 1 in order of time.
     """
-    parts = F.split("line", " ", 3)
-    entries = merge_index(records, **merge_options).select(
-        "position",
-        parts[0].alias("url_key"),
-        parts[1].alias("timestamp"),
-        F.from_json(parts[2], records.drop("payload").schema).alias("record"),
-    )
+    schema = records.drop("payload").schema
+    entries = _entries(merge_index(records, **merge_options), schema)
     histories = with_group_minimum(entries, "url_key", "position", first=F.col("position"))
     number = (F.col("position") - F.col("first") + 1).alias("capture_number")
     return materialize(histories.select("url_key", "timestamp", "position", number, "record.*"))

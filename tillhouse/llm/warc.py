@@ -1,7 +1,8 @@
 """Archiving web pages as WARC files, with repeated payloads stored once, and reading them back."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from io import BytesIO
 from itertools import count, groupby
 from operator import itemgetter
 from uuid import UUID, uuid4, uuid5
@@ -17,22 +18,23 @@ from tillhouse.errors import InvalidArgument, VerificationFailed
 from tillhouse.llm.columns import utf8
 from tillhouse.llm.groups import with_group_minimum, with_lookup
 from tillhouse.llm.warc_format import Record, decode_records, encode_record, http_head
+from tillhouse.session import shuffle_width
 from tillhouse.sources import filesystem
 from tillhouse.sources.task_files import client_path, task_client
 from tillhouse.sources.workspace import materialize
 
 ARCHIVE_ENDING = ".warc.gz"
 NO_URL = "about:blank"
+RECORD_SCHEMA = """
+    record_id string, record_type string, page_id bigint, url string, warc_date string,
+    original_id string, payload_bytes bigint, payload_digest string,
+    archive string, offset bigint, length bigint
+"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ESCAPED_IN_URLS = {code: f"%{code:02X}" for code in [*range(0x21), 0x7F]}
 _BATCH_BYTES = 8 * 2**20
 _BUFFER_BYTES = 2**20
-_RECORD_SCHEMA = """
-    record_id string, record_type string, page_id bigint, url string, warc_date string,
-    original_id string, payload_bytes bigint, payload_digest string,
-    archive string, offset bigint, length bigint
-"""
 
 
 def write_archives(
@@ -157,34 +159,73 @@ def read_records(spark: SparkSession, folder: str, *, with_payload: bool = True)
     revisit they are null, and ``original_id`` names the record that has the payload.
     """
     client, location = task_client(spark, folder)
-    schema = StructType.fromDDL(_RECORD_SCHEMA + (", payload binary" if with_payload else ""))
+
+    def read_whole(path: str, _: Iterator[dict]) -> Iterator[Record]:
+        with client.open_input_stream(path, None, _BUFFER_BYTES) as stream:
+            yield from decode_records(stream)
+
+    files = spark.read.load(
+        folder, "binaryFile", pathGlobFilter=f"*{ARCHIVE_ENDING}", recursiveFileLookup=True
+    )
+    listed = files.select(F.col("path").alias("file_path"))
+    paths = listed.select(client_path(spark, folder, location).alias("path"))
+    return _described(paths, read_whole, location, with_payload)
+
+
+def fetch_records(captures: DataFrame, folder: str) -> DataFrame:
+    """The records that some index entries point to, as ``read_records`` gives them.
+
+    Only the bytes at each ``archive``, ``offset`` and ``length`` are read, and the records of one
+    archive are spread over all tasks. Repeated entries count once, and one with a null in those
+    columns points nowhere. Other columns are ignored.
+    """
+    spark = captures.sparkSession
+    client, location = task_client(spark, folder)
+
+    def read_places(path: str, places: Iterator[dict]) -> Iterator[Record]:
+        with client.open_input_file(path) as file:
+            for offset, length in map(itemgetter("offset", "length"), places):
+                if offset + length > file.size():
+                    raise VerificationFailed(f"the record at byte {offset} is cut short")
+                yield from decode_records(BytesIO(file.read_at(length, offset)), offset)
+
+    path = F.concat(F.lit(f"{location}/"), "archive").alias("path")
+    places = captures.select(path, "offset", "length").dropna().distinct()
+    # A place is a few bytes that stand for a whole record, so Spark would choose too few tasks.
+    dealt = places.repartition(shuffle_width(spark), "path", "offset")
+    return _described(dealt.sortWithinPartitions("path", "offset"), read_places, location, True)
+
+
+def _described(
+    requests: DataFrame,
+    read: Callable[[str, Iterator[dict]], Iterator[Record]],
+    location: str,
+    with_payload: bool,
+) -> DataFrame:
+    """A row for each capture that ``read`` finds, given a ``path`` and the requests for it."""
+    schema = StructType.fromDDL(RECORD_SCHEMA + (", payload binary" if with_payload else ""))
     arrow_schema = to_arrow_schema(schema)
 
-    def read_file(path: str) -> Iterator[pa.RecordBatch]:
+    def describe_file(path: str, asked: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        with client.open_input_stream(path, None, _BUFFER_BYTES) as stream:
-            for record in decode_records(stream):
-                if record.headers.get("warc-type") in ("response", "revisit"):
-                    rows.append(_describe(record, path.removeprefix(f"{location}/")))
-                    held += record.length + len(record.block)
-                if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows, held = [], 0
+        for record in read(path, asked):
+            if record.headers.get("warc-type") in ("response", "revisit"):
+                rows.append(_describe(record, path.removeprefix(f"{location}/")))
+                held += record.length + len(record.block)
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path, asked in groupby(rows, itemgetter("path")):
             try:
-                yield from read_file(path)
+                yield from describe_file(path, asked)
             except VerificationFailed as error:
                 raise VerificationFailed(f"{path}: {error}") from error
 
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter=f"*{ARCHIVE_ENDING}", recursiveFileLookup=True
-    )
-    listed = files.select(F.col("path").alias("file_path"))
-    paths = listed.select(client_path(spark, folder, location).alias("path"))
-    return paths.mapInArrow(read, schema)
+    return requests.mapInArrow(describe, schema)
 
 
 def _describe(record: Record, archive: str) -> dict:

@@ -38,9 +38,12 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int) -> by
     return zlib.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
 
 
-def decode_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of a file, one in memory at a time. Damage raises ``VerificationFailed``."""
-    offset, unread = 0, b""
+def decode_records(stream: BinaryIO, offset: int = 0) -> Iterator[Record]:
+    """The records of a stream that starts at ``offset`` in its file, one in memory at a time.
+
+    Damage raises ``VerificationFailed``.
+    """
+    unread = b""
     while unread := unread or stream.read(_READ_BYTES):
         member, parts, length = zlib.decompressobj(_GZIP), [], 0
         while not member.eof:
