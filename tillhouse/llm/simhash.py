@@ -45,13 +45,10 @@ def _set_bits(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint16)
 
 
-def _with_leaders(
-    docs: DataFrame, member: Column, text_column: str, shingle_words: int, max_distance: int
+def _fingerprinted(
+    docs: DataFrame, member: Column, text_column: str, shingle_words: int
 ) -> DataFrame:
-    """Each document's ``member`` value, ``fingerprint``, and its group's least member, ``leader``.
-
-    Copies share a fingerprint, and only distinct fingerprints are searched and linked.
-    """
+    """Each document's ``member`` value and ``fingerprint``."""
     if shingle_words < 1:
         raise InvalidArgument("a shingle needs at least one word")
 
@@ -60,15 +57,19 @@ def _with_leaders(
 
     texts = docs.select(member.alias("member"), utf8(text_column).alias("text"))
     computed = with_computed(texts, fingerprint, [F.col("text")], "fingerprint bigint")
-    printed = materialize(computed.drop("text"))
+    return materialize(computed.drop("text"))
+
+
+def _linked(printed: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint``, its least member, ``first``, and the ``root`` of its group.
+
+    Copies share a fingerprint, so however many there are, they are searched and linked once.
+    """
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("member").alias("first")))
     links = close_fingerprints(distinct.select("fingerprint"), max_distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(roots, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    led = with_group_minimum(grouped, "root", "fingerprint", leader=F.col("first"))
-    return with_lookup(printed, led.select("fingerprint", "leader"), "fingerprint", "member")
+    rooted = distinct.join(roots, "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicate_groups(
@@ -86,7 +87,10 @@ def near_duplicate_groups(
     fingerprint 0 and link like any other. Every row gives one row, repeated ones too. A null id
     names no component, unless there is no other. Other columns are ignored.
     """
-    led = _with_leaders(docs, F.col(id_column), text_column, shingle_words, max_distance)
+    printed = _fingerprinted(docs, F.col(id_column), text_column, shingle_words)
+    linked = _linked(printed, max_distance)
+    leaders = with_group_minimum(linked, "root", "fingerprint", leader=F.col("first"))
+    led = with_lookup(printed, leaders.select("fingerprint", "leader"), "fingerprint", "member")
     return led.select(
         F.col("member").alias(id_column), "fingerprint", F.col("leader").alias("component_id")
     )
@@ -110,9 +114,9 @@ def drop_near_duplicates(
         F.col(id_column).alias("id"),
         F.xxhash64(text_column).alias("text_hash"),
     )
-    led = _with_leaders(docs, member, text_column, shingle_words, max_distance)
+    linked = _linked(_fingerprinted(docs, member, text_column, shingle_words), max_distance)
     key = unused_name(docs, "member")
-    leaders = led.select(F.col("leader").alias(key)).distinct()
+    leaders = linked.groupBy("root").agg(F.min("first").alias(key)).select(key)
     # With the very same type on both sides, the join reuses the shuffle that removed repeated rows.
     keyed = docs.withColumn(key, member.cast(leaders.schema[key].dataType))
     return keyed.dropDuplicates([key]).join(leaders, key, "semi").drop(key)
