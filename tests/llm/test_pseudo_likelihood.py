@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, stored_rows, with_clashes
-from tillhouse.llm.pseudo_likelihood import train_language_model
+from tillhouse.errors import InvalidArgument
+from tillhouse.llm.pseudo_likelihood import MaskedLanguageModel, train_language_model
 from tillhouse.llm.queries import language_model_scores
 from tillhouse.llm.window_network import NEIGHBOURS, Tree, WindowNetwork
 from tillhouse.llm.words import prose_words
@@ -101,3 +102,44 @@ def test_a_saved_model_gives_another_corpus_the_same_scores(spark, model, tmp_pa
         for rows in (scored, model.score(docs))
     )
     assert found == pytest.approx(expected)
+
+
+@pytest.fixture(scope="module")
+def narrow_model(spark):
+    """Knows only counts, and has room for one of two equally common words. The text is made up."""
+    rows = [(1, "a b " * 50), (2, "garden " * 9 + "gravel " * 3), (3, "garden " * 3 + "pond")]
+    return train_language_model(documents(spark, rows), vocabulary_size=1, rounds=0)
+
+
+def test_a_rare_word_scores_by_its_count_and_beats_its_scrambled_letters(spark, narrow_model):
+    # "gdrnae" is made up for the test, from the letters of "garden".
+    docs = documents(spark, list(enumerate(["garden", "gravel", "gdrnae"])))
+    found = dict(narrow_model.score(docs).select("text", "pseudo_log_likelihood").collect())
+    of_class = (15 + 1) / (116 + 257)
+    assert found["garden"] == pytest.approx(math.log(of_class * 12 / (15 + 3)), abs=1e-4)
+    assert found["gravel"] == pytest.approx(math.log(of_class * 3 / (15 + 3)), abs=1e-4)
+    assert -math.inf < found["gdrnae"] < found["garden"] - 10
+    assert sorted(row["count"] for row in narrow_model.rare_words.collect()) == [1, 3, 12, 50]
+
+
+def test_rare_words_count_once_per_use_whatever_the_copies_and_ids(spark, narrow_model):
+    text = "garden pond garden"
+    rows = [(1, "garden"), (1, "pond"), *[(2, text)] * 3, *[(None, text)] * 2, (3, text)]
+    docs = with_clashes(documents(spark, rows), "identity", "n_rare", "sums").repartition(3)
+    for given in (docs, docs.drop("doc_id")):
+        scored = narrow_model.score(given)
+        assert scored.columns[:-3] == given.columns
+        pairs = scored.select("text", "pseudo_log_likelihood").collect()
+        found = dict(pairs)
+        assert len(pairs) == len(rows) and len(set(pairs)) == 3
+        assert found[text] == pytest.approx(2 * found["garden"] + found["pond"])
+
+
+def test_rare_words_are_saved_and_a_model_without_them_is_refused(spark, narrow_model, tmp_path):
+    narrow_model.save(spark, str(tmp_path))
+    docs = documents(spark, [(1, "garden gravel a b new")])
+    loaded = MaskedLanguageModel.load(spark, str(tmp_path))
+    assert loaded.score(docs).collect() == narrow_model.score(docs).collect()
+    narrow_model.rare_words.limit(1).write.parquet(str(tmp_path / "rare_words"), "overwrite")
+    with pytest.raises(InvalidArgument, match="lacks counts"):
+        MaskedLanguageModel.load(spark, str(tmp_path))

@@ -4,11 +4,15 @@ Each word is hidden in turn and predicted from the two words on either side; the
 log-probabilities scores the text. Counts and training cover every document. Documents are dealt by
 a hash into cohorts of bounded size, each cohort trains its own copy of the network, and Spark
 averages the copies after each round. The model does not depend on how the input is partitioned.
+
+Every word of the corpus has a probability of its own. The network predicts a common word itself and
+a rare word's class, which is its first byte. Within the class a rare word has its share of the
+counts. Those grow with the corpus, so they stay in a table that is joined to the texts' rare words.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -17,19 +21,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InvalidArgument
-from tillhouse.llm.arrays import HashIndex, members
-from tillhouse.llm.columns import text_slices, with_computed
+from tillhouse.llm.arrays import HashIndex, members, run_bounds
+from tillhouse.llm.columns import text_slices, unused_name, with_computed
 from tillhouse.llm.model_files import load_arrays, save_arrays
 from tillhouse.llm.window_network import Tree, WindowNetwork, contexts
 from tillhouse.llm.words import SPACE, Words, prose, prose_words
+from tillhouse.sources import filesystem
+from tillhouse.sources.layouts import PARQUET_ZSTD
 from tillhouse.sources.workspace import materialize
 
 _MODEL_KIND = "masked language model"
 _WORD, _FIRST_BYTE, _ANY_BYTE = range(3)
 _COUNT_SCHEMA = "kind tinyint, key bigint, count bigint"
 _CHANGE_SCHEMA = "cohort bigint, block bigint, examples bigint, change binary"
+_RARE_WORDS, _RARE_WORD_SCHEMA = "rare_words", "key bigint, count bigint"
+_USE_SCHEMA = "key bigint, spelling double, uses array<struct<identity: bigint, times: bigint>>"
 _BLOCK_WEIGHTS = 8192
 _AVERAGED_AT_ONCE = 512
+# Log-probabilities are summed in whole steps, so that the order of the rows cannot change a score.
+_STEPS_PER_NAT = 2**20
 
 
 def _first_bytes(words: Words) -> np.ndarray:
@@ -62,15 +72,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens 0 to 255 stand for rare words by their first byte; the common words follow.
+    """Tokens 0 to 255 are the classes of rare words, by their first byte; the common words follow.
 
-    The rest of a rare word is spelled out by the corpus's byte frequencies, so that no text is
-    impossible and gibberish does not score well for being unknown.
+    A class holds ``class_sizes`` distinct words. It sets that many counts and one more aside for
+    new words (Witten and Bell, 1991), which are spelled out by the corpus's byte frequencies. So no
+    text is impossible, and gibberish does not score well for being unknown.
     """
 
     common: HashIndex
     token_counts: np.ndarray
     byte_counts: np.ndarray
+    class_sizes: np.ndarray
 
     def tree(self) -> Tree:
         """The tree of decisions that leads to each token, unseen ones included."""
@@ -82,67 +94,158 @@ class Vocabulary:
         return np.where(places >= 0, places + 256, _first_bytes(words))
 
     def spelling(self, words: Words, tokens: np.ndarray) -> np.ndarray:
-        """The log-probability of what a token leaves open: a rare word's other bytes and end."""
+        """The log-probability of a rare word's other bytes and end, if it were a new word."""
         by_byte = np.log((self.byte_counts + 1) / (self.byte_counts + 1).sum())
         word, place = members(np.where(tokens < 256, words.ends - words.starts, 0))
         spelled = np.frombuffer(words.content, np.uint8)[words.starts[word] + place + 1]
         return np.bincount(word, by_byte.take(spelled), len(tokens))
 
-
-def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """Count all words and bytes, and keep the commonest words."""
+    def rare_uses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each rare word of a batch once, with the texts that use it and how often they do."""
+        for batch in batches:
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            for part in text_slices(batch["text"]):
+                words = prose_words(batch["text"][part])
+                tokens = self.tokens(words)
+                rare = np.flatnonzero(tokens < 256)
+                owners = batch["identity"][part].to_numpy()[words.owners()[rare]]
+                bounds = np.searchsorted(rare, words.bounds)
+                words = Words(words.content, words.starts[rare], words.ends[rare], bounds)
+                keys = _word_keys(words).view(np.int64)
+                found.append((keys, owners, self.spelling(words, tokens[rare])))
+            keys, owners, spellings = map(np.concatenate, zip(*found))
+            if not len(keys):
+                continue
+            order = np.argsort(keys, kind="stable")
+            pairs = run_bounds(keys[order], owners[order])
+            firsts = order[pairs[:-1]]
+            uses = pa.record_batch({"identity": owners[firsts], "times": np.diff(pairs)})
+            by_word = run_bounds(keys[firsts])
+            lists = pa.ListArray.from_arrays(by_word.astype(np.int32), uses.to_struct_array())
+            once = firsts[by_word[:-1]]
+            yield pa.record_batch({"key": keys[once], "spelling": spellings[once], "uses": lists})
+
+
+def _count_vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
+    """Count all words and bytes. The commonest words become tokens; the table holds all others."""
     partial = texts.select("text").mapInArrow(_count, _COUNT_SCHEMA)
     counts = materialize(partial.groupBy("kind", "key").agg(F.sum("count").alias("count")))
-    words = counts.where(F.col("kind") == _WORD)
+    words = counts.where(F.col("kind") == _WORD).drop("kind")
     common = words.orderBy(F.desc("count"), "key").limit(size).toArrow()
+    keys, word_counts = common["key"].to_numpy(), common["count"].to_numpy()
+    rare_words = words
+    if len(keys):
+        lost_tie = (F.col("count") == int(word_counts[-1])) & (F.col("key") > int(keys[-1]))
+        rare_words = words.where((F.col("count") < int(word_counts[-1])) | lost_tie)
+    classes = rare_words.groupBy(F.lit(_WORD).alias("kind"), F.pmod("key", F.lit(256))).count()
     by_byte = np.zeros((3, 256), np.int64)
-    for kind, byte, count in counts.where(F.col("kind") != _WORD).collect():
+    for kind, byte, count in counts.where(F.col("kind") != _WORD).union(classes).collect():
         by_byte[kind, byte] = count
-    keys, word_counts = common["key"].to_numpy(), common["count"].to_numpy()
     rare = by_byte[_FIRST_BYTE] - np.bincount(keys & 255, word_counts, 256).astype(np.int64)
-    token_counts = np.append(rare, word_counts)
-    return Vocabulary(HashIndex(keys.view(np.uint64)), token_counts, by_byte[_ANY_BYTE])
+    index, token_counts = HashIndex(keys.view(np.uint64)), np.append(rare, word_counts)
+    return Vocabulary(index, token_counts, by_byte[_ANY_BYTE], by_byte[_WORD]), rare_words
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A vocabulary and a network that predicts its tokens."""
+    """A vocabulary, a network that predicts its tokens, and the counts of all rare words.
+
+    The counts of a newly trained model are an intermediate table: save it before ``free_steps``.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare_words: DataFrame
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new or empty folder."""
         arrays = vars(self.vocabulary) | {"common": self.vocabulary.common.keys}
         save_arrays(spark, folder, _MODEL_KIND, **arrays, weights=self.network.weights)
+        PARQUET_ZSTD.write(self.rare_words, filesystem.join(folder, _RARE_WORDS), "error")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """A saved model, which gives the very same scores."""
         arrays = load_arrays(spark, folder, _MODEL_KIND)
-        common = HashIndex(arrays["common"])
-        vocabulary = Vocabulary(common, arrays["token_counts"], arrays["byte_counts"])
-        return cls(vocabulary, WindowNetwork(vocabulary.tree(), arrays["weights"]))
-
-    def score(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
+        table = filesystem.join(folder, _RARE_WORDS)
+        incomplete = f"the {_MODEL_KIND} in {folder} lacks counts of rare words; train it again"
+        if not filesystem.exists(spark, table):
+            raise InvalidArgument(incomplete)
+        rare_words = spark.read.schema(_RARE_WORD_SCHEMA).parquet(table)
+        if rare_words.count() != arrays["class_sizes"].sum():
+            raise InvalidArgument(incomplete)
+        weights = arrays.pop("weights")
+        vocabulary = Vocabulary(**arrays | {"common": HashIndex(arrays["common"])})
+        return cls(vocabulary, WindowNetwork(vocabulary.tree(), weights), rare_words)
+
+    def score(
+        self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
         Every word of a text counts. A text that is null or has no words has 0 tokens, a
         log-likelihood of 0 and a null perplexity. Every row gives one row, and columns of the new
-        names are replaced.
+        names are replaced. Ids, if there are any, only spread the copies of a text over tasks.
+        ``docs`` is read twice, once right away, and must give the same rows both times.
         """
+        predictor = _Predictor(self.vocabulary, self.network)
+        ids = [id_column] if id_column in docs.columns else []
+        identity = F.xxhash64(*ids, prose(text_column))
+        texts = docs.select(identity.alias("identity"), prose(text_column).alias("text"))
+        key, n_rare, sums = (unused_name(docs, stem) for stem in ("identity", "n_rare", "sums"))
+        within_classes = materialize(self._within_classes(texts)).toDF(key, sums)
+
+        schema = f"n_tokens bigint, pseudo_log_likelihood double, {n_rare} bigint"
+        keyed = docs.withColumn(key, identity)
+        predicted = with_computed(keyed, predictor.score_texts, [prose(text_column)], schema)
+        # Rows that are equal in id and text were summed together.
+        copies = F.try_divide(F.col(sums)["words"], n_rare)
+        rare = F.zeroifnull(F.col(sums)["steps"] / copies / _STEPS_PER_NAT)
+        mean = F.try_divide("pseudo_log_likelihood", "n_tokens")
+        return (
+            predicted.join(within_classes, key, "left")
+            .withColumn("pseudo_log_likelihood", F.col("pseudo_log_likelihood") + rare)
+            .withColumn("pseudo_perplexity", F.exp(-mean))
+            .drop(key, n_rare, sums)
+        )
+
+    def _within_classes(self, texts: DataFrame) -> DataFrame:
+        """By identity, the number of rare words and their log-probability given their classes."""
+        set_aside = self.vocabulary.class_sizes + 1.0
+        reserve, total = (
+            F.lit(by_class.tolist())[F.pmod("key", F.lit(256)).cast("int")]
+            for by_class in (set_aside, set_aside + self.vocabulary.token_counts[:256])
+        )
+        as_new = F.log(reserve) + F.col("spelling")
+        share = F.coalesce(F.log(F.col("count") + F.exp(as_new)), as_new) - F.log(total)
+        steps = F.rint(share * _STEPS_PER_NAT).cast("long").alias("steps")
+        sums = F.struct(
+            F.sum("times").alias("words"), F.sum(F.col("times") * F.col("steps")).alias("steps")
+        )
+        return (
+            texts.mapInArrow(self.vocabulary.rare_uses, _USE_SCHEMA)
+            .join(self.rare_words, "key", "left")
+            .select(steps, "uses")
+            .select("steps", F.inline("uses"))
+            .groupBy("identity")
+            .agg(sums.alias("sums"))
+        )
 
-        def score_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words = prose_words(texts)
-            neighbours, tokens = self._examples(words)
-            by_word = self.network.log_probabilities(neighbours, tokens)
-            by_word += self.vocabulary.spelling(words, tokens)
-            return words.counts(), np.bincount(words.owners(), by_word, len(texts))
 
-        schema = "n_tokens bigint, pseudo_log_likelihood double"
-        scored = with_computed(docs, score_texts, [prose(text_column)], schema)
-        mean = F.try_divide("pseudo_log_likelihood", "n_tokens")
-        return scored.withColumn("pseudo_perplexity", F.exp(-mean))
+@dataclass(frozen=True)
+class _Predictor:
+    """The part of a model that is of bounded size, and is sent to every task."""
+
+    vocabulary: Vocabulary
+    network: WindowNetwork
+
+    def score_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, its words, the log-probability of their tokens, and its rare words."""
+        words = prose_words(texts)
+        (neighbours, tokens), owners = self._examples(words), words.owners()
+        by_word = self.network.log_probabilities(neighbours, tokens)
+        rare = np.bincount(owners[tokens < 256], minlength=len(texts))
+        return words.counts(), np.bincount(owners, by_word, len(texts)), rare
 
     def _examples(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         tokens = self.vocabulary.tokens(words)
@@ -184,8 +287,8 @@ def _sum_changes(changes: pa.Table) -> pa.Table:
 
 
 def _train_round(
-    model: MaskedLanguageModel, texts: DataFrame, cohorts: int, mask_share: float, seed: int
-) -> MaskedLanguageModel:
+    model: _Predictor, texts: DataFrame, cohorts: int, mask_share: float, seed: int
+) -> _Predictor:
     """Train a copy per cohort and average the copies in a tree. Only the average is collected."""
 
     def train(cohort: pa.Table) -> pa.Table:
@@ -207,7 +310,7 @@ def _train_round(
         return model
     mean = np.frombuffer(b"".join(row.change for row in blocks), np.float32) / blocks[0].examples
     averaged = WindowNetwork(model.network.tree, model.network.weights + mean)
-    return MaskedLanguageModel(model.vocabulary, averaged)
+    return replace(model, network=averaged)
 
 
 def train_language_model(
@@ -226,15 +329,16 @@ def train_language_model(
     Each document belongs to one of the ``rounds``; with none, the model knows only word counts. A
     cohort, the work of one task, has about ``cohort_bytes`` of text. Rows equal in id and text are
     all counted but train once. An empty corpus gives a model to which all bytes are alike.
+    The ``vocabulary_size`` commonest words get a token each; all others share those of the classes.
     """
     if not 0 < mask_share <= 1:
         raise InvalidArgument("mask_share must be above 0 and at most 1")
     identity = F.xxhash64(id_column, text_column).alias("identity")
     texts = docs.select(identity, prose(text_column).alias("text"))
-    vocabulary = _count_vocabulary(texts, vocabulary_size)
-    model = MaskedLanguageModel(vocabulary, WindowNetwork.untrained(vocabulary.tree(), seed))
+    vocabulary, rare_words = _count_vocabulary(texts, vocabulary_size)
+    model = _Predictor(vocabulary, WindowNetwork.untrained(vocabulary.tree(), seed))
     for number in range(rounds):
         cohorts = max(1, math.ceil(vocabulary.byte_counts.sum() / rounds / cohort_bytes))
         due = texts.where(F.pmod("identity", F.lit(rounds)) == number)
         model = _train_round(model, due, cohorts, mask_share, seed + number)
-    return model
+    return MaskedLanguageModel(vocabulary, model.network, rare_words)
