@@ -143,3 +143,35 @@ def test_rare_words_are_saved_and_a_model_without_them_is_refused(spark, narrow_
     narrow_model.rare_words.limit(1).write.parquet(str(tmp_path / "rare_words"), "overwrite")
     with pytest.raises(InvalidArgument, match="lacks counts"):
         MaskedLanguageModel.load(spark, str(tmp_path))
+
+
+def test_the_default_settings_train_on_every_window_and_learn_context(spark, corpus):
+    docs = documents(spark, corpus)
+    default, whole = train_language_model(docs), train_language_model(docs, mask_share=1.0)
+    assert np.array_equal(default.network.weights, whole.network.weights)
+    words = counting(5, 77).split()
+    rows = [(0, " ".join(words)), (1, " ".join(random.Random(0).sample(words, len(words))))]
+    scored = default.score(documents(spark, rows)).orderBy("doc_id")
+    fluent, shuffled = (row.pseudo_perplexity for row in scored.collect())
+    assert fluent < 1.5 and shuffled > 23
+
+
+@pytest.mark.parametrize("size", [9, 600])
+def test_gradients_equal_the_sum_over_single_steps(size):
+    draws, tree = np.random.default_rng(0), Tree.huffman(np.arange(1, size + 1))
+    neighbours, targets = draws.integers(0, size, (300, 4)), draws.integers(0, size, 300)
+    network = WindowNetwork.untrained(tree, seed=0).trained(neighbours, targets)
+    _, mixing, vectors = network._layers(network.weights)
+    at_embeddings, at_mixing, at_nodes = expected = network._layers(np.zeros(len(network.weights)))
+    for around, inputs, hidden, target in zip(neighbours, *network._encode(neighbours), targets):
+        depth, place = tree.depths[target], tree.places[target]
+        for node, turn in zip(tree.nodes[depth][place], tree.turns[depth][place]):
+            pull = turn / (1 + math.exp(turn * vectors[node] @ hidden))
+            before_tanh = (pull * vectors[node] * (1 - hidden**2))[:-1]
+            at_nodes[node] += pull * hidden
+            at_mixing += np.outer(inputs, before_tanh)
+            np.add.at(at_embeddings, around, (mixing @ before_tanh).reshape(len(around), -1))
+    for layer, (rows, slopes) in zip(expected, network._slopes(neighbours, targets)):
+        found = np.zeros_like(layer)
+        found[rows] = slopes
+        assert found == pytest.approx(layer, abs=1e-4)

@@ -319,12 +319,12 @@ def train_language_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     vocabulary_size: int = 16_384,
-    mask_share: float = 0.15,
+    mask_share: float = 1.0,
     rounds: int = 3,
     cohort_bytes: int = 16 * 2**20,
     seed: int = 0,
 ) -> MaskedLanguageModel:
-    """Train on all documents in one pass, hiding ``mask_share`` of their words.
+    """Train on every word of all documents in one pass; a ``mask_share`` below 1 samples them.
 
     Each document belongs to one of the ``rounds``; with none, the model knows only word counts. A
     cohort, the work of one task, has about ``cohort_bytes`` of text. Rows equal in id and text are

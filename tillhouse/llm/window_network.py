@@ -8,6 +8,7 @@ one over the vocabulary exactly, and costs about ten dot products instead of one
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,6 +20,7 @@ _EMBEDDING_WIDTH = 16
 _HIDDEN_WIDTH = 31
 _MINIBATCH = 1024
 _SCORED_AT_ONCE = 4096
+_BUSY_NODES = 32
 _LEARNING_RATE = 0.1
 _INITIAL_SQUARES = 0.1
 
@@ -79,15 +81,33 @@ def contexts(tokens: np.ndarray, bounds: np.ndarray, edge: int) -> np.ndarray:
     return np.stack([padded[places + step] for step in NEIGHBOURS], axis=1)
 
 
-class _Paths(NamedTuple):
-    """Some examples whose paths are equally long, and what is met at each step of each."""
+class _Steps(NamedTuple):
+    """The paths of a tree, laid out for training.
 
-    examples: np.ndarray
-    hidden: np.ndarray
+    Many paths pass the few busy nodes near the root, which come last. ``busy_turns`` has each
+    token's turn at each of those, or 0. Its other ``lengths[t]`` steps begin at ``starts[t]``.
+    """
+
+    busy_turns: np.ndarray
     nodes: np.ndarray
     turns: np.ndarray
-    node_vectors: np.ndarray
-    margins: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, tree: Tree) -> Self:
+        nodes = np.zeros((tree.size, max(tree.nodes)), np.int64)
+        turns = np.zeros(nodes.shape, np.float32)
+        for depth in tree.nodes:
+            nodes[tree.depths == depth, :depth] = tree.nodes[depth]
+            turns[tree.depths == depth, :depth] = tree.turns[depth]
+        first_busy = max(0, tree.size - 1 - _BUSY_NODES)
+        busy, quiet = (turns != 0) & (nodes >= first_busy), (turns != 0) & (nodes < first_busy)
+        busy_turns = np.zeros((tree.size, tree.size - 1 - first_busy), np.int8)
+        busy_turns[busy.nonzero()[0], nodes[busy] - first_busy] = turns[busy]
+        lengths = quiet.sum(axis=1, dtype=np.int16)
+        nodes, turns = nodes[quiet].astype(np.int32), turns[quiet].astype(np.int8)
+        return cls(busy_turns, nodes, turns, bounds_of(lengths), lengths)
 
 
 class WindowNetwork:
@@ -117,9 +137,11 @@ class WindowNetwork:
         ]
 
     def _layers(self, flat: np.ndarray) -> list[np.ndarray]:
-        shapes = self._shapes(self.tree)
-        parts = np.split(flat, np.cumsum([rows * columns for rows, columns in shapes[:-1]]))
-        return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+        layers = []
+        for rows, columns in self._shapes(self.tree):
+            layers.append(flat[: rows * columns].reshape(rows, columns))
+            flat = flat[rows * columns :]
+        return layers
 
     def _encode(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The joined embeddings, and the hidden layer with a constant 1 for the nodes' biases."""
@@ -128,7 +150,8 @@ class WindowNetwork:
         ones = np.ones((len(inputs), 1), np.float32)
         return inputs, np.hstack([np.tanh(inputs @ mixing), ones])
 
-    def _descend(self, all_hidden: np.ndarray, targets: np.ndarray) -> Iterator[_Paths]:
+    def _descend(self, all_hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
+        """Groups of examples whose paths are equally long, and the margin at each step of each."""
         _, _, node_vectors = self._layers(self.weights)
         depths, places = self.tree.depths[targets], self.tree.places[targets]
         order = np.argsort(depths, kind="stable")
@@ -137,17 +160,17 @@ class WindowNetwork:
             nodes = self.tree.nodes[depth].take(places[examples], axis=0)
             turns = self.tree.turns[depth].take(places[examples], axis=0)
             vectors = node_vectors.take(nodes, axis=0)
-            margins = turns * np.einsum("edh,eh->ed", vectors, hidden)
-            yield _Paths(examples, hidden, nodes, turns, vectors, margins)
+            yield examples, turns * np.einsum("edh,eh->ed", vectors, hidden)
 
     def log_probabilities(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given its row of neighbours."""
         result = np.empty(len(targets))
         for start in range(0, len(targets), _SCORED_AT_ONCE):
             batch = slice(start, start + _SCORED_AT_ONCE)
-            for paths in self._descend(self._encode(neighbours[batch])[1], targets[batch]):
-                steps = np.minimum(paths.margins, 0) - np.log(1 + np.exp(-np.abs(paths.margins)))
-                result[start + paths.examples] = np.einsum("ed->e", steps)
+            _, hidden = self._encode(neighbours[batch])
+            for examples, margins in self._descend(hidden, targets[batch]):
+                steps = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+                result[start + examples] = np.einsum("ed->e", steps)
         return result
 
     def trained(self, neighbours: np.ndarray, targets: np.ndarray) -> Self:
@@ -159,37 +182,80 @@ class WindowNetwork:
             batch = slice(start, start + _MINIBATCH)
             slopes = network._slopes(neighbours[batch], targets[batch])
             for layer, square, (rows, slope) in zip(layers, squares, slopes):
-                square[rows] = total = square.take(rows, axis=0) + slope * slope
-                layer[rows] = layer.take(rows, axis=0) + _LEARNING_RATE * slope / np.sqrt(total)
+                total = square.take(rows, axis=0)
+                total += slope * slope
+                _put_rows(square, rows, total)
+                slope *= _LEARNING_RATE
+                slope /= np.sqrt(total, out=total)
+                _put_rows(layer, rows, np.add(slope, layer.take(rows, axis=0), out=slope))
         return network
 
     def _slopes(self, neighbours: np.ndarray, targets: np.ndarray) -> list[tuple]:
         """For each layer, the rows in use and the gradient of the log-likelihood there."""
-        _, mixing, _ = self._layers(self.weights)
+        _, mixing, node_vectors = self._layers(self.weights)
+        order = np.argsort(-self._steps.lengths.take(targets), kind="stable")
+        neighbours, targets = neighbours.take(order, axis=0), targets.take(order)
         inputs, hidden = self._encode(neighbours)
-        at_hidden, nodes, at_nodes = np.empty_like(hidden), [], []
-        for paths in self._descend(hidden, targets):
-            pulls = paths.turns * (0.5 - 0.5 * np.tanh(0.5 * paths.margins))
-            at_hidden[paths.examples] = (pulls[:, None, :] @ paths.node_vectors)[:, 0]
-            nodes.append(paths.nodes.ravel())
-            at_nodes.append(np.einsum("ed,eh->edh", pulls, paths.hidden).reshape(pulls.size, -1))
-        before_tanh = (at_hidden * (1 - hidden**2))[:, :-1]
+        turns = self._steps.busy_turns.take(targets, axis=0).astype(np.float32)
+        busy = np.arange(len(node_vectors) - turns.shape[1], len(node_vectors))
+        pulls = _pulls(turns, hidden @ node_vectors[busy].T)
+        pulls *= np.abs(turns)
+        at_hidden, at_busy = pulls @ node_vectors[busy], pulls.T @ hidden
+        quiet, at_quiet = self._quiet_slopes(hidden, targets, at_hidden)
+        at_hidden *= 1 - hidden**2
+        before_tanh = at_hidden[:, :-1]
         at_inputs = (before_tanh @ mixing.T).reshape(-1, _EMBEDDING_WIDTH)
         return [
             _sum_by_row(neighbours.ravel(), at_inputs),
             (np.arange(len(mixing)), inputs.T @ before_tanh),
-            _sum_by_row(np.concatenate(nodes), np.concatenate(at_nodes)),
+            (np.append(quiet, busy), np.vstack([at_quiet, at_busy])),
         ]
 
+    def _quiet_slopes(
+        self, hidden: np.ndarray, targets: np.ndarray, at_hidden: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient at the nodes that are not busy. Their part is added to ``at_hidden``.
+
+        The longest paths come first, so the examples that have an n-th step are the first ones.
+        """
+        _, _, node_vectors = self._layers(self.weights)
+        sizes = len(targets) - np.bincount(self._steps.lengths.take(targets)).cumsum()[:-1]
+        levels, examples = members(sizes)
+        steps = self._steps.starts.take(targets).take(examples) + levels
+        nodes = self._steps.nodes.take(steps)
+        vectors, at_nodes = node_vectors.take(nodes, axis=0), hidden.take(examples, axis=0)
+        pulls = _pulls(self._steps.turns.take(steps), np.einsum("sh,sh->s", vectors, at_nodes))
+        pulls = pulls.repeat(vectors.shape[1]).reshape(vectors.shape)
+        vectors *= pulls
+        at_nodes *= pulls
+        for start, size in zip(bounds_of(sizes).tolist(), sizes.tolist()):
+            at_hidden[:size] += vectors[start : start + size]
+        return _sum_by_row(nodes, at_nodes)
+
+    @cached_property
+    def _steps(self) -> _Steps:
+        return _Steps.of(self.tree)
+
+
+def _pulls(turns: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """How the log-probability of each turn changes with its node's log-odds."""
+    return 0.5 * (turns - np.tanh(0.5 * log_odds))
+
+
+def _put_rows(layer: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``layer[rows] = values``, but faster for copying each row as one item."""
+    row_type = f"V{layer.strides[0]}"
+    layer.view(row_type).put(rows, values.view(row_type))
+
 
 def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows and their summed slopes. Most occur once, and need no summing."""
-    order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
-    runs = run_bounds(rows[order])
-    firsts, uses = order[runs[:-1]], np.diff(runs)
-    sums = slopes.take(firsts, axis=0)
-    repeated = slopes.take(order[np.repeat(uses > 1, uses)], axis=0)
-    # Summing pairs of floats as complex numbers halves the number of NumPy's inner loops.
-    paired = np.add.reduceat(repeated.view(np.complex64), bounds_of(uses[uses > 1])[:-1])
-    sums[uses > 1] = paired.view(np.float32)
-    return rows[firsts], sums
+    """The distinct rows and their summed slopes."""
+    used = np.zeros(rows.max(initial=0) + 1, bool)
+    used[rows] = True
+    distinct, places = np.flatnonzero(used), np.empty(len(used), np.int32)
+    places[distinct] = np.arange(len(distinct))
+    # Summing pairs of floats as complex numbers halves the number of additions.
+    sums = np.zeros((len(distinct), slopes.shape[1] // 2), np.complex64)
+    cells = np.arange(sums.size).reshape(sums.shape).take(places.take(rows), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), slopes.view(np.complex64).ravel())
+    return distinct, sums.view(np.float32)
