@@ -23,10 +23,11 @@ from tillhouse.sources.filesystem import OwnedFolder
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import PARQUET_SNAPPY, PARQUET_ZSTD
-from tillhouse.sources.listing import data_files, listed_footprint
+from tillhouse.sources.listing import data_bytes, data_files, folder_entries, listed_footprint
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.schemas import STORE_ORDERS
 from tillhouse.sources.task_files import client_path, task_client
+from tillhouse.sources.workspace import materialize
 
 PUBLISHED_ORDERS = (
     Dataset("orders_zstd", PARQUET_ZSTD, STORE_ORDERS),
@@ -37,6 +38,7 @@ WITHDRAWN = "_withdrawn"
 _MARKER = "_publication"
 # One folder level that readers neither hide nor take for a pattern.
 _NAME = re.compile(r"[^\W_][\w .-]*")
+_NAME_IN_SPARK = r"\A[\p{L}\p{N}][\p{L}\p{N}_ .-]*\z"
 
 
 def _check_name(name: str) -> str:
@@ -126,19 +128,14 @@ def publication_objects(spark: SparkSession, lake_root: str, *, prefix: str) ->
 def list_publications(spark: SparkSession, lake_root: str) -> DataFrame:
     """List each dataset of each publication in the lake, with its files and bytes."""
     lake = Lake(spark, lake_root)
-
-    def names_in(*folder: str) -> list[str]:
-        return list(filter(_NAME.fullmatch, filesystem.child_names(spark, lake.path(*folder))))
-
-    datasets = (
-        {"prefix": prefix, "dataset": name}
-        | filesystem.footprint(spark, lake.path(prefix, name))._asdict()
-        for prefix in names_in()
-        if filesystem.exists(spark, lake.path(prefix, _MARKER))
-        for name in names_in(prefix)
+    prefixes = list(filter(_NAME.fullmatch, filesystem.child_names(spark, lake.root)))
+    size = data_bytes(level=1)
+    return materialize(
+        folder_entries(spark, lake.root, prefixes, marker=_MARKER)
+        .groupBy(F.col("folder").alias("prefix"), F.col("names")[0].alias("dataset"))
+        .agg(F.count(size).alias("file_count"), F.zeroifnull(F.sum(size)).alias("size_bytes"))
+        .where(F.col("dataset").rlike(_NAME_IN_SPARK))
     )
-    schema = "prefix string, dataset string, file_count bigint, size_bytes bigint"
-    return report_frame(spark, datasets, schema)
 
 
 def publish_orders(

@@ -1,6 +1,7 @@
 """Finding the space that replaced, abandoned and withdrawn files still hold."""
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from tillhouse.plans.corrections import MERGED_STATES
 from tillhouse.plans.silver import SILVER_SALES
 from tillhouse.sources import filesystem
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.listing import data_bytes, folder_entries
 from tillhouse.sources.partitioned import retired_folders
-from tillhouse.sources.reports import report_frame
+from tillhouse.sources.workspace import materialize
 from tillhouse.streaming.corrections import LIVE_SALE_STATES
 
 _CHANGING_TABLES = (*PARTITIONED_DATASETS, LIVE_SALE_STATES, f"{SILVER_SALES.name}/{MERGED_STATES}")
@@ -25,17 +27,17 @@ def vacuum_plan(spark: SparkSession, lake_root: str, *, retention_hours: float =
     those that a recovery needs are never listed. Nothing is deleted: hand the ``expired`` folders
     to the store's own tools. Keep the retention longer than any write may take.
     """
-    lake, dead_since = Lake(spark, lake_root), {}
-    for table in _CHANGING_TABLES:
-        dead_since |= retired_folders(spark, lake.path(table))
-    for name in filesystem.child_names(spark, lake.path(WITHDRAWN)):
-        folder = lake.path(WITHDRAWN, name)
-        dead_since[folder] = filesystem.newest_child_millis(spark, folder)
-    folders = (
-        {"folder": folder, "dead_since": millis} | filesystem.footprint(spark, folder)._asdict()
-        for folder, millis in dead_since.items()
+    lake = Lake(spark, lake_root)
+    dead = dict(retired_folders(spark, lake.path(table)) for table in _CHANGING_TABLES)
+    dead[lake.path(WITHDRAWN)] = filesystem.child_names(spark, lake.path(WITHDRAWN))
+    listings = (
+        folder_entries(spark, parent, names).withColumn(
+            "folder", F.concat_ws("/", F.lit(parent), "folder")
+        )
+        for parent, names in dead.items()
     )
-    schema = "folder string, size_bytes bigint, dead_since bigint"
-    holding = report_frame(spark, folders, schema).where(F.col("size_bytes") > 0)
+    totals = F.sum(data_bytes()).alias("size_bytes"), F.max("modified_millis").alias("dead_since")
+    folders = reduce(DataFrame.union, listings).groupBy("folder").agg(*totals)
+    holding = materialize(folders.where(F.col("size_bytes") > 0))
     expired = F.col("dead_since") <= 1000 * (time.time() - 3600 * retention_hours)
     return holding.withColumns({"dead_since": F.timestamp_millis("dead_since"), "expired": expired})

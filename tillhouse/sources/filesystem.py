@@ -4,6 +4,7 @@ Calls go to the session's Hadoop file systems, so any path that Spark can write
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -78,6 +79,19 @@ def newest_child_millis(spark: SparkSession, folder: str) -> int:
     return max((entry.getModificationTime() for entry in entries), default=0)
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[list[str], int | None, int]]:
+    """Each entry below a folder: the names leading to it, its size if it is a file, its time."""
+    store, location = _open(spark, folder)
+    if not store.isDirectory(location):
+        return
+    for entry in store.listStatus(location):
+        name, is_file = entry.getPath().getName(), entry.isFile()
+        yield [name], entry.getLen() if is_file else None, entry.getModificationTime()
+        if not is_file:
+            for names, size, millis in walk(spark, join(folder, name)):
+                yield [name, *names], size, millis
+
+
 def footprint(spark: SparkSession, path: str) -> Footprint:
     """Count and size of the data files under a path, from the store's own totals.
 

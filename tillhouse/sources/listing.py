@@ -1,13 +1,25 @@
 """File listings as DataFrames."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillhouse.errors import UnsupportedStore
 from tillhouse.sources import filesystem
 from tillhouse.sources.filesystem import Footprint
 from tillhouse.sources.reports import report_frame
+from tillhouse.sources.task_files import task_client
+
+log = logging.getLogger(__name__)
 
 _FILE_SCHEMA = "path string, length bigint, modificationTime timestamp, content binary"
+_ENTRY_SCHEMA = "folder string, names array<string>, size_bytes bigint, modified_millis bigint"
 
 
 def data_files(
@@ -34,3 +46,57 @@ def data_files(
 def listed_footprint(files: DataFrame) -> Footprint:
     """Count and size of the files of a listing."""
     return Footprint(*files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first())
+
+
+def folder_entries(
+    spark: SparkSession, parent: str, folders: Sequence[str], *, marker: str | None = None
+) -> DataFrame:
+    """Everything below some folders of a parent, hidden entries included, as listed by tasks.
+
+    A row has its ``folder``, the ``names`` that lead from there to the entry, ``modified_millis``
+    and, for a file, ``size_bytes``. With a ``marker``, only folders that hold it are listed.
+    """
+    schema = StructType.fromDDL(_ENTRY_SCHEMA)
+    if not folders:
+        return report_frame(spark, [], schema)
+    try:
+        client, location = task_client(spark, parent)
+    except UnsupportedStore:
+        log.warning("tasks cannot open %s, so its folders are listed one after another", parent)
+        entries = (
+            dict(zip(schema.names, (folder, *entry)))
+            for folder in folders
+            if not marker or filesystem.exists(spark, filesystem.join(parent, folder, marker))
+            for entry in filesystem.walk(spark, filesystem.join(parent, folder))
+        )
+        return report_frame(spark, entries, schema)
+    arrow_schema = to_arrow_schema(schema)
+
+    # Nested, so that they are shipped by value and executors need not have this package installed.
+    def walk(folder):
+        top = f"{location.rstrip('/')}/{folder}"
+        if client.get_file_info(top).type != arrow_fs.FileType.Directory:
+            return
+        if marker and client.get_file_info(f"{top}/{marker}").type == arrow_fs.FileType.NotFound:
+            return
+        below = arrow_fs.FileSelector(top, allow_not_found=True, recursive=True)
+        for entry in client.get_file_info(below):
+            # Hadoop keeps its local checksum files out of every listing.
+            if not (entry.base_name.startswith(".") and entry.base_name.endswith(".crc")):
+                millis = entry.mtime_ns and entry.mtime_ns // 1_000_000
+                yield folder, entry.path.removeprefix(f"{top}/").split("/"), entry.size, millis
+
+    def list_folders(batches):
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            rows = [dict(zip(arrow_schema.names, entry)) for entry in walk(folder)]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    named = report_frame(spark, ({"folder": folder} for folder in folders), "folder string")
+    tasks = min(len(folders), spark.sparkContext.defaultParallelism)
+    return named.repartition(tasks).mapInArrow(list_folders, schema)
+
+
+def data_bytes(level: int = 0) -> Column:
+    """The size of one of ``folder_entries``; null if its name at that level is a hidden one."""
+    hidden = F.coalesce(F.get("names", level).rlike("^[_.]"), F.lit(False))
+    return F.when(~hidden, F.col("size_bytes"))

@@ -60,8 +60,8 @@ class PartitionedDataset(Dataset):
             self.layout.write(gathered, path, mode, [column])
 
 
-def retired_folders(spark: SparkSession, table_path: str) -> dict[str, int]:
-    """A table's folders of replaced or abandoned files, and since when, in epoch milliseconds.
+def retired_folders(spark: SparkSession, table_path: str) -> tuple[str, list[str]]:
+    """Where a table keeps its folders of replaced or abandoned files, and their names.
 
     Each step of a change adds an entry to its folder, so the newest entry dates the last step. The
     folder of a change that is still to be recovered is left out.
@@ -71,8 +71,7 @@ def retired_folders(spark: SparkSession, table_path: str) -> dict[str, int]:
     pending = {_read_note(spark, filesystem.join(changes, note))["attempt"] for note in notes}
     attempts = filesystem.join(changes, "attempts")
     names = [name for name in filesystem.child_names(spark, attempts) if name not in pending]
-    folders = (filesystem.join(attempts, name) for name in names)
-    return {folder: filesystem.newest_child_millis(spark, folder) for folder in folders}
+    return attempts, names
 
 
 def _read_note(spark: SparkSession, path: str) -> dict:
