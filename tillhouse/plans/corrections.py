@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents
 from tillhouse.operators.comparison import net_changes
+from tillhouse.operators.keys import fits_broadcast
 from tillhouse.plans.bronze import land_stores
 from tillhouse.plans.clean_sales import CleanSales
 from tillhouse.plans.sale_states import SaleStates, latest_states, sale_states
@@ -42,7 +43,8 @@ def merge_corrections(silver: PartitionedTable, corrections: DataFrame, stores:
         if low is None:
             return
         nearby = silver.read().where(F.col("sale_id").between(low, high))
-        stored = nearby.join(states, "sale_id", "left_semi")
+        ids = states.select("sale_id")
+        stored = nearby.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "sale_id", "semi")
         changes = materialize(net_changes(stored, corrected_sales(states, stores)), second)
         silver.apply_changes(changes, ["sale_id"])
         remembered.record(states)

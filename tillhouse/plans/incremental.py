@@ -13,35 +13,50 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import around_days, in_month, month_label, utc_day
 from tillhouse.functions.money import cents, from_cents
+from tillhouse.operators.copies import drop_copies
+from tillhouse.operators.keys import set_apart
 from tillhouse.plans.bronze import BRONZE_SALES, land_once, land_stores
 from tillhouse.plans.clean_sales import CleanSales
 from tillhouse.plans.corrections import corrected_sales, merged_states
 from tillhouse.plans.gold import DAILY_REVENUE_BY_YEAR, daily_revenue
-from tillhouse.plans.silver import SILVER_SALES, build_silver
+from tillhouse.plans.silver import SILVER_SALES, build_silver, enrich, valid_sales
 from tillhouse.sources.inputs import read_input, read_sales_and_stores
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.partitioned import PartitionedTable
-from tillhouse.sources.workspace import materialize
+from tillhouse.sources.workspace import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
 
+def _repeated_ids(raw: DataFrame, known: DataFrame) -> DataFrame:
+    """The ids of the raw sales that come several times or are ``known`` already."""
+    arriving = raw.select("sale_id", F.lit(False).alias("known"))
+    by_id = arriving.union(known.select("sale_id", F.lit(True))).groupBy("sale_id")
+    repeated = (F.count("*") > 1) & ~F.bool_and("known")
+    return by_id.agg(F.when(repeated, F.bool_or("known")).alias("known")).dropna(subset="known")
+
+
 def append_new_sales(silver: PartitionedTable, raw: DataFrame, stores: DataFrame) -> None:
     """Add, in new files, the clean sales that the table lacks and that no correction has settled.
 
     A copy has its original's month and id. Only the delivery's months are therefore searched, and
-    within them only the stripes whose ids overlap the delivery's.
+    within them only the stripes whose ids overlap the delivery's. Copies are found by the ids
+    alone, so a sale that comes once is shuffled only to reach its month.
     """
     remembered = merged_states(silver)
     silver.recover()
     remembered.recover()
-    sales = build_silver(raw, stores)
-    if silver.partitions() or not remembered.is_empty():
-        month, sale_id = month_label(utc_day("sale_ts")), F.col("sale_id")
-        months, low, high = raw.agg(F.collect_set(month), F.min(sale_id), F.max(sale_id)).first()
-        known = silver.read(months).select(sale_id).union(remembered.sale_ids())
-        sales = sales.join(known.where(sale_id.between(low, high)), "sale_id", "left_anti")
-    silver.append(sales)
+    if not silver.partitions() and remembered.is_empty():
+        silver.append(build_silver(raw, stores))
+        return
+    month, sale_id = month_label(utc_day("sale_ts")), F.col("sale_id")
+    months, low, high = raw.agg(F.collect_set(month), F.min(sale_id), F.max(sale_id)).first()
+    known = silver.read(months).select(sale_id).union(remembered.sale_ids())
+    with work_folder(silver.spark, "repeats") as folder:
+        repeated = materialize(_repeated_ids(raw, known.where(sale_id.between(low, high))), folder)
+        single, rest = set_apart(valid_sales(raw, stores), repeated.select(sale_id))
+        new = drop_copies(rest, "sale_id").join(repeated.where("known"), "sale_id", "left_anti")
+        silver.append(enrich(single.unionByName(new), stores))
 
 
 def load_deliveries(lake: Lake, silver: PartitionedTable, stores: DataFrame) -> list[str]:

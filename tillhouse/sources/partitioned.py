@@ -14,7 +14,7 @@ import json
 import logging
 import math
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import UnfinishedChange, VerificationFailed
 from tillhouse.functions.units import MIB
+from tillhouse.operators.keys import fits_broadcast
 from tillhouse.session import side_by_side, temporary_settings
 from tillhouse.sources import filesystem
 from tillhouse.sources.filesystem import Footprint, OwnedFiles
@@ -52,12 +53,14 @@ class PartitionedDataset(Dataset):
     in_order: bool = False
 
     def write(self, rows: DataFrame, path: str, mode: str) -> None:
-        """Gather each partition's rows and write them; Spark splits a large one over many tasks."""
-        column = self.partition_column
-        labelled = rows.to(self.schema).withColumn(column, self.partition_of())
-        gathered = labelled if self.in_order else labelled.hint("rebalance", column)
+        """Gather each partition's rows and write them."""
         with temporary_settings(rows.sparkSession, _UNSORTED_WRITES):
-            self.layout.write(gathered, path, mode, [column])
+            self.layout.write(self.gathered(rows), path, mode, [self.partition_column])
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition, and by it; Spark splits a large one over many tasks."""
+        labelled = rows.to(self.schema).withColumn(self.partition_column, self.partition_of())
+        return labelled if self.in_order else labelled.hint("rebalance", self.partition_column)
 
 
 def retired_folders(spark: SparkSession, table_path: str) -> tuple[str, list[str]]:
@@ -166,15 +169,20 @@ class PartitionedTable:
         return self.spark.read.load(paths, self.dataset.layout.file_format, self.dataset.schema)
 
     def replace(
-        self, partitions: Collection[str], rows: DataFrame, *, change_id: str | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        *,
+        change_id: str | None = None,
+        in_order: bool = False,
     ) -> None:
         """Replace the named partitions with ``rows``, which may also open new partitions.
 
         ``rows`` may be computed from the table itself. ``change_id`` is recorded together with
-        the swap, for ``has_applied``.
+        the swap, for ``has_applied``. Rows ``in_order`` of their partitions are not shuffled.
         """
         stored = set(self.partitions())
-        attempt, arriving = self._stage(rows)
+        attempt, arriving = self._stage(rows, in_order)
         if stray := sorted(stored.intersection(arriving).difference(partitions)):
             raise VerificationFailed(f"rows fall into {stray}, which were not to be replaced")
         self._swap(attempt, sorted(stored.intersection(partitions)), arriving, change_id)
@@ -222,12 +230,19 @@ class PartitionedTable:
     ) -> None:
         """Add the rows that are marked ``entering``, and remove the others by their non-null key.
 
-        Only their partitions are rewritten. ``changes`` should be stored or cached.
+        Only their partitions are rewritten. The rows that stay go from file to file without a
+        shuffle, unless too many keys leave to broadcast. ``changes`` should be stored or cached.
         """
-        if touched := self.partitions_of(changes):
-            leaving, entering = changes.where(~F.col("entering")), changes.where("entering")
-            kept = self.read(touched).join(leaving.select(*key), list(key), "left_anti")
-            self.replace(touched, kept.unionByName(entering.drop("entering")), change_id=change_id)
+        touched = self.partitions_of(changes)
+        if not touched:
+            return
+        leaving = changes.where(~F.col("entering")).select(*key)
+        entering = changes.where("entering").drop("entering")
+        if in_order := fits_broadcast(leaving):
+            leaving = F.broadcast(leaving)
+            entering = self.dataset.gathered(entering).drop(self.dataset.partition_column)
+        kept = self.read(touched).join(leaving, list(key), "left_anti")
+        self.replace(touched, kept.unionByName(entering), change_id=change_id, in_order=in_order)
 
     def has_applied(self, change_id: str) -> bool:
         """Whether a change of that name was completed."""
@@ -262,11 +277,12 @@ class PartitionedTable:
             filesystem.move(self.spark, self._retiring_note, self._attempt_path(attempt, "_undone"))
             log.warning("undid the unfinished change %s of %s", attempt, self.path)
 
-    def _stage(self, rows: DataFrame) -> tuple[str, list[str]]:
+    def _stage(self, rows: DataFrame, in_order: bool = False) -> tuple[str, list[str]]:
         """Write rows aside; return the name of that attempt and the partitions that it holds."""
         attempt = uuid4().hex
         staged = self._attempt_path(attempt, "new")
-        self.dataset.write(rows, staged, "error")
+        dataset = replace(self.dataset, in_order=True) if in_order else self.dataset
+        dataset.write(rows, staged, "error")
         arriving = self._partitions_in(staged)
         self._claim(staged, arriving)
         return attempt, arriving
