@@ -10,9 +10,10 @@ from tests.support import keyed, records, run_sql, sale, stored_codecs, stored_f
 from tillhouse.benchmarks import advice, duckdb_sql, files, sorting, tables, trials
 from tillhouse.benchmarks.questions import PRICE_PER_CATEGORY
 from tillhouse.errors import InvalidArgument, UnsupportedLayout, VerificationFailed
+from tillhouse.session import temporary_settings
 from tillhouse.sources import catalog
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.layouts import ORC_ZSTD, layouts
+from tillhouse.sources.layouts import ORC_ZSTD, Layout, layouts
 
 
 def answer_totals(input_dir: str, question: str) -> tuple[int, int, float]:
@@ -157,6 +158,33 @@ def test_the_advisor_stores_whole_tables_as_it_recommends(spark, medium_dir, lak
         assert use != "archive" or stored_codecs(row["stored_at"]) == {"zstd"}
 
 
+def test_a_winner_is_written_once_and_replaces_earlier_output(spark, small_dir, lake, monkeypatch):
+    orders, written, write = read_input(spark, small_dir, "store_orders"), [], Layout.write
+    monkeypatch.setattr(Layout, "write", lambda *given: (written.append(given[0]), write(*given)))
+    tried = layouts("parquet:none parquet:zstd")
+    advised = advice.advise(lake, "orders", orders, tried)
+    assert written == list(tried)
+    stored = {Path(row["stored_at"]) for row in advised}
+    assert set(Path(lake.path("advised/orders")).iterdir()) == stored
+    for path in stored:
+        copy = spark.read.parquet(str(path))
+        assert copy.count() == orders.count() and orders.exceptAll(copy).isEmpty()
+    fewer = orders.where("order_id % 2 = 0")
+    for row in advice.advise(lake, "orders", fewer, tried):
+        assert spark.read.parquet(row["stored_at"]).count() == fewer.count() < orders.count()
+
+
+def test_no_core_waits_for_a_split_that_is_left_over(spark, lake):
+    cores, path = spark.sparkContext.defaultParallelism, lake.path("numbers")
+    spark.range(1_000, numPartitions=2 * cores + 1).write.parquet(path)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5m"}):
+        scan = spark.read.parquet(path)
+        with trials.whole_waves(scan), trials.prepared(scan) as rows:
+            splits, count = trials.splits_and_rows(rows)
+        assert splits <= cores and count == 1_000
+        assert trials.splits_and_rows(scan) == (cores + 1, 1_000)
+
+
 def test_a_tenth_of_the_rows_predicts_the_size_within_a_tenth(spark, large_dir, lake):
     tried, sales = layouts("parquet:snappy orc:zstd"), read_input(spark, large_dir, "raw_sales")
     estimates = advice.sampled_size_estimate(spark, large_dir, tried=tried).collect()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,17 @@ from tillhouse.benchmarks.trials import (
     prepared,
     read_seconds,
     splits_and_rows,
+    whole_waves,
     write_copy,
 )
 from tillhouse.errors import InvalidArgument, VerificationFailed
 from tillhouse.functions.money import whole_quotient
 from tillhouse.operators.sampling import BLOCK_ROWS, sample_stored_blocks
 from tillhouse.session import side_by_side
+from tillhouse.sources import filesystem
+from tillhouse.sources.filesystem import OwnedFolder
 from tillhouse.sources.inputs import FACT_TABLES, read_input
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import Layout, layouts, require_available
 from tillhouse.sources.reports import report_frame
 from tillhouse.sources.workspace import work_folder
@@ -51,11 +55,41 @@ def recommend(trials: Mapping[Layout, Measurements], weights: Mapping[str, float
     return min(trials, key=weighted_cost)
 
 
+def _winners(trials: Mapping[Layout, Measurements]) -> dict[str, Layout]:
+    return {use: recommend(trials, weights) for use, weights in COST_WEIGHTS.items()}
+
+
+def _trial(folder: OwnedFolder, rows: DataFrame, layout: Layout, *, read: bool) -> Measurements:
+    copy, written = write_copy(Lake(rows.sparkSession, folder.path), "copy", rows, layout)
+    return written | {"read_s": read_seconds(copy, READ_RUNS)} if read else written
+
+
 def _scratch_trial(rows: DataFrame, layout: Layout, *, read: bool) -> Measurements:
     """Measure a copy and free it at once, so that trials never hold more than one copy."""
     with work_folder(rows.sparkSession, "trial") as folder:
-        copy, written = write_copy(Lake(rows.sparkSession, folder.path), "copy", rows, layout)
-        return written | {"read_s": read_seconds(copy, READ_RUNS)} if read else written
+        return _trial(folder, rows, layout, read=read)
+
+
+def _keeping_trials(
+    rows: DataFrame, tried: Sequence[Layout], target: str
+) -> tuple[dict[Layout, Measurements], set[Layout]]:
+    """Measure whole copies; return the trials, and the winners that now lie under ``target``.
+
+    A copy is freed as soon as it leads for no use. Earlier output under ``target`` stays.
+    """
+    spark, trials, held = rows.sparkSession, {}, {}
+    with ExitStack() as folders:
+        for layout in tried:
+            held[layout] = folders.enter_context(OwnedFolder(spark, target, "trial"))
+            trials[layout] = _trial(held[layout], rows, layout, read=True)
+            for beaten in set(held).difference(_winners(trials).values()):
+                held.pop(beaten).remove()
+        taken = filesystem.child_names(spark, target)
+        kept = {layout for layout in held if layout.name not in taken}
+        for layout in kept:
+            copy = filesystem.join(held[layout].path, "copy", layout.name)
+            filesystem.move(spark, copy, filesystem.join(target, layout.name))
+    return trials, kept
 
 
 def advise(
@@ -69,23 +103,27 @@ def advise(
     """Try layouts on a Parquet scan, and store all its rows in each use's best one.
 
     Read times are medians of several runs, so that warming up counts against no layout.
-    A layout that wins several uses is stored once, under ``advised/<name>/<layout>``.
+    A layout that wins several uses is stored once, under ``advised/<name>/<layout>``. Where the
+    trials write the table as it is, a winner's copy is kept instead of being written again.
     """
     require_available(lake.spark, *tried)
-    with prepared(sample_stored_blocks(rows, trial_fraction), writers) as sample:
-        trials = {layout: _scratch_trial(sample, layout, read=True) for layout in tried}
-    winners = {use: recommend(trials, weights) for use, weights in COST_WEIGHTS.items()}
-
-    source_rows, folder = rows.count(), f"advised/{name}"
+    folder, kept = f"advised/{name}", set()
+    with whole_waves(rows), prepared(sample_stored_blocks(rows, trial_fraction), writers) as sample:
+        if trial_fraction >= 1 and writers is None:
+            trials, kept = _keeping_trials(sample, tried, lake.path(folder))
+        else:
+            trials = {layout: _scratch_trial(sample, layout, read=True) for layout in tried}
+    winners, source_rows = _winners(trials), rows.count()
 
     def store(layout: Layout) -> tuple[Layout, Measurements]:
-        copy, written = write_copy(lake, folder, rows, layout)
+        dataset = Dataset(f"{folder}/{layout.name}", layout, rows.schema)
+        copy = lake.read(dataset) if layout in kept else write_copy(lake, folder, rows, layout)[0]
         if (stored_rows := copy.count()) != source_rows:
             raise VerificationFailed(f"{name} as {layout} has {stored_rows} of {source_rows} rows")
         return layout, {
             **trials[layout],
             "stored_rows": stored_rows,
-            "stored_bytes": written["size_bytes"],
+            "stored_bytes": lake.footprint(dataset).size_bytes,
             "stored_at": lake.path(folder, layout.name),
         }
 

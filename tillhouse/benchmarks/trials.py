@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import InvalidArgument
 from tillhouse.functions.money import cents, from_cents, whole_quotient
+from tillhouse.session import temporary_settings
 from tillhouse.sources.lake import Dataset, Lake
 from tillhouse.sources.layouts import Layout
 
@@ -30,6 +31,25 @@ def splits_and_rows(scan: DataFrame) -> tuple[int, int]:
     return splits.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
 
 
+@contextmanager
+def whole_waves(scan: DataFrame) -> Iterator[None]:
+    """Let new scans of these files use splits just large enough to leave no part of a wave.
+
+    Spark tends to pack files into a few more splits than there are cores. As trials cannot
+    overlap, most cores would then idle through the last splits of every write and read.
+    """
+    spark = scan.sparkSession
+    splits, cores = scan.select("*").rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    wanted = splits - splits % cores
+    # Spark treats this setting as a suggestion, and may exceed it.
+    for suggested in range(wanted, 0, -max(1, wanted // 50)):
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": str(suggested)}):
+            if scan.select("*").rdd.getNumPartitions() <= wanted:
+                yield
+                return
+    yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows in memory and on local disks; a lost executor's share is computed again."""

@@ -30,6 +30,8 @@ def sample_stored_blocks(parquet_rows: DataFrame, fraction: float, seed: int = 0
     Neighbours resemble each other, which is what codecs exploit; single rows would compress worse
     than their table does.
     """
+    if fraction >= 1:
+        return parquet_rows.select("*")
     origin = parquet_rows.metadataColumn("_metadata")
     block = whole_quotient(origin["row_index"], BLOCK_ROWS)
     draw = uniform(seed, origin["file_name"], origin["file_size"], block)
