@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -175,3 +176,17 @@ def test_gradients_equal_the_sum_over_single_steps(size):
         found = np.zeros_like(layer)
         found[rows] = slopes
         assert found == pytest.approx(layer, abs=1e-4)
+
+
+def test_examples_that_share_a_path_do_not_each_copy_its_nodes():
+    draws, tree = np.random.default_rng(0), Tree.huffman(np.ones(2**14, np.int64))
+    neighbours, targets = draws.integers(0, 2**14, (1024, 4)), draws.integers(0, 8, 1024) * 2_000
+    network = WindowNetwork.untrained(tree, seed=0).trained(neighbours, targets)
+    tracemalloc.start()
+    try:
+        network._slopes(neighbours, targets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    _, _, node_vectors = network._layers(network.weights)
+    assert peak < tree.depths[targets].sum() * node_vectors[0].nbytes

@@ -259,10 +259,10 @@ class _Predictor:
         for part in text_slices(texts):
             neighbours, tokens = self._examples(prose_words(texts[part]))
             chosen = np.flatnonzero(draws.random(len(tokens)) < mask_share)
-            masked.append((neighbours[chosen], tokens[chosen]))
+            masked.append((neighbours.take(chosen, axis=0), tokens.take(chosen)))
         neighbours, tokens = map(np.concatenate, zip(*masked))
         order = draws.permutation(len(tokens))
-        trained = self.network.trained(neighbours[order], tokens[order])
+        trained = self.network.trained(neighbours.take(order, axis=0), tokens.take(order))
         change = (trained.weights - self.network.weights) * len(tokens)
         blocks = np.split(change, range(_BLOCK_WEIGHTS, len(change), _BLOCK_WEIGHTS))
         return pa.Table.from_pylist(

@@ -8,7 +8,8 @@ one over the vocabulary exactly, and costs about ten dot products instead of one
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,10 +20,15 @@ NEIGHBOURS = (-2, -1, 1, 2)
 _EMBEDDING_WIDTH = 16
 _HIDDEN_WIDTH = 31
 _MINIBATCH = 1024
-_SCORED_AT_ONCE = 4096
-_BUSY_NODES = 32
 _LEARNING_RATE = 0.1
 _INITIAL_SQUARES = 0.1
+# Work is cut into pieces that stay in the processor's cache.
+_SCORED_AT_ONCE = 1024
+_MULTIPLIED_AT_ONCE = 128
+_CELLS_AT_ONCE = 32_768
+_BUNDLE = 16
+_NODE_PADDING = 16
+_CACHE_LINE_BYTES = 64
 
 
 class Tree(NamedTuple):
@@ -81,33 +87,80 @@ def contexts(tokens: np.ndarray, bounds: np.ndarray, edge: int) -> np.ndarray:
     return np.stack([padded[places + step] for step in NEIGHBOURS], axis=1)
 
 
+class _Bundles(NamedTuple):
+    """Examples in bundles of ``_BUNDLE``, each with a slot for every node that any of them passes.
+
+    ``patterns`` names the examples' turns at each slot; it is 0 outside the ``used`` slots.
+    ``groups`` lists the bundles that have equally many slots, and where those lie.
+    """
+
+    nodes: np.ndarray
+    patterns: np.ndarray
+    used: np.ndarray
+    groups: list[tuple[np.ndarray, slice]]
+
+
 class _Steps(NamedTuple):
     """The paths of a tree, laid out for training.
 
-    Many paths pass the few busy nodes near the root, which come last. ``busy_turns`` has each
-    token's turn at each of those, or 0. Its other ``lengths[t]`` steps begin at ``starts[t]``.
+    ``ranks`` numbers the tokens from left to right, and ``paths`` has each rank's nodes from the
+    root down, then -1. The ranks below a node's left and right branch stop at its two ``ends``.
     """
 
-    busy_turns: np.ndarray
-    nodes: np.ndarray
-    turns: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
+    ranks: np.ndarray
+    paths: np.ndarray
+    ends: np.ndarray
 
     @classmethod
     def of(cls, tree: Tree) -> Self:
-        nodes = np.zeros((tree.size, max(tree.nodes)), np.int64)
-        turns = np.zeros(nodes.shape, np.float32)
+        number = np.min_scalar_type(-tree.size - 1)
+        nodes = np.full((tree.size, max(tree.nodes)), -1, number)
+        rights = np.zeros(nodes.shape, np.int8)
         for depth in tree.nodes:
-            nodes[tree.depths == depth, :depth] = tree.nodes[depth]
-            turns[tree.depths == depth, :depth] = tree.turns[depth]
-        first_busy = max(0, tree.size - 1 - _BUSY_NODES)
-        busy, quiet = (turns != 0) & (nodes >= first_busy), (turns != 0) & (nodes < first_busy)
-        busy_turns = np.zeros((tree.size, tree.size - 1 - first_busy), np.int8)
-        busy_turns[busy.nonzero()[0], nodes[busy] - first_busy] = turns[busy]
-        lengths = quiet.sum(axis=1, dtype=np.int16)
-        nodes, turns = nodes[quiet].astype(np.int32), turns[quiet].astype(np.int8)
-        return cls(busy_turns, nodes, turns, bounds_of(lengths), lengths)
+            nodes[tree.depths == depth, :depth] = tree.nodes[depth][:, ::-1]
+            rights[tree.depths == depth, :depth] = tree.turns[depth][:, ::-1] > 0
+        order = np.lexsort(rights.T[::-1])
+        ranks, ends = np.argsort(order).astype(number), np.zeros((2, tree.size - 1), number)
+        np.maximum.at(ends, (rights[nodes >= 0], nodes[nodes >= 0]), ranks.repeat(tree.depths) + 1)
+        return cls(ranks, nodes[order], ends.T.copy())
+
+    def bundles(self, ranks: np.ndarray) -> _Bundles:
+        """Bundle examples by their sorted ranks: neighbouring leaves share most of their paths."""
+        paths = self.paths.take(ranks, axis=0)
+        fresh = np.empty(paths.shape, bool)
+        np.not_equal(paths[1:], paths[:-1], out=fresh[1:])
+        fresh[::_BUNDLE] = True
+        fresh &= paths >= 0
+        (steps,) = fresh.ravel().nonzero()
+        nodes, examples = paths.take(steps).astype(np.intp), steps // paths.shape[1]
+        bundles = examples // _BUNDLE
+
+        origins, ends = bundles * _BUNDLE, self.ends.take(nodes, axis=0)
+        edges = np.concatenate([[-1], ranks, [len(self.ranks)]])
+        below = np.arange(len(ranks) + 1, dtype=np.int32).repeat(edges[1:] - edges[:-1])
+        middles, stops = np.minimum(np.maximum(below.take(ends.T) - origins, 0), _BUNDLE)
+        patterns = ((examples - origins) * (_BUNDLE + 1) + middles) * (_BUNDLE + 1) + stops
+
+        counts = np.bincount(bundles)
+        widths = counts + -counts % _NODE_PADDING
+        order, starts = widths.argsort(kind="stable"), np.empty_like(counts)
+        bounds = bounds_of(widths[order])
+        starts[order], end = bounds[:-1], bounds[-1]
+        runs = pairwise(run_bounds(widths[order]).tolist())
+        groups = [(order[first:stop], slice(bounds[first], bounds[stop])) for first, stop in runs]
+        used = (starts + counts - counts.cumsum()).take(bundles) + np.arange(len(nodes))
+        slot_nodes, slot_patterns = np.zeros((2, end), np.intp)
+        slot_nodes[used], slot_patterns[used] = nodes, patterns
+        return _Bundles(slot_nodes, slot_patterns, used, groups)
+
+
+@cache
+def _turn_patterns() -> np.ndarray:
+    """A bundle's turns at a node, by where its left turns start and end and its right ones end."""
+    first, middle, end = np.indices([_BUNDLE + 1] * 3).reshape(3, -1, 1)
+    places = np.arange(_BUNDLE)
+    turns = np.where(places < middle, -1, 1) * ((first <= places) & (places < end))
+    return turns.astype(np.float32)
 
 
 class WindowNetwork:
@@ -115,6 +168,10 @@ class WindowNetwork:
 
     def __init__(self, tree: Tree, weights: np.ndarray):
         self.tree, self.weights = tree, weights
+        self._views = self._layers(weights)
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.tree, self.weights)
 
     @classmethod
     def untrained(cls, tree: Tree, seed: int) -> Self:
@@ -145,101 +202,132 @@ class WindowNetwork:
 
     def _encode(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The joined embeddings, and the hidden layer with a constant 1 for the nodes' biases."""
-        embeddings, mixing, _ = self._layers(self.weights)
+        embeddings, mixing, _ = self._views
         inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), len(mixing))
-        ones = np.ones((len(inputs), 1), np.float32)
-        return inputs, np.hstack([np.tanh(inputs @ mixing), ones])
-
-    def _descend(self, all_hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
-        """Groups of examples whose paths are equally long, and the margin at each step of each."""
-        _, _, node_vectors = self._layers(self.weights)
-        depths, places = self.tree.depths[targets], self.tree.places[targets]
-        order = np.argsort(depths, kind="stable")
-        for examples in np.split(order, run_bounds(depths[order])[1:-1]):
-            depth, hidden = depths[examples[0]], all_hidden.take(examples, axis=0)
-            nodes = self.tree.nodes[depth].take(places[examples], axis=0)
-            turns = self.tree.turns[depth].take(places[examples], axis=0)
-            vectors = node_vectors.take(nodes, axis=0)
-            yield examples, turns * np.einsum("edh,eh->ed", vectors, hidden)
+        hidden = _product(inputs, _widened(mixing))
+        np.tanh(hidden, out=hidden)
+        hidden[:, -1] = 1
+        return inputs, hidden
 
     def log_probabilities(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given its row of neighbours."""
-        result = np.empty(len(targets))
-        for start in range(0, len(targets), _SCORED_AT_ONCE):
-            batch = slice(start, start + _SCORED_AT_ONCE)
-            _, hidden = self._encode(neighbours[batch])
-            for examples, margins in self._descend(hidden, targets[batch]):
+        _, _, node_vectors = self._views
+        depths, result = self.tree.depths.take(targets), np.empty(len(targets))
+        order = np.argsort(depths, kind="stable")
+        for first, end in pairwise(run_bounds(depths.take(order)).tolist()):
+            for start in range(first, end, _SCORED_AT_ONCE):
+                examples = order[start : min(end, start + _SCORED_AT_ONCE)]
+                depth, places = depths[examples[0]], self.tree.places.take(targets.take(examples))
+                _, hidden = self._encode(neighbours.take(examples, axis=0))
+                vectors = node_vectors.take(self.tree.nodes[depth].take(places, axis=0), axis=0)
+                margins = np.einsum("edh,eh->ed", vectors, hidden)
+                margins *= self.tree.turns[depth].take(places, axis=0)
                 steps = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
-                result[start + examples] = np.einsum("ed->e", steps)
+                result[examples] = np.einsum("ed->e", steps)
         return result
 
     def trained(self, neighbours: np.ndarray, targets: np.ndarray) -> Self:
         """A copy after one pass of AdaGrad over the examples, in their order."""
-        network = type(self)(self.tree, self.weights.copy())
-        layers = network._layers(network.weights)
-        squares = network._layers(np.full_like(self.weights, _INITIAL_SQUARES))
+        weights, totals = _aligned(2, len(self.weights))
+        weights[:], totals[:] = self.weights, _INITIAL_SQUARES
+        network = type(self)(self.tree, weights)
+        layers, squares = network._views, network._layers(totals)
         for start in range(0, len(targets), _MINIBATCH):
             batch = slice(start, start + _MINIBATCH)
             slopes = network._slopes(neighbours[batch], targets[batch])
             for layer, square, (rows, slope) in zip(layers, squares, slopes):
-                total = square.take(rows, axis=0)
-                total += slope * slope
-                _put_rows(square, rows, total)
-                slope *= _LEARNING_RATE
-                slope /= np.sqrt(total, out=total)
-                _put_rows(layer, rows, np.add(slope, layer.take(rows, axis=0), out=slope))
+                for piece in _pieces(*slope.shape):
+                    _ascend(layer, square, rows[piece], slope[piece])
         return network
 
     def _slopes(self, neighbours: np.ndarray, targets: np.ndarray) -> list[tuple]:
         """For each layer, the rows in use and the gradient of the log-likelihood there."""
-        _, mixing, node_vectors = self._layers(self.weights)
-        order = np.argsort(-self._steps.lengths.take(targets), kind="stable")
-        neighbours, targets = neighbours.take(order, axis=0), targets.take(order)
+        _, mixing, _ = self._views
+        ranks = self._steps.ranks.take(targets)
+        order = ranks.argsort(kind="stable")
+        neighbours, bundles = neighbours.take(order, axis=0), self._steps.bundles(ranks.take(order))
         inputs, hidden = self._encode(neighbours)
-        turns = self._steps.busy_turns.take(targets, axis=0).astype(np.float32)
-        busy = np.arange(len(node_vectors) - turns.shape[1], len(node_vectors))
-        pulls = _pulls(turns, hidden @ node_vectors[busy].T)
-        pulls *= np.abs(turns)
-        at_hidden, at_busy = pulls @ node_vectors[busy], pulls.T @ hidden
-        quiet, at_quiet = self._quiet_slopes(hidden, targets, at_hidden)
-        at_hidden *= 1 - hidden**2
-        before_tanh = at_hidden[:, :-1]
-        at_inputs = (before_tanh @ mixing.T).reshape(-1, _EMBEDDING_WIDTH)
+        at_hidden, at_slots = self._tree_slopes(hidden, bundles)
+        at_nodes = _sum_by_row(bundles.nodes, at_slots, bundles.used)
+        hidden *= hidden
+        at_hidden *= np.subtract(1, hidden, out=hidden)
+        at_mixing = _outer_sum(inputs, at_hidden)[:, :-1].copy()
+        at_inputs = _product(at_hidden, _widened(mixing).T).reshape(-1, _EMBEDDING_WIDTH)
         return [
-            _sum_by_row(neighbours.ravel(), at_inputs),
-            (np.arange(len(mixing)), inputs.T @ before_tanh),
-            (np.append(quiet, busy), np.vstack([at_quiet, at_busy])),
+            _sum_by_row(neighbours.ravel(), at_inputs, np.arange(neighbours.size)),
+            (np.arange(len(mixing)), at_mixing),
+            at_nodes,
         ]
 
-    def _quiet_slopes(
-        self, hidden: np.ndarray, targets: np.ndarray, at_hidden: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient at the nodes that are not busy. Their part is added to ``at_hidden``.
-
-        The longest paths come first, so the examples that have an n-th step are the first ones.
-        """
-        _, _, node_vectors = self._layers(self.weights)
-        sizes = len(targets) - np.bincount(self._steps.lengths.take(targets)).cumsum()[:-1]
-        levels, examples = members(sizes)
-        steps = self._steps.starts.take(targets).take(examples) + levels
-        nodes = self._steps.nodes.take(steps)
-        vectors, at_nodes = node_vectors.take(nodes, axis=0), hidden.take(examples, axis=0)
-        pulls = _pulls(self._steps.turns.take(steps), np.einsum("sh,sh->s", vectors, at_nodes))
-        pulls = pulls.repeat(vectors.shape[1]).reshape(vectors.shape)
-        vectors *= pulls
-        at_nodes *= pulls
-        for start, size in zip(bounds_of(sizes).tolist(), sizes.tolist()):
-            at_hidden[:size] += vectors[start : start + size]
-        return _sum_by_row(nodes, at_nodes)
+    def _tree_slopes(self, hidden: np.ndarray, bundles: _Bundles) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient at each example's hidden layer and at each slot, by matrix products."""
+        _, _, node_vectors = self._views
+        count, width = hidden.shape
+        if missing := -count % _BUNDLE:
+            hidden = np.pad(hidden, [(0, missing), (0, 0)])
+        # The slope of a turn's log-probability in its log-odds x is (turn - tanh(x / 2)) / 2.
+        halved = 0.5 * hidden.reshape(-1, _BUNDLE, width)
+        at_hidden = np.empty_like(halved)
+        at_slots = np.empty((len(bundles.nodes), width), np.float32)
+        for group, slots in bundles.groups:
+            own = halved.take(group, axis=0)
+            vectors = node_vectors.take(bundles.nodes[slots].reshape(len(group), -1), axis=0)
+            turns = _turn_patterns().take(bundles.patterns[slots].reshape(len(group), -1), axis=0)
+            pulls = vectors @ own.mT.copy()
+            np.subtract(turns, np.tanh(pulls, out=pulls), out=pulls)
+            pulls *= np.abs(turns, out=turns)
+            at_hidden[group] = pulls.mT @ vectors
+            np.matmul(pulls, own, out=at_slots[slots].reshape(vectors.shape))
+        at_hidden *= 0.5
+        return at_hidden.reshape(-1, width)[:count], at_slots
 
     @cached_property
     def _steps(self) -> _Steps:
         return _Steps.of(self.tree)
 
 
-def _pulls(turns: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-    """How the log-probability of each turn changes with its node's log-odds."""
-    return 0.5 * (turns - np.tanh(0.5 * log_odds))
+def _widened(mixing: np.ndarray) -> np.ndarray:
+    """The mixing layer with a column of zeros for the constant, so that products are contiguous."""
+    return np.concatenate([mixing, np.zeros((len(mixing), 1), mixing.dtype)], axis=1)
+
+
+def _aligned(rows: int, width: int) -> np.ndarray:
+    """An empty matrix that starts on a cache line, so that fetching a weight's row touches few."""
+    spare = np.empty(rows * width + _CACHE_LINE_BYTES, np.float32)
+    start = -spare.ctypes.data % _CACHE_LINE_BYTES // spare.itemsize
+    return spare[start : start + rows * width].reshape(rows, width)
+
+
+def _tiles(matrix: np.ndarray) -> np.ndarray:
+    """A matrix as a stack of small ones, which multiply faster, if its rows divide evenly."""
+    rows = len(matrix) if len(matrix) % _MULTIPLIED_AT_ONCE else _MULTIPLIED_AT_ONCE
+    return matrix.reshape(-1, rows, matrix.shape[1])
+
+
+def _product(tall: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """``tall @ small``."""
+    return (_tiles(tall) @ np.ascontiguousarray(small)).reshape(-1, small.shape[1])
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_tiles(left).mT @ _tiles(right)).sum(axis=0)
+
+
+def _pieces(rows: int, width: int) -> Iterator[slice]:
+    step = _CELLS_AT_ONCE // width
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def _ascend(layer: np.ndarray, squares: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
+    """One step of AdaGrad on some distinct rows."""
+    total = squares.take(rows, axis=0)
+    total += np.square(slope)
+    _put_rows(squares, rows, total)
+    slope *= _LEARNING_RATE
+    slope /= np.sqrt(total, out=total)
+    slope += layer.take(rows, axis=0)
+    _put_rows(layer, rows, slope)
 
 
 def _put_rows(layer: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -248,14 +336,28 @@ def _put_rows(layer: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     layer.view(row_type).put(rows, values.view(row_type))
 
 
-def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows and their summed slopes."""
-    used = np.zeros(rows.max(initial=0) + 1, bool)
-    used[rows] = True
-    distinct, places = np.flatnonzero(used), np.empty(len(used), np.int32)
-    places[distinct] = np.arange(len(distinct))
+@cache
+def _cells(rows: int, width: int) -> np.ndarray:
+    return np.arange(rows * width).reshape(rows, width)
+
+
+def _sum_by_row(
+    rows: np.ndarray, slopes: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows at some places, and their summed slopes.
+
+    Each sum starts from one of its slopes, so only the repeats take the slow, scattered addition.
+    """
+    rows = rows.take(places).astype(np.intp, copy=False)
+    by_row = np.empty(rows.max(initial=0) + 1, np.int32)
+    by_row[rows] = places
+    leading = by_row.take(rows) == places
+    (leaders,), (repeats,) = leading.nonzero(), (~leading).nonzero()
+    distinct, sums = rows.take(leaders), slopes.take(places.take(leaders), axis=0)
+    by_row[distinct] = np.arange(len(distinct), dtype=np.int32)
     # Summing pairs of floats as complex numbers halves the number of additions.
-    sums = np.zeros((len(distinct), slopes.shape[1] // 2), np.complex64)
-    cells = np.arange(sums.size).reshape(sums.shape).take(places.take(rows), axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), slopes.view(np.complex64).ravel())
-    return distinct, sums.view(np.float32)
+    further = slopes.take(places.take(repeats), axis=0).view(np.complex64)
+    all_cells = _cells(2 ** len(sums).bit_length(), further.shape[1])
+    cells = all_cells.take(by_row.take(rows.take(repeats)), axis=0)
+    np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), further.ravel())
+    return distinct, sums
